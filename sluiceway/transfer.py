@@ -1,0 +1,122 @@
+"""Moving records from any source to any sink, both chosen by name in a configuration.
+
+A configuration is plain data, such as this JSON:
+
+    {"source": {"name": "log", "path": "s3a://lake/log", "topics": ["profiles"]},
+     "sink": {"name": "dataset", "path": "s3a://lake/archive", "run_id": "2025-03-08"}}
+
+Everything beside `name` is an option of that source or sink. A source gives each record a binary
+`record_key`, and a `record_order` by which keyed sinks find the last record of a key.
+"""
+
+import inspect
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sluiceway.errors import ConfigurationError, require_one_of
+from sluiceway.execution import side_by_side
+from sluiceway.functions import json_values as js
+from sluiceway.functions.columns import ColumnOrName, sort_key
+from sluiceway.functions.messages import entry_fields, entry_order
+from sluiceway.operators.entries import distinct_entries
+from sluiceway.operators.offsets import distinct_messages
+from sluiceway.operators.routing import Route
+from sluiceway.schemas import ENTRY, LETTER, LOG, LOG_ORDER
+from sluiceway.sinks.dataset import Dataset
+from sluiceway.sinks.log import StoredLog
+from sluiceway.sinks.stores import KeyValueStore
+from sluiceway.sinks.table import KeyedTable
+from sluiceway.sources.log import Subscription
+from sluiceway.sources.tables import read_table
+
+SUMMARY = "source_name STRING, sink_name STRING, consumed BIGINT, errored BIGINT, written BIGINT, stored BIGINT"
+
+
+def _records(rows: DataFrame, key: Column, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.withColumns({"record_key": key.cast("string").cast("binary"), "record_order": sort_key(order_by)})
+
+
+def _from_log(spark: SparkSession, *, path: str, topics: Sequence[str] = ()) -> DataFrame:
+    log = read_table(spark, path, LOG)
+    messages = distinct_messages(Subscription(topics).select(log) if topics else log)
+    return _records(messages, F.col("msg_key"), [*LOG_ORDER, "topic"])
+
+
+def _from_entries(spark: SparkSession, *, path: str, key_field: str) -> DataFrame:
+    entries = distinct_entries(read_table(spark, path, ENTRY))
+    return _records(entries, entry_fields()[key_field], [entry_order(), "stream_name"])
+
+
+def _from_table(spark: SparkSession, *, path: str, key: str, order_by: Sequence[str]) -> DataFrame:
+    return _records(read_table(spark, path), F.col(key), order_by)
+
+
+def _from_dead_letters(spark: SparkSession, *, path: str) -> DataFrame:
+    letters = read_table(spark, path, f"letter_id BIGINT, storage_key STRING, {LETTER}")
+    return _records(letters, F.col("storage_key"), ["letter_id"])
+
+
+def _as_json(records: DataFrame) -> Column:
+    return js.row_document([name for name in records.columns if name not in ("record_key", "record_order")])
+
+
+def _to_table(records: DataFrame, *, path: str) -> tuple[int, DataFrame]:
+    table = KeyedTable(records.sparkSession, path, ["record_key"])
+    figures = table.upsert(records, ["record_order"], columns=records.drop("record_order").columns)
+    return figures["accepted"], table.read()
+
+
+def _to_keyed_store(records: DataFrame, *, path: str) -> tuple[int, DataFrame]:
+    store = KeyValueStore(records.sparkSession, path)
+    pairs = records.select(F.col("record_key").alias("store_key"), _as_json(records).alias("store_value"), "record_order")
+    return store.set(pairs, ["record_order"])["accepted"], store.read()
+
+
+def _to_dataset(records: DataFrame, *, path: str, run_id: str, file_format: str = "parquet") -> tuple[int, DataFrame]:
+    dataset = Dataset(records.sparkSession, path, file_format)
+    stored = dataset.read(run_id, dataset.export(records.drop("record_order"), run_id))
+    return stored.count(), stored
+
+
+def _to_log(records: DataFrame, *, path: str, topic: str, partitions: int = 4) -> tuple[int, DataFrame]:
+    log = StoredLog(records.sparkSession, path, partitions)
+    messages = Route(topic, _as_json(records), key=F.col("record_key")).messages(records, keep=["record_order"])
+    staged = log.stage(log.place(messages, ["record_order"]))
+    log.commit(staged)
+    return staged.figures["rows"], log.read()
+
+
+SOURCES = {"log": _from_log, "entries": _from_entries, "table": _from_table, "dead_letters": _from_dead_letters}
+# Each sink returns how many records it accepted, and all that it holds afterwards.
+SINKS = {"table": _to_table, "keyed_store": _to_keyed_store, "dataset": _to_dataset, "log": _to_log}
+
+
+def _configured(role: str, choices: Mapping[str, Callable], config: Mapping) -> Callable:
+    options = dict(config.get(role) or {})
+    name = options.pop("name", None)
+    require_one_of(role, name, choices)
+    try:
+        inspect.signature(choices[name]).bind(None, **options)
+    except TypeError as problem:
+        raise ConfigurationError(f"{role} {name}: {problem}") from None
+    return partial(choices[name], **options)
+
+
+def transfer(spark: SparkSession, *configs: Mapping) -> DataFrame:
+    """Run the configured transfers side by side and return one summary for each.
+
+    All configurations are checked before anything is read. A record without a key is an error and
+    is skipped; `stored` is counted from the sink after the write.
+    """
+
+    def run(config: Mapping, read: Callable, write: Callable) -> tuple:
+        records = read(spark)
+        consumed, errored = records.agg(F.count("*"), F.count_if(F.col("record_key").isNull())).first()
+        written, stored = write(records.where(F.col("record_key").isNotNull()))
+        return config["source"]["name"], config["sink"]["name"], consumed, errored, written, stored.count()
+
+    runs = [partial(run, config, _configured("source", SOURCES, config), _configured("sink", SINKS, config)) for config in configs]
+    return spark.createDataFrame(side_by_side(spark, *runs), SUMMARY)
