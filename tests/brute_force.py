@@ -215,10 +215,10 @@ def _fires(tests, after, until, zone):
     moment = after.astimezone(UTC).replace(second=0, microsecond=0)
     while (moment := moment + timedelta(minutes=1)) <= until:
         local = moment.astimezone(zone)
-        if not tests[0](local):
-            moment += timedelta(hours=16) if local.hour == 4 else timedelta()
-        elif tests[1](local):
+        if tests[0](local) and tests[1](local):
             yield moment
+        elif not tests[0](local) and not tests[0](local + timedelta(days=1)) and local.hour > 0:
+            moment += timedelta(hours=20)
 
 
 def missed_times(data_dir):
