@@ -9,14 +9,13 @@ from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import first_match, named, record
 from sluiceway.functions.failures import poison_class, write_error_class
 from sluiceway.functions.messages import log_delivery_key
-from sluiceway.functions.text import iso_timestamp, non_empty, portable_bytes, restore_bytes
+from sluiceway.functions.text import PORTABLE_BYTES, iso_timestamp, non_empty, portable_bytes, restore_bytes
 from sluiceway.schemas import LETTER_FIELDS, LETTER_JSON_FIELDS
 
-_BYTES = "STRUCT<encoding: STRING, data: STRING>"
 # The `record` of a letter that holds a log message.
 POISON_RECORD = f"""
-    topic STRING, partition INT, offset BIGINT, key {_BYTES}, value {_BYTES},
-    headers ARRAY<STRUCT<key: STRING, value: {_BYTES}>>, timestamp TIMESTAMP, timestamp_type INT"""
+    topic STRING, partition INT, offset BIGINT, key {PORTABLE_BYTES}, value {PORTABLE_BYTES},
+    headers ARRAY<STRUCT<key: STRING, value: {PORTABLE_BYTES}>>, timestamp TIMESTAMP, timestamp_type INT"""
 
 OPTIONAL_FIELDS = ["source_name", "middleware", "sink_name", "max_attempts"]
 

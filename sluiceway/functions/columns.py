@@ -61,6 +61,15 @@ def last_by_name(pairs: ColumnOrName, name: str, value: str) -> Column:
     return F.map_from_entries(F.transform(has_name, lambda pair: F.struct(pair[name], pair[value])))
 
 
+def unnest(rows: DataFrame, structs: Column, keep: Iterable[ColumnOrName] = ("*",)) -> DataFrame:
+    """One row per element of an array of structs, with the `keep` columns of its row.
+
+    The array gets a column of its own first: Spark 4.1 loses track of a generator's columns when
+    the optimizer rewrites the expression inside it.
+    """
+    return rows.select(*keep, structs.alias("_structs")).selectExpr("*", "inline(_structs)").drop("_structs")
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

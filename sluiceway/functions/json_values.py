@@ -180,8 +180,9 @@ def with_written_members(rows: DataFrame, name: str, valid_text: ColumnOrName, k
     Members that are strings, null or absent give null.
     """
     layout = StructType([StructField(f"|{key}", StringType()) for key in keys])
-    rows = with_computed(rows, _shielded=F.from_json(_shield(valid_text), layout))
-    texts = F.array(*[F.col("_shielded")[field] for field in layout.names])
+    by_position = StructType([StructField(f"m{place}", StringType()) for place in range(len(keys))])
+    rows = with_computed(rows, _shielded=F.from_json(_shield(valid_text), layout).cast(by_position))
+    texts = F.array(*[f"_shielded.{field}" for field in by_position.names]).cast("array<string>")
 
     def restore(text: Column) -> Column:
         number = F.substring_index(text, "|", 1)

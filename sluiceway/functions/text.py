@@ -5,7 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import ColumnOrName, any_of, column, record
+from sluiceway.functions.columns import ColumnOrName, any_of, column
+
+PORTABLE_BYTES = "STRUCT<encoding: STRING, data: STRING>"
 
 
 def utf8_text(data: ColumnOrName) -> Column:
@@ -31,9 +33,8 @@ def portable_bytes(data: ColumnOrName) -> Column:
     data = column(data)
     text = data.cast("string")
     readable = F.is_valid_utf8(text) & ~text.contains("\x00")
-    return F.when(readable, record(encoding=F.lit("utf-8"), data=text)).when(
-        data.isNotNull(), record(encoding=F.lit("base64"), data=base64_line(data))
-    )
+    as_text, as_base64 = F.struct(F.lit("utf-8"), text), F.struct(F.lit("base64"), base64_line(data))
+    return F.when(readable, as_text).when(data.isNotNull(), as_base64).cast(PORTABLE_BYTES)
 
 
 def restore_bytes(portable: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions import json_values as js
-from sluiceway.functions.columns import ColumnOrName, named, record, with_computed
+from sluiceway.functions.columns import ColumnOrName, named, record, unnest, with_computed
 from sluiceway.operators.keyed import stacked
 from sluiceway.operators.ordering import with_preceding
 from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
@@ -55,7 +55,7 @@ def checkpoint_offsets(rows: DataFrame, checkpoint: str, keep: Sequence[str] = (
     parsed = js.with_parsed(rows, "_saved", checkpoint)
     listed = with_computed(parsed, _listed=items(js.elements(js.member("_saved", "offsets")), legacy=False))
     chosen = F.when(F.size("_listed") > 0, _last_per_partition(F.col("_listed")))
-    return listed.select(*keep, F.inline(chosen.otherwise(items(F.array("_saved"), legacy=True))))
+    return unnest(listed, chosen.otherwise(items(F.array("_saved"), legacy=True)), keep)
 
 
 def assigned_positions(positions: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from sluiceway.errors import ConfigurationError, require_one_of
 from sluiceway.execution import collect_bounded
 from sluiceway.functions import json_values as js
 from sluiceway.functions.coerce import CONVERSIONS, DATE, TIMESTAMP, convert
-from sluiceway.functions.columns import first_match, record, with_computed
+from sluiceway.functions.columns import first_match, record, unnest, with_computed
 from sluiceway.functions.text import utf8_text
 
 MODES = ("NULLABLE", "REQUIRED", "REPEATED")
@@ -105,7 +105,7 @@ def field_conversions(rows: DataFrame, source: str, fields: Sequence[Field], kee
         )
 
     outcomes = F.array(*[outcome(field, F.col(f"_field{n}")) for n, field in enumerate(fields)])
-    return _converted(rows, source, fields).where(js.is_object("_record")).select(*keep, F.inline(outcomes))
+    return unnest(_converted(rows, source, fields).where(js.is_object("_record")), outcomes, keep)
 
 
 def typed_rows(rows: DataFrame, source: str, fields: Sequence[Field]) -> DataFrame:

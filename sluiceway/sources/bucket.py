@@ -1,12 +1,11 @@
 """A folder used as an object store: objects are files under their keys.
 
-Characters of a key that Spark's file index would hide or misread are percent-encoded in the file's
-name. All listing and writing happens in tasks.
+All listing and writing happens in tasks.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,14 +15,26 @@ from pyspark.sql import functions as F
 
 from sluiceway import files
 
-# Stands for an empty part of a key, as in `a//b`.
-_EMPTY = "%"
+# What Spark's file index would hide or misread in a name, and what not every file system can store.
+_UNSAFE = re.compile(r"^[._]|[%:*?\[\]{}\\]|[^ -~]")
+_PLAIN_ENDINGS = (".jsonl", ".json", ".csv", ".txt", ".parquet")
+_SCHEME_AND_HOST = r"^[\w+.-]+:(//[^/]*)?"
 
 
 def file_name(key: str) -> str:
-    """The path of an object's file, relative to the bucket."""
-    parts = (re.sub(r"^[._]", lambda hidden: f"%{ord(hidden[0]):X}", quote(part, safe="")) for part in key.split("/"))
-    return "/".join(part or _EMPTY for part in parts)
+    """The path of an object's file, which is its key with unsafe characters percent-encoded.
+
+    Bare percent signs pad a name that would be empty, could be a folder's too, or would make Spark
+    expect compression.
+    """
+    parts = [_UNSAFE.sub(lambda unsafe: "%" + unsafe[0].encode().hex("%"), part) for part in key.split("/")]
+    last = parts[-1] if parts[-1].endswith(_PLAIN_ENDINGS) else f"{parts[-1]}%"
+    return "/".join([*(part or "%%" for part in parts[:-1]), last])
+
+
+def _key(name: Column) -> Column:
+    """The inverse of `file_name`."""
+    return _percent_decoded(F.regexp_replace(name, "%+(?=/|$)", ""))
 
 
 def _percent_decoded(text: Column) -> Column:
@@ -39,7 +50,7 @@ class Bucket:
         self.spark = spark
         self.folder = files.qualified(spark, folder)
 
-    def put(self, objects: DataFrame) -> int:
+    def put(self, objects: DataFrame) -> None:
         """Write each `body` as a file under its `object_key`; a file appears only once it is complete."""
         folder = self.folder
 
@@ -56,7 +67,8 @@ class Bucket:
                     system.move(draft, path)
                 yield batch.select(["object_key"])
 
-        return objects.select("object_key", "body").mapInArrow(write, "object_key string").count()
+        written = objects.select("object_key", "body").mapInArrow(write, "object_key string")
+        written.write.format("noop").mode("append").save()
 
     def folders(self, prefix: str) -> list[str]:
         """The folder that holds all keys with this prefix; none if it does not exist."""
@@ -68,21 +80,22 @@ class Bucket:
 
     def scanned_key(self) -> Column:
         """In a scan of this bucket's files, the key of the object that a row comes from."""
-        return self._key(_percent_decoded(F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "")))
+        depth = re.sub(_SCHEME_AND_HOST, "", self.folder).count("/")
+        return _key(_percent_decoded(F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}/", "")))
 
-    def list(self, prefix: str) -> DataFrame:
-        """The `object_key` of every object under the prefix, including the empty ones that scans skip."""
+    def listing(self, prefix: str) -> DataFrame:
+        """`object_key` and `file` of every object under the prefix, including the empty ones that scans skip."""
         folder = self.folder
 
-        def expand(recursive: bool):
+        def opening_folders(recursive: bool) -> Callable:
             def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 system, root = _open(folder)
                 for batch in batches:
                     yield batch.filter(batch["is_file"])
-                    for parent in (row["name"] for row in batch.to_pylist() if not row["is_file"]):
-                        found = system.get_file_info(fs.FileSelector(root + parent, True, recursive))
+                    for parent in (row["file"] for row in batch.to_pylist() if not row["is_file"]):
+                        found = system.get_file_info(fs.FileSelector(f"{root}/{parent}".rstrip("/"), True, recursive))
                         entries = [
-                            {"name": info.path[len(root) :], "is_file": info.is_file}
+                            {"file": info.path[len(root) + 1 :], "is_file": info.is_file}
                             for info in found
                             if info.is_file or not recursive
                         ]
@@ -90,36 +103,29 @@ class Bucket:
 
             return children
 
-        layout = "name string, is_file boolean"
+        layout = "file string, is_file boolean"
         top = self.spark.range(1, numPartitions=1).select(
-            F.lit(self.folder_of(prefix)[len(folder) :]).alias("name"), F.lit(False).alias("is_file")
+            F.lit(file_name(prefix).rpartition("/")[0]).alias("file"), F.lit(False).alias("is_file")
         )
-        spread = top.mapInArrow(expand(recursive=False), layout).repartition(self.spark.sparkContext.defaultParallelism)
-        names = spread.mapInArrow(expand(recursive=True), layout).where(~F.col("name").rlike("/[._]"))
-        keys = names.select(self._key(F.concat(F.lit(self._root_path()), "name")).alias("object_key"))
-        return keys.where(F.col("object_key").startswith(prefix))
+        first_level = top.mapInArrow(opening_folders(recursive=False), layout)
+        spread = first_level.repartition(self.spark.sparkContext.defaultParallelism, "file")
+        visible = spread.mapInArrow(opening_folders(recursive=True), layout).where(~F.col("file").rlike("(^|/)[._]"))
+        return visible.select(_key(F.col("file")).alias("object_key"), "file").where(F.col("object_key").startswith(prefix))
 
     def parquet_row_count(self) -> Column:
-        """The number of rows that the footer of the object `object_key` promises; null if it has none."""
+        """In a listing, the number of rows that a file's Parquet footer promises; null if it has none."""
         folder = self.folder
 
         @F.arrow_udf("bigint")
-        def promised(keys: pa.Array) -> pa.Array:
+        def promised(names: pa.Array) -> pa.Array:
             system, root = _open(folder)
 
-            def count(key: str) -> int | None:
+            def count(name: str) -> int | None:
                 try:
-                    return parquet.read_metadata(f"{root}/{file_name(key)}", filesystem=system).num_rows
+                    return parquet.read_metadata(f"{root}/{name}", filesystem=system).num_rows
                 except (pa.ArrowInvalid, OSError):
                     return None
 
-            return pa.array([count(key) for key in keys.to_pylist()], pa.int64())
-
-        return promised("object_key")
-
-    def _root_path(self) -> str:
-        return re.sub(r"^[\w+.-]+:(//[^/]*)?", "", self.folder)
+            return pa.array([count(name) for name in names.to_pylist()], pa.int64())
 
-    def _key(self, path: Column) -> Column:
-        name = F.substr(path, F.lit(len(self._root_path()) + 2))
-        return _percent_decoded(F.regexp_replace(name, f"(?<=^|/){_EMPTY}(?=/|$)", ""))
+        return promised("file")

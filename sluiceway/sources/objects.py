@@ -128,7 +128,7 @@ class ObjectSource:
         return rows.withColumn("object_key", self.bucket.scanned_key()).where(self._is_due(after))
 
     def _listed(self, after: str | None) -> DataFrame:
-        listed = self.bucket.list(self.prefix).where(self._is_due(after))
+        listed = self.bucket.listing(self.prefix).where(self._is_due(after))
         if self.file_format == "parquet":
             listed = listed.withColumn("_promised", self.bucket.parquet_row_count())
         return materialize(listed)

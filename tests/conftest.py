@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.planChangeValidation": "true",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
