@@ -44,12 +44,18 @@ def decode_events(messages: DataFrame, encryption: Encryption | None = None) ->
 
     clear = F.lit(None).cast("string")
     if encryption:
-        clear = F.when(encrypted, encryption.decrypted(messages.sparkSession, js.string_at("_event", "payload_ciphertext")))
-    content = first_match([(legacy, F.col("_event")), (plain, js.member("_event", "payload"))], js.parse("clear_payload"))
+        clear = F.when(
+            encrypted, encryption.decrypted(messages.sparkSession, js.string_at("_event", "payload_ciphertext"))
+        )
+    content = first_match(
+        [(legacy, F.col("_event")), (plain, js.member("_event", "payload"))], js.parse("clear_payload")
+    )
     events = with_computed(events.withColumn("clear_payload", clear), _payload=content)
 
     has_letter = js.is_object("_payload")
-    key_parts = [F.coalesce(js.string_at("_payload", name), F.lit("")) for name in ("job_name", "run_id", "stage", "created_at")]
+    key_parts = [
+        F.coalesce(js.string_at("_payload", name), F.lit("")) for name in ("job_name", "run_id", "stage", "created_at")
+    ]
     decoded = {
         "op": F.when(legacy, "put").when(plain | encrypted, F.col("_op")),
         "storage_key": F.when(plain | encrypted, F.col("_key")),
@@ -108,8 +114,8 @@ class LetterLog:
         self.redaction = protection if isinstance(protection, Redaction) else None
         self.encryption = protection if isinstance(protection, Encryption) else None
 
-    def put(self, letters: DataFrame, order_by: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """Append a put for every letter under its `letter_key`. Returns the messages with `order_by` and `keep`."""
+    def put(self, letters: DataFrame, order_by: Sequence[str] = (), extra_headers: Sequence[str] = ()) -> dict:
+        """Append a put for every letter under its `letter_key`. `order_by` is needed if keys repeat."""
         if self.redaction:
             letters = self.redaction.protect(letters)
         plain = {name: F.col(name) for name in LETTER_FIELDS if name not in LETTER_JSON_FIELDS}
@@ -122,13 +128,13 @@ class LetterLog:
             envelope = js.document(**head, **self.encryption.envelope(letters.sparkSession, payload))
         else:
             envelope = js.extended(js.document(**head), payload=payload)
-        route = self._route("put", envelope, ["job_name", "stage", "error_type"])
-        return self.log.send(route.messages(letters, [*order_by, *keep]), order_by)
+        route = self._route("put", envelope, ["job_name", "stage", "error_type", *extra_headers])
+        return self.log.send(route.messages(letters, order_by), order_by)
 
-    def acknowledge(self, letters: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    def acknowledge(self, letters: DataFrame) -> dict:
         """Append a delete for every `letter_key`."""
         envelope = F.to_json(record(op=F.lit("delete"), storage_key="letter_key"))
-        return self.log.send(self._route("delete", envelope, []).messages(letters, order_by), order_by)
+        return self.log.send(self._route("delete", envelope, []).messages(letters))
 
     def page(self, *, job_name: str | None = None, stage: str | None = None, limit: int | None = None) -> DataFrame:
         """The live letters that match, those updated longest ago first."""
@@ -150,9 +156,9 @@ class LetterLog:
             held_back=F.count_if(~is_replayable()),
         )
         replayed = materialize(page).where(is_replayable()).withColumn("attempt", F.try_add("attempt", F.lit(1)))
-        self.put(replayed, ["page_pos"])
+        self.put(replayed)
         target.upsert(replayed.select("letter_key", "job_name", "stage", "record", "attempt"), ["attempt"])
-        self.acknowledge(replayed, ["page_pos"])
+        self.acknowledge(replayed)
         return replayed, totals.get
 
     def _route(self, op: str, envelope: Column, shown: Sequence[str]) -> Route:

@@ -9,6 +9,7 @@ from sluiceway.deadletters.records import poison_letters
 from sluiceway.deadletters.stores import LetterInbox
 from sluiceway.errors import ConfigurationError, RecordFailure, require_one_of
 from sluiceway.operators.mapping import with_outcomes
+from sluiceway.operators.offsets import distinct_messages
 from sluiceway.schemas import LOG_PARTITION
 from sluiceway.sinks.table import Batch
 
@@ -39,14 +40,22 @@ class PoisonPolicy:
 
     def outcomes(self, decoded: DataFrame) -> DataFrame:
         """The decoded messages that get read under this policy, with their `outcome`."""
-        return with_outcomes(decoded, "fail_closed" if self.stops else "log_and_continue", ["log_offset"], LOG_PARTITION)
+        return with_outcomes(
+            decoded, "fail_closed" if self.stops else "log_and_continue", ["log_offset"], LOG_PARTITION
+        )
+
+    def has_stored(self, batch: Batch | None) -> bool:
+        """Whether no dead letter of this batch remains to be written."""
+        return not self.keeps_letters or self.inbox.table.written(batch) is not None
 
     def dead_letter(self, read: DataFrame, batch: Batch | None = None, stage: str = "kafka_deserialize") -> None:
         """Store the messages that have an `error`, if this policy keeps them."""
-        if self.keeps_letters and not self.inbox.table.written(batch):
-            failed = read.where(F.col("error").isNotNull())
+        if not self.has_stored(batch):
+            failed = distinct_messages(read.where(F.col("error").isNotNull()))
             job_name = f"kafka:{self.consumer_group}"
-            letters = poison_letters(failed, job_name=job_name, stage=stage, policy=self.name, max_attempts=self.max_attempts)
+            letters = poison_letters(
+                failed, job_name=job_name, stage=stage, policy=self.name, max_attempts=self.max_attempts
+            )
             self.inbox.put(letters, batch)
 
     def summary(self, outcomes: DataFrame) -> DataFrame:
@@ -65,8 +74,6 @@ class PoisonPolicy:
 
     def failure(self, summary: DataFrame) -> RecordFailure | None:
         """The error to raise if a reader stopped. It names the message and that partition's position."""
-        if not self.stops:
-            return None
         stop = summary.where(F.col("stopped_at").isNotNull()).orderBy(*LOG_PARTITION).first()
         if stop is None:
             return None

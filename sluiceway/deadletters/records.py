@@ -38,7 +38,8 @@ def poison_letters(
     """Letters for log messages with an `error`, keyed by delivery key and holding all of their bytes."""
     position = {"topic": "topic", "partition": "partition_no", "offset": "log_offset"}
     headers = F.transform(
-        F.array_compact("headers"), lambda header: record(key=header["header_key"], value=portable_bytes(header["header_value"]))
+        F.array_compact("headers"),
+        lambda header: record(key=header["header_key"], value=portable_bytes(header["header_value"])),
     )
     message = js.document(
         **position,

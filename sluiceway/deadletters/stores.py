@@ -87,9 +87,10 @@ class LetterInbox(_ProtectedLetters):
     """Where running jobs leave their letters. The first letter per `storage_key` stays."""
 
     def put(self, letters: DataFrame, batch: Batch | None = None) -> dict:
+        """Add letters with distinct storage keys, unless their key is stored already."""
         if done := self.table.written(batch):
             return done
-        new = self._absent(letters.dropDuplicates(["storage_key"]), "storage_key")
+        new = self._absent(letters, "storage_key")
         return self._store(self._encrypted(self._redacted(new)), batch)
 
 

@@ -53,7 +53,9 @@ def linked(schema: Schema, named: dict | None = None) -> dict:
         named[node["name"]] = node
     for part in {"items", "values"} & node.keys():
         node["items"] = linked(schema[part], named)
-    node["fields"] = {field["name"]: {**field, "type": linked(field["type"], named)} for field in schema.get("fields", ())}
+    node["fields"] = {
+        field["name"]: {**field, "type": linked(field["type"], named)} for field in schema.get("fields", ())
+    }
     return node
 
 
@@ -61,7 +63,9 @@ def sql_type(schema: dict) -> str:
     """The SQL type of a linked schema. Unions are taken only where they make one type nullable."""
     kind = schema["type"]
     if kind == "record":
-        return "struct<" + ",".join(f"`{name}`:{sql_type(field['type'])}" for name, field in schema["fields"].items()) + ">"
+        return "struct<" + ",".join(
+            f"`{name}`:{sql_type(field['type'])}" for name, field in schema["fields"].items()
+        ) + ">"
     if kind in ("array", "map"):
         return {"array": "array<{}>", "map": "map<string,{}>"}[kind].format(sql_type(schema["items"]))
     return sql_type(_value_branch(schema)) if kind == "union" else SQL_TYPES[kind]
@@ -77,7 +81,10 @@ def _value_branch(union: dict) -> dict:
 def _counterpart(writer: dict, reader: dict) -> dict:
     """The type of the reader, or the branch of its union, that takes the writer's value."""
     for branch in reader.get("branches", [reader]):
-        same = branch["type"] == writer["type"] and writer.get("name") in (branch.get("name"), *branch.get("aliases", ()))
+        same = branch["type"] == writer["type"] and writer.get("name") in (
+            branch.get("name"),
+            *branch.get("aliases", ()),
+        )
         if same or branch["type"] in PROMOTIONS.get(writer["type"], ()):
             return branch
     raise Unresolvable(f"the writer schema's {writer.get('name', writer['type'])} does not match the reader's")

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluiceway.functions import json_values as js
+from sluiceway.functions.columns import whole_division
 
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
@@ -30,8 +31,10 @@ def epoch_micros(value: Column) -> Column:
     text = _matching(js.as_string(value), TIMESTAMP)
     # The offset is applied here because Spark's own parser ends at 18 hours.
     wall_clock = F.regexp_replace(text, rf"(Z|[+-]{HOUR_MINUTE})\z", "").try_cast("timestamp")
-    offset = F.regexp_extract(text, rf"[+-]{HOUR_MINUTE}\z", 0).try_cast("interval hour to minute")
-    return F.coalesce(js.as_integer(value), F.unix_micros(wall_clock) - F.zeroifnull(offset.cast("bigint")) * 60_000_000)
+    offset = F.regexp_extract(text, rf"[+-]{HOUR_MINUTE}\z", 0)
+    hhmm = F.zeroifnull(F.replace(offset, F.lit(":")).try_cast("bigint"))
+    offset_minutes = whole_division(hhmm, 100) * 60 + hhmm % 100
+    return F.coalesce(js.as_integer(value), F.unix_micros(wall_clock) - offset_minutes * 60_000_000)
 
 
 def decimal_text(value: Column, written: Column) -> Column:

@@ -1,7 +1,7 @@
 """Small building blocks for column expressions."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.struct(*named(fields))
+    return F.named_struct(*[part for name, value in fields.items() for part in (F.lit(name), value)])
 
 
 def sort_key(columns: Iterable[ColumnOrName]) -> Column:
@@ -29,20 +29,33 @@ def sort_key(columns: Iterable[ColumnOrName]) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_null(names: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in names)
+    return any_of(map(F.isnull, names))
 
 
 def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The result of the first (condition, result) rule that holds."""
-    return reduce(lambda case, rule: case.when(*rule), rules, F.when(F.lit(False), None)).otherwise(otherwise)
+    case = None
+    for condition, result in rules:
+        case = F.when(condition, result) if case is None else case.when(condition, result)
+    return F.lit(otherwise) if case is None else case.otherwise(otherwise)
+
+
+def null_like(value: Column) -> Column:
+    """A null of the value's type."""
+    return F.when(F.lit(False), value)
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating the value once however often it is named."""
+    return F.transform(F.array(value), use)[0]
 
 
 def whole_division(dividend: ColumnOrName, divisor: Column | int) -> Column:

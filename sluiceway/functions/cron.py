@@ -74,4 +74,6 @@ def fires_on(schedule: Column, date: Column) -> Column:
 
 def minutes_of_day(schedule: Column) -> Column:
     """The minutes after midnight at which the schedule fires on its days, rising."""
-    return F.flatten(F.transform(schedule["hours"], lambda hour: F.transform(schedule["minutes"], lambda minute: hour * 60 + minute)))
+    return F.flatten(
+        F.transform(schedule["hours"], lambda hour: F.transform(schedule["minutes"], lambda minute: hour * 60 + minute))
+    )

@@ -17,7 +17,9 @@ def _cell(delimiter: str) -> str:
 def csv_records(text: Column, delimiter: str) -> Column:
     """The non-empty records of a file. They end at LF or CRLF, unless that lies in a quoted cell."""
     pattern = rf"{_cell(delimiter)}(?:{re.escape(delimiter)}{_cell(delimiter)})*+\n?"
-    lines = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda line: F.regexp_replace(line, r"\r?\n\z", ""))
+    lines = F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), 0), lambda line: F.regexp_replace(line, r"\r?\n\z", "")
+    )
     return F.array_remove(lines, "")
 
 

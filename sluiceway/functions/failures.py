@@ -123,6 +123,9 @@ def database_failure_class(sqlstate: ColumnOrName, error_type: ColumnOrName, err
 def failure_response(classification: ColumnOrName) -> Column:
     """A struct of `retryable`, `dlq_eligible` and `severity`; null for a failure of unknown class."""
     return first_match(
-        (column(classification) == kind, record(retryable=F.lit(retry), dlq_eligible=F.lit(park), severity=F.lit(alert)))
+        (
+            column(classification) == kind,
+            record(retryable=F.lit(retry), dlq_eligible=F.lit(park), severity=F.lit(alert)),
+        )
         for kind, (retry, park, alert) in RESPONSES.items()
     )

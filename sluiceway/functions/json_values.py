@@ -126,10 +126,9 @@ def row_document(names: Sequence[str]) -> Column:
     return F.to_json(F.struct(*names), LOSSLESS)
 
 
-def literal(value: ColumnOrName) -> Column:
-    """A single SQL value as JSON text."""
-    wrapped = F.to_json(F.array(value), LOSSLESS)
-    return F.regexp_extract(wrapped, r"(?s)\A\[(.*)\]\z", 1)
+def literal(text: ColumnOrName) -> Column:
+    """Text as a JSON string."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def with_lower_case_escapes(text: Column) -> Column:

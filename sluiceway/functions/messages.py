@@ -20,8 +20,11 @@ def header_text(key: str) -> Column:
 
 
 def text_headers(**values: ColumnOrName) -> Column:
-    """Message headers from text values; null values are left out."""
-    headers = [record(header_key=F.lit(key), header_value=column(text).cast("binary")) for key, text in values.items()]
+    """Message headers from values as text; null values are left out."""
+    headers = [
+        record(header_key=F.lit(key), header_value=F.encode(column(text).cast("string"), "UTF-8"))
+        for key, text in values.items()
+    ]
     return F.filter(F.array(*headers), lambda header: header["header_value"].isNotNull())
 
 

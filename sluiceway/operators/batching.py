@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.columns import whole_division
 from sluiceway.operators.chains import assign_spans
-from sluiceway.operators.keyed import stacked
 from sluiceway.operators.mapping import Mapper, failure
+from sluiceway.operators.offsets import distinct_messages
 from sluiceway.operators.ordering import number_rows, with_preceding
-from sluiceway.schemas import LOG_PARTITION
+from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
 
 POLL_BATCH = [*LOG_PARTITION, "batch_no"]
+MISCOUNTED = "bad batch: the decoder did not return one record per message"
 
 
 def in_poll_batches(messages: DataFrame, size: int) -> DataFrame:
@@ -23,37 +24,39 @@ def in_poll_batches(messages: DataFrame, size: int) -> DataFrame:
 
 
 def decode_in_batches(messages: DataFrame, decoder: Mapper, size: int) -> DataFrame:
-    """Decode distinct messages in poll batches that succeed or fail as a whole.
+    """Decode messages in poll batches that succeed or fail as a whole.
 
     A batch fails if one of its messages does, or if the decoder returns another number of records
-    than it was given. Every message of such a batch gets an `error`; `is_good` tells which of them
-    decoded by themselves. Also adds the batch position and `batch_size`.
+    than it was given. Returns per message its position, its place in the batch, `batch_size`, and
+    its `payload` or `error`; `is_good` tells whether it decoded by itself.
     """
-    polled = in_poll_batches(messages, size)
-    results = decoder(polled).select(*POLL_BATCH, "log_offset", F.struct("payload", "error").alias("_result"))
-    batch, message = Window.partitionBy(*POLL_BATCH), Window.partitionBy(*POLL_BATCH, "log_offset")
-    counted = stacked([polled, results]).withColumns(
+    distinct = distinct_messages(messages)
+    results = decoder(distinct).groupBy(*LOG_POSITION).agg(
+        F.count("*").alias("_records"), F.first("payload").alias("payload"), F.max("error").alias("error")
+    )
+    polled = in_poll_batches(distinct.select(*LOG_POSITION).join(results, LOG_POSITION, "left"), size)
+
+    batch = Window.partitionBy(*POLL_BATCH)
+    own_error = F.coalesce("error", F.when(~F.col("_records").eqNullSafe(1), failure("BatchError", MISCOUNTED)))
+    judged = polled.withColumns(
         {
-            "batch_size": F.count("batch_index").over(batch).cast("int"),
-            "_returned": F.count("_result").over(batch),
-            "_culprit": F.min(F.when(F.col("_result.error").isNotNull(), F.col("log_offset"))).over(batch),
+            "batch_size": F.count("*").over(batch).cast("int"),
+            "_culprit": F.min(F.when(own_error.isNotNull(), F.col("log_offset"))).over(batch),
         }
     )
-    paired = counted.withColumn("_result", F.first("_result", ignorenulls=True).over(message))
-
-    poisoned = F.format_string("bad batch: the message at offset %d failed", "_culprit")
-    miscounted = F.format_string("bad batch: %d records for %d messages", "_returned", "batch_size")
-    error = F.coalesce(
-        "_result.error",
-        F.when(F.col("_culprit").isNotNull(), failure("BatchError", poisoned)),
-        F.when(F.col("_returned") != F.col("batch_size"), failure("BatchError", miscounted)),
+    has_failed = F.col("_culprit").isNotNull()
+    poisoned = failure(
+        "BatchError",
+        F.concat(F.lit("bad batch: it holds the failed message at offset "), F.col("_culprit").cast("string")),
     )
-    return paired.where(F.col("batch_index").isNotNull()).select(
-        *polled.columns,
+    return judged.select(
+        *LOG_POSITION,
+        "batch_no",
+        "batch_index",
         "batch_size",
-        (F.col("_result").isNotNull() & F.col("_result.error").isNull()).alias("is_good"),
-        F.when(error.isNull(), F.col("_result.payload")).alias("payload"),
-        error.alias("error"),
+        own_error.isNull().alias("is_good"),
+        F.when(~has_failed, F.col("payload")).alias("payload"),
+        F.when(has_failed, F.coalesce(own_error, poisoned)).alias("error"),
     )
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sluiceway.execution import materialize, materialize_counted
+from sluiceway.functions.arrow import python_rows
 from sluiceway.functions.columns import ColumnOrName, record, sort_key
 from sluiceway.operators.keyed import join_per_key
-from sluiceway.operators.ordering import join_carry, sorted_blocks, with_next_target
+from sluiceway.operators.ordering import has_hot_key, join_carry, sorted_blocks, with_next_target
 
 # Block summaries are walked key by key up to this many rows, and linked by doubling beyond it.
 WALKABLE_STEPS = 4_000_000
@@ -55,15 +56,21 @@ def assign_spans(
     opener's `end`. All three are 64-bit integers, `position` never falls along `order_by`, and no
     `end` is more than `longest` beyond its position.
 
-    Each block first works out how it would be left for every way of entering it. Chaining these
-    summaries gives the span that is really open at each cut, and then all blocks run at once.
+    A hot key is cut into blocks. Each first works out how it would be left for every way of entering
+    it. Chaining these summaries gives the span that is open at each cut, and then all run at once.
     """
     spans = rows.withColumns({"_position": position, "_end": F.greatest(end, position), "_label": label})
+    if not has_hot_key(spans, key):
+        return _walk(_with_nothing_open(spans), key, order_by).select(*rows.columns, "opens_span", "span")
     blocks = sorted_blocks(spans, key, order_by)
     entered = join_carry(blocks, _open_at_cuts(blocks.where("_straddles"), key, order_by, longest), key)
     return _walk(entered, ["_block", *key], order_by).select(*rows.columns, "opens_span", "span")
 
 
+def _with_nothing_open(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(["_open_end", "_open_label"], F.lit(None).cast("bigint")))
+
+
 def _open_at_cuts(blocks: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], longest: int) -> DataFrame:
     """Per block and straddling key, the end and label of the span that earlier blocks leave open."""
     group = ["_block", *key]
@@ -75,8 +82,7 @@ def _open_at_cuts(blocks: DataFrame, key: Sequence[str], order_by: Sequence[Colu
 
     steps, count = materialize_counted(ranked.groupBy(*group).applyInArrow(summarize, ranked.schema))
     if count <= WALKABLE_STEPS:
-        nothing_open = dict.fromkeys(["_open_end", "_open_label"], F.lit(None).cast("bigint"))
-        taken = _walk(steps.withColumns(nothing_open), key, ["_block", "_rank"])
+        taken = _walk(_with_nothing_open(steps), key, ["_block", "_rank"])
     else:
         taken = _link_steps(steps, key)
 
@@ -127,10 +133,8 @@ def _walk(rows: DataFrame, group: Sequence[str], order_by: Sequence[ColumnOrName
         open_end = open_label = None
         for batch in batches:
             opens, spans = [], []
-            names = ("_starts", "_open_end", "_open_label", "_position", "_end", "_label")
-            for is_start, carried_end, carried_label, position, end, label in zip(
-                *(batch[name].to_pylist() for name in names), strict=True
-            ):
+            spans_in_order = python_rows(batch, "_starts", "_open_end", "_open_label", "_position", "_end", "_label")
+            for is_start, carried_end, carried_label, position, end, label in spans_in_order:
                 if is_start:
                     open_end, open_label = carried_end, carried_label
                 is_beyond = open_end is None or position >= open_end

@@ -34,7 +34,9 @@ def _reply_text() -> Column:
 
 def _tool_json() -> Column:
     """The input of the first tool call that has an object for one."""
-    calls = F.filter("blocks", lambda block: (block["block_type"] == "tool_use") & js.is_object(js.parse(block["tool_input"])))
+    calls = F.filter(
+        "blocks", lambda block: (block["block_type"] == "tool_use") & js.is_object(js.parse(block["tool_input"]))
+    )
     return js.compact(F.get(calls, 0)["tool_input"])
 
 
@@ -55,8 +57,11 @@ def request_params(reply_schema: dict, max_tokens: int = 4096, temperature: floa
     prompt, system, wants_tool = F.col("prompt_text"), non_empty("system_text"), F.col("reply_mode") == "tool"
     wording = f"Reply with one JSON object that follows this schema:\n{json.dumps(reply_schema)}"
     instruction = F.when(F.col("reply_mode") == "json", wording)
-    system_json = F.when(F.col("cache_system") & system.isNotNull(), blocks(block(system, True), block(instruction, False))).when(
-        system.isNotNull() | instruction.isNotNull(), js.literal(F.concat_ws("\n\n", system, instruction))
+    system_json = first_match(
+        [
+            (F.col("cache_system") & system.isNotNull(), blocks(block(system, True), block(instruction, False))),
+            (system.isNotNull() | instruction.isNotNull(), js.literal(F.concat_ws("\n\n", system, instruction))),
+        ]
     )
     content = F.when(F.col("cache_prompt"), blocks(block(prompt, True))).otherwise(js.literal(prompt))
     tool = {"name": REPLY_TOOL, "description": "Hand in the reply.", "input_schema": reply_schema}
@@ -104,9 +109,13 @@ def reconcile(prompts: DataFrame, results: DataFrame) -> DataFrame:
     A batch can be accepted (`batch_ok`) if each of its requests has exactly one complete result.
     A result that nobody asked for does no harm.
     """
-    requested = number_rows(prompts.select(*REQUEST_KEY, "prompt_id"), ["batch_id"], ["prompt_id"], "request_pos", start=0)
+    requested = number_rows(
+        prompts.select(*REQUEST_KEY, "prompt_id"), ["batch_id"], ["prompt_id"], "request_pos", start=0
+    )
     content = F.struct(*[name for name in results.columns if name not in REQUEST_KEY])
-    returned = results.fillna("", ["custom_id"]).groupBy(*REQUEST_KEY).agg(F.count("*").alias("results"), F.max(content).alias("result"))
+    returned = results.fillna("", ["custom_id"]).groupBy(*REQUEST_KEY).agg(
+        F.count("*").alias("results"), F.max(content).alias("result")
+    )
     status = first_match(
         [
             (F.col("custom_id") == "", "blank_id"),
@@ -143,7 +152,10 @@ def extract_content(prompts: DataFrame, results: DataFrame) -> DataFrame:
         otherwise="text",
     )
     return answers.withColumn("status", status).select(
-        "prompt_id", "status", F.when(F.col("status") == "text", _reply_text()).alias("reply_text"), F.col("_tool").alias("tool_json")
+        "prompt_id",
+        "status",
+        F.when(F.col("status") == "text", _reply_text()).alias("reply_text"),
+        F.col("_tool").alias("tool_json"),
     )
 
 
@@ -154,7 +166,9 @@ def parse_structured(prompts: DataFrame, results: DataFrame, reply_schema: dict)
     """
     answers = _answers(prompts, results).where((F.col("reply_mode") == "json") & ~_truncated())
     replies = with_computed(answers.withColumn("_reply", _reply_text()), _whole=js.is_valid("_reply"))
-    candidate = F.when(F.col("_whole"), F.col("_reply")).otherwise(F.regexp_extract("_reply", r"(?s)\A[^{]*+(\{.*\})", 1))
+    candidate = F.when(F.col("_whole"), F.col("_reply")).otherwise(
+        F.regexp_extract("_reply", r"(?s)\A[^{]*+(\{.*\})", 1)
+    )
     parsed = js.with_parsed(replies.withColumn("_candidate", candidate), "_value", "_candidate")
     is_json = F.col("_value").isNotNull()
     status = first_match([(~is_json, "unparsable"), (conforms(F.col("_value"), reply_schema), "ok")], "wrong_shape")
@@ -196,7 +210,9 @@ def serve_from_cache(prompts: DataFrame, results: DataFrame, ttl: timedelta) ->
         .agg(((F.count("*") == 1) & F.bool_and(_succeeded() & ~_truncated())).alias("_fills"))
         .where("_fills")
     )
-    keyed = prompts.select(*REQUEST_KEY, "prompt_id", "asked_at", "reply_mode", content_digest(CACHE_KEY).alias("cache_key"))
+    keyed = prompts.select(
+        *REQUEST_KEY, "prompt_id", "asked_at", "reply_mode", content_digest(CACHE_KEY).alias("cache_key")
+    )
     looked_up = mark_if_new(
         keyed.join(usable, REQUEST_KEY, "left"),
         ["cache_key"],

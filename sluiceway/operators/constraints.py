@@ -66,8 +66,12 @@ def check_inserts(
     """
     known = join_per_key(rows, parents.distinct().withColumn("_has_parent", F.lit(True)), parents.columns)
     orphan = F.col("_has_parent").isNull() & ~any_null(parents.columns)
-    eligible = known.where(constraints.violation().isNull() & ~orphan).groupBy(key, unique).agg(F.min(order).alias(order))
-    free = eligible.join(stored.select(key), key, "left_anti").join(stored.select(unique).distinct(), unique, "left_anti")
+    eligible = known.where(
+        constraints.violation().isNull() & ~orphan
+    ).groupBy(key, unique).agg(F.min(order).alias(order))
+    free = eligible.join(stored.select(key), key, "left_anti").join(
+        stored.select(unique).distinct(), unique, "left_anti"
+    )
     holders = stacked([stored.select(key, unique), _first_come(free, key, unique, order)])
 
     for name in (key, unique):

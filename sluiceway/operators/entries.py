@@ -94,7 +94,10 @@ def reclaim(events: DataFrame, entries: DataFrame, now: datetime, min_idle: time
 def claim_events(reclaimed: DataFrame, consumer: str, now: datetime) -> DataFrame:
     """The events by which `consumer` takes the entries over, so that they are no longer idle."""
     return reclaimed.select(
-        *GROUP_ENTRY, F.lit("claim").alias("event_kind"), F.lit(consumer).alias("consumer"), F.lit(now).alias("event_at")
+        *GROUP_ENTRY,
+        F.lit("claim").alias("event_kind"),
+        F.lit(consumer).alias("consumer"),
+        F.lit(now).alias("event_at"),
     )
 
 

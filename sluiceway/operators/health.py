@@ -79,8 +79,8 @@ def acceptance(reports: DataFrame, thresholds: Mapping[str, float | bool | None]
         return F.when(is_breach, F.struct(F.lit(metric), value, F.lit(float(threshold))))
 
     checks = [finding(metric, rules[metric]) for metric in sorted(rules) if rules[metric] is not None]
-    findings = F.array_compact(F.array(*checks).cast("array<struct<metric:string,value:double,threshold:double>>"))
-    judged = with_computed(_with_readings(reports), findings=findings)
+    listed = F.array(*checks).cast("array<struct<metric:string,value:double,threshold:double>>")
+    judged = with_computed(_with_readings(reports), findings=listed).withColumn("findings", F.array_compact("findings"))
     return judged.withColumn("passed", F.size("findings") == 0).drop("_readings")
 
 
@@ -116,7 +116,9 @@ def latency_buckets(observations: DataFrame, bounds: Sequence[float] = LATENCY_B
     return histograms.select("operation", "outcome", F.inline("_buckets"), "total_count", "sum_s")
 
 
-def latency_percentiles(observations: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 10_000) -> DataFrame:
+def latency_percentiles(
+    observations: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles per operation and outcome from a mergeable sketch, with a rank error of 1 / `accuracy`."""
     sketch = F.percentile_approx("duration_s", [percent / 100 for percent in percents], accuracy)
     estimates = [sketch[index].alias(f"p{percent}_s") for index, percent in enumerate(percents)]

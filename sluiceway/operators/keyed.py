@@ -26,7 +26,9 @@ def _one_per_key(
     return groups.select(*key, "_chosen.*", *measures)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Column) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Column
+) -> DataFrame:
     """The last row of each key, with further aggregates over all of the key's rows."""
     return _one_per_key(F.max_by, rows, key, order_by, measures)
 

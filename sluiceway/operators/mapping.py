@@ -61,7 +61,10 @@ def json_mapper(
         otherwise=failure("ValidationError", "the payload is not of type object"),
     )
     missing = [
-        (F.col("payload")[name].isNull(), failure("ValidationError", f"{name} is absent or is not of type {fields[name]}"))
+        (
+            F.col("payload")[name].isNull(),
+            failure("ValidationError", f"{name} is absent or is not of type {fields[name]}"),
+        )
         for name in required
     ]
     error = first_match([(~js.is_object("_document"), unreadable), *missing])
@@ -74,14 +77,18 @@ def python_mapper(function: Callable[[dict], dict | None], payload_schema: str)
 
     None skips the row. An exception, or a result that does not fit the schema, fails it.
     """
-    result_type = StructType().add("payload", StructType.fromDDL(payload_schema)).add("error", StructType.fromDDL(ERROR))
+    result_type = StructType().add("payload", StructType.fromDDL(payload_schema)).add(
+        "error", StructType.fromDDL(ERROR)
+    )
     arrow_type = to_arrow_type(result_type)
 
     def map_row(row: dict) -> pa.Scalar:
         try:
             return pa.scalar({"payload": function(row)}, arrow_type)
         except Exception as problem:
-            return pa.scalar({"error": {"error_type": type(problem).__name__, "error_message": str(problem)}}, arrow_type)
+            return pa.scalar(
+                {"error": {"error_type": type(problem).__name__, "error_message": str(problem)}}, arrow_type
+            )
 
     @F.arrow_udf(result_type)
     def map_batch(batch: pa.Array) -> pa.Array:

@@ -110,7 +110,10 @@ def backlog(saved: DataFrame, messages: DataFrame) -> DataFrame:
         oldest_ts=(F.min, "msg_ts"),
     )
     return totals.where(F.col("_message") == 0).select(
-        *saved.columns, F.zeroifnull("_count").alias("messages"), F.zeroifnull("_bytes").alias("value_bytes"), "oldest_ts"
+        *saved.columns,
+        F.zeroifnull("_count").alias("messages"),
+        F.zeroifnull("_bytes").alias("value_bytes"),
+        "oldest_ts",
     )
 
 

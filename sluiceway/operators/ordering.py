@@ -1,9 +1,9 @@
 """Row numbers, running aggregates and next-row lookups over groups of any size.
 
 A window partitioned by log partition, stream or job puts a whole group into one task, and those
-groups grow with the data. Here the rows are cut, in (key, order) order, into blocks of bounded
-size. Windows run inside a block, and only a small summary is carried from block to block for the
-few keys that straddle a cut.
+groups grow with the data. So the groups are measured first. If one is too large, the rows are cut,
+in (key, order) order, into blocks of bounded size. Windows then run inside a block, and only a
+small summary is carried from block to block for the few keys that straddle a cut.
 """
 
 import math
@@ -13,19 +13,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.execution import materialize_counted
-from sluiceway.functions.columns import ColumnOrName, all_of, any_of, column, named, record, sort_key, with_computed
+from sluiceway.functions.columns import ColumnOrName, column, named, record, sort_key, with_computed
 from sluiceway.functions.json_values import LOSSLESS
 from sluiceway.operators.keyed import stacked
 
 ROWS_PER_BLOCK = 2_000_000
+# A group up to this size is not worth cutting, however large its share of the rows.
+SMALL_GROUP = 20_000
 # Bounds the sample, the list of cuts and the carried summaries, which have two rows per block.
 MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK = 24
+# Blocks are hashed to tasks, which evens out only if each task gets several.
+BLOCKS_PER_CORE = 4
 
 # An aggregate that can be applied to its own results (sum, min or max), and its argument.
 Measure = tuple[Callable[[Column], Column], ColumnOrName]
 
 
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task should take: a block, or more than its fair share."""
+    if not key:
+        return True
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    largest, total = sizes.agg(F.zeroifnull(F.max("_rows")), F.zeroifnull(F.sum("_rows"))).first()
+    fair_share = total / rows.sparkSession.sparkContext.defaultParallelism
+    return largest > min(ROWS_PER_BLOCK, max(SMALL_GROUP, fair_share))
+
+
 def sorted_blocks(rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Add `_block`, which never falls in (key, order) order, and `_straddles`.
 
@@ -34,21 +48,22 @@ def sorted_blocks(rows: DataFrame, key: Sequence[str], order_by: Sequence[Column
     """
     rows, count = materialize_counted(rows)
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = min(MAX_BLOCKS, max(parallelism, math.ceil(count / ROWS_PER_BLOCK), 2))
+    blocks = min(MAX_BLOCKS, max(BLOCKS_PER_CORE * parallelism, math.ceil(count / ROWS_PER_BLOCK)))
     place = sort_key([*key, *order_by])
     cuts = _sampled_cuts(rows.select(place.alias("place")), count, blocks)
 
-    located = rows.withColumns({"_place": place, "_block": F.lit(0)})
-    for power in reversed(range((blocks - 1).bit_length())):
-        passed = F.get(cuts, F.col("_block") + (2**power - 1)) <= F.col("_place")
-        located = with_computed(located, _next=F.col("_block") + F.when(passed, 2**power).otherwise(0))
-        located = located.withColumn("_block", F.col("_next")).drop("_next")
+    # A binary search among the cuts, unrolled so that it stays in generated code.
+    located = rows.withColumns({"_place": place, "_cuts": cuts, "_block": F.lit(0)})
+    for step in (2**power for power in reversed(range((blocks - 1).bit_length()))):
+        located = located.withColumn(
+            "_block", F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _place, {step}, 0)")
+        )
 
-    def has_key(cut: Column) -> Column:
-        return all_of(cut[f"k{index}"].eqNullSafe(F.col(name)) for index, name in enumerate(key))
+    def shares_key(cut: str) -> str:
+        return " AND ".join(["true", *(f"get(_cuts, {cut}).k{index} <=> _place.k{index}" for index in range(len(key)))])
 
-    neighbours = [F.get(cuts, F.col("_block") - 1), F.get(cuts, F.col("_block"))]
-    return located.withColumn("_straddles", any_of(map(has_key, neighbours))).drop("_place")
+    straddles = F.expr(f"{shares_key('_block - 1')} OR {shares_key('_block')}")
+    return with_computed(located, _straddles=straddles).drop("_place", "_cuts")
 
 
 def _sampled_cuts(places: DataFrame, count: int, blocks: int) -> Column:
@@ -73,6 +88,14 @@ def with_preceding(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Measure
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the same key; they are null on a key's first row."""
+
+    def within(*group: str) -> dict[str, Column]:
+        earlier_rows = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: merge(column(value)).over(earlier_rows) for name, (merge, value) in measures.items()}
+
+    if not has_hot_key(rows, key):
+        return rows.withColumns(within(*key))
+
     blocks = sorted_blocks(rows, key, order_by)
     totals = (
         blocks.where("_straddles")
@@ -81,10 +104,7 @@ def with_preceding(
     )
     earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [merge(name).over(earlier_blocks).alias(f"_carried_{name}") for name, (merge, _) in measures.items()]
-
-    earlier_rows = Window.partitionBy("_block", *key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    local = {name: merge(column(value)).over(earlier_rows) for name, (merge, value) in measures.items()}
-    joined = join_carry(blocks, totals.select("_block", *key, *carried), key).withColumns(local)
+    joined = join_carry(blocks, totals.select("_block", *key, *carried), key).withColumns(within("_block", *key))
     results = {name: _combine(merge, F.col(f"_carried_{name}"), F.col(name)) for name, (merge, _) in measures.items()}
     return joined.select(*rows.columns, *named(results))
 

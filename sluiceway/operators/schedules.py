@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import first_match, with_computed
+from sluiceway.functions.columns import first_match, given, with_computed
 from sluiceway.functions.cron import cron_schedule, fires_on, minutes_of_day
 from sluiceway.operators.ordering import with_preceding
 
@@ -39,7 +39,9 @@ def fire_times(rows: DataFrame, *, since: str, until: str, limit: int, include_u
 
     def with_day(found: Column, date: Column) -> Column:
         due = F.filter(_clock_times(date), lambda time: (time > low) & (time <= high))
-        return F.when((F.size(found) <= limit) & fires_on(F.col("_schedule"), date), F.concat(found, due)).otherwise(found)
+        return F.when(
+            (F.size(found) <= limit) & fires_on(F.col("_schedule"), date), F.concat(found, due)
+        ).otherwise(found)
 
     scheduled = _with_schedule(rows.where(F.col(since) < F.col(until))).where(F.col("_schedule").isNotNull())
     dates = F.sequence(F.to_date(since), F.to_date(until))
@@ -59,7 +61,7 @@ def _known_zones(spark: SparkSession) -> list[str]:
 
 
 def next_fire_time(rows: DataFrame, *, after: str, horizon_days: int = 3000) -> DataFrame:
-    """Add `status`, `next_at` and `wait_s`: the first instant past `after` at which the clocks of `time_zone` match `cron`.
+    """Add `status`, `next_at` and `wait_s`: when the clocks of `time_zone` first match `cron` past `after`.
 
     A local time that a clock change skips never fires, and one that it repeats fires twice.
     `status` is `ok`, `invalid` for a bad schedule or zone, or `never` if the horizon holds no match.
@@ -75,13 +77,17 @@ def next_fire_time(rows: DataFrame, *, after: str, horizon_days: int = 3000) ->
     def first_on(date: Column) -> Column:
         """Try the day's times under the offsets before and after it, keeping those the clock really shows."""
         around = [F.unix_date(date) * DAY + days * DAY for days in (-1, 2)]
-        offsets = F.array_distinct(F.array(*[on_clock(instant) - instant for instant in around]))
 
-        def first_under(offset: Column) -> Column:
-            shown = F.filter(_clock_times(date), lambda time: (time - offset > now) & (on_clock(time - offset) == time))
-            return F.get(shown, 0) - offset
+        def first_under(offsets: Column) -> Column:
+            def first_shown(offset: Column) -> Column:
+                def is_shown(time: Column) -> Column:
+                    return (time - offset > now) & ((F.size(offsets) == 1) | (on_clock(time - offset) == time))
 
-        return F.array_min(F.transform(offsets, first_under))
+                return F.get(F.filter(_clock_times(date), is_shown), 0) - offset
+
+            return F.array_min(F.transform(offsets, first_shown))
+
+        return given(F.array_distinct(F.array(*[on_clock(instant) - instant for instant in around])), first_under)
 
     def with_day(found: Column, date: Column) -> Column:
         # Clocks that are set back across midnight let tomorrow fire before today has ended.
@@ -92,10 +98,15 @@ def next_fire_time(rows: DataFrame, *, after: str, horizon_days: int = 3000) ->
         dates = F.sequence(F.date_add("_today", first_day), F.date_add("_today", first_day + 34))
         return F.coalesce(found, F.aggregate(dates, found, with_day))
 
-    search = F.aggregate(F.sequence(F.lit(-1), F.lit(horizon_days + 1), F.lit(35)), F.lit(None).cast("bigint"), with_weeks)
+    search = F.aggregate(
+        F.sequence(F.lit(-1), F.lit(horizon_days + 1), F.lit(35)), F.lit(None).cast("bigint"), with_weeks
+    )
     searched = with_computed(with_computed(scheduled, _today=today), _next=F.when(F.col("_today").isNotNull(), search))
     wait = F.when(F.col("_next") - now <= horizon_days * DAY, F.col("_next") - now)
     status = first_match([(F.col("_today").isNull(), "invalid"), (wait.isNull(), "never")], otherwise="ok")
     return searched.select(
-        *rows.columns, status.alias("status"), F.timestamp_micros(now + wait).alias("next_at"), (wait / 1e6).alias("wait_s")
+        *rows.columns,
+        status.alias("status"),
+        F.timestamp_micros(now + wait).alias("next_at"),
+        (wait / 1e6).alias("wait_s"),
     )

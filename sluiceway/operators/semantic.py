@@ -84,7 +84,9 @@ class SemanticDedup:
             return Vectors(unmatched.limit(0), 0), Vectors(unmatched, probes.count)
         found = compare(reaching(probes, distance(self.threshold)), store, self._first_matches)
         matches = found.groupBy("id").agg(F.min("stored_id").alias("matched_id"))
-        judged, tally = observed(probes.rows.drop("matched_id").join(matches, "id", "left"), matched=F.count("matched_id"))
+        judged, tally = observed(
+            probes.rows.drop("matched_id").join(matches, "id", "left"), matched=F.count("matched_id")
+        )
         judged, matched, has_match = materialize(judged), tally.get["matched"], F.col("matched_id").isNotNull()
         return Vectors(judged.where(has_match), matched), Vectors(judged.where(~has_match), probes.count - matched)
 
@@ -111,10 +113,14 @@ class SemanticDedup:
             if batches := list(filter(len, batches)):
                 rows = pa.Table.from_batches(batches).sort_by([("at", "ascending"), ("id", "ascending")])
                 suppressor = self._suppressors(Side.of(rows))
-                yield from rows.append_column("matched_id", rows["id"].take(pa.array(suppressor, mask=suppressor < 0))).to_batches()
+                yield from rows.append_column(
+                    "matched_id", rows["id"].take(pa.array(suppressor, mask=suppressor < 0))
+                ).to_batches()
 
         records = records.select("id", "at", "vector")
-        return records.repartition(1).mapInArrow(settle, records.withColumn("matched_id", F.lit(None).cast("bigint")).schema)
+        return records.repartition(1).mapInArrow(
+            settle, records.withColumn("matched_id", F.lit(None).cast("bigint")).schema
+        )
 
     def _suppressors(self, records: Side) -> np.ndarray:
         """For each record, the row of the kept record that suppresses it, or -1."""

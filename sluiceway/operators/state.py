@@ -12,11 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.execution import materialize_counted
-from sluiceway.functions.columns import record
+from sluiceway.execution import materialize, materialize_counted
+from sluiceway.functions.arrow import python_rows
+from sluiceway.functions.columns import null_like, record
 from sluiceway.operators.chains import follow_links
 from sluiceway.operators.keyed import first_per_key, join_per_key, last_per_key, stacked
-from sluiceway.operators.ordering import with_next_target, with_preceding
+from sluiceway.operators.ordering import has_hot_key, with_next_target, with_preceding
 
 CALL_ORDER = ["op_at", "seq"]
 LONGEST_STRETCH = 2_000_000
@@ -45,11 +46,18 @@ def apply_calls(calls: DataFrame) -> DataFrame:
     wanted = record(value="expected.old_value", deadline=_deadline("expected.old_expires_at"))
     leaves = record(value="new_value", deadline=F.when(op == "delete", ALWAYS_PAST).otherwise(_deadline("expires_at")))
 
-    last_reset = (F.max, F.when(resets, record(place=F.struct(*CALL_ORDER), entry=leaves)))
-    described = with_preceding(calls, ["state_key"], CALL_ORDER, _reset=last_reset).select(
+    reset = record(place=F.struct(*CALL_ORDER), entry=leaves)
+    if has_hot_key(calls, ["state_key"]):
+        cut = with_preceding(calls, ["state_key"], CALL_ORDER, _reset=(F.max, F.when(resets, reset)))
+        resolve = _resolved_by_length
+    else:
+        cut = calls.withColumn("_reset", null_like(reset))
+        resolve = _walked
+    described = cut.select(
         *calls.columns,
         F.col("_reset.place").alias("_stretch"),
         F.col("_reset.entry").alias("_seen"),
+        resets.alias("_resets"),
         now.alias("_now"),
         leaves.alias("_leaves"),
         (may_store & ~expects).alias("_wants_absent"),
@@ -58,7 +66,7 @@ def apply_calls(calls: DataFrame) -> DataFrame:
 
     found = F.coalesce(F.col("_seen.deadline") > F.col("_now"), F.lit(False))
     applied = resets | (F.col("_wants_absent") & ~found) | F.coalesce(F.col("_wants") == F.col("_seen"), F.lit(False))
-    return _with_entries_seen(described).select(
+    return resolve(described).select(
         *calls.columns,
         found.alias("found"),
         F.when(found, F.col("_seen.value")).alias("found_value"),
@@ -66,8 +74,8 @@ def apply_calls(calls: DataFrame) -> DataFrame:
     )
 
 
-def _with_entries_seen(calls: DataFrame) -> DataFrame:
-    """Advance `_seen` from the entry at the start of the stretch to the one just before each call."""
+def _resolved_by_length(calls: DataFrame) -> DataFrame:
+    calls = materialize(calls)
     lengths = calls.groupBy(*_STRETCH).count()
     long, count = materialize_counted(lengths.where(F.col("count") > LONGEST_STRETCH).drop("count"))
     if not count:
@@ -77,6 +85,7 @@ def _with_entries_seen(calls: DataFrame) -> DataFrame:
 
 
 def _walked(calls: DataFrame) -> DataFrame:
+    """Advance `_seen` from the entry at the start of the stretch to the one just before each call."""
     starts = F.row_number().over(Window.partitionBy(*_STRETCH).orderBy(*CALL_ORDER)) == 1
     ordered = calls.withColumn("_starts", starts).sortWithinPartitions(*_STRETCH, *CALL_ORDER)
 
@@ -84,15 +93,13 @@ def _walked(calls: DataFrame) -> DataFrame:
         entry = None
         for batch in batches:
             seen = []
-            names = ("_starts", "_seen", "_now", "_wants_absent", "_wants", "_leaves")
-            for is_start, initial, now, wants_absent, wants, leaves in zip(
-                *(batch[name].to_pylist() for name in names), strict=True
-            ):
+            in_order = python_rows(batch, "_starts", "_seen", "_now", "_resets", "_wants_absent", "_wants", "_leaves")
+            for is_start, initial, now, resets, wants_absent, wants, leaves in in_order:
                 if is_start:
                     entry = initial
                 seen.append(entry)
-                is_present = entry is not None and entry["deadline"] > now
-                if wants == entry if is_present else wants_absent:
+                _, deadline = entry or (None, ALWAYS_PAST)
+                if resets or (wants == entry if deadline > now else wants_absent):
                     entry = leaves
             place = batch.column_names.index("_seen")
             yield batch.set_column(place, "_seen", pa.array(seen, batch["_seen"].type))
@@ -124,7 +131,9 @@ def _linked(calls: DataFrame) -> DataFrame:
             writers.select(*_STRETCH, "node", F.greatest(just_after, expiry).alias("_at")),
         ]
     )
-    answered = with_next_target(probes, conditional.withColumnRenamed("_own", "_at"), [*_STRETCH, "_wants"], "_at", "_to")
+    answered = with_next_target(
+        probes, conditional.withColumnRenamed("_own", "_at"), [*_STRETCH, "_wants"], "_at", "_to"
+    )
     links = answered.where(F.col("_to").isNotNull()).groupBy("node").agg(F.min(node("_to")).alias("next"))
     path = follow_links(links, openings.select(node("_own").alias("node")))
 

@@ -73,7 +73,9 @@ def _converted(rows: DataFrame, source: str, fields: Sequence[Field]) -> DataFra
     """Add `_record`, and per field a struct `_field<n>` of its `given` and its converted `value`."""
     parsed = js.with_parsed(rows, "_record", utf8_text(source))
     written = js.with_written_members(parsed, "_written", utf8_text(source), [field.member for field in fields])
-    given = with_computed(written, **{f"_given{n}": js.member("_record", field.member) for n, field in enumerate(fields)})
+    given = with_computed(
+        written, **{f"_given{n}": js.member("_record", field.member) for n, field in enumerate(fields)}
+    )
     conversions = {
         f"_field{n}": record(
             given=f"_given{n}",
@@ -119,25 +121,32 @@ def typed_rows(rows: DataFrame, source: str, fields: Sequence[Field]) -> DataFra
         value, absent = field.column_value(found["value"]), js.is_null(found["given"])
         values[field.name] = F.when(absent, F.array()).otherwise(value) if field.mode == "REPEATED" else value
         failures.append((value.isNull() & (~absent | (field.mode == "REQUIRED")), field.name))
-        misfits += [F.lit(field.name), F.when(value.isNull() & ~absent, F.coalesce(found["written"], F.to_json(found["given"])))]
+        misfits += [
+            F.lit(field.name),
+            F.when(value.isNull() & ~absent, F.coalesce(found["written"], F.to_json(found["given"]))),
+        ]
     return _converted(rows, source, fields).select(
         *rows.columns,
         record(**values).alias("typed"),
-        F.map_filter(F.create_map(*misfits), lambda _, text: text.isNotNull()).cast("map<string,string>").alias("misfits"),
+        F.map_filter(
+            F.create_map(*misfits), lambda _, text: text.isNotNull()
+        ).cast("map<string,string>").alias("misfits"),
         first_match(failures).alias("bad_field"),
     )
 
 
-def _kind(value: Column, shape: Column) -> Column:
-    """The kind of a value, as `DETECTABLE` names it, from the `shape` that Spark reports."""
+def _kind_counts(members: DataFrame) -> DataFrame:
+    """How often each `key` has a `value` of each `kind`, as `DETECTABLE` names it; null for JSON nulls."""
+    shape, text = F.col("shape"), F.when(F.col("shape") == "STRING", F.col("value").cast("string"))
+    shaped = with_computed(members, shape=F.substring_index(F.schema_of_variant("value"), "OBJECT", 1))
+    temporal = first_match([(text.rlike(rf"\A{DATE}\z"), "DATE"), (text.rlike(rf"\A{TIMESTAMP}\z"), "TIMESTAMP")])
+    shapes = shaped.groupBy("key", "shape", temporal.alias("temporal")).count()
+
     scalars = {"BOOLEAN": "BOOL", "BIGINT": "INT64", r"DOUBLE|DECIMAL\(\d+,\d+\)": "FLOAT64", "STRING": "STRING"}
-    dated = [
-        ((shape == "STRING") & value.cast("string").rlike(rf"\A{pattern}\z"), kind)
-        for pattern, kind in ((DATE, "DATE"), (TIMESTAMP, "TIMESTAMP"))
-    ]
-    plain = [(shape.rlike(f"^({pattern})$"), kind) for pattern, kind in scalars.items()]
+    plain = [(shape.rlike(f"^({pattern})$"), kind) for pattern, kind in {**scalars, "VOID": None}.items()]
     arrays = [(shape.rlike(f"^ARRAY<({pattern})>$"), f"{kind}[]") for pattern, kind in {**scalars, "VOID": ""}.items()]
-    return first_match([*dated, *plain, *arrays], otherwise="JSON")
+    kind = F.coalesce("temporal", first_match([*plain, *arrays], otherwise="JSON"))
+    return shapes.groupBy("key", kind.alias("kind")).agg(F.sum("count").alias("count"))
 
 
 def detect_fields(rows: DataFrame, source: str, *, agreement: float = 0.9, reserved: Sequence[str] = ()) -> list[Field]:
@@ -148,18 +157,22 @@ def detect_fields(rows: DataFrame, source: str, *, agreement: float = 0.9, reser
     differ from each other and from the `reserved` ones.
     """
     members = js.with_parsed(rows, "_record", utf8_text(source)).select(F.explode(js.members("_record")))
-    shaped = with_computed(members, shape=F.schema_of_variant("value"))
-    kinds = shaped.groupBy("key", F.when(F.col("shape") != "VOID", _kind(F.col("value"), F.col("shape"))).alias("kind")).count()
     seen = F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("kind", "count")))
-    per_key = kinds.groupBy("key").agg(F.map_from_entries(seen).alias("kinds"), F.sum("count").alias("count"))
+    per_key = _kind_counts(members).groupBy("key").agg(
+        F.map_from_entries(seen).alias("kinds"), F.sum("count").alias("count")
+    )
 
     fields: dict[str, Field] = {}
-    for key, counts, _ in sorted(collect_bounded(per_key, MAX_COLUMNS, "distinct keys"), key=lambda row: (-row[2], row[0])):
+    for key, counts, _ in sorted(
+        collect_bounded(per_key, MAX_COLUMNS, "distinct keys"), key=lambda row: (-row[2], row[0])
+    ):
         needed = max(1, agreement * sum(counts.values()))
         fitting = (name for name, takes in DETECTABLE.items() if sum(counts.get(kind, 0) for kind in takes) >= needed)
         detected = next(fitting, "STRING")
         name = re.sub(r"[^a-z0-9_]|^(?=[0-9]|$)", "_", key.lower())
         while name in fields or name in reserved:
             name += "_"
-        fields[name] = Field(name, detected.removesuffix("[]"), "REPEATED" if detected.endswith("[]") else "NULLABLE", key)
+        fields[name] = Field(
+            name, detected.removesuffix("[]"), "REPEATED" if detected.endswith("[]") else "NULLABLE", key
+        )
     return [fields[name] for name in sorted(fields)]

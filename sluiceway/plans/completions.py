@@ -27,10 +27,20 @@ def completion_request_build(spark: SparkSession, data_dir: str) -> DataFrame:
     schema, _ = side_by_side(
         spark,
         lambda: files.export(completions.build_requests(prompts, completions.request_params(REPLY_SCHEMA)), "r1"),
-        lambda: run.store("without_text", prompts.where(F.col("prompt_text").isNull()).select("prompt_id", *REQUEST_KEY)),
+        lambda: run.store(
+            "without_text", prompts.where(F.col("prompt_text").isNull()).select("prompt_id", *REQUEST_KEY)
+        ),
     )
     return completions.describe_requests(files.read("r1", schema)).select(
-        *REQUEST_KEY, "request_pos", "model_name", "user_text", "max_tokens", "has_system", "has_tool", "cache_marks", "request"
+        *REQUEST_KEY,
+        "request_pos",
+        "model_name",
+        "user_text",
+        "max_tokens",
+        "has_system",
+        "has_tool",
+        "cache_marks",
+        "request",
     )
 
 

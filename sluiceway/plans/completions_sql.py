@@ -46,7 +46,8 @@ WITH parsed AS (
         CASE WHEN json_valid(reply) THEN reply WHEN json_valid(braced) THEN braced END AS json_text
     FROM {_ANSWERS} WHERE reply_mode = 'json' AND NOT is_cut)
 SELECT prompt_id, CASE WHEN json_text IS NULL THEN 'unparsable' WHEN {string_at("json_text", "label")} IS NOT NULL
-        AND json_type(json_text, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'ok' ELSE 'wrong_shape' END AS status,
+        AND json_type(json_text, '$.score') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'ok'
+        ELSE 'wrong_shape' END AS status,
     (json_text <> reply) IS TRUE AS repaired, json_text,
     CASE WHEN status = 'ok' THEN json_extract_string(json_text, '$.label') END AS label,
     CASE WHEN status = 'ok' THEN json_extract(json_text, '$.score')::DOUBLE END AS score

@@ -35,11 +35,20 @@ def dlq_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every letter to a log as a keyed put, and show what its event holds."""
     run = Run(spark, data_dir, "dlq_log_publish")
     letters = with_letter_keys(run.read("dead_letters"), "letter_id").withColumn("kept_key", non_empty("storage_key"))
-    events = LetterLog(StoredLog(spark, run.path("log")), LETTER_TOPIC).put(letters, ["letter_id"], keep=["kept_key"])
-    published = events.withColumns({"storage_key": F.col("msg_key").cast("string"), "envelope": F.col("msg_value").cast("string")})
+    log = StoredLog(spark, run.path("log"))
+    LetterLog(log, LETTER_TOPIC).put(letters, ["letter_id"], extra_headers=["letter_id", "kept_key"])
+    published = log.read().select(
+        header_text("letter_id").cast("bigint").alias("letter_id"),
+        F.col("msg_key").cast("string").alias("storage_key"),
+        header_text("kept_key").alias("kept_key"),
+        F.col("msg_value").cast("string").alias("envelope"),
+        "headers",
+    )
     run.table("storage_keys").append(published.select("letter_id", "storage_key"))
 
-    routing = {"op": header_text("dlq_operation")} | {name: header_text(name) for name in ("job_name", "stage", "error_type")}
+    routing = {"op": header_text("dlq_operation")} | {
+        name: header_text(name) for name in ("job_name", "stage", "error_type")
+    }
     content = F.from_json("envelope", "payload STRUCT<created_at: TIMESTAMP, attempt: INT, max_attempts: INT>")
     return published.withColumn("_payload", content["payload"]).select(
         "letter_id", "storage_key", "kept_key", *named(routing), "_payload.*", "envelope"
@@ -50,7 +59,16 @@ def dlq_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the dead-letter log with its form, its key and a summary of its letter."""
     events = decode_events(distinct_messages(_letter_log(Run(spark, data_dir, "dlq_envelope_decode"))))
     return events.select(
-        "partition_no", "log_offset", "form", "op", "storage_key", "derived_key", "job_name", "stage", "created_at_text", "attempt"
+        "partition_no",
+        "log_offset",
+        "form",
+        "op",
+        "storage_key",
+        "derived_key",
+        "job_name",
+        "stage",
+        "created_at_text",
+        "attempt",
     )
 
 
@@ -64,7 +82,9 @@ def dlq_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: run.store("live_letters", letters_of(live_events(events))),
         lambda: run.store("quarantine", events.where(F.col("letter_key").isNull()).select(*log.columns, "form")),
     )
-    return live.select("partition_no", "log_offset", "storage_key", "job_name", "stage", "error_type", "attempt", "max_attempts")
+    return live.select(
+        "partition_no", "log_offset", "storage_key", "job_name", "stage", "error_type", "attempt", "max_attempts"
+    )
 
 
 def dlq_log_replay(
@@ -77,7 +97,9 @@ def dlq_log_replay(
     target = run.keyed_table("replayed_records", ["letter_key"])
     replayed, totals = LetterLog(log, LETTER_TOPIC).replay(target, job_name=job_name, stage=stage, limit=limit)
     run.report("replay", totals)
-    return replayed.select("page_pos", "partition_no", "log_offset", "storage_key", F.col("attempt").alias("new_attempt"))
+    return replayed.select(
+        "page_pos", "partition_no", "log_offset", "storage_key", F.col("attempt").alias("new_attempt")
+    )
 
 
 def stream_dlq_backlog(spark: SparkSession, data_dir: str, job_name: str = LOADER) -> DataFrame:
@@ -85,7 +107,11 @@ def stream_dlq_backlog(spark: SparkSession, data_dir: str, job_name: str = LOADE
     run = Run(spark, data_dir, "stream_dlq_backlog")
     figures = run.table("figures")
     follow_backlog(
-        run.stream("log_messages"), Subscription([LETTER_TOPIC]), job_name=job_name, figures=figures, checkpoint=run.path("offsets")
+        run.stream("log_messages"),
+        Subscription([LETTER_TOPIC]),
+        job_name=job_name,
+        figures=figures,
+        checkpoint=run.path("offsets"),
     ).drain_with_restart()
     return figures.read()
 
@@ -146,15 +172,23 @@ def dlq_encrypted_store(spark: SparkSession, data_dir: str, key: bytes | None =
     store = LetterTable(spark, run.path("letters"), Encryption(key or secrets.token_bytes(32), key_id))
     store.load(run.read("dead_letters"))
     stored = store.table.read().withColumns(
-        {"stored_record": F.col("record"), "key_id": F.get_json_object("record", "$.payload_key_id"), "_clear": F.struct("job_name", "stage", "attempt")}
+        {
+            "stored_record": F.col("record"),
+            "key_id": F.get_json_object("record", "$.payload_key_id"),
+            "_clear": F.struct("job_name", "stage", "attempt"),
+        }
+    )
+    return store.reveal(stored).select(
+        "letter_id", "stored_record", "key_id", "_clear.*", *LETTER_JSON_FIELDS, "created_at"
     )
-    return store.reveal(stored).select("letter_id", "stored_record", "key_id", "_clear.*", *LETTER_JSON_FIELDS, "created_at")
 
 
 def dlq_table_oldest_page(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """For review, the oldest letters of every job and stage."""
     pages = oldest_pages(Run(spark, data_dir, "dlq_table_oldest_page").read("dead_letters"), limit)
-    return pages.select("letter_id", "job_name", "stage", "page_pos", "created_at", "error_type", "replayable", "matched")
+    return pages.select(
+        "letter_id", "job_name", "stage", "page_pos", "created_at", "error_type", "replayable", "matched"
+    )
 
 
 def dlq_layout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +199,13 @@ def dlq_layout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = {"source_text": "source_name", "max_attempts_text": "max_attempts", "created_at_text": "created_at"}
     restored = from_text_fields(stored.select("*", *named({**texts, "record_text": "record"})))
     return restored.select(
-        "letter_id", *texts, "record_kind", "record_text", "source_name", "middleware", "created_at", "attempt", "max_attempts"
+        "letter_id",
+        *texts,
+        "record_kind",
+        "record_text",
+        "source_name",
+        "middleware",
+        "created_at",
+        "attempt",
+        "max_attempts",
     )

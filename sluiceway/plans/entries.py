@@ -36,7 +36,9 @@ def _entry_decoder(*required: str) -> Mapper:
         "qty_text": entry_text("qty"),
         "note": entry_text("note"),
     }
-    lacking = [(F.col("payload")[name].isNull(), failure("BadField", f"{name} is absent or malformed")) for name in required]
+    lacking = [
+        (F.col("payload")[name].isNull(), failure("BadField", f"{name} is absent or malformed")) for name in required
+    ]
     return column_mapper(fields, error=first_match(lacking))
 
 
@@ -76,7 +78,11 @@ def entries_resume_after_id(spark: SparkSession, data_dir: str, saved_id: str =
 
 
 def entries_reclaim_pending(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, min_idle: timedelta = timedelta(days=1), consumer: str = "reclaimer"
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    min_idle: timedelta = timedelta(days=1),
+    consumer: str = "reclaimer",
 ) -> DataFrame:
     """Hand the entries that were read but left unacknowledged for too long to a new consumer."""
     run = Run(spark, data_dir, "entries_reclaim_pending")
@@ -101,5 +107,7 @@ def stream_pending_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the groups' events and tell how many entries each has delivered, acknowledged and pending."""
     run = Run(spark, data_dir, "stream_pending_entries")
     progress = run.keyed_table("progress", GROUP_ENTRY)
-    follow_groups(run.stream("stream_deliveries"), progress=progress, checkpoint=run.path("offsets")).drain_with_restart()
+    follow_groups(
+        run.stream("stream_deliveries"), progress=progress, checkpoint=run.path("offsets")
+    ).drain_with_restart()
     return pending_summary(progress.read())

@@ -13,7 +13,8 @@ _ENTRIES = f"""(
         CASE WHEN regexp_full_match(qty_text, '-?[0-9]+') THEN try_cast(qty_text AS BIGINT) END AS qty
     FROM (SELECT DISTINCT * FROM stream_entries))"""
 
-DELIVERED_ENTRIES = f"SELECT delivery_key, entity, qty, note FROM {_ENTRIES} WHERE entity IS NOT NULL AND qty IS NOT NULL"
+DELIVERED_ENTRIES = f"""
+SELECT delivery_key, entity, qty, note FROM {_ENTRIES} WHERE entity IS NOT NULL AND qty IS NOT NULL"""
 
 LATEST_ENTRY_PER_ID = f"""
 SELECT entity AS store_key, delivery_key, qty_text, note, count(*) OVER (PARTITION BY entity) AS written

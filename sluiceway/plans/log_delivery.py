@@ -60,10 +60,16 @@ def log_to_keyed_store(spark: SparkSession, data_dir: str, ttl: timedelta = time
     """A key-value store with the newest value per message key, which expires `ttl` after it was produced."""
     run = Run(spark, data_dir, "log_to_keyed_store")
     store = KeyValueStore(spark, run.path("store"))
-    job = log_to_store(run.stream("log_messages"), PROFILES, store=store, mode="set", ttl=ttl, checkpoint=run.path("offsets"))
+    job = log_to_store(
+        run.stream("log_messages"), PROFILES, store=store, mode="set", ttl=ttl, checkpoint=run.path("offsets")
+    )
     job.drain_with_restart()
     return store.read().select(
-        "store_key", "store_value", log_delivery_key().alias("delivery_key"), "expires_at", F.col("writes").alias("accepted")
+        "store_key",
+        "store_value",
+        log_delivery_key().alias("delivery_key"),
+        "expires_at",
+        F.col("writes").alias("accepted"),
     )
 
 
@@ -81,7 +87,9 @@ def log_to_entry_streams(spark: SparkSession, data_dir: str, max_length: int = 1
     run = Run(spark, data_dir, "log_to_entry_streams")
     streams = CappedLists(spark, run.path("streams"), max_length)
     tenant = F.coalesce(header_text("tenant"), F.lit("default"))
-    job = log_to_entries(run.stream("log_messages"), PROFILES, stream_name=tenant, streams=streams, checkpoint=run.path("offsets"))
+    job = log_to_entries(
+        run.stream("log_messages"), PROFILES, stream_name=tenant, streams=streams, checkpoint=run.path("offsets")
+    )
     job.drain_with_restart()
     run.report("entries", streams.properties())
     fields = streams.read().select("delivery_key", F.col("store_key").alias("stream_name"), F.inline("fields"))
@@ -102,7 +110,12 @@ def log_to_log_transactional(spark: SparkSession, data_dir: str, partitions: int
         timestamp=F.col("msg_ts"),
     )
     log_to_log(
-        run.stream("log_messages"), PROFILES, decoder=profile_decoder(), route=route, output=output, checkpoint=run.path("offsets")
+        run.stream("log_messages"),
+        PROFILES,
+        decoder=profile_decoder(),
+        route=route,
+        output=output,
+        checkpoint=run.path("offsets"),
     ).drain_with_restart()
     return output.read().select(
         header_text("source_key").alias("source_key"),

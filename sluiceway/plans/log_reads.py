@@ -26,7 +26,7 @@ from sluiceway.operators.ordering import number_rows
 from sluiceway.operators.routing import apply_overrides, json_override
 from sluiceway.plans.domain import LOADER, PROFILES, profile_decoder
 from sluiceway.plans.run import Run
-from sluiceway.schemas import LOG_PARTITION
+from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
 from sluiceway.sources.log import SavedOffsets, drain
 from sluiceway.streaming.log_delivery import resume_log, upsert_delivered
 
@@ -43,7 +43,9 @@ def log_resume_from_checkpoint(spark: SparkSession, data_dir: str, job_name: str
     saved = SavedOffsets(spark, run.path("saved_offsets"))
     saved.seek(checkpoint_offsets(_latest_report(run, job_name, "saved_checkpoint"), "saved_checkpoint"))
     delivered = run.keyed_table("delivered", ["delivery_key"])
-    resume_log(run.stream("log_messages"), PROFILES, saved=saved, target=delivered, checkpoint=run.path("offsets")).drain()
+    resume_log(
+        run.stream("log_messages"), PROFILES, saved=saved, target=delivered, checkpoint=run.path("offsets")
+    ).drain()
     run.report("resume", {"left_for_next_run": saved.remaining(PROFILES.select(run.read("log_messages"))).count()})
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
     return delivered.read().select("partition_no", "log_offset", "resumed_after", "msg_ts", size)
@@ -68,7 +70,9 @@ def log_bounded_drain(spark: SparkSession, data_dir: str, limits: Sequence[int |
     progress = []
     for number, limit in enumerate(limits, start=1):
         drained = drain(run.read("log_messages"), delivered, saved, limit)
-        counts = drained.groupBy(*LOG_PARTITION).agg(F.count("*").alias("_count"), F.min("log_offset").alias("first_offset"))
+        counts = drained.groupBy(*LOG_PARTITION).agg(
+            F.count("*").alias("_count"), F.min("log_offset").alias("first_offset")
+        )
         progress.append(saved.load().join(counts, LOG_PARTITION, "left").withColumn("drain_no", F.lit(number)))
     return stacked(progress).select(
         "drain_no",
@@ -85,15 +89,28 @@ def log_poison_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every profile message that does not decode as a dead letter, and show the bytes it preserves."""
     run = Run(spark, data_dir, "log_poison_to_dead_letters")
     inbox = run.inbox()
-    PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(profile_decoder()(PROFILES.select(run.read("log_messages"))))
-    content = {f"{part}_{name}": f"_message.{part}.{name}" for part in ("key", "value") for name in ("encoding", "data")}
+    PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(
+        profile_decoder()(PROFILES.select(run.read("log_messages")))
+    )
+    content = {
+        f"{part}_{name}": f"_message.{part}.{name}" for part in ("key", "value") for name in ("encoding", "data")
+    }
     headers = F.transform(
         "_message.headers",
-        lambda header: record(header_key=header["key"], encoding=header["value"]["encoding"], data=header["value"]["data"]),
+        lambda header: record(
+            header_key=header["key"], encoding=header["value"]["encoding"], data=header["value"]["data"]
+        ),
     )
     letters = inbox.read().withColumn("_message", poison_record()).withColumnRenamed("storage_key", "delivery_key")
     return letters.select(
-        "delivery_key", "job_name", "stage", "attempt", *named(content), headers.alias("headers"), "error_type", "error_message"
+        "delivery_key",
+        "job_name",
+        "stage",
+        "attempt",
+        *named(content),
+        headers.alias("headers"),
+        "error_type",
+        "error_message",
     )
 
 
@@ -112,15 +129,18 @@ def poison_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         return summary
 
     summaries = stacked(side_by_side(spark, *[partial(read_under, name) for name in POISON_POLICIES]))
-    return summaries.select("policy", "partition_no", "delivered", "dropped", "dead_lettered", "stopped_at", "commit_offset")
+    return summaries.select(
+        "policy", "partition_no", "delivered", "dropped", "dead_lettered", "stopped_at", "commit_offset"
+    )
 
 
 def batch_decode_poisoning(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
     """Decode the profiles in poll batches, sending all of a batch to the dead letters if any of it fails."""
     run = Run(spark, data_dir, "batch_decode_poisoning")
-    messages = distinct_messages(PROFILES.select(run.read("log_messages")))
+    messages = PROFILES.select(run.read("log_messages"))
     decoded = run.store("decoded", decode_in_batches(messages, profile_decoder(), batch_size))
-    PoisonPolicy("dlq_and_continue", run.inbox(), LOADER).dead_letter(decoded, stage="kafka_batch_deserialize")
+    judged = messages.join(decoded, LOG_POSITION)
+    PoisonPolicy("dlq_and_continue", run.inbox(), LOADER).dead_letter(judged, stage="kafka_batch_deserialize")
     outcome = F.when(F.col("error").isNull(), "delivered").otherwise("dead_letter").alias("outcome")
     return decoded.select("partition_no", "log_offset", "batch_no", "batch_index", "batch_size", "is_good", outcome)
 
@@ -136,7 +156,9 @@ def publish_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp_ms": F.unix_millis("msg_ts"),
     }
     records = js.with_parsed(messages, "_value", utf8_text("msg_value")).where(js.is_object("_value"))
-    routed = records.withColumns({**defaults, "source_key": log_delivery_key(), "_publish": js.member("_value", "publish")})
+    routed = records.withColumns(
+        {**defaults, "source_key": log_delivery_key(), "_publish": js.member("_value", "publish")}
+    )
     overrides = {
         "out_topic": json_override(F.col("_publish"), "topic", "string"),
         "out_key": json_override(F.col("_publish"), "key", "string"),
@@ -146,11 +168,15 @@ def publish_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_overrides(routed, overrides).select("source_key", *defaults, "overridden")
 
 
-def append_request_packing(spark: SparkSession, data_dir: str, limits: Sequence[int] = (8_000_000, 16_384)) -> DataFrame:
+def append_request_packing(
+    spark: SparkSession, data_dir: str, limits: Sequence[int] = (8_000_000, 16_384)
+) -> DataFrame:
     """The append requests into which each partition's writer would pack its messages under each byte limit."""
     run = Run(spark, data_dir, "append_request_packing")
     sizes = message_sizes(run.read("log_messages")).fillna(0, ["value_bytes"])
     requests, oversized = pack_requests(sizes, LOG_PARTITION, order="log_offset", size="value_bytes", limits=limits)
     errors = oversized.withColumn("error", F.lit("the message exceeds the limit of a request"))
     run.report("oversized", run.table("oversized").append(errors))
-    return requests.select("limit_bytes", *LOG_PARTITION, "request_no", "first_offset", "last_offset", "row_count", "byte_count")
+    return requests.select(
+        "limit_bytes", *LOG_PARTITION, "request_no", "first_offset", "last_offset", "row_count", "byte_count"
+    )

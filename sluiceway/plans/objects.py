@@ -55,7 +55,9 @@ def csv_objects_ingest(spark: SparkSession, data_dir: str, prefix: str = "csv/")
 def headerless_csv_objects_ingest(spark: SparkSession, data_dir: str, prefix: str = "legacy/") -> DataFrame:
     """The records of the legacy exports: Latin-1, separated by semicolons, without a header."""
     run = Run(spark, data_dir, "headerless_csv_objects_ingest")
-    return _ingest(run, prefix, "csv", RECORD, required=["id"], delimiter=";", encoding="ISO-8859-1", field_names=list(RECORD))
+    return _ingest(
+        run, prefix, "csv", RECORD, required=["id"], delimiter=";", encoding="ISO-8859-1", field_names=list(RECORD)
+    )
 
 
 def parquet_objects_ingest(spark: SparkSession, data_dir: str, prefix: str = "parquet/") -> DataFrame:
@@ -63,7 +65,9 @@ def parquet_objects_ingest(spark: SparkSession, data_dir: str, prefix: str = "pa
     return _ingest(Run(spark, data_dir, "parquet_objects_ingest"), prefix, "parquet", {**RECORD, "score": "double"})
 
 
-def objects_resume_after_key(spark: SparkSession, data_dir: str, saved_key: str = "jsonl/2025-03-20/0.jsonl") -> DataFrame:
+def objects_resume_after_key(
+    spark: SparkSession, data_dir: str, saved_key: str = "jsonl/2025-03-20/0.jsonl"
+) -> DataFrame:
     """Finish a JSON-lines load that had got as far as `saved_key`, and list the objects that were still due."""
     run = Run(spark, data_dir, "objects_resume_after_key")
     source = ObjectSource(_restored_bucket(run, "jsonl/"), "jsonl/", "jsonl", RECORD, required=["id"])
@@ -72,7 +76,9 @@ def objects_resume_after_key(spark: SparkSession, data_dir: str, saved_key: str
     objects, totals = source.load(run.table("records"), on_error="log_and_continue", checkpoint=checkpoint)
     run.report("resume", totals)
     reached = F.lit(checkpoint.load()["object_key"]).alias("next_checkpoint")
-    return number_rows(objects, [], ["object_key"], "object_no").select("object_key", "object_no", "good_rows", "bad_rows", reached)
+    return number_rows(objects, [], ["object_key"], "object_no").select(
+        "object_key", "object_no", "good_rows", "bad_rows", reached
+    )
 
 
 def objects_to_table_stream(spark: SparkSession, data_dir: str, prefix: str = "jsonl/") -> DataFrame:
@@ -87,7 +93,9 @@ def objects_to_table_stream(spark: SparkSession, data_dir: str, prefix: str = "j
     return target.read().select("id", "object_key", "name", "dt")
 
 
-def partitioned_dataset_export(spark: SparkSession, data_dir: str, run_ids: Sequence[str] = ("r1", "r1", "r2")) -> DataFrame:
+def partitioned_dataset_export(
+    spark: SparkSession, data_dir: str, run_ids: Sequence[str] = ("r1", "r1", "r2")
+) -> DataFrame:
     """Archive the log by topic and month under each run id, and describe the files. A repeated id is refused."""
     run = Run(spark, data_dir, "partitioned_dataset_export")
     archive = Dataset(spark, run.path("archive"), "parquet", max_records_per_file=10_000)
@@ -100,7 +108,9 @@ def partitioned_dataset_export(spark: SparkSession, data_dir: str, run_ids: Sequ
         except WriteRefused as refusal:
             run.report(f"refused_{attempt}", {"run_id": run_id, "reason": str(refusal)})
         else:
-            exports.append(archive.read(run_id, schema).select("*", F.lit(run_id).alias("run_id"), "_metadata.file_name"))
+            exports.append(
+                archive.read(run_id, schema).select("*", F.lit(run_id).alias("run_id"), "_metadata.file_name")
+            )
 
     # A folder name cannot tell an empty topic from a null one.
     per_file = (

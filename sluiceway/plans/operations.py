@@ -24,7 +24,9 @@ def source_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkpoint_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offset in the saved log checkpoints, old form and new, and the offset to read next."""
-    saved = checkpoint_offsets(_log_checkpoints(Run(spark, data_dir, "checkpoint_normalization")), "saved_checkpoint", ["run_no"])
+    saved = checkpoint_offsets(
+        _log_checkpoints(Run(spark, data_dir, "checkpoint_normalization")), "saved_checkpoint", ["run_no"]
+    )
     next_offset = F.try_add("saved_offset", F.lit(1)).alias("next_offset")
     return saved.select("run_no", "topic", "partition_no", "saved_offset", next_offset, "legacy")
 
@@ -38,13 +40,20 @@ def resume_backlog_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every log consumer would have to read if it restarted from its latest checkpoint."""
     run = Run(spark, data_dir, "resume_backlog_by_job")
     latest = last_per_key(_log_checkpoints(run), ["job_name"], ["run_no"])
-    return backlog(checkpoint_offsets(latest, "saved_checkpoint", ["job_name"]).drop("legacy"), run.read("log_messages"))
+    return backlog(
+        checkpoint_offsets(latest, "saved_checkpoint", ["job_name"]).drop("legacy"), run.read("log_messages")
+    )
 
 
-def acceptance_gate(spark: SparkSession, data_dir: str, thresholds: Mapping[str, float | bool | None] | None = None) -> DataFrame:
+def acceptance_gate(
+    spark: SparkSession, data_dir: str, thresholds: Mapping[str, float | bool | None] | None = None
+) -> DataFrame:
     """Whether each run was fit for production, and the figures on which it was not."""
     run = Run(spark, data_dir, "acceptance_gate")
-    judged = run.store("verdicts", health.acceptance(run.read("job_runs"), thresholds).select("run_no", "job_name", "passed", "findings"))
+    judged = run.store(
+        "verdicts",
+        health.acceptance(run.read("job_runs"), thresholds).select("run_no", "job_name", "passed", "findings"),
+    )
     run.table("findings").append(judged.select("run_no", "job_name", F.inline("findings")))
     return judged.withColumn("findings", F.col("findings.metric"))
 
@@ -56,12 +65,16 @@ def flow_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative buckets of how long each sink operation took."""
-    return health.latency_buckets(health.latency_observations(Run(spark, data_dir, "latency_histogram").read("job_runs")))
+    return health.latency_buckets(
+        health.latency_observations(Run(spark, data_dir, "latency_histogram").read("job_runs"))
+    )
 
 
 def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of how long each sink operation took."""
-    return health.latency_percentiles(health.latency_observations(Run(spark, data_dir, "latency_quantiles").read("job_runs")))
+    return health.latency_percentiles(
+        health.latency_observations(Run(spark, data_dir, "latency_quantiles").read("job_runs"))
+    )
 
 
 def missed_run_catch_up(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
@@ -69,7 +82,9 @@ def missed_run_catch_up(spark: SparkSession, data_dir: str, limit: int = 100) ->
     run = Run(spark, data_dir, "missed_run_catch_up")
     runs = run.read("job_runs").select("job_name", "run_no", "started_at", "cron")
     run.report("invalid_schedules", run.table("invalid_schedules").append(schedules.invalid_schedules(runs)))
-    due = schedules.fire_times(schedules.with_previous_start(runs), since="previous_start", until="started_at", limit=limit)
+    due = schedules.fire_times(
+        schedules.with_previous_start(runs), since="previous_start", until="started_at", limit=limit
+    )
     return due.select("run_no", "fire_no", "fire_at", "truncated")
 
 

@@ -65,7 +65,8 @@ breaches AS (
         WHEN metric IN ('last_poll_age_ms', 'last_message_age_ms') THEN reading > 5000
         WHEN metric = 'last_commit_age_ms' THEN reading > 10000
         WHEN metric IN ('source_stalled', 'pending_commit_count', 'idle_poll_count', 'buffered_row_count',
-            'sink_retry_count', 'poison_dlq_write_count', 'record_error_count', 'record_drop_count') THEN reading > 0 END
+            'sink_retry_count', 'poison_dlq_write_count', 'record_error_count', 'record_drop_count')
+            THEN reading > 0 END
     UNION SELECT run_no, 'total_lag' FROM held WHERE end_offset > current_offset
     UNION SELECT run_no, 'total_commit_lag' FROM held WHERE end_offset > committed_offset)
 SELECT run_no, job_name, count(metric) = 0 AS passed,

@@ -36,7 +36,11 @@ def stream_state_live_view(spark: SparkSession, data_dir: str, now: datetime = A
 
 
 def state_prefix_purge(
-    spark: SparkSession, data_dir: str, purged: str = "cache:page:", watched: Sequence[str] = WATCHED_PREFIXES, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    purged: str = "cache:page:",
+    watched: Sequence[str] = WATCHED_PREFIXES,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Delete the live keys under one prefix, counting the keys under the watched prefixes before and after."""
     run = Run(spark, data_dir, "state_prefix_purge")
@@ -50,16 +54,26 @@ def state_prefix_purge(
 def stream_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the prompts in order of arrival and pass each text the first time only."""
     run = Run(spark, data_dir, "stream_exact_dedup")
-    prompts, passed = run.read("prompts").select("prompt_id", "batch_id", "asked_at", "prompt_text"), run.table("passed")
+    prompts, passed = run.read("prompts").select(
+        "prompt_id", "batch_id", "asked_at", "prompt_text"
+    ), run.table("passed")
     backfill = Backfill(prompts, "prompt_id", run.path("landing"))
-    backfill.run(pass_first_per_key(backfill.stream(), ["prompt_text"], order="prompt_id", passed=passed, checkpoint=run.path("offsets")))
+    backfill.run(
+        pass_first_per_key(
+            backfill.stream(), ["prompt_text"], order="prompt_id", passed=passed, checkpoint=run.path("offsets")
+        )
+    )
     return passed.read()
 
 
 def expiring_key_dedup(spark: SparkSession, data_dir: str, ttl: timedelta = timedelta(hours=1)) -> DataFrame:
     """The messages that pass if each key of a topic is let through once per `ttl`, and how many each held back."""
-    messages = Run(spark, data_dir, "expiring_key_dedup").read("log_messages").select(*LOG_POSITION, "msg_key", "msg_ts")
-    passed = pass_unmarked(messages.distinct(), ["topic", "msg_key"], at="msg_ts", ties=["partition_no", "log_offset"], ttl=ttl)
+    messages = Run(spark, data_dir, "expiring_key_dedup").read("log_messages").select(
+        *LOG_POSITION, "msg_key", "msg_ts"
+    )
+    passed = pass_unmarked(
+        messages.distinct(), ["topic", "msg_key"], at="msg_ts", ties=["partition_no", "log_offset"], ttl=ttl
+    )
     return passed.select(*LOG_POSITION, "msg_ts", "suppressed")
 
 
@@ -67,7 +81,9 @@ def stream_idempotent_push(spark: SparkSession, data_dir: str, window: timedelta
     """Stream the profiles as list pushes, ignoring those whose operation id a producer sent again within `window`."""
     run = Run(spark, data_dir, "stream_idempotent_push")
     backfill = Backfill(PROFILES.select(run.read("log_messages")), F.unix_micros("msg_ts"), run.path("landing"))
-    pushes = backfill.stream().withColumn("op_id", header_text("op_id")).where(~any_null(["msg_key", "msg_ts", "op_id"]))
+    pushes = backfill.stream().withColumn("op_id", header_text("op_id")).where(
+        ~any_null(["msg_key", "msg_ts", "op_id"])
+    )
     verdicts = run.table("verdicts")
     job = push_once(
         pushes.drop("headers", "ts_type"),

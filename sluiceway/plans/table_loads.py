@@ -32,7 +32,9 @@ SECOND_SCHEMA = [*FIRST_SCHEMA, DeclaredColumn("sales_area", "string", required=
 CANDIDATE_KEYS = (["account_id"], ["email"], ["tenant", "email"], ["tenant", "account_id"])
 
 
-def _load(run: Run, target: KeyedTable, mode: str, columns: Sequence[str], constraints: RowConstraints = COMPLETE) -> TableLoad:
+def _load(
+    run: Run, target: KeyedTable, mode: str, columns: Sequence[str], constraints: RowConstraints = COMPLETE
+) -> TableLoad:
     return TableLoad(target, mode, columns, "seq", constraints, run.inbox(), run.job_name)
 
 
@@ -82,7 +84,9 @@ def table_aligned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after partial writes: a column that a write does not carry keeps its value."""
     run = Run(spark, data_dir, "table_aligned_upsert")
     accounts = copy_of_accounts(run)
-    drift = _load(run, accounts, "upsert", WRITABLE).upsert_aligned(run.read("account_writes"), ACCOUNTS, "sent_columns")
+    drift = _load(run, accounts, "upsert", WRITABLE).upsert_aligned(
+        run.read("account_writes"), ACCOUNTS, "sent_columns"
+    )
     run.table("drift").append(drift)
     return accounts.read().select(*WRITABLE, "writes_applied")
 
@@ -100,7 +104,9 @@ def table_constraint_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the writes where emails are unique and tenants must exist, and tell what became of each."""
     run = Run(spark, data_dir, "table_constraint_routing")
     load = _load(run, copy_of_accounts(run), "insert_absent", WRITABLE, COMPLETE_WITH_SEATS)
-    judged = load.insert_checked(run.read("account_writes"), unique="email", parents=run.read("accounts").select("tenant"))
+    judged = load.insert_checked(
+        run.read("account_writes"), unique="email", parents=run.read("accounts").select("tenant")
+    )
     return judged.select("seq", "outcome", "sqlstate")
 
 
@@ -115,7 +121,9 @@ def table_schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
-def upsert_key_preflight(spark: SparkSession, data_dir: str, candidates: Sequence[Sequence[str]] = CANDIDATE_KEYS) -> DataFrame:
+def upsert_key_preflight(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Sequence[str]] = CANDIDATE_KEYS
+) -> DataFrame:
     """For each candidate conflict key, whether the accounts are unique on it and by how much they miss."""
     accounts = Run(spark, data_dir, "upsert_key_preflight").read("accounts")
     return stacked(key_uniqueness(accounts, key) for key in candidates)

@@ -8,7 +8,7 @@ _KEPT = f"[name FOR name IN {_WRITABLE} IF list_contains(sent_columns, name)]"
 
 
 def _last_sent(name: str) -> str:
-    return f"arg_max({{'value': {name}}}, coalesce(seq::HUGEINT, -1e19::HUGEINT)) FILTER (seq IS NULL OR '{name}' IN sent_columns)"
+    return f"""last({{'value': {name}}} ORDER BY seq NULLS FIRST) FILTER (seq IS NULL OR '{name}' IN sent_columns)"""
 
 
 def _uniqueness(*key: str) -> str:
@@ -38,7 +38,8 @@ QUALIFY row_number() OVER (PARTITION BY tenant, account_id ORDER BY seq DESC NUL
 
 PARTIALLY_WRITTEN_ACCOUNTS = f"""
 SELECT account_id, ({_last_sent("tenant")}).value AS tenant, ({_last_sent("display_name")}).value AS display_name,
-    ({_last_sent("email")}).value AS email, (coalesce({_last_sent("plan_name")}, {{'value': 'free'}})).value AS plan_name,
+    ({_last_sent("email")}).value AS email,
+    (coalesce({_last_sent("plan_name")}, {{'value': 'free'}})).value AS plan_name,
     ({_last_sent("seats")}).value AS seats, count(seq) AS writes_applied
 FROM {_STORED_AND_WRITTEN}
 WHERE seq IS NULL OR list_has_all(sent_columns, ['account_id', 'tenant', 'display_name']) GROUP BY account_id"""
@@ -65,7 +66,8 @@ CANDIDATE_KEY_COUNTS = " UNION ALL ".join(
 
 ALIGNED_WRITES = f"""
 SELECT seq, {_KEPT} AS kept_columns,
-    list_sort([name FOR name IN list_distinct(sent_columns) IF NOT list_contains({_WRITABLE}, name)]) AS dropped_columns,
+    list_sort([name FOR name IN list_distinct(sent_columns) IF NOT list_contains({_WRITABLE}, name)])
+        AS dropped_columns,
     CASE WHEN NOT list_contains(kept_columns, 'account_id') THEN 'missing_conflict_keys'
         WHEN NOT list_has_all(kept_columns, ['tenant', 'display_name']) THEN 'missing_required_columns' END AS reason,
     if(list_contains(sent_columns, 'account_id'),

@@ -21,7 +21,9 @@ def _with_response(classified: DataFrame) -> DataFrame:
 def poison_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every letter, the kind of poison that its error points to."""
     letters = Run(spark, data_dir, "poison_classification").read("dead_letters")
-    return letters.select("letter_id", "job_name", failures.poison_class("error_type", "error_message").alias("poison_class"))
+    return letters.select(
+        "letter_id", "job_name", failures.poison_class("error_type", "error_message").alias("poison_class")
+    )
 
 
 def write_error_classification(spark: SparkSession, data_dir: str) -> DataFrame:

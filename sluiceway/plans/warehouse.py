@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.operators.keyed import stacked
 from sluiceway.operators.offsets import distinct_messages
 from sluiceway.operators.typed_records import Field, field_conversions
-from sluiceway.operators.keyed import stacked
 from sluiceway.plans.domain import ACCOUNT_REQUIRED
 from sluiceway.plans.run import Run
 from sluiceway.sinks.warehouse import WarehouseLoad, append_typed, load_detected
@@ -33,7 +33,9 @@ def _messages(run: Run, topic: str = "trips") -> DataFrame:
 
 
 def _conversions(run: Run, fields: Sequence[Field], *results: str) -> DataFrame:
-    return field_conversions(_messages(run), "msg_value", fields, MESSAGE).select(*MESSAGE, "field_name", "status", *results)
+    return field_conversions(_messages(run), "msg_value", fields, MESSAGE).select(
+        *MESSAGE, "field_name", "status", *results
+    )
 
 
 def warehouse_truncate_load(spark: SparkSession, data_dir: str, flushes: int = 2) -> DataFrame:
@@ -52,10 +54,19 @@ def warehouse_typed_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, either typed as it was appended or with the field for which it was quarantined."""
     run = Run(spark, data_dir, "warehouse_typed_append")
     trips, quarantine = run.table("trips"), run.table("quarantine")
-    totals = append_typed(_messages(run), "msg_value", table=trips, fields=TRIP_FIELDS, quarantine=quarantine, identity=MESSAGE)
+    totals = append_typed(
+        _messages(run), "msg_value", table=trips, fields=TRIP_FIELDS, quarantine=quarantine, identity=MESSAGE
+    )
     run.report("append", totals)
     return stacked([trips.read(), quarantine.read()]).select(
-        *MESSAGE, "bad_field", F.col("id").alias("trip_id"), "label", F.col("blob").alias("blob_bytes"), "paid", "km", "stops"
+        *MESSAGE,
+        "bad_field",
+        F.col("id").alias("trip_id"),
+        "label",
+        F.col("blob").alias("blob_bytes"),
+        "paid",
+        "km",
+        "stops",
     )
 
 
@@ -63,7 +74,12 @@ def warehouse_autodetect_load(spark: SparkSession, data_dir: str, topic: str = "
     """A topic's JSON objects as a new table, with columns and types detected from the objects themselves."""
     run = Run(spark, data_dir, "warehouse_autodetect_load")
     table = run.table("detected")
-    run.report("load", load_detected(_messages(run, topic), "msg_value", table=table, quarantine=run.table("quarantine"), identity=MESSAGE))
+    run.report(
+        "load",
+        load_detected(
+            _messages(run, topic), "msg_value", table=table, quarantine=run.table("quarantine"), identity=MESSAGE
+        ),
+    )
     return table.read()
 
 

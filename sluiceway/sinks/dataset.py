@@ -42,7 +42,9 @@ class Dataset:
         if self.max_records_per_file < 1:
             raise ConfigurationError("a file holds at least one record")
 
-    def export(self, rows: DataFrame, run_id: str, partition_path: Mapping[str, ColumnOrName] | None = None) -> StructType:
+    def export(
+        self, rows: DataFrame, run_id: str, partition_path: Mapping[str, ColumnOrName] | None = None
+    ) -> StructType:
         """Write a run, with one folder level per entry of `partition_path`. Returns its schema."""
         folder = self._folder(run_id)
         if files.exists(self.spark, folder):

@@ -62,7 +62,13 @@ class TableLoad:
         if self.mode != "insert_absent" or len(self.target.key) != 1:
             raise ConfigurationError("checked inserts need write mode insert_absent and a key of one column")
         judged = check_inserts(
-            rows, self.target.read(), self.constraints, key=self.target.key[0], unique=unique, parents=parents, order=self.order
+            rows,
+            self.target.read(),
+            self.constraints,
+            key=self.target.key[0],
+            unique=unique,
+            parents=parents,
+            order=self.order,
         )
         judged = materialize(judged)
         attempted = judged.where(F.col("outcome") != "skipped")
@@ -81,7 +87,9 @@ class TableLoad:
 
         merged = merge_sent_columns(self.target.read(), judged.where(F.col("reason").isNull()), shape, [self.order])
         self.target.add_columns([merged.schema.toNullable()["writes_applied"]])
-        side_by_side(rows.sparkSession, lambda: self.target.overwrite(merged), lambda: self._refuse(judged, rows.columns))
+        side_by_side(
+            rows.sparkSession, lambda: self.target.overwrite(merged), lambda: self._refuse(judged, rows.columns)
+        )
         return drift(aligned)
 
     def _route(self, judged: DataFrame, row_columns: Sequence[str], batch: Batch | None = None) -> dict:
@@ -102,5 +110,7 @@ class TableLoad:
         if self.inbox is None:
             return 0
         refused = judged.where(F.col("reason").isNotNull())
-        letters = refused_row_letters(refused, row_columns, identity=[self.order], job_name=self.job_name, run_id=self.run_id)
+        letters = refused_row_letters(
+            refused, row_columns, identity=[self.order], job_name=self.job_name, run_id=self.run_id
+        )
         return self.inbox.put(letters, batch)["rows"]

@@ -28,11 +28,9 @@ class StoredLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def send(self, messages: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-        """Append routed messages in the given order, and return them with their positions."""
-        placed = self.place(messages, order_by)
-        self.commit(self.stage(placed))
-        return placed
+    def send(self, messages: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> dict:
+        """Append routed messages, in the given order if there is one."""
+        return self.commit(self.stage(self.place(messages, order_by)))
 
     def load(self, messages: DataFrame) -> None:
         """Take over messages of another log at the positions they have."""
@@ -40,7 +38,10 @@ class StoredLog:
 
     def place(self, messages: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
         """Give messages the next offsets. One without a partition goes by its key, or else in turn."""
-        numbered = number_rows(messages, [], order_by, "log_offset", start=self._end_offset())
+        if order_by:
+            numbered = number_rows(messages, [], order_by, "log_offset", start=self._end_offset())
+        else:
+            numbered = messages.withColumn("log_offset", F.monotonically_increasing_id() + self._end_offset())
         spread = F.when(F.col("msg_key").isNull(), F.col("log_offset")).otherwise(F.hash("msg_key"))
         partition = F.coalesce("partition_no", F.pmod(spread, F.lit(self.partitions)).cast("int"))
         return numbered.withColumns({"partition_no": partition, "ts_type": F.lit(PRODUCER_TIME)})
@@ -50,10 +51,10 @@ class StoredLog:
         messages = placed.select(*StructType.fromDDL(LOG).names)
         return self.table.stage(*observed(messages, end_offset=F.zeroifnull(F.max("log_offset") + 1)))
 
-    def commit(self, staged: Staged, batch: Batch | None = None, **properties: object) -> None:
+    def commit(self, staged: Staged, batch: Batch | None = None, **properties: object) -> dict:
         """Make a transaction's messages visible, together with `properties` such as source offsets."""
         end_offset = max(self._end_offset(), staged.figures["end_offset"])
-        self.table.publish(staged, batch, properties={**properties, "end_offset": end_offset})
+        return self.table.publish(staged, batch, properties={**properties, "end_offset": end_offset})
 
     def _end_offset(self) -> int:
         return self.table.properties().get("end_offset", 0)

@@ -1,6 +1,5 @@
 """Sending prompts to a hosted language model from Spark tasks, and storing the replies."""
 
-import json
 import time
 import urllib.error
 import urllib.request
@@ -50,7 +49,9 @@ class HttpEndpoint:
         except urllib.error.HTTPError as refusal:
             wait = refusal.headers.get("retry-after", "")
             retryable = refusal.code >= 500 or refusal.code in RETRYABLE_STATUSES
-            raise ModelError(str(refusal), retryable=retryable, retry_after=int(wait) if wait.isdigit() else 0) from None
+            raise ModelError(
+                str(refusal), retryable=retryable, retry_after=int(wait) if wait.isdigit() else 0
+            ) from None
         except OSError as problem:
             raise ModelError(str(problem), retryable=True) from None
 
@@ -81,7 +82,9 @@ class ModelClient:
         if not replies.is_empty():
             due = due.join(replies.read().where(F.col("result_type") == "succeeded"), replies.key, "left_anti")
         requests = due.select(*replies.key, params.alias("body")).repartition(self.concurrency, *replies.key)
-        layout = requests.drop("body").schema.add("response", "string").add("error_text", "string").add("attempts", "long")
+        layout = requests.drop("body").schema.add("response", "string").add(
+            "error_text", "string"
+        ).add("attempts", "long")
         answered = requests.mapInArrow(self._send_all, layout).withColumn("reply", F.from_json("response", RESPONSE))
 
         def block(part: Column) -> Column:

@@ -54,7 +54,13 @@ def _append_unsent(table: Table, rows: DataFrame, identity: Sequence[str]) -> in
 
 
 def append_typed(
-    records: DataFrame, source: str, *, table: Table, fields: Sequence[Field], quarantine: Table, identity: Sequence[str]
+    records: DataFrame,
+    source: str,
+    *,
+    table: Table,
+    fields: Sequence[Field],
+    quarantine: Table,
+    identity: Sequence[str],
 ) -> dict:
     """Append the JSON records that fit the declared fields, and quarantine the others with `bad_field`.
 
@@ -87,4 +93,8 @@ def load_detected(records: DataFrame, source: str, *, table: Table, quarantine:
         lambda: table.append(typed.where(is_object).select(*identity, "typed.*", "misfits")),
         lambda: quarantine.append(typed.where(~is_object).select(*identity, source)),
     )
-    return {"fields": [dataclasses.asdict(field) for field in fields], "loaded": loaded["rows"], "quarantined": quarantined["rows"]}
+    return {
+        "fields": [dataclasses.asdict(field) for field in fields],
+        "loaded": loaded["rows"],
+        "quarantined": quarantined["rows"],
+    }

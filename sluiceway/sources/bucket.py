@@ -81,7 +81,9 @@ class Bucket:
     def scanned_key(self) -> Column:
         """In a scan of this bucket's files, the key of the object that a row comes from."""
         depth = re.sub(_SCHEME_AND_HOST, "", self.folder).count("/")
-        return _key(_percent_decoded(F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}/", "")))
+        return _key(
+            _percent_decoded(F.regexp_replace("_metadata.file_path", f"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}/", ""))
+        )
 
     def listing(self, prefix: str) -> DataFrame:
         """`object_key` and `file` of every object under the prefix, including the empty ones that scans skip."""
@@ -110,7 +112,9 @@ class Bucket:
         first_level = top.mapInArrow(opening_folders(recursive=False), layout)
         spread = first_level.repartition(self.spark.sparkContext.defaultParallelism, "file")
         visible = spread.mapInArrow(opening_folders(recursive=True), layout).where(~F.col("file").rlike("(^|/)[._]"))
-        return visible.select(_key(F.col("file")).alias("object_key"), "file").where(F.col("object_key").startswith(prefix))
+        return visible.select(_key(F.col("file")).alias("object_key"), "file").where(
+            F.col("object_key").startswith(prefix)
+        )
 
     def parquet_row_count(self) -> Column:
         """In a listing, the number of rows that a file's Parquet footer promises; null if it has none."""

@@ -88,7 +88,9 @@ class ObjectSource:
         """
         require_one_of("policy", on_error, RECORD_POLICIES)
         after = self._saved_key(checkpoint)
-        records, listed = side_by_side(target.spark, lambda: materialize(self.records(after)), lambda: self._listed(after))
+        records, listed = side_by_side(
+            target.spark, lambda: materialize(self.records(after)), lambda: self._listed(after)
+        )
         objects, faults = self._tallied(listed, records)
 
         stop = faults["first_faulty"] if on_error == "fail_closed" else None
@@ -135,7 +137,9 @@ class ObjectSource:
 
     def _tallied(self, listed: DataFrame, records: DataFrame) -> tuple[DataFrame, dict]:
         """Count records per object. A Parquet object is readable if it gave all rows its footer promises."""
-        counts = records.groupBy("object_key").agg(F.count("payload").alias("good_rows"), F.count("error").alias("bad_rows"))
+        counts = records.groupBy("object_key").agg(
+            F.count("payload").alias("good_rows"), F.count("error").alias("bad_rows")
+        )
         counted = listed.join(counts, "object_key", "full").fillna(0, ["good_rows", "bad_rows"])
         readable = F.lit(True)
         if self.file_format == "parquet":
@@ -150,7 +154,10 @@ class ObjectSource:
 
     def _lacking(self) -> list[tuple[Column, Column]]:
         return [
-            (F.col("payload")[name].isNull(), failure("ValidationError", f"{name} is absent or is not of type {self.fields[name]}"))
+            (
+                F.col("payload")[name].isNull(),
+                failure("ValidationError", f"{name} is absent or is not of type {self.fields[name]}"),
+            )
             for name in self.required
         ]
 
@@ -163,15 +170,21 @@ class ObjectSource:
         else:
             header, body = csv_cells(F.get("_records", 0), self.delimiter), F.slice("_records", 2, F.size("_records"))
         places = record(**{name: F.array_position(header, name).cast("int") - 1 for name in self.fields})
-        described = split.select("object_key", places.alias("_places"), F.size(header).alias("_width"), body.alias("_body"))
+        described = split.select(
+            "object_key", places.alias("_places"), F.size(header).alias("_width"), body.alias("_body")
+        )
         lines = described.select("object_key", "_places", "_width", F.explode("_body").alias("_line"))
 
         def value(name: str, kind: str) -> Column:
             cell = non_empty(F.get("_cells", F.col("_places")[name]))
             return (strict_integer(cell) if kind in ("int", "bigint") else cell).try_cast(kind)
 
-        ragged = (F.size("_cells") != F.col("_width"), failure("MalformedCsv", "the record has too few or too many cells"))
+        ragged = (
+            F.size("_cells") != F.col("_width"),
+            failure("MalformedCsv", "the record has too few or too many cells"),
+        )
         mapper = column_mapper(
-            {name: value(name, kind) for name, kind in self.fields.items()}, error=first_match([ragged, *self._lacking()])
+            {name: value(name, kind) for name, kind in self.fields.items()},
+            error=first_match([ragged, *self._lacking()]),
         )
         return mapper(with_computed(lines, _cells=csv_cells(F.col("_line"), self.delimiter)))

@@ -55,7 +55,9 @@ class EntryConsumer:
 
             def acknowledge() -> None:
                 figures = self.acknowledgements.record(decoded, self.group, batch)
-                logger.info("batch %d: %d entries written, %d dropped", batch.number, figures["written"], figures["dropped"])
+                logger.info(
+                    "batch %d: %d entries written, %d dropped", batch.number, figures["written"], figures["dropped"]
+                )
 
             return acknowledge
 

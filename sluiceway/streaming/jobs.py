@@ -65,7 +65,9 @@ class StreamJob:
     def _start(self, process: Callable[[DataFrame, Batch], None], **trigger: object) -> StreamingQuery:
         # The query id lives in the checkpoint, so batch numbers of a lost checkpoint are never reused.
         query_id: Future[str] = Future()
-        writer = self.source.writeStream.foreachBatch(lambda rows, number: process(rows, Batch(query_id.result(), number)))
+        writer = self.source.writeStream.foreachBatch(
+            lambda rows, number: process(rows, Batch(query_id.result(), number))
+        )
         query = writer.outputMode(self.output_mode).trigger(**trigger).start(checkpointLocation=self.checkpoint)
         query_id.set_result(str(query.id))
         return query

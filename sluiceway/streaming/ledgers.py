@@ -25,7 +25,9 @@ class OffsetLedger:
         if self.table.is_empty():
             return distinct
         word = [*LOG_PARTITION, "word"]
-        extent = _with_bits(messages).groupBy(*LOG_PARTITION).agg(F.min("word").alias("low"), F.max("word").alias("high"))
+        extent = _with_bits(messages).groupBy(*LOG_PARTITION).agg(
+            F.min("word").alias("low"), F.max("word").alias("high")
+        )
         nearby = self.table.read().join(extent, LOG_PARTITION).where(F.col("word").between(F.col("low"), F.col("high")))
         handled = nearby.groupBy(*word).agg(F.bit_or("bits").alias("handled"))
         joined = _with_bits(distinct).join(handled, word, "left")

@@ -23,7 +23,9 @@ from sluiceway.streaming.jobs import StreamJob
 from sluiceway.streaming.ledgers import OffsetLedger
 
 
-def pass_first_per_key(records: DataFrame, key: Sequence[str], *, order: str, passed: Table, checkpoint: str) -> StreamJob:
+def pass_first_per_key(
+    records: DataFrame, key: Sequence[str], *, order: str, passed: Table, checkpoint: str
+) -> StreamJob:
     """Append the first record of every key; `order` is unique. Records with a null in the key all pass.
 
     The keys live in Spark's state store. Unlike `dropDuplicates`, an aggregation picks the first

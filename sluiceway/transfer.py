@@ -71,7 +71,9 @@ def _to_table(records: DataFrame, *, path: str) -> tuple[int, DataFrame]:
 
 def _to_keyed_store(records: DataFrame, *, path: str) -> tuple[int, DataFrame]:
     store = KeyValueStore(records.sparkSession, path)
-    pairs = records.select(F.col("record_key").alias("store_key"), _as_json(records).alias("store_value"), "record_order")
+    pairs = records.select(
+        F.col("record_key").alias("store_key"), _as_json(records).alias("store_value"), "record_order"
+    )
     return store.set(pairs, ["record_order"])["accepted"], store.read()
 
 
@@ -84,9 +86,7 @@ def _to_dataset(records: DataFrame, *, path: str, run_id: str, file_format: str
 def _to_log(records: DataFrame, *, path: str, topic: str, partitions: int = 4) -> tuple[int, DataFrame]:
     log = StoredLog(records.sparkSession, path, partitions)
     messages = Route(topic, _as_json(records), key=F.col("record_key")).messages(records, keep=["record_order"])
-    staged = log.stage(log.place(messages, ["record_order"]))
-    log.commit(staged)
-    return staged.figures["rows"], log.read()
+    return log.send(messages, ["record_order"])["rows"], log.read()
 
 
 SOURCES = {"log": _from_log, "entries": _from_entries, "table": _from_table, "dead_letters": _from_dead_letters}
@@ -118,5 +118,8 @@ def transfer(spark: SparkSession, *configs: Mapping) -> DataFrame:
         written, stored = write(records.where(F.col("record_key").isNotNull()))
         return config["source"]["name"], config["sink"]["name"], consumed, errored, written, stored.count()
 
-    runs = [partial(run, config, _configured("source", SOURCES, config), _configured("sink", SINKS, config)) for config in configs]
+    runs = [
+        partial(run, config, _configured("source", SOURCES, config), _configured("sink", SINKS, config))
+        for config in configs
+    ]
     return spark.createDataFrame(side_by_side(spark, *runs), SUMMARY)

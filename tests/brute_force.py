@@ -2,7 +2,6 @@
 
 import csv
 import io
-import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -53,7 +52,9 @@ def packed_requests(data_dir, limits=(8_000_000, 16_384)):
                 own.append({**writer, "request_no": len(own), "first_offset": row["log_offset"]})
                 own[-1].update(row_count=0, byte_count=0)
             own[-1].update(
-                last_offset=row["log_offset"], row_count=own[-1]["row_count"] + 1, byte_count=own[-1]["byte_count"] + size
+                last_offset=row["log_offset"],
+                row_count=own[-1]["row_count"] + 1,
+                byte_count=own[-1]["byte_count"] + size,
             )
     return [request for own in requests.values() for request in own]
 
@@ -78,7 +79,10 @@ def parquet_records(data_dir):
     for stored in stored_rows(data_dir, "bucket_objects"):
         if stored["object_key"].startswith("parquet/"):
             for row in parquet.read_table(pa.BufferReader(stored["body"])).to_pylist():
-                yield {"object_key": stored["object_key"], **{name: row.get(name) for name in ("id", "name", "dt", "score")}}
+                yield {
+                    "object_key": stored["object_key"],
+                    **{name: row.get(name) for name in ("id", "name", "dt", "score")},
+                }
 
 
 def insert_outcomes(data_dir):
@@ -142,7 +146,9 @@ def prefix_counts(data_dir):
 
 def unmarked_messages(data_dir):
     passed, marks = [], {}
-    in_order = sorted(messages(data_dir), key=lambda row: (row["msg_ts"] or NOW, row["partition_no"], row["log_offset"]))
+    in_order = sorted(
+        messages(data_dir), key=lambda row: (row["msg_ts"] or NOW, row["partition_no"], row["log_offset"])
+    )
     for row in in_order:
         markable = row["msg_key"] is not None and row["msg_ts"] is not None
         mark = markable and marks.get((row["topic"], row["msg_key"]))
@@ -159,7 +165,9 @@ def push_verdicts(data_dir):
     timed = [row for row in messages(data_dir, "profiles") if row["msg_key"] is not None and row["msg_ts"]]
     applied_at = {}
     for row in sorted(timed, key=by("msg_ts", "partition_no", "log_offset")):
-        values = [header["header_value"] for header in row["headers"] or () if header and header["header_key"] == "op_id"]
+        values = [
+            header["header_value"] for header in row["headers"] or () if header and header["header_key"] == "op_id"
+        ]
         op_id = text_of(values[0]) if values else None
         if op_id is not None:
             key = row["msg_key"], op_id
@@ -173,7 +181,9 @@ def push_verdicts(data_dir):
 def cache_outcomes(data_dir):
     results, cache = defaultdict(list), {}
     for row in stored_rows(data_dir, "completions"):
-        results[row["batch_id"], row["custom_id"]].append(row["result_type"] == "succeeded" and row["stop_reason"] != "max_tokens")
+        results[row["batch_id"], row["custom_id"]].append(
+            row["result_type"] == "succeeded" and row["stop_reason"] != "max_tokens"
+        )
     for row in sorted(stored_rows(data_dir, "prompts"), key=by("asked_at", "prompt_id")):
         key = by("model_name", "system_text", "prompt_text", "reply_mode")(row)
         if key in cache and row["asked_at"] - cache[key]["asked_at"] < timedelta(days=1):
@@ -247,7 +257,9 @@ def embedded(data_dir, *order):
     def is_valid(values):
         return values and len(values) == 64 and None not in values and all(map(math.isfinite, values)) and any(values)
 
-    rows = sorted((row for row in stored_rows(data_dir, "prompts") if is_valid(row["embedding"])), key=by(*order, "prompt_id"))
+    rows = sorted(
+        (row for row in stored_rows(data_dir, "prompts") if is_valid(row["embedding"])), key=by(*order, "prompt_id")
+    )
     matrix = np.array([row["embedding"] for row in rows]).reshape(-1, 64)
     return rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 

@@ -28,7 +28,8 @@ def log_messages(rng: random.Random, count: int = 600) -> list[dict]:
 
 def account_tables(rng: random.Random) -> dict[str, list[dict]]:
     accounts = [
-        {"account_id": number, "tenant": "t", "display_name": "", "email": rng.choice([None, "e0", "e1"])} for number in range(4)
+        {"account_id": number, "tenant": "t", "display_name": "", "email": rng.choice([None, "e0", "e1"])}
+        for number in range(4)
     ]
     writes = [
         {
@@ -42,7 +43,10 @@ def account_tables(rng: random.Random) -> dict[str, list[dict]]:
     # Each of these wants the id or the email of the one before, so that their fates alternate.
     chain = [{"account_id": 100 + n // 2, "tenant": "t", "email": f"c{(n + 1) // 2}"} for n in range(24)]
     shared = {"flush_id": 1, "display_name": "n", "sent_columns": []}
-    return {"accounts": accounts, "account_writes": [{"seq": n - 9, **shared, **row} for n, row in enumerate(writes + chain)]}
+    return {
+        "accounts": accounts,
+        "account_writes": [{"seq": n - 9, **shared, **row} for n, row in enumerate(writes + chain)],
+    }
 
 
 def state_ops(rng: random.Random, count: int = 700) -> list[dict]:
@@ -58,7 +62,9 @@ def state_ops(rng: random.Random, count: int = 700) -> list[dict]:
             "state_key": key,
             "new_value": rng.choice([None, "", "a"]),
             "expires_at": {"lock:a": at(second + rng.randrange(-1, 6)), "counter": None}.get(key, expiry()),
-            "expected": rng.choice([None, *[{"old_value": rng.choice([None, "", "a"]), "old_expires_at": expiry()}] * 4]),
+            "expected": rng.choice(
+                [None, *[{"old_value": rng.choice([None, "", "a"]), "old_expires_at": expiry()}] * 4]
+            ),
             "op_at": at(second),
         }
 
@@ -103,8 +109,25 @@ def prompt_tables(rng: random.Random, count: int = 500) -> dict[str, list[dict]]
 
 
 def job_runs(rng: random.Random, count: int = 160) -> list[dict]:
-    valid = ["30 2 * * *", "*/20 * * * *", "0,59 0-2,23 * * *", " 15 1-3/2 8-31 Mar-APR sun ", "0 0 */2 * 7", "0 0 29 2 *"]
-    invalid = [None, "", "* * * *", "5/2 * * * *", "3-1 * * * *", "* * 0 * *", "*/0 * * * *", "* * * mon *", "1,,2 * * * *"]
+    valid = [
+        "30 2 * * *",
+        "*/20 * * * *",
+        "0,59 0-2,23 * * *",
+        " 15 1-3/2 8-31 Mar-APR sun ",
+        "0 0 */2 * 7",
+        "0 0 29 2 *",
+    ]
+    invalid = [
+        None,
+        "",
+        "* * * *",
+        "5/2 * * * *",
+        "3-1 * * * *",
+        "* * 0 * *",
+        "*/0 * * * *",
+        "* * * mon *",
+        "1,,2 * * * *",
+    ]
     zones = [None, "Europe/Berlin", "America/New_York", "Australia/Lord_Howe", "America/Santiago", "Asia/Kathmandu"]
     # Clocks change in some of the zones within a day of these.
     changes = [1 * DAY, 22 * DAY, 28 * DAY + 15 * HOUR, 29 * DAY + 3 * HOUR]
@@ -117,7 +140,10 @@ def job_runs(rng: random.Random, count: int = 160) -> list[dict]:
         for _ in range(count)
     ]
     runs.append({"started_at": at(0), "cron": "0 0 30 2 *"})
-    return [{"run_no": n, "job_name": f"job{n % 25}", "source_kind": "log", "config": "{}", **run} for n, run in enumerate(runs)]
+    return [
+        {"run_no": n, "job_name": f"job{n % 25}", "source_kind": "log", "config": "{}", **run}
+        for n, run in enumerate(runs)
+    ]
 
 
 def delimited_objects() -> list[dict]:

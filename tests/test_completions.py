@@ -22,7 +22,9 @@ def prompts(spark, *rows):
 
 
 def results(spark, *blocks):
-    rows = [{"batch_id": 1, "custom_id": f"c{n}", "result_type": "succeeded", "blocks": own} for n, own in enumerate(blocks)]
+    rows = [
+        {"batch_id": 1, "custom_id": f"c{n}", "result_type": "succeeded", "blocks": own} for n, own in enumerate(blocks)
+    ]
     return frame(spark, COMPLETION, rows)
 
 
@@ -34,7 +36,9 @@ def test_request_bodies(spark):
         {"reply_mode": "tool", "system_text": 'say "x"'},
         {"reply_mode": "json"},
     )
-    built = tuples(completions.build_requests(asked, completions.request_params(REPLY_SCHEMA)), "request_pos", "request")
+    built = tuples(
+        completions.build_requests(asked, completions.request_params(REPLY_SCHEMA)), "request_pos", "request"
+    )
     plain, cached, tool, bare = (json.loads(request)["params"] for _, request in built)
 
     mark = {"cache_control": {"type": "ephemeral"}}
@@ -50,7 +54,10 @@ def test_content_of_odd_blocks(spark):
     asked = prompts(spark, {}, {}, {}, {"reply_mode": "tool"}, {"reply_mode": "tool"})
     calls = [("tool_use", None, "[1]"), ("text", None, "{}"), None, ("tool_use", None, '{"b": 1.50}')]
     found = completions.extract_content(
-        asked, results(spark, None, [("thinking", None, None)], [(None, " a", None), None, ("x", "b ", None)], calls, calls[:3])
+        asked,
+        results(
+            spark, None, [("thinking", None, None)], [(None, " a", None), None, ("x", "b ", None)], calls, calls[:3]
+        ),
     )
     assert [row[1:] for row in tuples(found)] == [
         ("text", "", None),
@@ -72,7 +79,9 @@ def test_json_is_recovered_only_from_the_outermost_braces(spark):
         "} {": ("unparsable", False),
     }
     answered = results(spark, *[[("text", reply[:3], None), ("text", reply[3:], None)] for reply in replies])
-    found = completions.parse_structured(prompts(spark, *[{"reply_mode": "json"}] * len(replies)), answered, REPLY_SCHEMA)
+    found = completions.parse_structured(
+        prompts(spark, *[{"reply_mode": "json"}] * len(replies)), answered, REPLY_SCHEMA
+    )
     assert [row[1:] for row in tuples(found, "prompt_id", "status", "repaired")] == list(replies.values())
 
 
@@ -87,7 +96,9 @@ def test_calls_are_paced_retried_and_not_repeated_after_success(spark, tmp_path)
         return json.dumps({"content": [{"type": "text", "text": str(time.monotonic())}], "usage": {"output_tokens": 1}})
 
     asked = prompts(spark, *[{"prompt_text": text} for text in ("fine", "flaky", "refused", "overloaded", None)])
-    replies, params = KeyedTable(spark, str(tmp_path), completions.REQUEST_KEY), completions.request_params(REPLY_SCHEMA)
+    replies, params = KeyedTable(
+        spark, str(tmp_path), completions.REQUEST_KEY
+    ), completions.request_params(REPLY_SCHEMA)
     client = ModelClient(endpoint, requests_per_second=10, concurrency=1, max_attempts=3, first_pause_s=0)
     client.complete(asked, params, replies)
 

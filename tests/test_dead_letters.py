@@ -86,7 +86,9 @@ def test_redaction_sees_through_escapes_and_repeats_and_changes_nothing_else(spa
 
 def test_encrypted_letters_need_their_key_and_leak_neither_key_nor_content(spark, tmp_path):
     key = secrets.token_bytes(32)
-    source = letters(spark, letter(1, record='{"card":"hush', details="", original_record="null", created_at=at(0.000001)))
+    source = letters(
+        spark, letter(1, record='{"card":"hush', details="", original_record="null", created_at=at(0.000001))
+    )
     store = LetterTable(spark, str(tmp_path), Encryption(key, "k1"))
     store.load(source)
     assert tuples(store.read(), *source.columns) == tuples(source)
@@ -109,9 +111,13 @@ def test_the_same_failure_is_stored_once(spark, tmp_path):
 
 
 def test_a_replay_saves_attempts_first_and_deletes_last(spark, tmp_path, monkeypatch):
-    store, target = LetterTable(spark, str(tmp_path / "letters")), KeyedTable(spark, str(tmp_path / "target"), ["letter_id"])
+    store, target = LetterTable(spark, str(tmp_path / "letters")), KeyedTable(
+        spark, str(tmp_path / "target"), ["letter_id"]
+    )
     good = '{"id":7}'
-    store.load(letters(spark, letter(1, record=good), letter(2, max_attempts=2), letter(3, record=good, max_attempts=0)))
+    store.load(
+        letters(spark, letter(1, record=good), letter(2, max_attempts=2), letter(3, record=good, max_attempts=0))
+    )
     mapper = json_mapper("record", {"id": "bigint"}, required=["id"])
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(target, "upsert", None)
@@ -166,7 +172,9 @@ def test_letters_come_back_whole_from_a_log_and_leave_it_when_replayed(spark, tm
 
 def test_legacy_events_share_a_key_exactly_if_they_are_equal_as_json(spark):
     values = ['{"stage":"é","n":[1]}', '{ "n":[1], "stage":"\\u00e9" }', '{"stage":"é","n":[2]}', '{"op":null}', "[]"]
-    events = rows_of(decode_events(frame(spark, LOG, [message(n, text) for n, text in enumerate(values)])).orderBy("log_offset"))
+    events = rows_of(
+        decode_events(frame(spark, LOG, [message(n, text) for n, text in enumerate(values)])).orderBy("log_offset")
+    )
     assert [event["form"] for event in events] == ["legacy"] * 3 + ["unreadable"] * 2
     assert events[0]["derived_key"] == events[1]["derived_key"] != events[2]["derived_key"]
     assert events[0]["derived_key"].startswith("::é::")
@@ -186,7 +194,9 @@ def test_published_envelopes_embed_json_fields_under_distinct_keys(spark, sample
 
 
 def test_text_fields_are_never_null_and_convert_back(spark):
-    source = letters(spark, letter(1, record="{broken", details="", original_record=" null ", sink_name="", error_message=""))
+    source = letters(
+        spark, letter(1, record="{broken", details="", original_record=" null ", sink_name="", error_message="")
+    )
     texts = to_text_fields(source)
     assert texts.where(F.array_size(F.array_compact(F.array(*LETTER_FIELDS))) == 16).count() == 1
     assert tuples(from_text_fields(texts)) == tuples(letters(spark, letter(1, record='"{broken"', error_message="")))

@@ -33,12 +33,23 @@ def test_only_one_strict_value_is_json(spark):
 
 
 def test_an_integer_has_no_fraction_or_exponent_and_fits_64_bits(spark):
-    values = {"7": 7, "-0": 0, str(-(2**63)): -(2**63), str(2**63): None, "7.0": None, "7e0": None, '"7"': None, "true": None}
+    values = {
+        "7": 7,
+        "-0": 0,
+        str(-(2**63)): -(2**63),
+        str(2**63): None,
+        "7.0": None,
+        "7e0": None,
+        '"7"': None,
+        "true": None,
+    }
     assert_maps(spark, js.as_integer(js.parse("v")), values)
 
 
 def test_the_last_of_a_repeated_key_wins_and_case_matters(spark):
-    assert_maps(spark, js.integer_at(js.parse("v"), "id"), {'{"id":1,"id":2}': 2, '{"id":1,"id":null}': None, '{"ID":1}': None})
+    assert_maps(
+        spark, js.integer_at(js.parse("v"), "id"), {'{"id":1,"id":2}': 2, '{"id":1,"id":null}': None, '{"ID":1}': None}
+    )
 
 
 def test_compact_json_sorts_keys_and_keeps_every_digit(spark):
@@ -68,7 +79,11 @@ def test_portable_bytes_restore_exactly(spark):
 
 def test_only_a_password_in_the_authority_is_masked(spark):
     # The credentials are made up for the test.
-    masked = {"db://me:pw@host:1/x": "db://me:***@host:1/x", "db://:p:w@d@host": "db://:***@host", "db://me:@h": "db://me:***@h"}
+    masked = {
+        "db://me:pw@host:1/x": "db://me:***@host:1/x",
+        "db://:p:w@d@host": "db://:***@host",
+        "db://me:@h": "db://me:***@h",
+    }
     untouched = ["db://me@host:1/a:b@c", "db://host?u=x://a:b@c", "me:pw@host", "", None]
     assert_maps(spark, text.mask_password("v"), masked | {url: url for url in untouched})
 
@@ -84,7 +99,9 @@ def test_strict_integers(spark):
 
 
 def test_iso_timestamps_show_a_fraction_only_if_there_is_one(spark):
-    assert_maps(spark, text.iso_timestamp("v"), {moment: moment.isoformat() for moment in (at(0), at(0.25))}, "timestamp")
+    assert_maps(
+        spark, text.iso_timestamp("v"), {moment: moment.isoformat() for moment in (at(0), at(0.25))}, "timestamp"
+    )
 
 
 def test_the_first_header_and_the_last_field_count(spark):
@@ -109,7 +126,11 @@ def test_entry_ids_order_as_numbers(spark):
         ({"required": ["a b"]}, ['{"a b":null}', "[]", "1"], ["{}", '{"A B":1}']),
         ({"minimum": 2**62 + 1}, [str(2**62 + 1), '"0"', "1e30"], [str(2**62), "0.5"]),
         ({"enum": [1, "a", None, {"b": [2]}]}, ["1.0", '"a"', "null", '{"b": [2]}'], ["true", '"1"', "{}"]),
-        ({"items": {"properties": {"n": {"minimum": 0}, "x": False}}}, ['[{"n":0},3]', "{}"], ['[{"n":-1}]', '[{"x":null}]']),
+        (
+            {"items": {"properties": {"n": {"minimum": 0}, "x": False}}},
+            ['[{"n":0},3]', "{}"],
+            ['[{"n":-1}]', '[{"x":null}]'],
+        ),
         ({"type": "array", "items": [{"type": "boolean"}]}, ["[]", "[true,1]"], ["[null]", "{}"]),
     ],
 )

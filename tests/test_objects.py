@@ -37,7 +37,17 @@ def json_lines(bucket, prefix="in/"):
 
 
 def test_any_key_comes_back_as_it_was(bucket, target):
-    keys = ["in/_SUCCESS", "in/.a/../b", "in//x=1/%20+ é", "in/a:b*?[c]{d,e}\\", "in/a", "in/a/b", "in/", "in/x.gz", "in/y._COPYING_"]
+    keys = [
+        "in/_SUCCESS",
+        "in/.a/../b",
+        "in//x=1/%20+ é",
+        "in/a:b*?[c]{d,e}\\",
+        "in/a",
+        "in/a/b",
+        "in/",
+        "in/x.gz",
+        "in/y._COPYING_",
+    ]
     put(bucket, dict.fromkeys([*keys, "inside/other"], b'{"id":1}'))
     objects, _ = json_lines(bucket).load(target)
     assert tuples(target.read(), "object_key") == tuples(objects, "object_key") == [(key,) for key in sorted(keys)]
@@ -74,7 +84,11 @@ def test_an_unreadable_parquet_object_gives_no_rows_and_is_reported(bucket, targ
         parquet.write_table(pa.table(columns), sink)
         return sink.getvalue().to_pybytes()
 
-    good = {"in/old": body(id=[1, None]), "in/new": body(extra=[0], name=["n"], id=[2]), "in/none": body(id=pa.array([], "int64"))}
+    good = {
+        "in/old": body(id=[1, None]),
+        "in/new": body(extra=[0], name=["n"], id=[2]),
+        "in/none": body(id=pa.array([], "int64")),
+    }
     bad = {"in/text id": body(id=["1"]), "in/cut": body(id=[3])[:-9], "in/empty": b""}
     put(bucket, good | bad)
     objects, _ = ObjectSource(bucket, "in/", "parquet", FIELDS).load(target, on_error="log_and_continue")
@@ -95,7 +109,26 @@ def test_a_late_file_is_read_but_overwrites_no_greater_key(spark, bucket, tmp_pa
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_awkward_values_survive_an_export(spark, tmp_path, file_format):
-    texts = [" a ", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "\n", "null", "#", "\x00", "\ufeff", "\\N", "🙂", "", None]
+    texts = [
+        " a ",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a,b",
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "\n",
+        "null",
+        "#",
+        "\x00",
+        "\ufeff",
+        "\\N",
+        "🙂",
+        "",
+        None,
+    ]
     rows = [(text, number, Decimal("-0.10"), at(0.000001)) for number, text in enumerate(texts)] + [(None,) * 4]
     dataset = Dataset(spark, str(tmp_path), file_format)
     schema = dataset.export(frame(spark, "text string, n int, amount decimal(12,2), moment timestamp", rows), "r1")

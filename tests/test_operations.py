@@ -12,7 +12,9 @@ from tests.support import at, frame, rows_of, stored_rows, tuples
 
 
 def reports(spark, *rows):
-    return frame(spark, RUN_REPORT, [{"run_no": n, "job_name": "j", "source_kind": "log", **row} for n, row in enumerate(rows)])
+    return frame(
+        spark, RUN_REPORT, [{"run_no": n, "job_name": "j", "source_kind": "log", **row} for n, row in enumerate(rows)]
+    )
 
 
 def test_thresholds_can_be_moved_and_turned_off(spark):
@@ -53,7 +55,10 @@ def test_lags_are_never_negative_and_unknown_ones_stay_unknown(spark):
         None,
     ]
     found = lag_report(reports(spark, {"positions": positions}, {}), [])
-    assert tuples(found.drop("topic")) == [(1, 0, None, None, None, 0, 0, None, None, 0), (2, None, None, None, 3, 0, 0, None, None, 0)]
+    assert tuples(found.drop("topic")) == [
+        (1, 0, None, None, None, 0, 0, None, None, 0),
+        (2, None, None, None, 3, 0, 0, None, None, 0),
+    ]
 
 
 def test_fingerprints_ignore_passwords_and_key_order_only(spark):

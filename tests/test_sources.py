@@ -65,7 +65,9 @@ def test_unusable_cursors_and_checkpoints_are_refused(spark, target, location):
     with pytest.raises(ConfigurationError, match="declared unique"):
         KeysetSource(rows, "db://t", ["id"])
     # The passwords are made up for the test.
-    source, rotated, moved = (KeysetSource(rows, url, ["id", "tie"]) for url in ("db://u:a@h/t", "db://u:b@h/t", "db://u:a@h/x"))
+    source, rotated, moved = (
+        KeysetSource(rows, url, ["id", "tie"]) for url in ("db://u:a@h/t", "db://u:b@h/t", "db://u:a@h/x")
+    )
     source.checkpoint(location).save({"cursor": {"id": 1}})
     with pytest.raises(CheckpointError, match="lacks"):
         source.extract(target, source.checkpoint(location))
@@ -77,7 +79,9 @@ def test_unusable_cursors_and_checkpoints_are_refused(spark, target, location):
 
 @pytest.mark.parametrize(("kind", "cursor"), [("database", "2"), ("warehouse", "1")])
 def test_a_stop_reports_its_row_and_the_cursor_before_it(spark, target, location, kind, cursor):
-    mapper = python_mapper(lambda row: None if row["id"] == 2 else {"share": row["nth"] / (3 - row["id"])}, "share double")
+    mapper = python_mapper(
+        lambda row: None if row["id"] == 2 else {"share": row["nth"] / (3 - row["id"])}, "share double"
+    )
     source = KeysetSource(spark.range(1, 6), "db://t", ["id"], unique=True, kind=kind)
     with pytest.raises(RecordFailure) as stop:
         source.extract(target, source.checkpoint(location), mapper=mapper, row_number="nth")
@@ -110,11 +114,15 @@ def test_a_database_upsert_is_checked_atomic_and_repeatable(spark):
         assert write(rows) == write(rows) == rows[1:]
         with pytest.raises(Exception, match="check constraint"):
             write([(1, "lost", 5), (4, "bad", 9)])
-        assert write([(1, "ignored", 5), (5, "first", 6), (5, "second", 7)], update=False) == [*rows[1:], (5, "first", 6)]
+        assert write(
+            [(1, "ignored", 5), (5, "first", 6), (5, "second", 7)], update=False
+        ) == [*rows[1:], (5, "first", 6)]
 
 
 def test_subscriptions_select_topics_and_partitions(spark):
-    log = frame(spark, LOG, [message(0, None, topic=topic, partition_no=n) for topic in ("a.x", "ba.x") for n in (0, 1)])
+    log = frame(
+        spark, LOG, [message(0, None, topic=topic, partition_no=n) for topic in ("a.x", "ba.x") for n in (0, 1)]
+    )
     assigned, matching = Subscription(partitions={"ba.x": [1]}), Subscription(pattern=r"a\..*")
     assert tuples(assigned.select(log), "topic", "partition_no") == [("ba.x", 1)]
     assert tuples(matching.select(log), "topic") == [("a.x",)] * 2
@@ -186,7 +194,9 @@ def test_an_entry_reader_continues_per_stream(spark, target, location):
 
 def test_a_claim_ends_idleness_and_makes_further_failures_a_loop(spark):
     history = [("read", "a", 0), ("read", "b", 0), ("read", "b", 0), ("fail", "b", 5), ("fail", "c", 10)]
-    events = frame(spark, ENTRY_EVENT, [("s", "g", "1-0", kind, consumer, at(second)) for kind, consumer, second in history])
+    events = frame(
+        spark, ENTRY_EVENT, [("s", "g", "1-0", kind, consumer, at(second)) for kind, consumer, second in history]
+    )
     idle = idle_entries(events, at(10), datetime.timedelta(seconds=10))
     assert tuples(idle, "last_consumer", "idle_ms", "deliveries") == [("b", 10_000, 2)]
     claimed = events.union(claim_events(idle, "c", at(10)))

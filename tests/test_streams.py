@@ -86,7 +86,9 @@ def deliver(feed, target, policy, checkpoint=None):
     )
 
 
-@pytest.mark.parametrize(("key", "names"), [("delivery_key", ["late", "new", "old", "other"]), ("id", ["new", "other"])])
+@pytest.mark.parametrize(
+    ("key", "names"), [("delivery_key", ["late", "new", "old", "other"]), ("id", ["new", "other"])]
+)
 def test_every_message_ends_once_in_the_table_or_the_dead_letters(spark, feed, key, names):
     target, inbox = KeyedTable(spark, feed.path("target"), [key]), LetterInbox(spark, feed.path("letters"))
     policy = PoisonPolicy("dlq_and_continue", inbox)
@@ -150,14 +152,20 @@ def test_the_ledger_tells_neighbouring_offsets_apart(spark, feed):
 
 def test_capped_lists_keep_the_newest_items_of_all_batches(spark, feed):
     lists = CappedLists(spark, feed.path("lists"), 2)
-    feed.run(log_delivery.log_to_store(feed.stream(), PROFILES, store=lists, mode="push", checkpoint=feed.checkpoint), FIRST, SECOND)
+    feed.run(
+        log_delivery.log_to_store(feed.stream(), PROFILES, store=lists, mode="push", checkpoint=feed.checkpoint),
+        FIRST,
+        SECOND,
+    )
     items = tuples(lists.indexed(["lpush", "rpush"]).where("store_key = 'k'"), "push_mode", "list_index", "log_offset")
     assert items == [("lpush", 0, 70), ("lpush", 1, 3), ("rpush", 0, 3), ("rpush", 1, 70)]
 
 
 def test_entries_are_flat_and_other_values_are_counted(spark, feed):
     streams = CappedLists(spark, feed.path("streams"), 1)
-    job = log_delivery.log_to_entries(feed.stream(), PROFILES, stream_name=F.lit("s"), streams=streams, checkpoint=feed.checkpoint)
+    job = log_delivery.log_to_entries(
+        feed.stream(), PROFILES, stream_name=F.lit("s"), streams=streams, checkpoint=feed.checkpoint
+    )
     entry = message(5, '{"s":"x","i":-1,"n":null,"f":1.0,"o":{"b":1,"a":2},"big":9223372036854775808,"s":"y"}')
     feed.run(job, [entry, message(6, " { } "), message(7, '":"'), message(8, None)], [message(1, '{"late":1}')])
     assert tuples(streams.read().select(F.inline("fields"))) == [
@@ -183,15 +191,26 @@ def test_output_and_source_offsets_commit_together(spark, feed):
     assert output.table.properties()["source_offsets"] == {"profiles": {"0": 70}}
 
     feed.run(job, SECOND)
-    assert [value for _, value in tuples(output.read(), "log_offset", "msg_value")] == [b"old", b"new", b"late", b"other"]
+    assert [value for _, value in tuples(output.read(), "log_offset", "msg_value")] == [
+        b"old",
+        b"new",
+        b"late",
+        b"other",
+    ]
     assert output.table.properties()["source_offsets"] == {"profiles": {"0": 70, "1": 3}}
 
 
 def test_a_resumed_consumer_keeps_idle_partitions_and_then_finds_nothing(spark, feed):
     saved = SavedOffsets(spark, feed.path("saved"))
-    saved.seek(frame(spark, "topic string, partition_no int, saved_offset int", [("profiles", 0, 2), ("profiles", 9, 5)]))
+    saved.seek(
+        frame(spark, "topic string, partition_no int, saved_offset int", [("profiles", 0, 2), ("profiles", 9, 5)])
+    )
     first, second = (KeyedTable(spark, feed.path(name), ["delivery_key"]) for name in ("first", "second"))
-    feed.run(log_delivery.resume_log(feed.stream(), PROFILES, saved=saved, target=first, checkpoint=feed.checkpoint), FIRST, SECOND)
+    feed.run(
+        log_delivery.resume_log(feed.stream(), PROFILES, saved=saved, target=first, checkpoint=feed.checkpoint),
+        FIRST,
+        SECOND,
+    )
     assert tuples(first.read(), "partition_no", "log_offset", "resumed_after") == [(0, 3, 2), (0, 70, 2), (1, 3, None)]
     assert tuples(saved.load(), "partition_no", "saved_offset") == [(0, 70), (1, 3), (9, 5)]
 
@@ -201,7 +220,9 @@ def test_a_resumed_consumer_keeps_idle_partitions_and_then_finds_nothing(spark,
 
 def test_entries_are_acknowledged_only_after_their_write(spark, feed):
     acknowledgements = Acknowledgements(spark, feed.path("acks"))
-    decoder = column_mapper({"id": entry_text("id")}, error=F.when(F.col("payload.id").isNull(), failure("BadField", "no id")))
+    decoder = column_mapper(
+        {"id": entry_text("id")}, error=F.when(F.col("payload.id").isNull(), failure("BadField", "no id"))
+    )
     consumer = EntryConsumer(feed.stream(ENTRY), "g", decoder, acknowledgements, feed.checkpoint, streams=["a"])
     with pytest.raises(ConfigurationError, match="lacks delivery_key"):
         consumer.to_table({"id": "payload.id"}, KeyedTable(spark, feed.path("table"), ["id"]))
@@ -235,13 +256,17 @@ def test_backlog_figures_follow_puts_and_deletes(spark, feed):
     job = follow_backlog(feed.stream(), PROFILES, job_name="j", figures=figures, checkpoint=feed.checkpoint)
     feed.run(job, [event(1, "put", "a"), event(5, "delete", "b"), POISON])
     assert tuples(figures.read()) == [(3, 1, 1, 1, 1, 1, 0, 1)]
-    feed.run(job, [POISON, event(3, "put", "b"), event(6, "put", "a", max_attempts=0), event(7, "put", "c", job_name="k")])
+    feed.run(
+        job, [POISON, event(3, "put", "b"), event(6, "put", "a", max_attempts=0), event(7, "put", "c", job_name="k")]
+    )
     assert tuples(figures.read()) == [(6, 1, 1, 4, 2, 1, 1, 0)]
 
 
 def test_seen_keys_survive_restarts(spark, feed):
     passed = Table(spark, feed.path("passed"))
-    job = pass_first_per_key(feed.stream("n int, text string"), ["text"], order="n", passed=passed, checkpoint=feed.checkpoint)
+    job = pass_first_per_key(
+        feed.stream("n int, text string"), ["text"], order="n", passed=passed, checkpoint=feed.checkpoint
+    )
     feed.run(job, [(2, "a"), (1, "a"), (3, None), (4, "")], [(5, "a"), (6, None), (7, ""), (8, "A")])
     assert tuples(passed.read(), "n") == [(1,), (3,), (4,), (6,), (8,)]
 
@@ -249,7 +274,12 @@ def test_seen_keys_survive_restarts(spark, feed):
 def test_operation_ids_are_forgotten_after_their_window(spark, feed):
     applied, verdicts = Table(spark, feed.path("applied")), Table(spark, feed.path("verdicts"))
     job = push_once(
-        feed.stream(), ["msg_key"], window=timedelta(seconds=10), applied=applied, verdicts=verdicts, checkpoint=feed.checkpoint
+        feed.stream(),
+        ["msg_key"],
+        window=timedelta(seconds=10),
+        applied=applied,
+        verdicts=verdicts,
+        checkpoint=feed.checkpoint,
     )
     feed.run(job, [message(0, "x"), message(1, "x", b"once"), message(9, "x")], [message(n, "x") for n in (9, 10, 19)])
     assert tuples(applied.read(), "log_offset") == [(0,), (1,), (10,)]

@@ -65,7 +65,9 @@ def test_the_newest_row_wins_whichever_batch_brings_it(spark, keyed, plain):
 
 
 def test_unwritten_columns_keep_their_value_or_take_their_default(spark, keyed):
-    keyed.overwrite(frame(spark, PAGES, [("a", None, 0), ("b", "kept", 0)]).withMetadata("title", {"default": "untitled"}))
+    keyed.overwrite(
+        frame(spark, PAGES, [("a", None, 0), ("b", "kept", 0)]).withMetadata("title", {"default": "untitled"})
+    )
     keyed.upsert(frame(spark, "slug string, revision int", [("a", 1), ("b", 1), ("c", 1)]), ["revision"])
     assert tuples(keyed.read()) == [("a", None, 1), ("b", "kept", 1), ("c", "untitled", 1)]
     keyed.upsert(frame(spark, "slug string, title string", [("c", "named")]), ["title"])
@@ -74,10 +76,14 @@ def test_unwritten_columns_keep_their_value_or_take_their_default(spark, keyed):
 
 def test_compaction_bounds_the_folders_and_changes_no_row(spark, keyed, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PARTS", 3)
-    keyed.overwrite(spark.range(50).selectExpr("string(id) AS slug", "'old' AS title", "0L AS hits", "'base' AS origin"))
+    keyed.overwrite(
+        spark.range(50).selectExpr("string(id) AS slug", "'old' AS title", "0L AS hits", "'base' AS origin")
+    )
     base_files = set(keyed.read().inputFiles())
     for number in (3, 1, 5, 2, 4):
-        keyed.upsert(frame(spark, "slug string, title string, hits long", [("7", f"v{number}", 1)]), ["title"], counters=["hits"])
+        keyed.upsert(
+            frame(spark, "slug string, title string, hits long", [("7", f"v{number}", 1)]), ["title"], counters=["hits"]
+        )
     assert len({path.rpartition("/")[0] for path in keyed.read().inputFiles()}) <= 3
     assert base_files <= set(keyed.read().inputFiles())
     assert tuples(keyed.read().where("hits > 0")) == [("7", "v5", 5, "base")]
@@ -149,7 +155,9 @@ def test_absent_columns_differ_from_sent_nulls(spark, keyed, inbox):
 
 def test_statements_also_respect_the_parameter_limit(spark):
     rows = spark.range(7).select("id", F.lit(1).alias("flush"), F.lit(["b", "a"]).alias("sent"))
-    cut = statements(rows, Target(["a", "b"], key=["a"]), "sent", flush="flush", order="id", max_rows=50, max_parameters=7)
+    cut = statements(
+        rows, Target(["a", "b"], key=["a"]), "sent", flush="flush", order="id", max_rows=50, max_parameters=7
+    )
     assert tuples(cut, "statement_no", "column_set", "row_count") == [(0, "a,b", 3), (1, "a,b", 3), (2, "a,b", 1)]
 
 

@@ -33,7 +33,9 @@ CASES = {
         '"2025-03-08 01:02:03.5"': micros("2025-03-08T01:02:03.5Z"),
         '"2025-03-08T01:02:03-23:59"': micros("2025-03-08T01:02:03-23:59"),
         '"2025-03-08T01:02:03.000001-00:30"': micros("2025-03-08T01:32:03.000001Z"),
-        **dict.fromkeys(f'"2025-03-08{rest}"' for rest in ("Z", "T24:00:00", "T01:02", "T01:02:60", "T01:02:03.1234567", "\\n")),
+        **dict.fromkeys(
+            f'"2025-03-08{rest}"' for rest in ("Z", "T24:00:00", "T01:02", "T01:02:60", "T01:02:03.1234567", "\\n")
+        ),
     },
     "NUMERIC": {
         "9" * 60: "9" * 60,
@@ -41,7 +43,13 @@ CASES = {
         '"5."': "5.",
         **dict.fromkeys(["1.0", "1e2", '"."', '" 1"', '"1e"', '"NaN"', "[1]", "true"]),
     },
-    "JSON": {'"[1] "': "[1] ", '{"b": 1.10, "a": null}': '{"b":1.10,"a":null}', "false": "false", '""': None, '"[1] x"': None},
+    "JSON": {
+        '"[1] "': "[1] ",
+        '{"b": 1.10, "a": null}': '{"b":1.10,"a":null}',
+        "false": "false",
+        '""': None,
+        '"[1] x"': None,
+    },
     "GEOGRAPHY": {'""': "", "[1, 2]": "[1,2]", "4": None, "true": None},
     "STRING": {'"a"': "a", "17": "17", '{"z": [true], "a": "é"}': '{"z":[true],"a":"é"}'},
 }
@@ -52,7 +60,9 @@ def test_only_values_of_the_right_form_convert(spark, field_type):
     texts = [f'{{"v":{value}}}' for value in CASES[field_type]] + ['{"v":null}', "{}"]
     found = tuples(field_conversions(records(spark, texts), "text", [Field("v", field_type)], ["n"]))
     expected = [("rejected", None) if value is None else ("ok", value) for value in CASES[field_type].values()]
-    results = [(status, next((value for value in values if value is not None), None)) for _, _, status, *values in found]
+    results = [
+        (status, next((value for value in values if value is not None), None)) for _, _, status, *values in found
+    ]
     assert results == [*expected, ("null", None), ("null", None)]
 
 
@@ -82,10 +92,23 @@ def test_a_retried_append_sends_only_what_is_missing(spark, tmp_path):
 
 
 def test_detection_outvotes_dirty_values_and_keeps_them(spark, tmp_path):
-    clean = {"id": 1, "km": 1, "on": "2025-03-08", "at": "2025-03-08T00:00:00Z", "tags": ["a"], "geo": {"x": 1}, "void": None}
-    documents = [clean] * 10 + [{**clean, "km": 0.5, "tags": []}] * 10 + [{"id": "7", "ID": True, "a.`b": 1, "n": 5}, [1]]
+    clean = {
+        "id": 1,
+        "km": 1,
+        "on": "2025-03-08",
+        "at": "2025-03-08T00:00:00Z",
+        "tags": ["a"],
+        "geo": {"x": 1},
+        "void": None,
+    }
+    documents = [clean] * 10 + [{**clean, "km": 0.5, "tags": []}] * 10 + [
+        {"id": "7", "ID": True, "a.`b": 1, "n": 5},
+        [1],
+    ]
     table, quarantine = Table(spark, str(tmp_path / "table")), Table(spark, str(tmp_path / "quarantine"))
-    totals = load_detected(records(spark, map(json.dumps, documents)), "text", table=table, quarantine=quarantine, identity=["n"])
+    totals = load_detected(
+        records(spark, map(json.dumps, documents)), "text", table=table, quarantine=quarantine, identity=["n"]
+    )
 
     assert (totals["loaded"], totals["quarantined"]) == (21, 1)
     assert dict(table.read().drop("n", "misfits").dtypes) == {
@@ -100,11 +123,15 @@ def test_detection_outvotes_dirty_values_and_keeps_them(spark, tmp_path):
         "tags": "array<string>",
         "void": "string",
     }
-    assert tuples(table.read().where("size(misfits) > 0"), "id", "id_", "a__b", "misfits") == [(None, True, 1, [("id", '"7"')])]
+    assert tuples(table.read().where("size(misfits) > 0"), "id", "id_", "a__b", "misfits") == [
+        (None, True, 1, [("id", '"7"')])
+    ]
 
 
 def test_every_sample_trip_that_is_an_object_is_loaded_with_its_values(spark, sample_dir):
-    loaded = {(row["partition_no"], row["log_offset"]): row for row in rows_of(warehouse_autodetect_load(spark, sample_dir))}
+    loaded = {
+        (row["partition_no"], row["log_offset"]): row for row in rows_of(warehouse_autodetect_load(spark, sample_dir))
+    }
     for source in brute_force.messages(sample_dir, "trips"):
         try:
             trip = dict(json.loads(source["msg_value"]).items())

@@ -11,7 +11,7 @@ from sluiceway.functions import avro, protobuf
 from sluiceway.functions.wire import ByteReader
 from sluiceway.operators import framed
 from sluiceway.plans import wire_formats
-from sluiceway.plans.wire_formats import AVRO_ACCOUNT, PARCEL, READING
+from sluiceway.plans.wire_formats import AVRO_ACCOUNT, READING
 from sluiceway.schemas import REGISTERED_SCHEMA
 from tests import brute_force
 from tests.support import assert_same_rows, data_folder, frame, message, rows_of, stored_rows, tuples
@@ -65,7 +65,11 @@ def test_sample_readings_decode_as_the_java_library_does(spark, sample_dir):
 
 
 def test_avro_written_by_spark_is_read_by_both_readers(spark):
-    inner = {"type": "record", "name": "x.Inner", "fields": [{"name": "f", "type": "float"}, {"name": "b", "type": "boolean"}]}
+    inner = {
+        "type": "record",
+        "name": "x.Inner",
+        "fields": [{"name": "f", "type": "float"}, {"name": "b", "type": "boolean"}],
+    }
     kinds = {"n": "long", "s": ["string", "null"], "d": "double", "a": {"type": "array", "items": "int"}, "r": inner}
     schema = {"type": "record", "name": "Row", "fields": [{"name": name, "type": kind} for name, kind in kinds.items()]}
     rows = [
@@ -75,7 +79,9 @@ def test_avro_written_by_spark_is_read_by_both_readers(spark):
     linked = avro.linked(schema)
     encoded = frame(spark, avro.sql_type(linked), rows).orderBy("n").select(avro.encode(F.struct(*kinds), linked))
     for row, (body,) in zip(rows, encoded.collect(), strict=True):
-        assert java_avro(spark, bytes(body), schema, schema) == avro.decode(ByteReader(bytes(body)), linked, linked) == row
+        assert java_avro(spark, bytes(body), schema, schema) == avro.decode(
+            ByteReader(bytes(body)), linked, linked
+        ) == row
 
 
 def test_avro_resolution_skips_any_unknown_field_and_refuses_every_cut():
@@ -91,7 +97,12 @@ def test_avro_resolution_skips_any_unknown_field_and_refuses_every_cut():
     fields = [{"name": name, "type": kind} for name, (kind, _) in kinds.items()]
     writer, reader = avro.linked({"type": "record", "name": "lab.Reading", "fields": fields}), avro.linked(READING)
     body = b"".join(data for _, data in kinds.values())
-    assert avro.decode(ByteReader(body + b"surplus"), writer, reader) == {"id": 64, "sensor": "s", "level": -3.0, "unit": None}
+    assert avro.decode(ByteReader(body + b"surplus"), writer, reader) == {
+        "id": 64,
+        "sensor": "s",
+        "level": -3.0,
+        "unit": None,
+    }
     for broken in [body[:length] for length in range(len(body))] + [body[:-3] + b"\x00", body[:-3] + b"\x04"]:
         with pytest.raises(ValueError):
             avro.decode(ByteReader(broken), writer, reader)
@@ -119,7 +130,10 @@ def test_each_protobuf_failure_has_its_status(spark, tmp_path):
         prefixed(9, b"\x02\x01"): ("bad_indexes",),
         prefixed(9, b"\x00"): ("unknown_schema",),
         prefixed(2**32 - 1, b"\x04\x00\x00"): ("binding_mismatch",),
-        **{parcel(body): ("bad_payload",) for body in (b"\x08", b"\x12\x01\xff", b"\x12\x05a", b"\x00\x00", b"\x0f", b"\x33")},
+        **{
+            parcel(body): ("bad_payload",)
+            for body in (b"\x08", b"\x12\x01\xff", b"\x12\x05a", b"\x00\x00", b"\x0f", b"\x33")
+        },
     }
     log = [message(offset, value, topic="wire.parcels") for offset, value in enumerate(cases)]
     folder = data_folder(tmp_path, log_messages=log, schema_versions=[(2**32 - 1, "parcels", 1, "PROTOBUF", DEPOT)])
@@ -157,7 +171,9 @@ def test_sample_payments_are_judged_by_their_own_version(spark, sample_dir):
         if row["schema_id"] in schemas:
             try:
                 value = json.loads(body.decode())
-                status, payment = ("ok", value) if is_valid(value, json.loads(schemas[row["schema_id"]])) else ("invalid", {})
+                status, payment = ("ok", value) if is_valid(
+                    value, json.loads(schemas[row["schema_id"]])
+                ) else ("invalid", {})
             except ValueError:
                 status = "bad_payload"
         values = {"payment_id": payment.get("id"), "cents": payment.get("cents"), "method": payment.get("method")}
@@ -168,18 +184,25 @@ def test_sample_payments_are_judged_by_their_own_version(spark, sample_dir):
 @pytest.fixture(scope="module")
 def accounts():
     values = [(0, "", 0), (1, 'q"\\/\x1f\x7f\n🙂', None), (150, "\x0b" * 130, 1), (-1, "n", -1)]
-    return [{"account_id": number, "tenant": "t", "display_name": name, "seats": seats} for number, name, seats in values]
+    return [
+        {"account_id": number, "tenant": "t", "display_name": name, "seats": seats} for number, name, seats in values
+    ]
 
 
 def test_published_accounts_have_exactly_the_expected_bytes(spark, sample_dir, tmp_path, accounts):
     folder = data_folder(tmp_path, accounts=accounts, schema_versions=stored_rows(sample_dir, "schema_versions"))
-    records = {row["account_id"]: {"id": row["account_id"], "name": row["display_name"], "seats": row["seats"]} for row in accounts}
+    records = {
+        row["account_id"]: {"id": row["account_id"], "name": row["display_name"], "seats": row["seats"]}
+        for row in accounts
+    }
 
     text = json.dumps(records[150], separators=(",", ":"), ensure_ascii=False).encode()
     refused = [(number, False, None) for number in (-1, 0, 1)]
     assert tuples(wire_formats.wire_json_publish(spark, folder)) == [*refused, (150, True, prefixed(513, text))]
 
-    published = {(kind, number): value for kind, number, value in tuples(wire_formats.wire_binary_publish(spark, folder))}
+    published = {
+        (kind, number): value for kind, number, value in tuples(wire_formats.wire_binary_publish(spark, folder))
+    }
     for number, record in records.items():
         assert published["AVRO", number][:5] == prefixed(650, b"")
         assert java_avro(spark, published["AVRO", number][5:], AVRO_ACCOUNT, AVRO_ACCOUNT) == record
