@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if options.command == "list":
         for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job)}")
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(message)s")

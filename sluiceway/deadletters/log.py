@@ -136,10 +136,13 @@ class LetterLog:
         envelope = F.to_json(record(op=F.lit("delete"), storage_key="letter_key"))
         return self.log.send(self._route("delete", envelope, []).messages(letters))
 
+    def live(self) -> DataFrame:
+        """All letters that were put and not deleted since."""
+        return letters_of(self._live_events())
+
     def page(self, *, job_name: str | None = None, stage: str | None = None, limit: int | None = None) -> DataFrame:
         """The live letters that match, those updated longest ago first."""
-        events = decode_events(self.log.read().where(F.col("topic") == self.topic), self.encryption)
-        page = select_page(live_events(events), LOG_ORDER, job_name=job_name, stage=stage, limit=limit)
+        page = select_page(self._live_events(), LOG_ORDER, job_name=job_name, stage=stage, limit=limit)
         return letters_of(page, "page_pos")
 
     def replay(
@@ -161,6 +164,9 @@ class LetterLog:
         self.acknowledge(replayed)
         return replayed, totals.get
 
+    def _live_events(self) -> DataFrame:
+        return live_events(decode_events(self.log.read().where(F.col("topic") == self.topic), self.encryption))
+
     def _route(self, op: str, envelope: Column, shown: Sequence[str]) -> Route:
         headers = text_headers(dlq_operation=F.lit(op), dlq_storage_key="letter_key", **{name: name for name in shown})
         return Route(self.topic, envelope, key=F.col("letter_key"), headers=headers, timestamp=F.current_timestamp())

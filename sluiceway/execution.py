@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -77,6 +77,12 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return fetched
 
 
+def constants(spark: SparkSession, values: Mapping[str, Column]) -> dict:
+    """The Python values of expressions that read no table."""
+    row = spark.sql("VALUES 1").select(*[value.alias(name) for name, value in values.items()])
+    return row.toArrow().to_pylist()[0]
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluiceway.execution import materialize
 from sluiceway.functions.columns import whole_division
 from sluiceway.operators.chains import assign_spans
 from sluiceway.operators.mapping import Mapper, failure
@@ -68,7 +69,8 @@ def pack_requests(
     `order` is an integer column that is unique per writer. Returns the requests for each of the
     byte limits, and the rows that exceed a limit by themselves and are therefore set aside.
     """
-    sized = rows.select(F.explode(F.lit(list(limits)).cast("array<bigint>")).alias("limit_bytes"), *writer, order, size)
+    limit = F.explode(F.lit(list(limits)).cast("array<bigint>")).alias("limit_bytes")
+    sized = materialize(rows.select(*writer, order, size)).select(limit, "*")
     fits = F.col(size) <= F.col("limit_bytes")
     key = ["limit_bytes", *writer]
 
@@ -87,4 +89,4 @@ def pack_requests(
     requests = packed.groupBy(*key, F.col("span").alias("first_offset")).agg(
         F.max(order).alias("last_offset"), F.count("*").alias("row_count"), F.sum(size).alias("byte_count")
     )
-    return number_rows(requests, key, ["first_offset"], "request_no", start=0), sized.where(~fits)
+    return number_rows(materialize(requests), key, ["first_offset"], "request_no", start=0), sized.where(~fits)

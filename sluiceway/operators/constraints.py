@@ -11,6 +11,7 @@ from sluiceway.execution import materialize, materialize_counted
 from sluiceway.functions.columns import any_null, any_of, first_match, record
 from sluiceway.functions.failures import write_error_reason
 from sluiceway.operators.keyed import first_per_key, join_per_key, stacked
+from sluiceway.operators.ordering import earliest_in_one_task
 
 NOT_NULL, FOREIGN_KEY, UNIQUE, CHECK = "23502", "23503", "23505", "23514"
 
@@ -118,7 +119,7 @@ def _first_come(claims: DataFrame, key: str, unique: str, order: str) -> DataFra
         winners.append(materialize(unopposed.drop("_earliest")))
         waiting, count = without_rivals(waiting, winners[-1])
         if count:
-            head = waiting.orderBy(order).limit(CONTESTED_PER_SWEEP).repartition(1).sortWithinPartitions(order)
+            head = earliest_in_one_task(waiting, count, [order], CONTESTED_PER_SWEEP)
             winners.append(materialize(head.mapInArrow(serve_in_order, head.schema)))
         if count <= CONTESTED_PER_SWEEP:
             return stacked(winners)

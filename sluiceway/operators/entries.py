@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.execution import materialize
 from sluiceway.functions.columns import whole_division
 from sluiceway.functions.messages import entry_fields, entry_order
 from sluiceway.functions.text import text_or_hex, utf8_text
@@ -88,7 +89,7 @@ def idle_entries(events: DataFrame, now: datetime, min_idle: timedelta) -> DataF
 def reclaim(events: DataFrame, entries: DataFrame, now: datetime, min_idle: timedelta, batch_size: int) -> DataFrame:
     """The idle entries that the streams still hold, with their fields, in batches per group."""
     held = distinct_entries(entries).join(idle_entries(events, now, min_idle), ENTRY_POSITION)
-    return in_read_batches(held, GROUP, batch_size)
+    return in_read_batches(materialize(held), GROUP, batch_size)
 
 
 def claim_events(reclaimed: DataFrame, consumer: str, now: datetime) -> DataFrame:

@@ -3,17 +3,20 @@
 Saved offsets are frames of `topic`, `partition_no` and `saved_offset`, the last offset handled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.execution import materialize
 from sluiceway.functions import json_values as js
-from sluiceway.functions.columns import ColumnOrName, named, record, unnest, with_computed
+from sluiceway.functions.columns import ColumnOrName, named, present_elements, record, unnest, with_computed
 from sluiceway.operators.keyed import stacked
 from sluiceway.operators.ordering import with_preceding
 from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
 
+BACKLOG_RANGE_BITS = 10
+
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message, however often it was delivered."""
@@ -93,23 +96,61 @@ def last_offsets(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*LOG_PARTITION).agg(F.max("log_offset").alias("saved_offset"))
 
 
+def checkpoint_documents(reports: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What a consumer saves from its `positions` after a rebalance: a JSON `checkpoint` and its `commits`.
+
+    The checkpoint lists the last emitted offset of each partition that is still assigned, in the
+    form that `checkpoint_offsets` reads. A commit is the offset after the last delivered message.
+    """
+
+    def emitted(at: Column) -> Column:
+        item = record(topic=at["topic"], partition=at["partition_no"], offset=at["processed_offset"])
+        return F.when(at["processed_offset"].isNotNull(), item)
+
+    def delivered(at: Column) -> Column:
+        following = F.try_add(at["committable_offset"], F.lit(1))
+        return F.when(
+            following.isNotNull(), record(topic=at["topic"], partition_no=at["partition_no"], commit_offset=following)
+        )
+
+    def listed(item: Callable[[Column], Column]) -> Column:
+        return F.sort_array(present_elements(F.transform("_assigned", item)))
+
+    assigned = with_computed(reports, _assigned=assigned_positions("positions"))
+    return assigned.select(
+        *keep, js.document(offsets=listed(emitted)).alias("checkpoint"), listed(delivered).alias("commits")
+    )
+
+
 def backlog(saved: DataFrame, messages: DataFrame) -> DataFrame:
     """Add to each saved offset the `messages`, `value_bytes` and `oldest_ts` that lie beyond it.
 
     A range join would pair every consumer with every message. Instead the saved offsets are sorted
-    in among the messages, newest first, and each reads off the running totals at its place.
+    in among the messages, newest first, and each reads off the running totals at its place. Ranges
+    of offsets in which no consumer stands are summed up before that sort.
     """
-    sizes = message_sizes(messages.join(saved, LOG_PARTITION, "left_semi"), "msg_ts")
-    marks = saved.withColumns({"log_offset": F.col("saved_offset"), "_message": F.lit(0)})
+    marks = materialize(saved).withColumns({"log_offset": F.col("saved_offset"), "_messages": F.lit(0)})
+    range_start = F.shiftleft(F.shiftright("log_offset", BACKLOG_RANGE_BITS), BACKLOG_RANGE_BITS).alias("_range")
+    occupied = marks.select(*LOG_PARTITION, range_start, F.lit(True).alias("_occupied")).distinct()
+    place = F.when(F.col("_occupied"), F.col("log_offset")).otherwise(F.col("_range")).alias("log_offset")
+    sums = (
+        message_sizes(messages, "msg_ts")
+        .select("*", range_start)
+        .join(occupied, [*LOG_PARTITION, "_range"], "left")
+        .groupBy(*LOG_PARTITION, place)
+        .agg(
+            F.count("*").alias("_messages"), F.sum("value_bytes").alias("value_bytes"), F.min("msg_ts").alias("msg_ts")
+        )
+    )
     totals = with_preceding(
-        stacked([sizes.withColumn("_message", F.lit(1)), marks]),
+        materialize(stacked([sums, marks])),
         LOG_PARTITION,
-        [F.bitwise_not("log_offset"), "_message"],
-        _count=(F.sum, "_message"),
+        [F.bitwise_not("log_offset"), "_messages"],
+        _count=(F.sum, "_messages"),
         _bytes=(F.sum, "value_bytes"),
         oldest_ts=(F.min, "msg_ts"),
     )
-    return totals.where(F.col("_message") == 0).select(
+    return totals.where(F.col("_messages") == 0).select(
         *saved.columns,
         F.zeroifnull("_count").alias("messages"),
         F.zeroifnull("_bytes").alias("value_bytes"),

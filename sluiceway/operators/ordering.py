@@ -123,6 +123,13 @@ def number_rows(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + start)
 
 
+def earliest_in_one_task(rows: DataFrame, count: int, order_by: Sequence[str], limit: int) -> DataFrame:
+    """The first `limit` of `count` rows as one sorted partition, to which no other row is ever sent."""
+    if count > limit:
+        rows = number_rows(rows, [], order_by, "_nth").where(F.col("_nth") <= limit).drop("_nth")
+    return rows.repartition(1).sortWithinPartitions(*order_by)
+
+
 def with_next_target(probes: DataFrame, targets: DataFrame, key: Sequence[str], place: str, name: str) -> DataFrame:
     """Give each probe the least `place` among the targets of its key that is not below its own.
 

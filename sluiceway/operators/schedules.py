@@ -55,9 +55,9 @@ def fire_times(rows: DataFrame, *, since: str, until: str, limit: int, include_u
 
 
 def _known_zones(spark: SparkSession) -> list[str]:
-    """The IANA zone names that Spark can convert to. The JVM leaves three fixed ones out of its list."""
+    """The IANA zone names that Spark can convert to. The JVM leaves a few fixed ones out of its list."""
     listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    return [*(name for name in listed if not name.startswith("SystemV/")), "EST", "MST", "HST"]
+    return [*(name for name in listed if not name.startswith("SystemV/")), "EST", "MST", "HST", "GMT+0", "GMT-0"]
 
 
 def next_fire_time(rows: DataFrame, *, after: str, horizon_days: int = 3000) -> DataFrame:

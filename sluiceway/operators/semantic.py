@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.execution import materialize, observed
 from sluiceway.operators.keyed import join_per_key, stacked
+from sluiceway.operators.ordering import earliest_in_one_task
 from sluiceway.operators.vector_tiles import PROBE_BLOCK, Side, Vectors, compare, scored_blocks
 from sluiceway.operators.vectors import (
     DUPLICATE_THRESHOLD,
@@ -69,10 +70,13 @@ class SemanticDedup:
             undecided, leading = self._split(undecided, undecided)
             decided.append(leading.rows)
             undecided = drop_matches(leading)
+            head = self._in_turn(
+                earliest_in_one_task(undecided.rows, undecided.count, ["at", "id"], UNDECIDED_PER_SWEEP)
+            )
             if undecided.count <= UNDECIDED_PER_SWEEP:
-                return stacked([*decided, self._in_turn(undecided.rows)])
+                return stacked([*decided, head])
 
-            head = materialize(self._in_turn(undecided.rows.orderBy("at", "id").limit(UNDECIDED_PER_SWEEP)))
+            head = materialize(head)
             decided.append(head)
             undecided = Vectors.of(undecided.rows.join(head, "id", "left_anti"))
             undecided = drop_matches(Vectors.of(head.where(F.col("matched_id").isNull())))
@@ -107,18 +111,18 @@ class SemanticDedup:
             yield rows[row], start + column, scores[row, column]
 
     def _in_turn(self, records: DataFrame) -> DataFrame:
-        """Apply the rule literally, in one task, to at most `UNDECIDED_PER_SWEEP` records."""
+        """Apply the rule literally to the bounded number of records in one sorted partition."""
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(filter(len, batches)):
-                rows = pa.Table.from_batches(batches).sort_by([("at", "ascending"), ("id", "ascending")])
+                rows = pa.Table.from_batches(batches)
                 suppressor = self._suppressors(Side.of(rows))
                 yield from rows.append_column(
                     "matched_id", rows["id"].take(pa.array(suppressor, mask=suppressor < 0))
                 ).to_batches()
 
         records = records.select("id", "at", "vector")
-        return records.repartition(1).mapInArrow(
+        return records.mapInArrow(
             settle, records.withColumn("matched_id", F.lit(None).cast("bigint")).schema
         )
 

@@ -24,14 +24,14 @@ def completion_request_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prompts as JSON-lines batch requests, and describe each request as its file holds it."""
     run = Run(spark, data_dir, "completion_request_build")
     prompts, files = run.read("prompts"), Dataset(spark, run.path("requests"), "jsonl")
-    schema, _ = side_by_side(
+    requests = completions.build_requests(prompts, completions.request_params(REPLY_SCHEMA))
+    without_text = prompts.where(F.col("prompt_text").isNull()).select("prompt_id", *REQUEST_KEY)
+    side_by_side(
         spark,
-        lambda: files.export(completions.build_requests(prompts, completions.request_params(REPLY_SCHEMA)), "r1"),
-        lambda: run.store(
-            "without_text", prompts.where(F.col("prompt_text").isNull()).select("prompt_id", *REQUEST_KEY)
-        ),
+        lambda: files.export(requests.withColumn("request", F.parse_json("request")), "r1"),
+        lambda: run.report("without_text", run.table("without_text").append(without_text)),
     )
-    return completions.describe_requests(files.read("r1", schema)).select(
+    return completions.describe_requests(files.read("r1", requests.schema)).select(
         *REQUEST_KEY,
         "request_pos",
         "model_name",

@@ -19,7 +19,7 @@ from sluiceway.operators.mapping import json_mapper
 from sluiceway.operators.offsets import distinct_messages, log_extent, within_windows
 from sluiceway.plans.domain import LOADER
 from sluiceway.plans.run import Run
-from sluiceway.schemas import LETTER_JSON_FIELDS
+from sluiceway.schemas import LETTER_FIELDS, LETTER_JSON_FIELDS
 from sluiceway.sinks.log import StoredLog
 from sluiceway.sources.log import Subscription
 from sluiceway.streaming.backlog import follow_backlog
@@ -102,6 +102,14 @@ def dlq_log_replay(
     )
 
 
+def dlq_log_encrypted_scan(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Publish the letters to a log encrypted, and read back with the key those that are live."""
+    run = Run(spark, data_dir, "dlq_log_encrypted_scan")
+    log = LetterLog(StoredLog(spark, run.path("log")), LETTER_TOPIC, Encryption(key or secrets.token_bytes(32), "k1"))
+    log.put(with_letter_keys(run.read("dead_letters"), "letter_id"), ["letter_id"])
+    return log.live().select(*[name for name in LETTER_FIELDS if name not in LETTER_JSON_FIELDS])
+
+
 def stream_dlq_backlog(spark: SparkSession, data_dir: str, job_name: str = LOADER) -> DataFrame:
     """Follow the dead-letter log and count its events, its live letters and those a job could replay."""
     run = Run(spark, data_dir, "stream_dlq_backlog")
@@ -152,6 +160,22 @@ def dlq_keyed_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("letter_id", "storage_key", "first_letter_id", "writes", "attempt", "index_key")
 
 
+def dlq_keyed_store_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    job_name: str | None = LOADER,
+    stage: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """The letters that a keyed store finds through its index for a job, in the order in which they are replayed."""
+    run = Run(spark, data_dir, "dlq_keyed_store_lookup")
+    store = IndexedLetters(spark, run.path("letters"))
+    store.put(run.read("dead_letters"))
+    return store.page(job_name=job_name, stage=stage, limit=limit).select(
+        "page_pos", "letter_id", "storage_key", "stage", "attempt"
+    )
+
+
 def dlq_redacted_store(
     spark: SparkSession,
     data_dir: str,

@@ -70,6 +70,15 @@ SELECT letter_id, nullif(storage_key, '') AS storage_key, min(letter_id) OVER sa
 FROM dead_letters WINDOW same AS (PARTITION BY storage_key, if(storage_key <> '', NULL, letter_id))
 QUALIFY letter_id = max(letter_id) OVER same"""
 
+LOADER_LETTERS_IN_INDEX_ORDER = f"""
+SELECT row_number() OVER (ORDER BY first_letter_id) AS page_pos, letter_id, stored.storage_key, stage, stored.attempt
+FROM ({LAST_LETTER_PER_KEY}) AS stored JOIN dead_letters USING (letter_id) WHERE job_name = 'profiles-loader'"""
+
+LIVE_PUBLISHED_LETTERS = f"""
+SELECT job_name, run_id, stage, error_type, error_message, source_name, middleware, sink_name, created_at,
+    attempt::BIGINT AS attempt, max_attempts::BIGINT AS max_attempts
+FROM dead_letters SEMI JOIN ({LAST_LETTER_PER_KEY}) USING (letter_id)"""
+
 DECRYPTED_LETTERS = """
 SELECT letter_id, 'k1' AS key_id, job_name, stage, attempt, record, original_record, processed_record,
     source_checkpoint, details, created_at

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.operators import health, schedules
 from sluiceway.operators.identity import resume_decisions
 from sluiceway.operators.keyed import last_per_key
-from sluiceway.operators.offsets import backlog, checkpoint_offsets, lag_report
+from sluiceway.operators.offsets import backlog, checkpoint_documents, checkpoint_offsets, lag_report
 from sluiceway.plans.run import Run
 
 
@@ -31,6 +31,13 @@ def checkpoint_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("run_no", "topic", "partition_no", "saved_offset", next_offset, "legacy")
 
 
+def rebalance_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every log consumer, the checkpoint and commits that its latest positions give without revoked partitions."""
+    reports = Run(spark, data_dir, "rebalance_checkpoints").read("job_runs").where(F.col("positions").isNotNull())
+    latest = last_per_key(reports.select("job_name", "run_no", "positions"), ["job_name"], ["run_no"])
+    return checkpoint_documents(latest, ["job_name", "run_no"])
+
+
 def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's reads, deliveries and commits trailed the log, per partition and in total."""
     return lag_report(Run(spark, data_dir, "partition_lag_report").read("job_runs"), ["run_no"])

@@ -34,6 +34,19 @@ SAVED_OFFSETS = f"""
 SELECT run_no, topic, partition_no, saved_offset, saved_offset + 1 AS next_offset, legacy
 FROM {checkpoint_items(_LOG_REPORTS)}"""
 
+CHECKPOINTS_AFTER_REBALANCE = """
+WITH latest AS (FROM job_runs WHERE positions IS NOT NULL QUALIFY run_no = max(run_no) OVER (PARTITION BY job_name)),
+assigned AS (
+    FROM (SELECT run_no, unnest(positions, recursive := true), generate_subscripts(positions, 1) AS place FROM latest)
+    WHERE topic IS NOT NULL AND partition_no IS NOT NULL
+    QUALIFY place = max(place) OVER (PARTITION BY run_no, topic, partition_no) AND revoked IS NOT TRUE)
+SELECT job_name, run_no,
+    json_object('offsets', coalesce(list({'topic': topic, 'partition': partition_no, 'offset': processed_offset}
+        ORDER BY topic, partition_no) FILTER (processed_offset IS NOT NULL), []))::VARCHAR AS checkpoint,
+    coalesce(list({'topic': topic, 'partition_no': partition_no, 'commit_offset': committable_offset + 1}
+        ORDER BY topic, partition_no) FILTER (committable_offset IS NOT NULL), []) AS commits
+FROM latest LEFT JOIN assigned USING (run_no) GROUP BY job_name, run_no"""
+
 PARTITION_LAGS = f"""
 WITH assigned AS (
     SELECT run_no, topic, partition_no, {_distance("end_offset", "current_offset")} AS read_lag,

@@ -15,6 +15,20 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Defaults for sessions that this package builds. No result depends on them.
+PREFERRED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many short queries, so generated code is reused and plans are cheap to build and log.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Decoding makes a shuffled byte costly, so small shuffles keep more of their tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was built elsewhere."""
@@ -27,8 +41,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a prepared session. Without `master`, the one given to spark-submit is used."""
-    defaults = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName("sluiceway").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("sluiceway").config(map={**PREFERRED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.errors import CheckpointError, require_one_of
+from sluiceway.execution import constants
 from sluiceway.files import Journal
 from sluiceway.operators.identity import MISMATCH_POLICIES, fingerprint
 from sluiceway.sinks.table import Batch
@@ -32,8 +33,8 @@ class Checkpoint:
         require_one_of("mismatch policy", on_mismatch, MISMATCH_POLICIES)
         self.on_mismatch = on_mismatch
         self._journal = Journal(spark, location)
-        described = [F.lit(text) for text in (source.kind, source.url, json.dumps(source.options))]
-        self._fingerprint = spark.sql("VALUES 1").select(fingerprint(*described)).first()[0]
+        described = [F.lit(text) for text in (source.kind, source.url, json.dumps(source.options, default=str))]
+        self._fingerprint = constants(spark, {"source": fingerprint(*described)})["source"]
 
     def load(self) -> dict | None:
         """The position to resume from; None to start from the beginning."""

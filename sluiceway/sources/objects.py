@@ -15,6 +15,7 @@ from sluiceway.operators.mapping import RECORD_POLICIES, column_mapper, failure,
 from sluiceway.sinks.table import Table
 from sluiceway.sources.bucket import Bucket
 from sluiceway.sources.checkpoints import Checkpoint, SourceIdentity
+from sluiceway.sources.tables import ANY_AGE
 
 OBJECT_FORMATS = ("jsonl", "csv", "parquet")
 
@@ -66,7 +67,7 @@ class ObjectSource:
         """The lines of JSON-lines objects as they arrive, however late; see `decode_lines`."""
         if self.file_format != "jsonl":
             raise ConfigurationError("only JSON-lines objects can be followed as a stream")
-        reader = self.bucket.spark.readStream.schema("value string").options(lineSep="\n", maxFileAge="36500d")
+        reader = self.bucket.spark.readStream.schema("value string").options(lineSep="\n", maxFileAge=ANY_AGE)
         lines = reader.option("recursiveFileLookup", "true").text(f"{self.bucket.folder_of(self.prefix)}/*")
         return lines.withColumn("object_key", self.bucket.scanned_key()).where(self._is_due(None)).select(
             "object_key", "value", F.col("_metadata.file_block_start").alias("split_start")

@@ -9,6 +9,8 @@ from sluiceway.sinks.table import Table
 
 # A stream takes a table's files in batches of this much for every core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 2**20
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -25,4 +27,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
         # Spark follows folders and patterns only, so a single file is named by a pattern.
         path = re.sub("([^/]+)$", r"{\1}", path)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(path)

@@ -12,7 +12,7 @@ from sluiceway.operators.entries import claim_events, idle_entries, poison_loops
 from sluiceway.operators.mapping import python_mapper
 from sluiceway.operators.offsets import checkpoint_offsets, log_extent, within_windows
 from sluiceway.plans.domain import profile_decoder
-from sluiceway.plans.extracts import embedded_database
+from sluiceway.plans.extracts import database_upsert_and_extract, embedded_database
 from sluiceway.schemas import ENTRY, ENTRY_EVENT, LOG
 from sluiceway.sinks.log import to_kafka
 from sluiceway.sinks.table import Table
@@ -20,7 +20,7 @@ from sluiceway.sources.entries import EntryReader
 from sluiceway.sources.keyset import KeysetSource, run_query
 from sluiceway.sources.log import SavedOffsets, Subscription, drain, from_kafka
 from sluiceway.transfer import transfer
-from tests.support import add_file, at, frame, message, rows_of, tuples
+from tests.support import add_file, at, data_folder, frame, message, rows_of, tuples
 
 
 @pytest.fixture
@@ -48,6 +48,29 @@ def test_stopping_after_any_row_loses_and_repeats_none(spark, target, location):
     assert tuples(target.read()) == rows
 
 
+def test_a_query_gets_each_cursor_field_as_a_typed_parameter(spark, target, location):
+    query = "SELECT * FROM {source} WHERE id < :below AND (changed, id) > (:after_changed, :after_id)"
+    parameters = {"below": 99, "after_changed": at(0), "after_id": 0}
+    rows = [(at(0.000001), 9), (at(0.000001), 10), (at(1), 1)]
+    for count in (1, 3, 3):
+        source = KeysetSource(
+            frame(spark, "changed timestamp, id int", rows[:count]),
+            "db://t",
+            ["changed", "id"],
+            query=query,
+            parameters=parameters,
+        )
+        source.extract(target, source.checkpoint(location))
+    assert tuples(target.read()) == rows
+
+
+def test_long_text_comes_back_whole_from_the_database(spark, tmp_path):
+    rows = [{"account_id": number, "tenant": "", "display_name": f" {number}é" * 30_000} for number in range(3)]
+    writes = [{**row, "account_id": row["account_id"] + 1, "seq": row["account_id"]} for row in rows]
+    found = database_upsert_and_extract(spark, data_folder(tmp_path, accounts=rows, account_writes=writes))
+    assert tuples(found) == [(row["account_id"], "", row["display_name"], None) for row in (rows[0], *writes)]
+
+
 def test_a_crash_between_write_and_checkpoint_repeats_no_row(spark, target, location, monkeypatch):
     source = KeysetSource(spark.range(3), "db://t", ["id"], unique=True)
     checkpoint = source.checkpoint(location)
