@@ -63,9 +63,8 @@ def sql_type(schema: dict) -> str:
     """The SQL type of a linked schema. Unions are taken only where they make one type nullable."""
     kind = schema["type"]
     if kind == "record":
-        return "struct<" + ",".join(
-            f"`{name}`:{sql_type(field['type'])}" for name, field in schema["fields"].items()
-        ) + ">"
+        fields = ",".join(f"`{name}`:{sql_type(field['type'])}" for name, field in schema["fields"].items())
+        return f"struct<{fields}>"
     if kind in ("array", "map"):
         return {"array": "array<{}>", "map": "map<string,{}>"}[kind].format(sql_type(schema["items"]))
     return sql_type(_value_branch(schema)) if kind == "union" else SQL_TYPES[kind]

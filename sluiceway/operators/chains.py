@@ -16,7 +16,7 @@ from sluiceway.execution import materialize, materialize_counted
 from sluiceway.functions.arrow import python_rows
 from sluiceway.functions.columns import ColumnOrName, record, sort_key
 from sluiceway.operators.keyed import join_per_key
-from sluiceway.operators.ordering import has_hot_key, join_carry, sorted_blocks, with_next_target
+from sluiceway.operators.ordering import Blocks, has_hot_key, with_next_target
 
 # Block summaries are walked key by key up to this many rows, and linked by doubling beyond it.
 WALKABLE_STEPS = 4_000_000
@@ -60,22 +60,24 @@ def assign_spans(
     it. Chaining these summaries gives the span that is open at each cut, and then all run at once.
     """
     spans = rows.withColumns({"_position": position, "_end": F.greatest(end, position), "_label": label})
-    if not has_hot_key(spans, key):
-        return _walk(_with_nothing_open(spans), key, order_by).select(*rows.columns, "opens_span", "span")
-    blocks = sorted_blocks(spans, key, order_by)
-    entered = join_carry(blocks, _open_at_cuts(blocks.where("_straddles"), key, order_by, longest), key)
-    return _walk(entered, ["_block", *key], order_by).select(*rows.columns, "opens_span", "span")
+    if has_hot_key(spans, key):
+        blocks = Blocks.cut(spans, key, order_by)
+        walked = _walk(blocks.with_carry(_open_at_cuts(blocks, order_by, longest)), blocks.group, order_by)
+    else:
+        walked = _walk(_with_nothing_open(spans), key, order_by)
+    return walked.select(*rows.columns, "opens_span", "span")
 
 
 def _with_nothing_open(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(["_open_end", "_open_label"], F.lit(None).cast("bigint")))
 
 
-def _open_at_cuts(blocks: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], longest: int) -> DataFrame:
+def _open_at_cuts(blocks: Blocks, order_by: Sequence[ColumnOrName], longest: int) -> DataFrame:
     """Per block and straddling key, the end and label of the span that earlier blocks leave open."""
-    group = ["_block", *key]
-    ranked = blocks.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)))
-    ranked = ranked.select(*group, "_position", "_end", "_label", "_rank")
+    key, group = blocks.key, blocks.group
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)).alias("_rank")
+    placed = blocks.straddling().repartitionById(blocks.count, "_block")
+    ranked = placed.select(*group, "_position", "_end", "_label", rank)
 
     def summarize(block: pa.Table) -> pa.Table:
         return _ways_through(block.sort_by("_rank"), longest)

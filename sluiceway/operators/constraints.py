@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.execution import materialize, materialize_counted
+from sluiceway.functions.arrow import python_rows
 from sluiceway.functions.columns import any_null, any_of, first_match, record
 from sluiceway.functions.failures import write_error_reason
 from sluiceway.operators.keyed import first_per_key, join_per_key, stacked
@@ -67,12 +68,13 @@ def check_inserts(
     """
     known = join_per_key(rows, parents.distinct().withColumn("_has_parent", F.lit(True)), parents.columns)
     orphan = F.col("_has_parent").isNull() & ~any_null(parents.columns)
-    eligible = known.where(
-        constraints.violation().isNull() & ~orphan
-    ).groupBy(key, unique).agg(F.min(order).alias(order))
-    free = eligible.join(stored.select(key), key, "left_anti").join(
-        stored.select(unique).distinct(), unique, "left_anti"
+    free = (
+        known.where(constraints.violation().isNull() & ~orphan)
+        .groupBy(key, unique)
+        .agg(F.min(order).alias(order))
+        .join(stored.select(key), key, "left_anti")
     )
+    free = join_per_key(free, stored.select(unique).dropna().distinct(), [unique], "left_anti")
     holders = stacked([stored.select(key, unique), _first_come(free, key, unique, order)])
 
     for name in (key, unique):
@@ -103,7 +105,7 @@ def _first_come(claims: DataFrame, key: str, unique: str, order: str) -> DataFra
         keys, values = set(), set()
         for batch in batches:
             wins = []
-            for wanted_key, value in zip(batch[key].to_pylist(), batch[unique].to_pylist(), strict=True):
+            for wanted_key, value in python_rows(batch, key, unique):
                 wins.append(wanted_key not in keys and (value is None or value not in values))
                 if wins[-1]:
                     keys.add(wanted_key)

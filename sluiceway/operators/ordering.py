@@ -8,6 +8,7 @@ small summary is carried from block to block for the few keys that straddle a cu
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +21,9 @@ from sluiceway.operators.keyed import stacked
 ROWS_PER_BLOCK = 2_000_000
 # A group up to this size is not worth cutting, however large its share of the rows.
 SMALL_GROUP = 20_000
-# Bounds the sample, the list of cuts and the carried summaries, which have two rows per block.
+# Bounds the list of cuts, and the summaries that are broadcast, which have two rows per block.
 MAX_BLOCKS = 100_000
-SAMPLES_PER_BLOCK = 24
-# Blocks are hashed to tasks, which evens out only if each task gets several.
-BLOCKS_PER_CORE = 4
+SAMPLES_PER_BLOCK, MAX_SAMPLES = 100, 1_000_000
 
 # An aggregate that can be applied to its own results (sum, min or max), and its argument.
 Measure = tuple[Callable[[Column], Column], ColumnOrName]
@@ -40,35 +39,55 @@ def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
     return largest > min(ROWS_PER_BLOCK, max(SMALL_GROUP, fair_share))
 
 
-def sorted_blocks(rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `_block`, which never falls in (key, order) order, and `_straddles`.
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with a `_block` number, below `count`, that never falls in (key, order) order."""
 
-    `_straddles` is true for the keys that may have rows in more than one block: at most two per
-    block. A row's block depends on its values alone, so a retried task assigns it the same one.
-    """
-    rows, count = materialize_counted(rows)
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    blocks = min(MAX_BLOCKS, max(BLOCKS_PER_CORE * parallelism, math.ceil(count / ROWS_PER_BLOCK)))
-    place = sort_key([*key, *order_by])
-    cuts = _sampled_cuts(rows.select(place.alias("place")), count, blocks)
+    rows: DataFrame
+    key: Sequence[str]
+    count: int
+
+    @classmethod
+    def cut(cls, rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName]) -> "Blocks":
+        """A row's block depends on its values alone, so a retried task assigns it the same one."""
+        rows, row_count = materialize_counted(rows)
+        parallelism = rows.sparkSession.sparkContext.defaultParallelism
+        count = min(MAX_BLOCKS, max(2, parallelism, math.ceil(row_count / ROWS_PER_BLOCK)))
+        place = sort_key([*key, *order_by])
+        cuts = _sampled_cuts(rows.select(place.alias("place")), row_count, count)
+
+        # A binary search among the cuts, unrolled so that it stays in generated code.
+        located = rows.withColumns({"_place": place, "_cuts": cuts, "_block": F.lit(0)})
+        for step in (2**power for power in reversed(range((count - 1).bit_length()))):
+            advanced = f"_block + if(get(_cuts, _block + {step - 1}) <= _place, {step}, 0)"
+            located = located.withColumn("_block", F.expr(advanced))
+
+        def shares_key(cut: str) -> str:
+            return " AND ".join(["true", *(f"get(_cuts, {cut}).k{n} <=> _place.k{n}" for n in range(len(key)))])
 
-    # A binary search among the cuts, unrolled so that it stays in generated code.
-    located = rows.withColumns({"_place": place, "_cuts": cuts, "_block": F.lit(0)})
-    for step in (2**power for power in reversed(range((blocks - 1).bit_length()))):
-        located = located.withColumn(
-            "_block", F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _place, {step}, 0)")
-        )
+        straddles = F.expr(f"{shares_key('_block - 1')} OR {shares_key('_block')}")
+        return cls(with_computed(located, _straddles=straddles).drop("_place", "_cuts"), key, count)
 
-    def shares_key(cut: str) -> str:
-        return " AND ".join(["true", *(f"get(_cuts, {cut}).k{index} <=> _place.k{index}" for index in range(len(key)))])
+    @property
+    def group(self) -> list[str]:
+        """The columns that identify a key's rows within one block."""
+        return ["_block", *self.key]
 
-    straddles = F.expr(f"{shares_key('_block - 1')} OR {shares_key('_block')}")
-    return with_computed(located, _straddles=straddles).drop("_place", "_cuts")
+    def straddling(self) -> DataFrame:
+        """The rows of the keys that may reach into another block: at most two keys per block."""
+        return self.rows.where("_straddles")
+
+    def with_carry(self, carry: DataFrame) -> DataFrame:
+        """The rows, one block per task, joined to one summary per block and straddling key."""
+        values = [name for name in carry.columns if name not in self.group]
+        summaries = F.broadcast(carry.select(sort_key(self.group).alias("_group"), *values))
+        placed = self.rows.repartitionById(self.count, "_block")
+        return placed.join(summaries, sort_key(self.group) == F.col("_group"), "left").drop("_group")
 
 
 def _sampled_cuts(places: DataFrame, count: int, blocks: int) -> Column:
     """A constant sorted array of up to `blocks - 1` places that divide the rows evenly."""
-    sample = places.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / max(count, 1)), seed=0)
+    sample = places.sample(min(count, blocks * SAMPLES_PER_BLOCK, MAX_SAMPLES) / max(count, 1), seed=0)
     ordered = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
     picks = f"transform(sequence(1L, {blocks - 1}L), cut -> get(places, int(cut * size(places) div {blocks})))"
     cuts = ordered.select(F.array_compact(F.expr(picks)).alias("cuts"))
@@ -76,14 +95,6 @@ def _sampled_cuts(places: DataFrame, count: int, blocks: int) -> Column:
     return F.from_json(F.lit(text), cuts.schema["cuts"].dataType, LOSSLESS)
 
 
-def join_carry(blocks: DataFrame, carry: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Attach one summary per block and straddling key: at most 2 * MAX_BLOCKS rows to broadcast."""
-    group = ["_block", *key]
-    values = [name for name in carry.columns if name not in group]
-    carry = carry.select(sort_key(group).alias("_group"), *values)
-    return blocks.join(F.broadcast(carry), sort_key(group) == F.col("_group"), "left").drop("_group")
-
-
 def with_preceding(
     rows: DataFrame, key: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Measure
 ) -> DataFrame:
@@ -96,15 +107,12 @@ def with_preceding(
     if not has_hot_key(rows, key):
         return rows.withColumns(within(*key))
 
-    blocks = sorted_blocks(rows, key, order_by)
-    totals = (
-        blocks.where("_straddles")
-        .groupBy("_block", *key)
-        .agg(*[merge(column(value)).alias(name) for name, (merge, value) in measures.items()])
-    )
+    blocks = Blocks.cut(rows, key, order_by)
+    aggregates = [merge(column(value)).alias(name) for name, (merge, value) in measures.items()]
+    totals = blocks.straddling().groupBy(*blocks.group).agg(*aggregates)
     earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [merge(name).over(earlier_blocks).alias(f"_carried_{name}") for name, (merge, _) in measures.items()]
-    joined = join_carry(blocks, totals.select("_block", *key, *carried), key).withColumns(within("_block", *key))
+    joined = blocks.with_carry(totals.select(*blocks.group, *carried)).withColumns(within(*blocks.group))
     results = {name: _combine(merge, F.col(f"_carried_{name}"), F.col(name)) for name, (merge, _) in measures.items()}
     return joined.select(*rows.columns, *named(results))
 

@@ -39,9 +39,8 @@ def fire_times(rows: DataFrame, *, since: str, until: str, limit: int, include_u
 
     def with_day(found: Column, date: Column) -> Column:
         due = F.filter(_clock_times(date), lambda time: (time > low) & (time <= high))
-        return F.when(
-            (F.size(found) <= limit) & fires_on(F.col("_schedule"), date), F.concat(found, due)
-        ).otherwise(found)
+        is_wanted = (F.size(found) <= limit) & fires_on(F.col("_schedule"), date)
+        return F.when(is_wanted, F.concat(found, due)).otherwise(found)
 
     scheduled = _with_schedule(rows.where(F.col(since) < F.col(until))).where(F.col("_schedule").isNotNull())
     dates = F.sequence(F.to_date(since), F.to_date(until))

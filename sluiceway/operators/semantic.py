@@ -70,13 +70,11 @@ class SemanticDedup:
             undecided, leading = self._split(undecided, undecided)
             decided.append(leading.rows)
             undecided = drop_matches(leading)
-            head = self._in_turn(
-                earliest_in_one_task(undecided.rows, undecided.count, ["at", "id"], UNDECIDED_PER_SWEEP)
-            )
+            earliest = earliest_in_one_task(undecided.rows, undecided.count, ["at", "id"], UNDECIDED_PER_SWEEP)
             if undecided.count <= UNDECIDED_PER_SWEEP:
-                return stacked([*decided, head])
+                return stacked([*decided, self._in_turn(earliest)])
 
-            head = materialize(head)
+            head = materialize(self._in_turn(earliest))
             decided.append(head)
             undecided = Vectors.of(undecided.rows.join(head, "id", "left_anti"))
             undecided = drop_matches(Vectors.of(head.where(F.col("matched_id").isNull())))
@@ -117,14 +115,10 @@ class SemanticDedup:
             if batches := list(filter(len, batches)):
                 rows = pa.Table.from_batches(batches)
                 suppressor = self._suppressors(Side.of(rows))
-                yield from rows.append_column(
-                    "matched_id", rows["id"].take(pa.array(suppressor, mask=suppressor < 0))
-                ).to_batches()
+                matched_id = rows["id"].take(pa.array(suppressor, mask=suppressor < 0))
+                yield from rows.append_column("matched_id", matched_id).to_batches()
 
-        records = records.select("id", "at", "vector")
-        return records.mapInArrow(
-            settle, records.withColumn("matched_id", F.lit(None).cast("bigint")).schema
-        )
+        return records.drop("matched_id").mapInArrow(settle, records.schema)
 
     def _suppressors(self, records: Side) -> np.ndarray:
         """For each record, the row of the kept record that suppresses it, or -1."""

@@ -11,7 +11,7 @@ from sluiceway.errors import ConfigurationError, require_one_of
 from sluiceway.execution import collect_bounded
 from sluiceway.functions import json_values as js
 from sluiceway.functions.coerce import CONVERSIONS, DATE, TIMESTAMP, convert
-from sluiceway.functions.columns import first_match, record, unnest, with_computed
+from sluiceway.functions.columns import first_match, named, record, unnest, with_computed
 from sluiceway.functions.text import utf8_text
 
 MODES = ("NULLABLE", "REQUIRED", "REPEATED")
@@ -125,14 +125,9 @@ def typed_rows(rows: DataFrame, source: str, fields: Sequence[Field]) -> DataFra
             F.lit(field.name),
             F.when(value.isNull() & ~absent, F.coalesce(found["written"], F.to_json(found["given"]))),
         ]
-    return _converted(rows, source, fields).select(
-        *rows.columns,
-        record(**values).alias("typed"),
-        F.map_filter(
-            F.create_map(*misfits), lambda _, text: text.isNotNull()
-        ).cast("map<string,string>").alias("misfits"),
-        first_match(failures).alias("bad_field"),
-    )
+    found_misfits = F.map_filter(F.create_map(*misfits).cast("map<string,string>"), lambda _, text: text.isNotNull())
+    added = {"typed": record(**values), "misfits": found_misfits, "bad_field": first_match(failures)}
+    return _converted(rows, source, fields).select(*rows.columns, *named(added))
 
 
 def _kind_counts(members: DataFrame) -> DataFrame:

@@ -31,11 +31,17 @@ PREFERRED_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was built elsewhere."""
+    """Apply the required settings to a session, and size to its cores those that it leaves unset."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # Left alone, Spark lists many small files with one task for each.
+    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores}
+    if is_local(spark):
+        sized["spark.sql.shuffle.partitions"] = cores
+    for name, value in sized.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

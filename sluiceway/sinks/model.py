@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluiceway.errors import ConfigurationError
 from sluiceway.functions.columns import record
@@ -21,6 +22,7 @@ RESPONSE = """
     stop_reason STRING, content ARRAY<STRUCT<type: STRING, text: STRING, input: STRING>>,
     usage STRUCT<input_tokens: BIGINT, cache_read_input_tokens: BIGINT,
                  cache_creation_input_tokens: BIGINT, output_tokens: BIGINT>"""
+CALL_OUTCOME = "response STRING, error_text STRING, attempts BIGINT"
 
 # Takes the JSON body of a request and returns that of the response, or raises `ModelError`.
 Endpoint = Callable[[str], str]
@@ -82,9 +84,7 @@ class ModelClient:
         if not replies.is_empty():
             due = due.join(replies.read().where(F.col("result_type") == "succeeded"), replies.key, "left_anti")
         requests = due.select(*replies.key, params.alias("body")).repartition(self.concurrency, *replies.key)
-        layout = requests.drop("body").schema.add("response", "string").add(
-            "error_text", "string"
-        ).add("attempts", "long")
+        layout = StructType([*requests.drop("body").schema, *StructType.fromDDL(CALL_OUTCOME)])
         answered = requests.mapInArrow(self._send_all, layout).withColumn("reply", F.from_json("response", RESPONSE))
 
         def block(part: Column) -> Column:

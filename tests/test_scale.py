@@ -45,7 +45,7 @@ def test_blocks_give_what_one_window_gives(skewed, key):
 
 def test_no_block_is_large_however_hot_a_key_or_a_time(skewed, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_BLOCK", ROWS // 100)
-    sizes = ordering.sorted_blocks(skewed, ["key"], ["time", "id"]).groupBy("_block").count()
+    sizes = ordering.Blocks.cut(skewed, ["key"], ["time", "id"]).rows.groupBy("_block").count()
     assert sizes.agg(F.max("count")).first()[0] < 2.5 * ordering.ROWS_PER_BLOCK
 
 
