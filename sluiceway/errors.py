@@ -19,6 +19,14 @@ class WriteRefused(SluicewayError):
     """The target cannot take the write; it was left as it was."""
 
 
+class DatabaseError(SluicewayError):
+    """A database failed a statement with `sqlstate`; its transaction was rolled back."""
+
+    def __init__(self, message: str, sqlstate: str | None):
+        super().__init__(message)
+        self.sqlstate = sqlstate
+
+
 class RecordFailure(SluicewayError):
     """A fail-closed policy stopped at a bad record.
 

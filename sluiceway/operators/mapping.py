@@ -29,6 +29,13 @@ def failure(error_type: str, message: Column | str) -> Column:
     return record(error_type=F.lit(error_type), error_message=F.lit(message))
 
 
+def lacking(required: Sequence[str]) -> Column:
+    """The error for the first of the `required` fields that is null in the payload, if any."""
+    message = "{} is a required property, but is absent or malformed"
+    rules = [(F.col("payload")[name].isNull(), failure("ValidationError", message.format(name))) for name in required]
+    return first_match(rules)
+
+
 def column_mapper(
     columns: Mapping[str, ColumnOrName], *, skip: Column | None = None, error: Column | None = None
 ) -> Mapper:
@@ -60,14 +67,7 @@ def json_mapper(
         ],
         otherwise=failure("ValidationError", "the payload is not of type object"),
     )
-    missing = [
-        (
-            F.col("payload")[name].isNull(),
-            failure("ValidationError", f"{name} is absent or is not of type {fields[name]}"),
-        )
-        for name in required
-    ]
-    error = first_match([(~js.is_object("_document"), unreadable), *missing])
+    error = F.when(js.is_object("_document"), lacking(required)).otherwise(unreadable)
     extract = column_mapper(values, skip=F.col(source).isNull() if skip_null else None, error=error)
     return lambda rows: extract(js.with_parsed(rows, "_document", utf8_text(source))).drop("_document")
 

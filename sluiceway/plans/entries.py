@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import first_match
 from sluiceway.functions.messages import entry_fields, entry_text
 from sluiceway.functions.text import strict_integer
 from sluiceway.operators.entries import (
@@ -17,7 +16,7 @@ from sluiceway.operators.entries import (
     readable_fields,
     reclaim,
 )
-from sluiceway.operators.mapping import Mapper, column_mapper, failure
+from sluiceway.operators.mapping import Mapper, column_mapper, lacking
 from sluiceway.plans.domain import AS_OF
 from sluiceway.plans.run import Run
 from sluiceway.schemas import ENTRY_POSITION
@@ -36,10 +35,7 @@ def _entry_decoder(*required: str) -> Mapper:
         "qty_text": entry_text("qty"),
         "note": entry_text("note"),
     }
-    lacking = [
-        (F.col("payload")[name].isNull(), failure("BadField", f"{name} is absent or malformed")) for name in required
-    ]
-    return column_mapper(fields, error=first_match(lacking))
+    return column_mapper(fields, error=lacking(required))
 
 
 def _consumer(run: Run, decoder: Mapper) -> EntryConsumer:

@@ -18,6 +18,7 @@ from sluiceway.sinks.table import Table
 
 # Offsets are fetched into the session only as one number per partition, and for no more than this.
 MAX_PARTITIONS = 200_000
+KAFKA_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,18 @@ class SavedOffsets:
         """The messages that a run from this checkpoint would read."""
         return after_offsets(log, self.load()).select(*log.columns)
 
+    def starting_offsets(self, partitions: Mapping[str, Sequence[int]]) -> str:
+        """The Kafka option `startingOffsets` that resumes these partitions without reading what lies before."""
+        saved = offset_map(self.load())
+
+        def start(topic: str, number: int) -> int:
+            last = saved.get(topic, {}).get(str(number))
+            return KAFKA_EARLIEST if last is None else last + 1
+
+        return json.dumps(
+            {topic: {number: start(topic, number) for number in partitions[topic]} for topic in partitions}
+        )
+
     def seek(self, saved: DataFrame) -> None:
         """Replace the checkpoint. Partitions that are not listed will be read from their start."""
         self.table.overwrite(saved.select(*LOG_PARTITION, "saved_offset"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, require_one_of
 from sluiceway.execution import materialize, observed, side_by_side
-from sluiceway.functions.columns import first_match, record, with_computed
+from sluiceway.functions.columns import record, with_computed
 from sluiceway.functions.delimited import csv_cells, csv_records
 from sluiceway.functions.text import non_empty, strict_integer
-from sluiceway.operators.mapping import RECORD_POLICIES, column_mapper, failure, json_mapper
+from sluiceway.operators.mapping import RECORD_POLICIES, column_mapper, failure, json_mapper, lacking
 from sluiceway.sinks.table import Table
 from sluiceway.sources.bucket import Bucket
 from sluiceway.sources.checkpoints import Checkpoint, SourceIdentity
@@ -60,7 +60,7 @@ class ObjectSource:
             decoded = self._decode_csv(self._scan(reader.format("binaryFile"), after))
         else:
             rows = self._scan(reader.format("parquet").schema(self.schema).option("ignoreCorruptFiles", "true"), after)
-            decoded = column_mapper({name: name for name in self.fields}, error=first_match(self._lacking()))(rows)
+            decoded = column_mapper({name: name for name in self.fields}, error=lacking(self.required))(rows)
         return decoded.select("object_key", "payload", "error")
 
     def stream_lines(self) -> DataFrame:
@@ -69,13 +69,12 @@ class ObjectSource:
             raise ConfigurationError("only JSON-lines objects can be followed as a stream")
         reader = self.bucket.spark.readStream.schema("value string").options(lineSep="\n", maxFileAge=ANY_AGE)
         lines = reader.option("recursiveFileLookup", "true").text(f"{self.bucket.folder_of(self.prefix)}/*")
-        return lines.withColumn("object_key", self.bucket.scanned_key()).where(self._is_due(None)).select(
-            "object_key", "value", F.col("_metadata.file_block_start").alias("split_start")
-        )
+        origin = {"object_key": self.bucket.scanned_key(), "split_start": F.col("_metadata.file_block_start")}
+        return lines.withColumns(origin).where(self._is_due(None))
 
     def decode_lines(self, lines: DataFrame) -> DataFrame:
         """Decode the lines in `value` that are not blank."""
-        filled = lines.where(F.btrim("value", F.lit(" \t\r")) != "")
+        filled = lines.where(F.btrim("value", F.lit(" \t\r")) != "").withColumn("value", self._decoded("value"))
         return json_mapper("value", self.fields, required=self.required)(filled)
 
     def load(
@@ -153,19 +152,11 @@ class ObjectSource:
         )
         return materialize(objects), faults.get
 
-    def _lacking(self) -> list[tuple[Column, Column]]:
-        return [
-            (
-                F.col("payload")[name].isNull(),
-                failure("ValidationError", f"{name} is absent or is not of type {self.fields[name]}"),
-            )
-            for name in self.required
-        ]
+    def _decoded(self, data: str) -> Column:
+        return F.col(data).cast("string") if self.encoding.upper() == "UTF-8" else F.decode(data, self.encoding)
 
     def _decode_csv(self, contents: DataFrame) -> DataFrame:
-        is_utf8 = self.encoding.upper() == "UTF-8"
-        text = F.col("content").cast("string") if is_utf8 else F.decode("content", self.encoding)
-        split = with_computed(contents, _records=csv_records(text, self.delimiter))
+        split = with_computed(contents, _records=csv_records(self._decoded("content"), self.delimiter))
         if self.field_names:
             header, body = F.lit(list(self.field_names)), F.col("_records")
         else:
@@ -180,12 +171,7 @@ class ObjectSource:
             cell = non_empty(F.get("_cells", F.col("_places")[name]))
             return (strict_integer(cell) if kind in ("int", "bigint") else cell).try_cast(kind)
 
-        ragged = (
-            F.size("_cells") != F.col("_width"),
-            failure("MalformedCsv", "the record has too few or too many cells"),
-        )
-        mapper = column_mapper(
-            {name: value(name, kind) for name, kind in self.fields.items()},
-            error=first_match([ragged, *self._lacking()]),
-        )
+        ragged = failure("MalformedCsv", "the record has too few or too many cells")
+        error = F.when(F.size("_cells") == F.col("_width"), lacking(self.required)).otherwise(ragged)
+        mapper = column_mapper({name: value(name, kind) for name, kind in self.fields.items()}, error=error)
         return mapper(with_computed(lines, _cells=csv_cells(F.col("_line"), self.delimiter)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.execution import observed
+from sluiceway.functions.messages import entry_order
 from sluiceway.operators.entries import distinct_entries
 from sluiceway.operators.offsets import distinct_messages
 from sluiceway.schemas import ENTRY_POSITION, LOG_PARTITION
@@ -54,12 +55,16 @@ class Acknowledgements:
         distinct = distinct_entries(entries)
         if self.table.is_empty():
             return distinct
-        return distinct.join(self.table.read().where(F.col("group_name") == group), ENTRY_POSITION, "left_anti")
+        # The bound reaches the scan, so files of acknowledgements older than this batch are skipped.
+        oldest = entries.agg(F.min(entry_order()["millis"])).scalar()
+        recent = self.table.read().where((F.col("group_name") == group) & (F.col("entry_millis") >= oldest))
+        return distinct.join(recent, ENTRY_POSITION, "left_anti")
 
     def record(self, decoded: DataFrame, group: str, batch: Batch) -> dict:
         """Acknowledge decoded entries, those with an `error` too. Returns how many of each there were."""
         acknowledged = decoded.select(
             *ENTRY_POSITION,
+            entry_order()["millis"].alias("entry_millis"),
             F.lit(group).alias("group_name"),
             F.when(F.col("payload").isNotNull(), "written").otherwise("dropped").alias("outcome"),
             F.col("error.error_message"),

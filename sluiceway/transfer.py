@@ -13,6 +13,7 @@ import inspect
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +33,6 @@ from sluiceway.sinks.table import KeyedTable
 from sluiceway.sources.log import Subscription
 from sluiceway.sources.tables import read_table
 
-SUMMARY = "source_name STRING, sink_name STRING, consumed BIGINT, errored BIGINT, written BIGINT, stored BIGINT"
-
 
 def _records(rows: DataFrame, key: Column, order_by: Sequence[ColumnOrName]) -> DataFrame:
     return rows.withColumns({"record_key": key.cast("string").cast("binary"), "record_order": sort_key(order_by)})
@@ -112,14 +111,15 @@ def transfer(spark: SparkSession, *configs: Mapping) -> DataFrame:
     is skipped; `stored` is counted from the sink after the write.
     """
 
-    def run(config: Mapping, read: Callable, write: Callable) -> tuple:
+    def run(config: Mapping, read: Callable, write: Callable) -> dict:
         records = read(spark)
         consumed, errored = records.agg(F.count("*"), F.count_if(F.col("record_key").isNull())).first()
         written, stored = write(records.where(F.col("record_key").isNotNull()))
-        return config["source"]["name"], config["sink"]["name"], consumed, errored, written, stored.count()
+        names = {"source_name": config["source"]["name"], "sink_name": config["sink"]["name"]}
+        return {**names, "consumed": consumed, "errored": errored, "written": written, "stored": stored.count()}
 
     runs = [
         partial(run, config, _configured("source", SOURCES, config), _configured("sink", SINKS, config))
         for config in configs
     ]
-    return spark.createDataFrame(side_by_side(spark, *runs), SUMMARY)
+    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, *runs)))

@@ -1,5 +1,6 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.planChangeValidation": "true",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -27,3 +29,25 @@ def spark(tmp_path_factory):
 def sample_dir() -> str:
     """The smallest folder of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a job's result on a folder. The module's selected jobs are started together, a few at a time."""
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
+    started = {}
+
+    def result(job, data_dir):
+        if data_dir not in started:
+            started[data_dir] = {
+                case["job"]: pool.submit(lambda run: run(spark, data_dir).toArrow(), case["job"]) for case in selected
+            }
+        return started[data_dir][job].result()
+
+    pool = ThreadPoolExecutor(4)
+    yield result
+    pool.shutdown(cancel_futures=True)

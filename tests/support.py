@@ -83,10 +83,10 @@ def sql_rows(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(result: pa.Table, data_dir: str, statement: str) -> None:
     expected = sql_rows(data_dir, statement)
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), expected.to_pylist())
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
 def message(offset: int, value: bytes | str | None, key: bytes | None = b"k", **fields: object) -> dict:

@@ -21,8 +21,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", ready_made_jobs().values(), ids=lambda job: job.__name__)
-def test_job_runs_on_empty_tables(spark, empty_dir, job):
-    assert len(job(spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
+def test_job_runs_on_empty_tables(result_of, empty_dir, job):
+    assert len(result_of(job, empty_dir)) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsys):

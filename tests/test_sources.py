@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, WriteRefused
+from sluiceway.deadletters.records import sqlstate_of
+from sluiceway.deadletters.stores import LetterInbox
+from sluiceway.errors import CheckpointError, ConfigurationError, DatabaseError, RecordFailure, WriteRefused
 from sluiceway.operators.batching import decode_in_batches
 from sluiceway.operators.entries import claim_events, idle_entries, poison_loops
 from sluiceway.operators.mapping import python_mapper
@@ -16,6 +18,7 @@ from sluiceway.plans.extracts import database_upsert_and_extract, embedded_datab
 from sluiceway.schemas import ENTRY, ENTRY_EVENT, LOG
 from sluiceway.sinks.log import to_kafka
 from sluiceway.sinks.table import Table
+from sluiceway.sources.database import DatabaseTable
 from sluiceway.sources.entries import EntryReader
 from sluiceway.sources.keyset import KeysetSource, run_query
 from sluiceway.sources.log import SavedOffsets, Subscription, drain, from_kafka
@@ -135,13 +138,27 @@ def test_a_database_upsert_is_checked_atomic_and_repeatable(spark):
             write([], key=["id", "name"])
         rows = [(1, "old", 1), (1, " É🙂 ", 2), (2, "", 3), (3, None, 4)]
         assert write(rows) == write(rows) == rows[1:]
-        with pytest.raises(Exception, match="check constraint"):
+        with pytest.raises(DatabaseError, match="check constraint"):
             write([(1, "lost", 5), (4, "bad", 9)])
         assert write(
             [(1, "ignored", 5), (5, "first", 6), (5, "second", 7)], update=False
         ) == [*rows[1:], (5, "first", 6)]
 
 
+def test_a_flush_that_the_database_refuses_goes_to_the_dead_letters(spark, location):
+    inbox = LetterInbox(spark, location)
+    with embedded_database(spark) as database:
+        database.execute('CREATE TABLE "t" ("id" INT PRIMARY KEY, "code" INT UNIQUE)')
+        table = DatabaseTable(database, "t", ["id"], inbox=inbox)
+        flushes = [[(1, 1, 7)], [(2, 2, 8), (3, 3, 7)], [(4, 4, 9)]]
+        written = [
+            table.upsert(frame(spark, "n int, id int, code int", rows), ["n"], ["id", "code"]) for rows in flushes
+        ]
+        assert written == [True, False, True]
+        assert tuples(table.source().rows) == [(1, 7), (4, 9)]
+    assert tuples(inbox.read().select("storage_key", sqlstate_of())) == [("t:2", "23505"), ("t:3", "23505")]
+
+
 def test_subscriptions_select_topics_and_partitions(spark):
     log = frame(
         spark, LOG, [message(0, None, topic=topic, partition_no=n) for topic in ("a.x", "ba.x") for n in (0, 1)]
@@ -193,6 +210,7 @@ def test_drains_deliver_every_message_once_even_after_a_crash(spark, target, loc
     assert target.read().count() == 4
     saved.revoke(log.where("partition_no = 1"))
     assert tuples(saved.load()) == [("profiles", 0, 6)]
+    assert saved.starting_offsets({"profiles": [0, 1]}) == '{"profiles": {"0": 7, "1": -2}}'
 
 
 def test_a_decoder_that_returns_too_few_or_many_records_fails_its_batch(spark):
