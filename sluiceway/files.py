@@ -13,6 +13,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _encoded(document: dict) -> bytes:
+    return json.dumps(document, default=str).encode()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority spelled out."""
     system, location = _locate(spark, path)
@@ -44,7 +48,7 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(document, default=str).encode())
+        stream.write(_encoded(document))
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
@@ -61,15 +65,16 @@ class Journal:
 
     def latest(self) -> tuple[int, dict | None]:
         """The number and content of the current document; (0, None) if there is none."""
-        system, pattern = _locate(self.spark, f"{self.folder}/*.json")
-        number = len(system.globStatus(pattern) or ())
-        if number != self._known[0]:
-            self._known = (number, read_json(self.spark, self._path(number)) if number else None)
+        if exists(self.spark, self._path(self._known[0] + 1)):
+            system, pattern = _locate(self.spark, f"{self.folder}/*.json")
+            number = len(system.globStatus(pattern))
+            self._known = (number, read_json(self.spark, self._path(number)))
         return self._known
 
     def write(self, number: int, document: dict) -> None:
         """Add document `number`; this fails if another writer took the number first."""
         create_json(self.spark, self._path(number), document)
+        self._known = (number, json.loads(_encoded(document)))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"

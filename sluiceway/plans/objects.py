@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.errors import WriteRefused
 from sluiceway.execution import side_by_side
+from sluiceway.functions.text import percent_encode
 from sluiceway.operators.keyed import stacked
 from sluiceway.operators.offsets import distinct_messages
 from sluiceway.operators.ordering import number_rows
@@ -104,7 +105,7 @@ def partitioned_dataset_export(
     exports = []
     for attempt, run_id in enumerate(run_ids):
         try:
-            schema = archive.export(messages, run_id, {"topic": "topic", "month_key": month})
+            schema = archive.export(messages, run_id, {"topic": percent_encode("topic"), "month_key": month})
         except WriteRefused as refusal:
             run.report(f"refused_{attempt}", {"run_id": run_id, "reason": str(refusal)})
         else:
@@ -112,10 +113,10 @@ def partitioned_dataset_export(
                 archive.read(run_id, schema).select("*", F.lit(run_id).alias("run_id"), "_metadata.file_name")
             )
 
-    # A folder name cannot tell an empty topic from a null one.
+    # The folder of an empty topic reads back as null.
     per_file = (
         stacked(exports)
-        .fillna("", ["topic"])
+        .withColumn("topic", F.coalesce(F.url_decode("topic"), F.lit("")))
         .groupBy("run_id", "topic", "month_key", "file_name")
         .agg(
             F.count("*").alias("rows"),

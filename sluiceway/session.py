@@ -29,22 +29,33 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session, and size to its cores those that it leaves unset."""
+    """Apply the required settings to a session, and fit to its size those that it leaves unset."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    cores = spark.sparkContext.defaultParallelism
-    # Left alone, Spark lists many small files with one task for each.
-    sized = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores}
-    if is_local(spark):
-        sized["spark.sql.shuffle.partitions"] = cores
-    for name, value in sized.items():
+    for name, value in _fitted_settings(spark).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _fitted_settings(spark: SparkSession) -> dict[str, int | str]:
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        # Left alone, Spark would list many small files with one task for each.
+        return {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        }
+    return {
+        "spark.sql.shuffle.partitions": max(200, 8 * cores),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    }
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a prepared session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("sluiceway").config(map={**PREFERRED_SETTINGS, **(settings or {})})

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.errors import ConfigurationError, require_one_of
-from sluiceway.execution import side_by_side
+from sluiceway.execution import materialize, observed, side_by_side
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import ColumnOrName, sort_key
 from sluiceway.functions.messages import entry_fields, entry_order
@@ -104,22 +104,29 @@ def _configured(role: str, choices: Mapping[str, Callable], config: Mapping) ->
     return partial(choices[name], **options)
 
 
+def _snapshot(spark: SparkSession, read: Callable) -> tuple[DataFrame, dict]:
+    """A source's records that have a key, read once for all of its sinks, and its counts."""
+    has_key = F.col("record_key").isNotNull()
+    records, counts = observed(read(spark), consumed=F.count("*"), errored=F.count_if(~has_key))
+    return materialize(records.where(has_key)), counts.get
+
+
 def transfer(spark: SparkSession, *configs: Mapping) -> DataFrame:
     """Run the configured transfers side by side and return one summary for each.
 
     All configurations are checked before anything is read. A record without a key is an error and
     is skipped; `stored` is counted from the sink after the write.
     """
-
-    def run(config: Mapping, read: Callable, write: Callable) -> dict:
-        records = read(spark)
-        consumed, errored = records.agg(F.count("*"), F.count_if(F.col("record_key").isNull())).first()
-        written, stored = write(records.where(F.col("record_key").isNotNull()))
+    sinks = [_configured("sink", SINKS, config) for config in configs]
+    readers = {repr(config.get("source")): _configured("source", SOURCES, config) for config in configs}
+    snapshots = side_by_side(spark, *[partial(_snapshot, spark, read) for read in readers.values()])
+    sources = dict(zip(readers, snapshots, strict=True))
+
+    def run(config: Mapping, write: Callable) -> dict:
+        records, counts = sources[repr(config["source"])]
+        written, stored = write(records)
         names = {"source_name": config["source"]["name"], "sink_name": config["sink"]["name"]}
-        return {**names, "consumed": consumed, "errored": errored, "written": written, "stored": stored.count()}
+        return {**names, **counts, "written": written, "stored": stored.count()}
 
-    runs = [
-        partial(run, config, _configured("source", SOURCES, config), _configured("sink", SINKS, config))
-        for config in configs
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, *runs)))
+    summaries = side_by_side(spark, *[partial(run, *pair) for pair in zip(configs, sinks, strict=True)])
+    return spark.createDataFrame(pa.Table.from_pylist(summaries))

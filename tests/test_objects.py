@@ -8,12 +8,13 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, WriteRefused
+from sluiceway.plans.objects import partitioned_dataset_export
 from sluiceway.sinks.dataset import FORMATS, Dataset
 from sluiceway.sinks.table import KeyedTable, Table
 from sluiceway.sources.bucket import Bucket
 from sluiceway.sources.objects import ObjectSource
 from sluiceway.streaming.table_delivery import objects_to_table
-from tests.support import at, frame, tuples
+from tests.support import at, data_folder, frame, message, tuples
 
 FIELDS = {"id": "bigint", "name": "string"}
 
@@ -137,6 +138,13 @@ def test_awkward_values_survive_an_export(spark, tmp_path, file_format):
     assert sorted(tuples(dataset.read("r1", schema)), key=lambda row: 99 if row[1] is None else row[1]) == rows
 
 
+def test_any_topic_can_be_archived(spark, tmp_path):
+    topics = ["", "\x00", "001", "a/b=%2F+ é"]
+    folder = data_folder(tmp_path, log_messages=[message(0, None, topic=topic, msg_ts=None) for topic in topics])
+    archived = partitioned_dataset_export(spark, folder, run_ids=["r1"])
+    assert tuples(archived, "topic", "month_key", "file_count") == [(topic, "unknown", 1) for topic in topics]
+
+
 def test_a_run_is_partitioned_capped_and_never_overwritten(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), "jsonl", max_records_per_file=2)
     dataset.export(spark.range(9), "r1", {"parity": F.col("id") % 2})
