@@ -15,6 +15,8 @@ from sluiceway.errors import ConfigurationError
 from sluiceway.session import is_local
 
 CONCURRENT_ACTIONS = 8
+# A scan cannot split a Parquet row group, which may hold this much, although far less keeps a task busy.
+ROW_GROUP_BYTES, LEAST_TASK_BYTES = 16 * 2**20, 128 * 2**10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows), observation.get["rows"]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to idle cores before costly work on each row. A large one is never shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(cores, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions read them; lost blocks are recomputed."""

@@ -11,7 +11,7 @@ from sluiceway.deadletters.log import LetterLog, decode_events, letters_of, live
 from sluiceway.deadletters.records import content_kind, from_text_fields, to_text_fields
 from sluiceway.deadletters.redaction import Redaction
 from sluiceway.deadletters.stores import IDENTITY, IndexedLetters, LetterTable, oldest_pages
-from sluiceway.execution import materialize, side_by_side
+from sluiceway.execution import materialize, side_by_side, spread
 from sluiceway.functions.columns import named
 from sluiceway.functions.messages import header_text
 from sluiceway.functions.text import non_empty
@@ -27,6 +27,10 @@ from sluiceway.streaming.backlog import follow_backlog
 LETTER_TOPIC = "deadletters"
 
 
+def _letters(run: Run) -> DataFrame:
+    return spread(run.read("dead_letters"))
+
+
 def _letter_log(run: Run) -> DataFrame:
     return Subscription([LETTER_TOPIC]).select(run.read("log_messages"))
 
@@ -34,7 +38,7 @@ def _letter_log(run: Run) -> DataFrame:
 def dlq_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every letter to a log as a keyed put, and show what its event holds."""
     run = Run(spark, data_dir, "dlq_log_publish")
-    letters = with_letter_keys(run.read("dead_letters"), "letter_id").withColumn("kept_key", non_empty("storage_key"))
+    letters = with_letter_keys(_letters(run), "letter_id").withColumn("kept_key", non_empty("storage_key"))
     log = StoredLog(spark, run.path("log"))
     LetterLog(log, LETTER_TOPIC).put(letters, ["letter_id"], extra_headers=["letter_id", "kept_key"])
     published = log.read().select(
@@ -106,7 +110,7 @@ def dlq_log_encrypted_scan(spark: SparkSession, data_dir: str, key: bytes | None
     """Publish the letters to a log encrypted, and read back with the key those that are live."""
     run = Run(spark, data_dir, "dlq_log_encrypted_scan")
     log = LetterLog(StoredLog(spark, run.path("log")), LETTER_TOPIC, Encryption(key or secrets.token_bytes(32), "k1"))
-    log.put(with_letter_keys(run.read("dead_letters"), "letter_id"), ["letter_id"])
+    log.put(with_letter_keys(_letters(run), "letter_id"), ["letter_id"])
     return log.live().select(*[name for name in LETTER_FIELDS if name not in LETTER_JSON_FIELDS])
 
 
@@ -128,7 +132,7 @@ def dlq_table_dedupe_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored letter per distinct failure, with the number of times that it was written again."""
     run = Run(spark, data_dir, "dlq_table_dedupe_insert")
     store = LetterTable(spark, run.path("letters"))
-    run.report("insert", store.insert(run.read("dead_letters")))
+    run.report("insert", store.insert(_letters(run)))
     return store.read().select("letter_id", "job_name", "stage", "attempt", "repeats", "dedupe_key")
 
 
@@ -136,7 +140,7 @@ def dlq_table_replay_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all stored letters once through a transform that needs an integer id, and tell how each fared."""
     run = Run(spark, data_dir, "dlq_table_replay_cycle")
     store = LetterTable(spark, run.path("letters"))
-    store.load(run.read("dead_letters"))
+    store.load(_letters(run))
     repaired = json_mapper("record", {"id": "bigint", "name": "string"}, required=["id"])
     outcomes, totals = store.replay(repaired, run.keyed_table("recovered", ["letter_id"]))
     run.report("replay", totals)
@@ -147,7 +151,7 @@ def dlq_acknowledge_by_identity(spark: SparkSession, data_dir: str, acknowledgem
     """The letters that remain after acknowledgements which know only a job, run, stage and time."""
     run = Run(spark, data_dir, "dlq_acknowledge_by_identity")
     store = LetterTable(spark, run.path("letters"))
-    store.load(run.read("dead_letters"))
+    store.load(_letters(run))
     run.report("acknowledge", {"acknowledged": store.acknowledge_by_identity(acknowledgements)})
     return store.read().select("letter_id", *IDENTITY, "attempt")
 
@@ -186,7 +190,7 @@ def dlq_redacted_store(
     """Store the letters with their secrets masked, and show each stored record and how much was masked."""
     run = Run(spark, data_dir, "dlq_redacted_store")
     store = LetterTable(spark, run.path("letters"), Redaction(extra_fields, extra_headers, mask))
-    store.load(run.read("dead_letters"))
+    store.load(_letters(run))
     return store.read().select("letter_id", "masked_fields", "masked_headers", "record")
 
 
@@ -194,7 +198,7 @@ def dlq_encrypted_store(spark: SparkSession, data_dir: str, key: bytes | None =
     """Store the letters encrypted, and show each as stored and as decrypted. Without a key, one is made for the run."""
     run = Run(spark, data_dir, "dlq_encrypted_store")
     store = LetterTable(spark, run.path("letters"), Encryption(key or secrets.token_bytes(32), key_id))
-    store.load(run.read("dead_letters"))
+    store.load(_letters(run))
     stored = store.table.read().withColumns(
         {
             "stored_record": F.col("record"),
@@ -218,7 +222,7 @@ def dlq_table_oldest_page(spark: SparkSession, data_dir: str, limit: int = 20) -
 def dlq_layout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the letters as text-only fields, and show these beside the typed values restored from them."""
     run = Run(spark, data_dir, "dlq_layout_conversion")
-    letters = run.read("dead_letters").withColumn("record_kind", content_kind("record"))
+    letters = _letters(run).withColumn("record_kind", content_kind("record"))
     stored = run.store("text_letters", to_text_fields(letters))
     texts = {"source_text": "source_name", "max_attempts_text": "max_attempts", "created_at_text": "created_at"}
     restored = from_text_fields(stored.select("*", *named({**texts, "record_text": "record"})))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.deadletters.poison import POISON_POLICIES, PoisonPolicy
 from sluiceway.deadletters.records import poison_record
-from sluiceway.execution import materialize, side_by_side
+from sluiceway.execution import materialize, side_by_side, spread
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import named, record
 from sluiceway.functions.messages import log_delivery_key
@@ -90,7 +90,7 @@ def log_poison_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir, "log_poison_to_dead_letters")
     inbox = run.inbox()
     PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(
-        profile_decoder()(PROFILES.select(run.read("log_messages")))
+        profile_decoder()(PROFILES.select(spread(run.read("log_messages"))))
     )
     content = {
         f"{part}_{name}": f"_message.{part}.{name}" for part in ("key", "value") for name in ("encoding", "data")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.execution import spread
 from sluiceway.operators import health, schedules
 from sluiceway.operators.identity import resume_decisions
 from sluiceway.operators.keyed import last_per_key
@@ -19,13 +20,13 @@ def _log_checkpoints(run: Run) -> DataFrame:
 
 def source_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run reads the source that its predecessor's checkpoint was saved for."""
-    return resume_decisions(Run(spark, data_dir, "source_identity_check").read("job_runs"))
+    return resume_decisions(spread(Run(spark, data_dir, "source_identity_check").read("job_runs")))
 
 
 def checkpoint_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offset in the saved log checkpoints, old form and new, and the offset to read next."""
     saved = checkpoint_offsets(
-        _log_checkpoints(Run(spark, data_dir, "checkpoint_normalization")), "saved_checkpoint", ["run_no"]
+        spread(_log_checkpoints(Run(spark, data_dir, "checkpoint_normalization"))), "saved_checkpoint", ["run_no"]
     )
     next_offset = F.try_add("saved_offset", F.lit(1)).alias("next_offset")
     return saved.select("run_no", "topic", "partition_no", "saved_offset", next_offset, "legacy")
@@ -59,7 +60,7 @@ def acceptance_gate(
     run = Run(spark, data_dir, "acceptance_gate")
     judged = run.store(
         "verdicts",
-        health.acceptance(run.read("job_runs"), thresholds).select("run_no", "job_name", "passed", "findings"),
+        health.acceptance(spread(run.read("job_runs")), thresholds).select("run_no", "job_name", "passed", "findings"),
     )
     run.table("findings").append(judged.select("run_no", "job_name", F.inline("findings")))
     return judged.withColumn("findings", F.col("findings.metric"))
@@ -98,4 +99,4 @@ def missed_run_catch_up(spark: SparkSession, data_dir: str, limit: int = 100) ->
 def next_run_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the job was next due after each run, by the clocks of its own time zone."""
     runs = Run(spark, data_dir, "next_run_wall_clock").read("job_runs")
-    return schedules.next_fire_time(runs, after="started_at").select("run_no", "status", "next_at", "wait_s")
+    return schedules.next_fire_time(spread(runs), after="started_at").select("run_no", "status", "next_at", "wait_s")

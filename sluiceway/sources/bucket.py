@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway import files
+from sluiceway.execution import spread
 
 # What Spark's file index would hide or misread in a name, and what not every file system can store.
 _UNSAFE = re.compile(r"^[._]|[%:*?\[\]{}\\]|[^ -~]")
@@ -67,7 +68,7 @@ class Bucket:
                     system.move(draft, path)
                 yield batch.select(["object_key"])
 
-        written = objects.select("object_key", "body").mapInArrow(write, "object_key string")
+        written = spread(objects).select("object_key", "body").mapInArrow(write, "object_key string")
         written.write.format("noop").mode("append").save()
 
     def folders(self, prefix: str) -> list[str]:

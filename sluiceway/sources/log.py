@@ -64,7 +64,12 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, servers: str, subscription: Subscription, **options: str) -> DataFrame:
     """Follow a Kafka cluster. This needs the `spark-sql-kafka` package, whose `options` are passed on."""
-    defaults = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", "startingOffsets": "earliest"}
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "minPartitions": spark.sparkContext.defaultParallelism,
+    }
     return from_kafka(spark.readStream.format("kafka").load(**{**defaults, **subscription.kafka_options(), **options}))
 
 
