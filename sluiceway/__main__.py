@@ -45,8 +45,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("sluiceway").setLevel(logging.INFO)
+    logger = logging.getLogger("sluiceway")
+    logger.setLevel(logging.INFO)
+    logger.addHandler(logging.StreamHandler())
     spark = build_session(options.master)
     if options.command == "transfer":
         transfer(spark, *[json.loads(path.read_text()) for path in options.config]).show(len(options.config))

@@ -95,7 +95,7 @@ class LetterInbox(_ProtectedLetters):
 
 
 class LetterTable(_ProtectedLetters):
-    """Letters under a `letter_id`, to be reviewed, replayed and acknowledged."""
+    """Letters under a `letter_id`, to be inspected, replayed and acknowledged."""
 
     def load(self, letters: DataFrame) -> dict:
         """Add letters as they are, repeats too."""

@@ -50,9 +50,8 @@ def dlq_log_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     run.table("storage_keys").append(published.select("letter_id", "storage_key"))
 
-    routing = {"op": header_text("dlq_operation")} | {
-        name: header_text(name) for name in ("job_name", "stage", "error_type")
-    }
+    shown = {name: header_text(name) for name in ("job_name", "stage", "error_type")}
+    routing = {"op": header_text("dlq_operation"), **shown}
     content = F.from_json("envelope", "payload STRUCT<created_at: TIMESTAMP, attempt: INT, max_attempts: INT>")
     return published.withColumn("_payload", content["payload"]).select(
         "letter_id", "storage_key", "kept_key", *named(routing), "_payload.*", "envelope"
@@ -212,7 +211,7 @@ def dlq_encrypted_store(spark: SparkSession, data_dir: str, key: bytes | None =
 
 
 def dlq_table_oldest_page(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """For review, the oldest letters of every job and stage."""
+    """The oldest letters of every job and stage, which an operator should look at first."""
     pages = oldest_pages(Run(spark, data_dir, "dlq_table_oldest_page").read("dead_letters"), limit)
     return pages.select(
         "letter_id", "job_name", "stage", "page_pos", "created_at", "error_type", "replayable", "matched"

@@ -89,9 +89,8 @@ def log_poison_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every profile message that does not decode as a dead letter, and show the bytes it preserves."""
     run = Run(spark, data_dir, "log_poison_to_dead_letters")
     inbox = run.inbox()
-    PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(
-        profile_decoder()(PROFILES.select(spread(run.read("log_messages"))))
-    )
+    messages = PROFILES.select(spread(run.read("log_messages")))
+    PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(profile_decoder()(messages))
     content = {
         f"{part}_{name}": f"_message.{part}.{name}" for part in ("key", "value") for name in ("encoding", "data")
     }

@@ -121,6 +121,19 @@ def test_a_dead_letter_policy_needs_a_store():
         PoisonPolicy("dlq_and_continue")
 
 
+def test_a_restart_drill_hands_the_first_batch_over_twice_and_finishes_it_once(feed):
+    steps = []
+
+    def write(rows, batch):
+        steps.append(("write", batch.number, rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+        return lambda: steps.append(("finish", batch.number))
+
+    job = StreamJob(feed.stream("n int"), write, feed.checkpoint)
+    feed.run(job, [(1,)])
+    job.drain_with_restart()
+    assert steps == [("write", 0, "true"), ("write", 0, "true"), ("finish", 0)]
+
+
 def test_a_continuous_job_follows_its_source(spark, feed):
     target = KeyedTable(spark, feed.path("target"), ["id"])
     query = deliver(feed, target, PoisonPolicy("log_and_continue")).start("100 milliseconds")
