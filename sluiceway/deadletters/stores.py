@@ -83,17 +83,6 @@ class _ProtectedLetters:
         return letters if self.table.is_empty() else letters.join(self.table.read().select(key), key, "left_anti")
 
 
-class LetterInbox(_ProtectedLetters):
-    """Where running jobs leave their letters. The first letter per `storage_key` stays."""
-
-    def put(self, letters: DataFrame, batch: Batch | None = None) -> dict:
-        """Add letters with distinct storage keys, unless their key is stored already."""
-        if done := self.table.written(batch):
-            return done
-        new = self._absent(letters, "storage_key")
-        return self._store(self._encrypted(self._redacted(new)), batch)
-
-
 class LetterTable(_ProtectedLetters):
     """Letters under a `letter_id`, to be inspected, replayed and acknowledged."""
 
@@ -160,6 +149,17 @@ class LetterTable(_ProtectedLetters):
         return self._redacted(letters).withColumns({"dedupe_key": digest, "repeats": F.lit(0).cast("bigint")})
 
 
+class LetterInbox(LetterTable):
+    """Where running jobs leave their letters. A letter's id is its `storage_key`, and the first per key stays."""
+
+    def put(self, letters: DataFrame, batch: Batch | None = None) -> dict:
+        """Add letters with distinct storage keys, unless their key is stored already."""
+        if done := self.table.written(batch):
+            return done
+        new = self._absent(letters, "storage_key").withColumn("letter_id", F.col("storage_key"))
+        return self._store(self._encrypted(self._redacted(new)), batch)
+
+
 class IndexedLetters(_ProtectedLetters):
     """Letters that overwrite each other by `storage_key` and are found by job and stage.
 

@@ -12,7 +12,7 @@ from sluiceway.functions.columns import first_match, named, present_elements, re
 from sluiceway.functions.json_schema import conforms
 from sluiceway.functions.text import non_empty
 from sluiceway.operators.dedup import content_digest, mark_if_new
-from sluiceway.operators.keyed import join_per_key
+from sluiceway.operators.keyed import join_per_key, stacked
 from sluiceway.operators.ordering import number_rows
 
 REQUEST_KEY = ["batch_id", "custom_id"]
@@ -199,8 +199,10 @@ def token_usage(prompts: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def serve_from_cache(prompts: DataFrame, results: DataFrame, ttl: timedelta) -> tuple[DataFrame, DataFrame]:
-    """Take the prompts in time order through a cache that starts empty.
+def serve_from_cache(
+    prompts: DataFrame, results: DataFrame, ttl: timedelta, cache: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Take the prompts in time order through a cache that holds the entries of earlier runs, if any.
 
     A miss fills the cache if its one and only result is complete. Returns each prompt's `outcome`
     (`hit`, `filled` or `miss`) with the prompt it was `served_by`, and the entries that were made.
@@ -213,22 +215,23 @@ def serve_from_cache(prompts: DataFrame, results: DataFrame, ttl: timedelta) ->
     keyed = prompts.select(
         *REQUEST_KEY, "prompt_id", "asked_at", "reply_mode", content_digest(CACHE_KEY).alias("cache_key")
     )
+    lookups = keyed.join(usable, REQUEST_KEY, "left")
+    if cache is not None:
+        filling = {"prompt_id": "filled_by", "asked_at": F.col("expires_at") - F.lit(ttl), "_fills": F.lit(True)}
+        lookups = stacked([lookups, cache.select("cache_key", *named(filling))])
     looked_up = mark_if_new(
-        keyed.join(usable, REQUEST_KEY, "left"),
+        materialize(lookups),
         ["cache_key"],
         at="asked_at",
         ties=["prompt_id"],
         ttl=ttl,
         marks=F.col("_fills"),
         label=F.col("prompt_id"),
-    )
+    ).dropna(subset=REQUEST_KEY)
     is_hit = ~F.col("is_new")
     outcome = first_match([(is_hit, "hit"), (F.col("_fills"), "filled")], otherwise="miss")
     served = materialize(looked_up.withColumns({"outcome": outcome, "served_by": F.when(is_hit, F.col("mark"))}))
     reply = F.coalesce(F.when(F.col("reply_mode") == "tool", _tool_json()), _reply_text())
-    entries = (
-        served.where(F.col("outcome") == "filled")
-        .join(results, REQUEST_KEY)
-        .select("cache_key", reply.alias("reply_text"), (F.col("asked_at") + F.lit(ttl)).alias("expires_at"))
-    )
+    entry = {"reply_text": reply, "expires_at": F.col("asked_at") + F.lit(ttl), "filled_by": "prompt_id"}
+    entries = served.where(F.col("outcome") == "filled").join(results, REQUEST_KEY).select("cache_key", *named(entry))
     return served.select("prompt_id", "outcome", "served_by"), entries

@@ -72,9 +72,9 @@ def key_uniqueness(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     incomplete = any_null(key)
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     figures = counts.agg(
-        F.coalesce(F.sum(F.when(incomplete, F.col("_rows"))), F.lit(0)).alias("null_rows"),
+        F.zeroifnull(F.sum(F.when(incomplete, F.col("_rows")))).alias("null_rows"),
         F.count_if(~incomplete).alias("distinct_keys"),
         F.count_if(~incomplete & (F.col("_rows") > 1)).alias("repeated_keys"),
-        F.coalesce(F.sum(F.when(~incomplete, F.col("_rows") - 1)), F.lit(0)).alias("surplus_rows"),
+        F.zeroifnull(F.sum(F.when(~incomplete, F.col("_rows") - 1))).alias("surplus_rows"),
     )
     return figures.select(F.lit(",".join(key)).alias("candidate"), "*", (F.col("repeated_keys") == 0).alias("usable"))

@@ -20,7 +20,7 @@ from sluiceway.operators.keyed import stacked
 
 ROWS_PER_BLOCK = 2_000_000
 # A group up to this size is not worth cutting, however large its share of the rows.
-SMALL_GROUP = 20_000
+SMALL_GROUP = 1_000
 # Bounds the list of cuts, and the summaries that are broadcast, which have two rows per block.
 MAX_BLOCKS = 100_000
 SAMPLES_PER_BLOCK, MAX_SAMPLES = 100, 1_000_000

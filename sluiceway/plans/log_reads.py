@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.deadletters.poison import POISON_POLICIES, PoisonPolicy
-from sluiceway.deadletters.records import poison_record
+from sluiceway.deadletters.records import poison_record, restore_messages
+from sluiceway.deadletters.stores import LetterInbox
 from sluiceway.execution import materialize, side_by_side, spread
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import named, record
@@ -15,6 +16,7 @@ from sluiceway.functions.messages import log_delivery_key
 from sluiceway.functions.text import utf8_text
 from sluiceway.operators.batching import decode_in_batches, pack_requests
 from sluiceway.operators.keyed import stacked
+from sluiceway.operators.mapping import json_mapper
 from sluiceway.operators.offsets import (
     assigned_positions,
     checkpoint_offsets,
@@ -85,12 +87,15 @@ def log_bounded_drain(spark: SparkSession, data_dir: str, limits: Sequence[int |
     )
 
 
+def _stored_poison(run: Run) -> LetterInbox:
+    inbox, messages = run.inbox(), PROFILES.select(spread(run.read("log_messages")))
+    PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(profile_decoder()(messages))
+    return inbox
+
+
 def log_poison_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every profile message that does not decode as a dead letter, and show the bytes it preserves."""
-    run = Run(spark, data_dir, "log_poison_to_dead_letters")
-    inbox = run.inbox()
-    messages = PROFILES.select(spread(run.read("log_messages")))
-    PoisonPolicy("dlq_and_continue", inbox, LOADER).dead_letter(profile_decoder()(messages))
+    inbox = _stored_poison(Run(spark, data_dir, "log_poison_to_dead_letters"))
     content = {
         f"{part}_{name}": f"_message.{part}.{name}" for part in ("key", "value") for name in ("encoding", "data")
     }
@@ -113,6 +118,18 @@ def log_poison_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_poison_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead-letter the poison profiles, then replay them from their stored bytes with a decoder for ids sent as text."""
+    run = Run(spark, data_dir, "log_poison_redelivery")
+    decoder = json_mapper("msg_value", {"id": "string", "name": "string"}, required=["id", "name"])
+    outcomes, totals = _stored_poison(run).replay(
+        lambda letters: decoder(restore_messages(letters, *letters.columns)),
+        run.keyed_table("recovered", ["letter_id"]),
+    )
+    run.report("replay", totals)
+    return outcomes.select(F.col("letter_id").alias("delivery_key"), "outcome", "attempt", "payload.*")
+
+
 def poison_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four poison policies on the profiles: per partition, what each delivers and commits."""
     run = Run(spark, data_dir, "poison_policy_outcomes")

@@ -45,6 +45,13 @@ SELECT delivery_key, 'kafka:profiles-loader' AS job_name, 'kafka_deserialize' AS
         'data': ({_portable("h.header_value")}).data}} FOR h IN coalesce(headers, []) IF h IS NOT NULL] AS headers
 FROM {PROFILES} WHERE NOT is_good"""
 
+REDELIVERED_POISON = f"""
+WITH retried AS (
+    SELECT *, CASE WHEN name IS NOT NULL THEN {string_at("doc", "id")} END AS text_id FROM {PROFILES} WHERE NOT is_good)
+SELECT delivery_key, if(text_id IS NULL, 'failed', 'acknowledged') AS outcome, 1 AS attempt, text_id AS id,
+    CASE WHEN text_id IS NOT NULL THEN name END AS name
+FROM retried"""
+
 POISON_POLICY_COUNTS = f"""
 WITH judged AS (
     SELECT *, CASE WHEN policy LIKE '%fail_closed'

@@ -60,7 +60,7 @@ class CappedLists(Table):
         items = self.read().withColumn("_places", F.create_map(*places))
         return items.select("*", F.explode("_places").alias("push_mode", "list_index")).drop("_places")
 
-    def _combined(self, rows: DataFrame, state: dict) -> DataFrame:
+    def _combined(self, rows: DataFrame, merge: dict | None) -> DataFrame:
         return self._trimmed(rows)
 
     def _trimmed(self, items: DataFrame) -> DataFrame:

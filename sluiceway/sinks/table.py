@@ -6,6 +6,7 @@ also notes which batch it came from, so a batch that is delivered again is recog
 A table takes one writer at a time.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ VERSION, COMMIT = "_version", "_commit"
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies one unit of work. A writer hands in its batches with rising numbers."""
+    """Identifies one unit of work. After a stop, a writer hands in its latest batch again."""
 
     writer: str
     number: int
@@ -48,6 +49,25 @@ class Staged:
         return Staged(self.folder, self.schema, {**self.figures, **figures})
 
 
+@dataclass(frozen=True)
+class _State:
+    """The content of a commit file: all there is to know about a table after that commit."""
+
+    number: int = 0
+    # The stored columns in Spark's JSON form; None while there is no table.
+    schema: dict | None = None
+    # The `folder` and the `rows` of each part, oldest first.
+    parts: list[dict] = dataclasses.field(default_factory=list)
+    # If the parts hold upserts, the arguments of `_merge_changes`.
+    merge: dict | None = None
+    # Per writer, the `number`, `folder` and `figures` of its latest batch.
+    batches: dict[str, dict] = dataclasses.field(default_factory=dict)
+    properties: dict = dataclasses.field(default_factory=dict)
+
+    def changed(self, **changes: object) -> "_State":
+        return dataclasses.replace(self, **changes)
+
+
 class Table:
     """A table at `path` that can be read, appended to and overwritten."""
 
@@ -57,10 +77,10 @@ class Table:
         self._commits = Journal(spark, f"{path}/commits")
 
     def exists(self) -> bool:
-        return self._state()["schema"] is not None
+        return self._state().schema is not None
 
     def is_empty(self) -> bool:
-        return not self._state()["parts"]
+        return not self._state().parts
 
     def schema(self) -> StructType:
         """The columns. One that is not nullable is required; its metadata may hold a `default`."""
@@ -68,36 +88,35 @@ class Table:
 
     def properties(self) -> dict:
         """Values that writers committed together with their rows."""
-        return self._state()["properties"]
+        return self._state().properties
 
     def read(self) -> DataFrame:
         """The rows as of now; later commits do not change the returned frame."""
         state = self._state()
-        return self._rows(state, state["parts"]).drop(VERSION, COMMIT)
+        return self._rows(state, state.parts).drop(VERSION, COMMIT)
 
     def last_batch(self, writer: str) -> dict | None:
         """The `number` and `figures` of the writer's latest committed batch."""
-        return self._state()["batches"].get(writer)
+        return self._state().batches.get(writer)
 
     def read_batch(self, writer: str) -> DataFrame:
         """The rows of the writer's latest committed batch."""
         state = self._state()
-        return self._rows(state, [state["batches"][writer]]).drop(VERSION, COMMIT)
+        return self._rows(state, [state.batches[writer]]).drop(VERSION, COMMIT)
 
     def next_batch(self) -> Batch:
         """An identity for work that this table's next commit will mark as done."""
-        state = self._state()
-        return Batch(self.path, state["number"] + 1)
+        return Batch(self.path, self._state().number + 1)
 
     def written(self, batch: Batch | None) -> dict | None:
-        """The figures of the commit that already covers this batch, if there is one."""
+        """The figures of this batch if it is committed already."""
         last = batch and self.last_batch(batch.writer)
-        return last["figures"] if last and last["number"] >= batch.number else None
+        return last["figures"] if last and last["number"] == batch.number else None
 
     def add_columns(self, fields: Sequence[StructField]) -> list[StructField]:
         """Add the columns that the table lacks, creating it if need be. Stored rows read null in them."""
         state = self._state()
-        present = self._layout(state) if state["schema"] else StructType()
+        present = self._layout(state) if state.schema else StructType()
         added = [field for field in fields if field.name not in present.names]
         if added:
             self._commit(state, schema=StructType([*present, *added]).jsonValue())
@@ -120,41 +139,40 @@ class Table:
     ) -> dict:
         """Make staged rows and `properties` visible in one step."""
         state = self._state()
-        if state["merge"] and not replace:
-            raise WriteRefused(f"{self.path} is keyed by {state['merge']['key']} and takes no plain appends")
-        schema = self.schema() if state["schema"] else staged.schema
-        changed = {
-            "schema": schema.jsonValue(),
-            "parts": [] if replace else state["parts"],
-            "merge": None,
-            "properties": {**state["properties"], **(properties or {})},
-        }
-        return self._add_part({**state, **changed}, staged, batch)
-
-    def _state(self) -> dict:
-        number, state = self._commits.latest()
-        missing = {"schema": None, "parts": [], "merge": None, "batches": {}, "properties": {}}
-        return {**(state or missing), "number": number}
-
-    def _commit(self, state: dict, **changes: object) -> None:
-        number = state["number"] + 1
-        self._commits.write(number, {**state, **changes, "number": number})
-
-    def _layout(self, state: dict) -> StructType:
-        if state["schema"] is None:
+        if state.merge and not replace:
+            raise WriteRefused(f"{self.path} is keyed by {state.merge['key']} and takes no plain appends")
+        schema = self.schema() if state.schema else staged.schema
+        changed = state.changed(
+            schema=schema.jsonValue(),
+            parts=[] if replace else state.parts,
+            merge=None,
+            properties={**state.properties, **(properties or {})},
+        )
+        return self._add_part(changed, staged, batch)
+
+    def _state(self) -> _State:
+        _, document = self._commits.latest()
+        return _State(**(document or {}))
+
+    def _commit(self, state: _State, **changes: object) -> None:
+        following = state.changed(number=state.number + 1, **changes)
+        self._commits.write(following.number, dataclasses.asdict(following))
+
+    def _layout(self, state: _State) -> StructType:
+        if state.schema is None:
             raise ConfigurationError(f"there is no table at {self.path}")
-        return StructType.fromJson(state["schema"])
+        return StructType.fromJson(state.schema)
 
-    def _rows(self, state: dict, parts: list[dict]) -> DataFrame:
+    def _rows(self, state: _State, parts: list[dict]) -> DataFrame:
         layout = self._layout(state)
         if not parts:
             return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in layout])
         rows = self.spark.read.schema(layout).parquet(*[f"{self.path}/{part['folder']}" for part in parts])
-        return self._combined(rows, state) if len(parts) > 1 else rows
+        return self._combined(rows, state.merge) if len(parts) > 1 else rows
 
-    def _combined(self, rows: DataFrame, state: dict) -> DataFrame:
+    def _combined(self, rows: DataFrame, merge: dict | None) -> DataFrame:
         """What the rows of several commits amount to."""
-        return _merge_changes(rows, **state["merge"]) if state["merge"] else rows
+        return _merge_changes(rows, **merge) if merge else rows
 
     def _conformed(self, given: Sequence[str]) -> list[Column]:
         """The table's columns taken by name from the given ones, with defaults for the rest."""
@@ -178,8 +196,8 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}")
         return Staged(folder, rows.schema.toNullable(), {**count.get, **(observation.get if observation else {})})
 
-    def _add_part(self, state: dict, staged: Staged, batch: Batch | None) -> dict:
-        parts, batches = list(state["parts"]), dict(state["batches"])
+    def _add_part(self, state: _State, staged: Staged, batch: Batch | None) -> dict:
+        parts, batches = list(state.parts), dict(state.batches)
         if staged.figures["rows"]:
             parts.append({"folder": staged.folder, "rows": staged.figures["rows"]})
         if len(parts) > MAX_PARTS:
@@ -189,7 +207,7 @@ class Table:
         self._commit(state, parts=parts, batches=batches)
         return staged.figures
 
-    def _compacted(self, state: dict, parts: list[dict]) -> list[dict]:
+    def _compacted(self, state: _State, parts: list[dict]) -> list[dict]:
         """Rewrite from the first folder that later ones outweigh, so large folders are rarely touched."""
         sizes = [part["rows"] for part in parts]
         start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(parts) - 2)
@@ -209,14 +227,16 @@ class KeyedTable(Table):
             raise ConfigurationError("a keyed table needs a conflict key")
         super().__init__(spark, path)
         self.key = list(key)
+        self._checked_parts: list[dict] = []
 
     def require_unique_key(self) -> None:
         """Refuse stored rows that repeat or lack the key. Rows upserted by this key need no check."""
         state = self._state()
-        if state["parts"] and (state["merge"] or {}).get("key") != self.key:
+        if state.parts != self._checked_parts and (state.merge or {}).get("key") != self.key:
             found = key_uniqueness(self.read(), self.key).first()
             if found.repeated_keys or found.null_rows:
                 raise WriteRefused(f"{self.key} is not a unique key of {self.path}: {found.asDict()}")
+            self._checked_parts = state.parts
 
     def upsert(
         self,
@@ -247,12 +267,12 @@ class KeyedTable(Table):
 
         sums = {name: F.sum(name) for name in counters}
         changes = last_per_key(versioned, self.key, [VERSION], _accepted=F.count("*"), **sums)
-        changes, accepted = observed(changes, accepted=F.coalesce(F.sum("_accepted"), F.lit(0)))
-        commit = F.lit(state["number"] + 1).cast("bigint").alias(COMMIT)
+        changes, accepted = observed(changes, accepted=F.zeroifnull(F.sum("_accepted")))
+        commit = F.lit(state.number + 1).cast("bigint").alias(COMMIT)
         staged = self._write(changes.select(*self._conformed(columns), VERSION, commit), accepted)
 
-        layout = StructType([*self.schema(), *staged.schema[-2:]]) if state["schema"] else staged.schema
-        return self._add_part({**state, "schema": layout.jsonValue(), "merge": merge}, staged, batch)
+        layout = StructType([*self.schema(), *staged.schema[-2:]]) if state.schema else staged.schema
+        return self._add_part(state.changed(schema=layout.jsonValue(), merge=merge), staged, batch)
 
     def insert_absent(
         self,
@@ -268,10 +288,10 @@ class KeyedTable(Table):
             firsts = firsts.join(self.read(), self.key, "left_anti")
         return self.upsert(firsts, order_by, batch, columns=columns or rows.columns)
 
-    def _state_for(self, merge: dict, version: StructField) -> dict:
+    def _state_for(self, merge: dict, version: StructField) -> _State:
         """Changes that were written under other rules are applied for good before these start."""
         state = self._state()
-        if state["merge"] and (state["merge"] != merge or self._layout(state)[VERSION] != version):
+        if state.merge and (state.merge != merge or self._layout(state)[VERSION] != version):
             self.overwrite(self.read())
             return self._state()
         return state

@@ -5,6 +5,7 @@ import json
 import time
 import urllib.error
 import urllib.request
+from datetime import timedelta
 
 import pytest
 
@@ -13,7 +14,7 @@ from sluiceway.plans.completions import REPLY_SCHEMA
 from sluiceway.schemas import COMPLETION, PROMPT
 from sluiceway.sinks.model import HttpEndpoint, ModelClient, ModelError
 from sluiceway.sinks.table import KeyedTable
-from tests.support import frame, tuples
+from tests.support import at, frame, tuples
 
 
 def prompts(spark, *rows):
@@ -85,6 +86,15 @@ def test_json_is_recovered_only_from_the_outermost_braces(spark):
     assert [row[1:] for row in tuples(found, "prompt_id", "status", "repaired")] == list(replies.values())
 
 
+def test_a_stored_cache_serves_later_runs_until_it_expires(spark):
+    ttl, answered = timedelta(seconds=10), results(spark, [("text", "hello", None)])
+    _, cache = completions.serve_from_cache(prompts(spark, {"asked_at": at(0)}), answered, ttl)
+    assert tuples(cache, "reply_text", "expires_at") == [("hello", at(10))]
+    later = prompts(spark, *[{"prompt_id": second, "batch_id": 2, "asked_at": at(second)} for second in (9, 10)])
+    outcomes, _ = completions.serve_from_cache(later, answered, ttl, cache)
+    assert tuples(outcomes) == [(9, "hit", 0), (10, "miss", None)]
+
+
 def test_calls_are_paced_retried_and_not_repeated_after_success(spark, tmp_path):
     calls = []
 

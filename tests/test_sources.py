@@ -17,7 +17,7 @@ from sluiceway.plans.domain import profile_decoder
 from sluiceway.plans.extracts import database_upsert_and_extract, embedded_database
 from sluiceway.schemas import ENTRY, ENTRY_EVENT, LOG
 from sluiceway.sinks.log import to_kafka
-from sluiceway.sinks.table import Table
+from sluiceway.sinks.table import Batch, Table
 from sluiceway.sources.database import DatabaseTable
 from sluiceway.sources.entries import EntryReader
 from sluiceway.sources.keyset import KeysetSource, run_query
@@ -86,6 +86,12 @@ def test_a_crash_between_write_and_checkpoint_repeats_no_row(spark, target, loca
     assert tuples(target.read()) == [(number,) for number in range(5)]
 
 
+def test_a_lost_checkpoint_means_a_full_read_and_not_a_skipped_one(spark, target, location):
+    source = KeysetSource(spark.range(3), "db://t", ["id"], unique=True)
+    target.append(spark.range(0), Batch(location, 5))
+    assert source.extract(target, source.checkpoint(location))["emitted"] == 3
+
+
 def test_unusable_cursors_and_checkpoints_are_refused(spark, target, location):
     rows = spark.range(3).withColumn("tie", F.lit(0))
     with pytest.raises(ConfigurationError, match="declared unique"):

@@ -13,6 +13,7 @@ from sluiceway.errors import ConfigurationError, RecordFailure, WriteRefused
 from sluiceway.functions.messages import entry_text
 from sluiceway.operators.entries import GROUP_ENTRY, pending_summary
 from sluiceway.operators.mapping import column_mapper, failure
+from sluiceway.operators.offsets import within_windows
 from sluiceway.operators.routing import Route
 from sluiceway.plans.domain import PROFILES, profile_decoder
 from sluiceway.schemas import ENTRY, ENTRY_EVENT, LOG
@@ -231,6 +232,14 @@ def test_a_resumed_consumer_keeps_idle_partitions_and_then_finds_nothing(spark,
     assert second.is_empty()
 
 
+def test_replaying_a_window_again_adds_no_row(spark, feed):
+    target = KeyedTable(spark, feed.path("target"), ["delivery_key"])
+    bounds = frame(spark, "topic string, partition_no int, start_offset int, end_offset int", [("profiles", 0, 2, 70)])
+    for _ in range(2):
+        log_delivery.upsert_delivered(within_windows(frame(spark, LOG, FIRST + SECOND), bounds), {}, target)
+        assert tuples(target.read(), "delivery_key") == [("profiles:0:2",), ("profiles:0:3",)]
+
+
 def test_entries_are_acknowledged_only_after_their_write(spark, feed):
     acknowledgements = Acknowledgements(spark, feed.path("acks"))
     decoder = column_mapper(
