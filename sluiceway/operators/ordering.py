@@ -109,8 +109,10 @@ def with_preceding(
 
     blocks = Blocks.cut(rows, key, order_by)
     aggregates = [merge(column(value)).alias(name) for name, (merge, value) in measures.items()]
-    totals = blocks.straddling().groupBy(*blocks.group).agg(*aggregates)
-    earlier_blocks = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = blocks.straddling().groupBy("_straddles", *blocks.group).agg(*aggregates)
+    # One row per block. Without the constant column, Spark would warn about an empty key's window.
+    of_key = Window.partitionBy("_straddles", *key)
+    earlier_blocks = of_key.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [merge(name).over(earlier_blocks).alias(f"_carried_{name}") for name, (merge, _) in measures.items()]
     joined = blocks.with_carry(totals.select(*blocks.group, *carried)).withColumns(within(*blocks.group))
     results = {name: _combine(merge, F.col(f"_carried_{name}"), F.col(name)) for name, (merge, _) in measures.items()}

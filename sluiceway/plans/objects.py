@@ -101,11 +101,12 @@ def partitioned_dataset_export(
     run = Run(spark, data_dir, "partitioned_dataset_export")
     archive = Dataset(spark, run.path("archive"), "parquet", max_records_per_file=10_000)
     month = F.coalesce(F.date_format("msg_ts", "yyyy-MM"), F.lit("unknown"))
+    path = {"topic": percent_encode("topic"), "month_key": month}
     messages = distinct_messages(run.read("log_messages"))
     exports = []
     for attempt, run_id in enumerate(run_ids):
         try:
-            schema = archive.export(messages, run_id, {"topic": percent_encode("topic"), "month_key": month})
+            schema = archive.export(messages, run_id, path, gather=False)
         except WriteRefused as refusal:
             run.report(f"refused_{attempt}", {"run_id": run_id, "reason": str(refusal)})
         else:

@@ -43,16 +43,25 @@ class Dataset:
             raise ConfigurationError("a file holds at least one record")
 
     def export(
-        self, rows: DataFrame, run_id: str, partition_path: Mapping[str, ColumnOrName] | None = None
+        self,
+        rows: DataFrame,
+        run_id: str,
+        partition_path: Mapping[str, ColumnOrName] | None = None,
+        *,
+        gather: bool = True,
     ) -> StructType:
-        """Write a run, with one folder level per entry of `partition_path`. Returns its schema."""
+        """Write a run, with one folder level per entry of `partition_path`. Returns its schema.
+
+        `gather` pays a shuffle so that many small partitions get few files each; a large partition
+        is still split over tasks. With only a few partitions it is not needed.
+        """
         folder = self._folder(run_id)
         if files.exists(self.spark, folder):
             raise WriteRefused(f"run {run_id!r} already has files under {self.prefix}")
         levels = {name: column(value) for name, value in (partition_path or {}).items()}
-        if levels:
-            # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
-            rows = rows.withColumns(levels).hint("rebalance", *levels)
+        rows = rows.withColumns(levels)
+        if levels and gather:
+            rows = rows.hint("rebalance", *levels)
         name, options = FORMATS[self.file_format]
         writer = rows.write.format(name).options(maxRecordsPerFile=self.max_records_per_file, **options)
         writer.partitionBy(*levels).mode("errorifexists").save(folder)

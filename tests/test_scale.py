@@ -39,7 +39,7 @@ def test_blocks_give_what_one_window_gives(skewed, key):
     found = ordering.with_preceding(skewed, key, ["time", "id"], **measures)
     window = Window.partitionBy(*key).orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumns({name: merge(value).over(window) for name, (merge, value) in measures.items()})
-    assert "_block" in plan_of(found) and "SinglePartition" not in plan_of(found).partition("BroadcastExchange")[0]
+    assert "_block" in plan_of(found) and "SinglePartition" not in plan_of(found)
     assert found.count() == ROWS and found.exceptAll(expected).isEmpty()
 
 
