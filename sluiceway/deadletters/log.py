@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.deadletters.encryption import Encryption
 from sluiceway.deadletters.records import is_replayable
 from sluiceway.deadletters.redaction import Redaction
-from sluiceway.deadletters.stores import Protection, select_page
+from sluiceway.deadletters.stores import IDENTITY, Protection, select_page
 from sluiceway.execution import materialize, observed
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import first_match, named, record, with_computed
@@ -24,13 +24,7 @@ from sluiceway.sinks.table import KeyedTable
 SUMMARY_FIELDS = ["job_name", "run_id", "stage", "error_type"]
 
 
-def decode_events(messages: DataFrame, encryption: Encryption | None = None) -> DataFrame:
-    """Decode each message into its `form`, `op`, key and the summary of the letter it carries.
-
-    The forms are `envelope`, `encrypted`, `legacy` (a bare payload, which is a put under a key
-    derived from its content) and `unreadable`. `letter_key` is null where the event cannot be
-    applied, which includes encrypted events that `encryption` does not open.
-    """
+def _with_form(messages: DataFrame) -> DataFrame:
     parsed = js.with_parsed(messages, "_event", utf8_text("msg_value"))
     fields = with_computed(parsed, _op=js.string_at("_event", "op"), _key=js.string_at("_event", "storage_key"))
     forms = [
@@ -39,27 +33,39 @@ def decode_events(messages: DataFrame, encryption: Encryption | None = None) ->
         (F.col("_op").isNull() | F.col("_key").isNull(), "unreadable"),
         (js.member("_event", "payload_encoding").isNotNull(), "encrypted"),
     ]
-    events = with_computed(fields, form=first_match(forms, otherwise="envelope"))
+    return with_computed(fields, form=first_match(forms, otherwise="envelope"))
+
+
+def _derived_key(payload: str) -> Column:
+    """A readable key that is the same exactly for payloads that are equal as JSON."""
+    parts = [F.coalesce(js.string_at(payload, name), F.lit("")) for name in IDENTITY]
+    return F.concat_ws(":", *parts, F.sha2(js.canonical(payload), 256))
+
+
+def decode_events(messages: DataFrame, encryption: Encryption | None = None) -> DataFrame:
+    """Decode each message into its `form`, `op`, key and the summary of the letter it carries.
+
+    The forms are `envelope`, `encrypted`, `legacy` (a bare payload, which is a put under a key
+    derived from its content) and `unreadable`. `letter_key` is null where the event cannot be
+    applied, which includes encrypted events that `encryption` does not open.
+    """
+    events = _with_form(messages)
     legacy, plain, encrypted = (F.col("form") == form for form in ("legacy", "envelope", "encrypted"))
 
     clear = F.lit(None).cast("string")
     if encryption:
-        clear = F.when(
-            encrypted, encryption.decrypted(messages.sparkSession, js.string_at("_event", "payload_ciphertext"))
-        )
+        ciphertext = js.string_at("_event", "payload_ciphertext")
+        clear = F.when(encrypted, encryption.decrypted(messages.sparkSession, ciphertext))
     content = first_match(
         [(legacy, F.col("_event")), (plain, js.member("_event", "payload"))], js.parse("clear_payload")
     )
     events = with_computed(events.withColumn("clear_payload", clear), _payload=content)
 
     has_letter = js.is_object("_payload")
-    key_parts = [
-        F.coalesce(js.string_at("_payload", name), F.lit("")) for name in ("job_name", "run_id", "stage", "created_at")
-    ]
     decoded = {
         "op": F.when(legacy, "put").when(plain | encrypted, F.col("_op")),
         "storage_key": F.when(plain | encrypted, F.col("_key")),
-        "derived_key": F.when(legacy, F.concat_ws(":", *key_parts, F.sha2(js.canonical("_payload"), 256))),
+        "derived_key": F.when(legacy, _derived_key("_payload")),
         "has_letter": has_letter,
         **{name: js.string_at("_payload", name) for name in SUMMARY_FIELDS},
         "created_at_text": js.string_at("_payload", "created_at"),

@@ -18,4 +18,5 @@ def python_values(array: pa.Array) -> list:
 
 
 def python_rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    """The named columns as one tuple per row."""
     return zip(*(python_values(batch[name]) for name in names), strict=True)

@@ -15,6 +15,7 @@ def column(value: ColumnOrName) -> Column:
 
 
 def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """Each value aliased to its key, ready for `select`."""
     return [column(value).alias(name) for name, value in columns.items()]
 
 

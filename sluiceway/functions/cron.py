@@ -66,6 +66,7 @@ def cron_schedule(expression: Column) -> Column:
 
 
 def fires_on(schedule: Column, date: Column) -> Column:
+    """Whether the schedule fires at all on this date."""
     by_day = F.array_contains(schedule["days"], F.dayofmonth(date))
     by_weekday = F.array_contains(schedule["weekdays"], F.dayofweek(date) - 1)
     in_month = F.array_contains(schedule["months"], F.month(date))

@@ -80,6 +80,7 @@ def poison_class(error_type: ColumnOrName, error_message: ColumnOrName) -> Colum
 
 
 def write_error_class(sqlstate: ColumnOrName) -> Column:
+    """The class of a known SQLSTATE, else `unknown`."""
     code = column(sqlstate)
     return first_match([(code == known, kind) for known, (kind, _) in WRITE_ERRORS.items()], otherwise="unknown")
 

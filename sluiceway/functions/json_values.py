@@ -85,6 +85,7 @@ def as_integer(value: ColumnOrName) -> Column:
 
 
 def as_number(value: ColumnOrName) -> Column:
+    """Any number, as a double."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), column(value).try_cast("double"))
 
 

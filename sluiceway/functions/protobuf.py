@@ -58,6 +58,7 @@ def read_indexes(data: ByteReader) -> tuple[int, ...]:
 
 
 def sql_type(fields: Fields) -> str:
+    """The struct type of a decoded message."""
     return "struct<" + ",".join(f"`{name}`:{SCALARS[kind][1]}" for name, kind in fields.values()) + ">"
 
 
@@ -113,6 +114,7 @@ def encode(value: Column, fields: Fields) -> Column:
 
 
 def constant_varint(number: int) -> bytes:
+    """The varint of a non-negative number that is known when the plan is built."""
     return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + constant_varint(number // 128)
 
 

@@ -27,6 +27,7 @@ class Target:
     defaults: Mapping[str, object] = field(default_factory=dict)
 
     def in_order(self, names: Sequence[str]) -> Column:
+        """A constant array of the writable ones among the names, in the table's order."""
         return F.lit([name for name in self.writable if name in names]).cast("array<string>")
 
     def kept(self, sent: Column) -> Column:

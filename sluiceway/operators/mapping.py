@@ -26,6 +26,7 @@ RECORD_POLICIES = ("fail_closed", "log_and_continue")
 
 
 def failure(error_type: str, message: Column | str) -> Column:
+    """A value for a mapper's `error` column."""
     return record(error_type=F.lit(error_type), error_message=F.lit(message))
 
 

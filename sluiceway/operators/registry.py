@@ -15,15 +15,18 @@ MAX_SCHEMAS = 20_000
 
 
 def schemas_by_id(registry: DataFrame, schema_type: str) -> dict[int, str]:
+    """The texts of all schemas of a type."""
     of_type = registry.where(F.col("schema_type") == schema_type).select("schema_id", "schema_text")
     return dict(collect_bounded(of_type, MAX_SCHEMAS, f"{schema_type} schemas"))
 
 
 def latest_version(registry: DataFrame, subject: str) -> Row | None:
+    """The subject's highest version; None if it is not registered."""
     return registry.where(F.col("subject") == subject).orderBy(F.desc("version_no")).first()
 
 
 def latest_versions(registry: DataFrame) -> DataFrame:
+    """The highest version of every subject."""
     return last_per_key(registry, ["subject"], ["version_no"])
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.columns import first_match, given, with_computed
+from sluiceway.functions.columns import first_match, given, named, with_computed
 from sluiceway.functions.cron import cron_schedule, fires_on, minutes_of_day
 from sluiceway.operators.ordering import with_preceding
 
 MINUTE, DAY = 60_000_000, 86_400_000_000
+SEARCH_DAYS = 35
 
 
 def _with_schedule(rows: DataFrame) -> DataFrame:
@@ -59,53 +60,62 @@ def _known_zones(spark: SparkSession) -> list[str]:
     return [*(name for name in listed if not name.startswith("SystemV/")), "EST", "MST", "HST", "GMT+0", "GMT-0"]
 
 
-def next_fire_time(rows: DataFrame, *, after: str, horizon_days: int = 3000) -> DataFrame:
-    """Add `status`, `next_at` and `wait_s`: when the clocks of `time_zone` first match `cron` past `after`.
+def _on_clock(instant: Column) -> Column:
+    """What the clocks of `_zone` show at an instant, both in epoch microseconds."""
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant), F.col("_zone")))
 
-    A local time that a clock change skips never fires, and one that it repeats fires twice.
-    `status` is `ok`, `invalid` for a bad schedule or zone, or `never` if the horizon holds no match.
+
+def _first_fire_on(date: Column, after: Column) -> Column:
+    """The first instant past `after` at which the schedule fires on a local date.
+
+    The day's times are tried under the offsets that hold before and after it. Where these differ,
+    only the times that the clock really shows are kept.
     """
-    zone, now = F.col("_zone"), F.unix_micros(after)
-    is_known = F.expr("_zone IN ('" + "', '".join(_known_zones(rows.sparkSession)) + "')")
-    scheduled = _with_schedule(rows).withColumn("_zone", F.coalesce("time_zone", F.lit("UTC")))
-    today = F.when(F.col("_schedule").isNotNull() & is_known, F.to_date(F.from_utc_timestamp(after, zone)))
 
-    def on_clock(instant: Column) -> Column:
-        return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(instant), zone))
+    def first_under(offsets: Column) -> Column:
+        def first_shown(offset: Column) -> Column:
+            def is_shown(time: Column) -> Column:
+                return (time - offset > after) & ((F.size(offsets) == 1) | (_on_clock(time - offset) == time))
 
-    def first_on(date: Column) -> Column:
-        """Try the day's times under the offsets before and after it, keeping those the clock really shows."""
-        around = [F.unix_date(date) * DAY + days * DAY for days in (-1, 2)]
+            return F.get(F.filter(_clock_times(date), is_shown), 0) - offset
 
-        def first_under(offsets: Column) -> Column:
-            def first_shown(offset: Column) -> Column:
-                def is_shown(time: Column) -> Column:
-                    return (time - offset > now) & ((F.size(offsets) == 1) | (on_clock(time - offset) == time))
+        return F.array_min(F.transform(offsets, first_shown))
 
-                return F.get(F.filter(_clock_times(date), is_shown), 0) - offset
+    around = [F.unix_date(date) * DAY + days * DAY for days in (-1, 2)]
+    return given(F.array_distinct(F.array(*[_on_clock(instant) - instant for instant in around])), first_under)
 
-            return F.array_min(F.transform(offsets, first_shown))
 
-        return given(F.array_distinct(F.array(*[on_clock(instant) - instant for instant in around])), first_under)
+def _first_fire(after: Column, horizon_days: int) -> Column:
+    """Search from the day before `_today`, a few weeks at a time, until some day fires."""
 
     def with_day(found: Column, date: Column) -> Column:
         # Clocks that are set back across midnight let tomorrow fire before today has ended.
         is_open = found.isNull() | (date <= F.date_add("_today", 1))
-        return F.when(is_open & fires_on(F.col("_schedule"), date), F.least(found, first_on(date))).otherwise(found)
+        sooner = F.least(found, _first_fire_on(date, after))
+        return F.when(is_open & fires_on(F.col("_schedule"), date), sooner).otherwise(found)
 
     def with_weeks(found: Column, first_day: Column) -> Column:
-        dates = F.sequence(F.date_add("_today", first_day), F.date_add("_today", first_day + 34))
+        dates = F.sequence(F.date_add("_today", first_day), F.date_add("_today", first_day + (SEARCH_DAYS - 1)))
         return F.coalesce(found, F.aggregate(dates, found, with_day))
 
-    search = F.aggregate(
-        F.sequence(F.lit(-1), F.lit(horizon_days + 1), F.lit(35)), F.lit(None).cast("bigint"), with_weeks
-    )
-    searched = with_computed(with_computed(scheduled, _today=today), _next=F.when(F.col("_today").isNotNull(), search))
+    first_days = F.sequence(F.lit(-1), F.lit(horizon_days + 1), F.lit(SEARCH_DAYS))
+    return F.aggregate(first_days, F.lit(None).cast("bigint"), with_weeks)
+
+
+def next_fire_time(rows: DataFrame, *, after: str, horizon_days: int = 3000) -> DataFrame:
+    """Add `status`, `next_at` and `wait_s`: when the clocks of `time_zone` first match `cron` past `after`.
+
+    A local time that a clock change skips never fires, and one that it repeats fires twice.
+    `status` is `ok`, `invalid` for a bad schedule or zone, or `never` if the horizon holds no match.
+    """
+    now = F.unix_micros(after)
+    is_known = F.expr("_zone IN ('" + "', '".join(_known_zones(rows.sparkSession)) + "')")
+    scheduled = _with_schedule(rows).withColumn("_zone", F.coalesce("time_zone", F.lit("UTC")))
+    today = F.when(F.col("_schedule").isNotNull() & is_known, F.to_date(F.timestamp_micros(_on_clock(now))))
+    dated = with_computed(scheduled, _today=today)
+    searched = with_computed(dated, _next=F.when(F.col("_today").isNotNull(), _first_fire(now, horizon_days)))
+
     wait = F.when(F.col("_next") - now <= horizon_days * DAY, F.col("_next") - now)
     status = first_match([(F.col("_today").isNull(), "invalid"), (wait.isNull(), "never")], otherwise="ok")
-    return searched.select(
-        *rows.columns,
-        status.alias("status"),
-        F.timestamp_micros(now + wait).alias("next_at"),
-        (wait / 1e6).alias("wait_s"),
-    )
+    added = {"status": status, "next_at": F.timestamp_micros(now + wait), "wait_s": wait / 1e6}
+    return searched.select(*rows.columns, *named(added))

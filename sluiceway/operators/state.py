@@ -180,6 +180,7 @@ def live_entries(entries: DataFrame, now: datetime) -> DataFrame:
 
 
 def without_prefix(entries: DataFrame, prefix: str) -> DataFrame:
+    """The entries that remain when all keys with the literal prefix are deleted."""
     return entries.where(~F.col("state_key").startswith(prefix))
 
 

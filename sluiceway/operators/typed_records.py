@@ -148,8 +148,8 @@ def detect_fields(rows: DataFrame, source: str, *, agreement: float = 0.9, reser
     """One field per top-level key of the JSON objects, detected from all of them.
 
     A field gets the narrowest type that takes at least `agreement` of its values, so that a few
-    dirty ones do not turn a column into text. Keys become lower-case column names that
-    differ from each other and from the `reserved` ones.
+    dirty ones do not turn a column into text. Keys become lower-case column names that differ from
+    each other and from the `reserved` ones.
     """
     members = js.with_parsed(rows, "_record", utf8_text(source)).select(F.explode(js.members("_record")))
     seen = F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("kind", "count")))
@@ -158,16 +158,19 @@ def detect_fields(rows: DataFrame, source: str, *, agreement: float = 0.9, reser
     )
 
     fields: dict[str, Field] = {}
-    for key, counts, _ in sorted(
-        collect_bounded(per_key, MAX_COLUMNS, "distinct keys"), key=lambda row: (-row[2], row[0])
-    ):
-        needed = max(1, agreement * sum(counts.values()))
-        fitting = (name for name, takes in DETECTABLE.items() if sum(counts.get(kind, 0) for kind in takes) >= needed)
-        detected = next(fitting, "STRING")
+    commonest_first = sorted(collect_bounded(per_key, MAX_COLUMNS, "distinct keys"), key=lambda row: (-row[2], row[0]))
+    for key, counts, _ in commonest_first:
         name = re.sub(r"[^a-z0-9_]|^(?=[0-9]|$)", "_", key.lower())
         while name in fields or name in reserved:
             name += "_"
-        fields[name] = Field(
-            name, detected.removesuffix("[]"), "REPEATED" if detected.endswith("[]") else "NULLABLE", key
-        )
+        fields[name] = Field(name, *_narrowest_type(counts, agreement), key)
     return [fields[name] for name in sorted(fields)]
+
+
+def _narrowest_type(counts: dict[str, int], agreement: float) -> tuple[str, str]:
+    """The type and mode for a key whose values are of these kinds."""
+    needed = max(1, agreement * sum(counts.values()))
+    for name, takes in DETECTABLE.items():
+        if sum(counts.get(kind, 0) for kind in takes) >= needed:
+            return name.removesuffix("[]"), "REPEATED" if name.endswith("[]") else "NULLABLE"
+    return "STRING", "NULLABLE"

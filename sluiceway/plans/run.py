@@ -54,21 +54,26 @@ class Run:
         return f"{self.data_dir}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """An input table."""
         return self.spark.read.schema(TABLES[table]).parquet(self.source_path(table))
 
     def stream(self, table: str) -> DataFrame:
+        """An input table as a stream of its files."""
         return stream_parquet(self.spark, self.source_path(table), TABLES[table])
 
     def path(self, name: str) -> str:
+        """A place in the run's own folder."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
+        """An output table of the run."""
         return Table(self.spark, self.path(name))
 
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key)
 
     def inbox(self, name: str = "dead_letters") -> LetterInbox:
+        """Where the run leaves its dead letters."""
         return LetterInbox(self.spark, self.path(name))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ class Dataset:
         return rows.schema
 
     def read(self, run_id: str, schema: StructType | str) -> DataFrame:
+        """The rows of a run, under the schema that its export returned."""
         name, options = FORMATS[self.file_format]
         return self.spark.read.format(name).options(**options).schema(schema).load(self._folder(run_id))
 

@@ -21,6 +21,8 @@ COLUMN_TYPES = {
 
 @dataclass(frozen=True)
 class DeclaredColumn:
+    """A column of a declared schema; `logical_type` is looked up in `COLUMN_TYPES`."""
+
     name: str
     logical_type: str
     required: bool = False

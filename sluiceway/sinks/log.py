@@ -26,6 +26,7 @@ class StoredLog:
         self.partitions = partitions
 
     def read(self) -> DataFrame:
+        """The messages of all committed transactions."""
         return self.table.read()
 
     def send(self, messages: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> dict:

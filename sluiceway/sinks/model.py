@@ -29,6 +29,8 @@ Endpoint = Callable[[str], str]
 
 
 class ModelError(Exception):
+    """A call failed. `retry_after` is the pause in seconds that the endpoint asked for."""
+
     def __init__(self, message: str, *, retryable: bool, retry_after: float = 0):
         super().__init__(message)
         self.retryable = retryable

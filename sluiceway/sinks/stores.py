@@ -30,6 +30,7 @@ class KeyValueStore(KeyedTable):
         return self.upsert(records.withColumn("writes", F.lit(1).cast("bigint")), order_by, batch, counters=["writes"])
 
     def unexpired(self, now: datetime) -> DataFrame:
+        """The keys that are live at `now`; `read` also lists the expired ones."""
         return self.read().where(F.col("expires_at").isNull() | (F.col("expires_at") > now))
 
 

@@ -33,6 +33,7 @@ class WarehouseLoad:
             raise WriteRefused(f"there is no table at {self.table.path}, and creating it is turned off")
 
     def flush(self, rows: DataFrame, batch: Batch) -> None:
+        """Load one batch, unless it is loaded already. A flush that fails leaves the table as it was."""
         if self.table.written(batch):
             return
         staged = self.table.stage(rows)

@@ -47,6 +47,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 class Bucket:
+    """The objects under a folder on any file system that both Spark and Arrow can reach."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = files.qualified(spark, folder)

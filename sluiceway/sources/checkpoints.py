@@ -48,6 +48,7 @@ class Checkpoint:
         raise CheckpointError(f"the checkpoint at {self._journal.folder} was saved for another source")
 
     def save(self, position: dict) -> None:
+        """Record a position, once everything up to it is written."""
         self._journal.write(self.next_batch().number, {"source": self._fingerprint, "position": position})
 
     def next_batch(self) -> Batch:

@@ -34,6 +34,7 @@ class Subscription:
             raise ConfigurationError("subscribe by exactly one of a list of topics, a pattern and partitions")
 
     def select(self, log: DataFrame) -> DataFrame:
+        """The subscribed messages of a log."""
         topic = F.col("topic")
         if self.topics:
             return log.where(topic.isin(*self.topics))
@@ -43,6 +44,7 @@ class Subscription:
         return log.where(any_of(assigned))
 
     def kafka_options(self) -> dict[str, str]:
+        """The same subscription as options of Spark's Kafka source."""
         if self.topics:
             return {"subscribe": ",".join(self.topics)}
         return {"subscribePattern": self.pattern} if self.pattern else {"assign": json.dumps(self.partitions)}

@@ -111,6 +111,7 @@ class Backfill:
     waves: int = 2
 
     def stream(self) -> DataFrame:
+        """The source to build the job on."""
         return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(f"{self.folder}/*")
 
     def run(self, job: StreamJob) -> None:

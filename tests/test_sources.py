@@ -2,6 +2,7 @@
 
 import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from sluiceway.sinks.table import Batch, Table
 from sluiceway.sources.database import DatabaseTable
 from sluiceway.sources.entries import EntryReader
 from sluiceway.sources.keyset import KeysetSource, run_query
-from sluiceway.sources.log import SavedOffsets, Subscription, drain, from_kafka
+from sluiceway.sources.log import SavedOffsets, Subscription, drain, from_kafka, stream_kafka
 from sluiceway.transfer import transfer
 from tests.support import add_file, at, data_folder, frame, message, rows_of, tuples
 
@@ -185,6 +186,15 @@ def test_messages_convert_to_the_kafka_connectors_columns_and_back(spark):
     consumed = produced.withColumns({"offset": F.lit(4), "timestamp": F.lit(at(4)), "timestampType": F.lit(0)})
     assert rows_of(from_kafka(consumed)) == [sent]
 
+    # The connector's jar is not needed for this test: a stand-in reader notes the options it is given.
+    given = {}
+    reader = SimpleNamespace(format=lambda name: reader, load=lambda **options: given.update(options) or consumed)
+    session = SimpleNamespace(readStream=reader, sparkContext=spark.sparkContext)
+    assert rows_of(
+        stream_kafka(session, "broker.example:9092", Subscription(["a", "b"]), startingOffsets="latest")
+    ) == [sent]
+    assert (given["subscribe"], given["startingOffsets"], given["includeHeaders"]) == ("a,b", "latest", "true")
+
 
 def test_checkpoints_skip_malformed_items_and_fall_back_to_the_legacy_form(spark):
     legacy = '"topic":"old","partition":0,"offset":1'
