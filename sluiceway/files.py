@@ -1,8 +1,11 @@
 """Small control files (commits, checkpoints, reports) on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from sluiceway.errors import WriteRefused
@@ -23,6 +26,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a `qualified` path, and the path within it. Unlike Hadoop's, tasks can use it."""
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -6,7 +6,6 @@ All listing and writing happens in tasks.
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -42,10 +41,6 @@ def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
-
-
 class Bucket:
     """The objects under a folder on any file system that both Spark and Arrow can reach."""
 
@@ -58,7 +53,7 @@ class Bucket:
         folder = self.folder
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = _open(folder)
+            system, root = files.in_task(folder)
             for batch in batches:
                 for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
                     path = f"{root}/{file_name(key)}"
@@ -94,7 +89,7 @@ class Bucket:
 
         def opening_folders(recursive: bool) -> Callable:
             def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                system, root = _open(folder)
+                system, root = files.in_task(folder)
                 for batch in batches:
                     yield batch.filter(batch["is_file"])
                     for parent in (row["file"] for row in batch.to_pylist() if not row["is_file"]):
@@ -125,7 +120,7 @@ class Bucket:
 
         @F.arrow_udf("bigint")
         def promised(names: pa.Array) -> pa.Array:
-            system, root = _open(folder)
+            system, root = files.in_task(folder)
 
             def count(name: str) -> int | None:
                 try:
