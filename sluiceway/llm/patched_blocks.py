@@ -13,8 +13,6 @@ import math
 
 import numpy as np
 
-from sluiceway.llm import arrays
-
 BLOCK = 128
 PLANE_BYTES = BLOCK // 8
 HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
