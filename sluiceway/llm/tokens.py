@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tokenizers
+from pyarrow import compute as pc
 
 from sluiceway.llm import arrays, words
 
@@ -109,9 +110,18 @@ class _WordwiseEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS or self.known.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        found, old = words.split_at_spaces(texts), len(self.known)
-        coded = pa.concat_arrays([self.known, found.distinct.cast(pa.string())]).dictionary_encode()
-        self.known = coded.dictionary
-        self.ids = pa.concat_arrays([self.ids, arrays.to_binary(*self.encode(self.known[old:]))])
-        ids, word_offsets = arrays.from_binary(self.ids.take(coded.indices[old:]).take(found.codes), ID_TYPE)
+        found = words.split_at_spaces(texts)
+        slots = self._slots(found.distinct.cast(pa.string()))
+        ids, word_offsets = arrays.from_binary(self.ids.take(slots).take(found.codes), ID_TYPE)
         return ids, word_offsets[found.offsets]
+
+    def _slots(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered, once the new ones are encoded. Only the batch's words fill a hash table."""
+        in_batch = pc.index_in(self.known, distinct).fill_null(-1).to_numpy()
+        slots, met = np.full(len(distinct), -1), np.flatnonzero(in_batch >= 0)
+        slots[in_batch[met]] = met
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = pa.concat_arrays([self.ids, arrays.to_binary(*self.encode(new))])
+        return slots
