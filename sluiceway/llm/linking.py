@@ -3,9 +3,10 @@
 Members are compared inside tiles of bounded size. A tile skips members that it has already connected
 and returns one link per merge, so it never returns more links than it has members.
 
-A group that overflows a tile is cut into tiles twice, in unrelated ways, which ties a crowd of near
-copies together in linear time. Only the members that then remain outside the group's largest
-component are compared with everyone, tile against tile. No pair is left undecided.
+A group that overflows a tile is cut into small tiles twice, in unrelated ways, which ties a crowd of
+near copies together in linear time. Only the strays that then remain outside the group's largest
+component are compared with everyone, tile against tile. If they are many, the caller may first prove
+some of them to be like nothing in their group. No pair is left undecided.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,16 +22,24 @@ from sluiceway.llm.frames import broadcast_if_few, stored, stored_counted
 
 # A member counts as at least a kilobyte, so a tile also has a bounded number of members.
 TILE_BYTES, LEAST_MEMBER_BYTES = 2 * 2**20, 2**10
+# The two cuts of a crowd use tiles this many times smaller, which is enough to tie it and spreads it widely.
+FINE_TILES = 32
 
 # Given the payloads of some rows and the tile of each, makes a test of row pairs. In one call of the
 # test, all pairs of a tile have the same left row.
 Comparison = Callable[[pa.Array, np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, comparison: Comparison, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    comparison: Comparison,
+    tile_bytes: int = TILE_BYTES,
+    linkable: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Edges `src`, `dst` with the same components as all alike pairs within the groups would have.
 
     `members` has a `group`, a `node` and the `payload` to compare. It is read several times.
+    `linkable` takes some whole groups and leaves out members that cannot be like any other of theirs.
     """
     weight = F.greatest(F.octet_length("payload"), F.lit(LEAST_MEMBER_BYTES))
     members = members.select("group", "node", "payload", weight.alias("weight"))
@@ -42,11 +51,14 @@ def spanning_links(members: DataFrame, comparison: Comparison, tile_bytes: int =
     crowds = broadcast_if_few(crowds, crowd_count)
     cuts = F.explode(F.expr("if(tiles > 1, array(0, 1), array(0))"))
     dealt = members.join(crowds, "group", "left").withColumn("cut", cuts)
-    tile = F.expr("xxhash64(group, cut, pmod(xxhash64(node, cut), tiles))")
+    tile = F.expr(f"xxhash64(group, cut, pmod(xxhash64(node, cut), {FINE_TILES} * tiles))")
     links = stored(_links_within(dealt, tile, comparison).distinct(), "links")
 
     crowded = with_component(members.join(crowds, "group"), connected_components(links))
     strays, stray_count = stored_counted(_groups_with_strays(crowded, tile_bytes), "strays")
+    if stray_count and linkable and not strays.where("stray_tiles > 1").isEmpty():
+        crowded = linkable(crowded.join(broadcast_if_few(strays, stray_count), "group", "left_semi"))
+        strays, stray_count = stored_counted(_groups_with_strays(crowded, tile_bytes), "strays")
     if not stray_count:
         return links
     grid = _strays_against_all(crowded.join(broadcast_if_few(strays, stray_count), "group"))

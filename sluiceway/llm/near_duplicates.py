@@ -9,12 +9,15 @@ give 231 tables of 6 from 66 minhashes in place of 1,386.
 3. Within a table's bucket, a 128-byte sketch discards the pairs that are far below the threshold.
 4. Only the texts that are left move: to their cluster of candidates, where full sets decide.
 
-Buckets and clusters of any size are handled by `linking`, which lists no pairs and drops none.
+Buckets and clusters of any size are handled by `linking`, which lists no pairs and drops none. Where
+many texts crowd together without being alike, as pages of one template do, counting the shingles that
+each has to itself rules most of them out, exactly and in linear time.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +84,14 @@ class TensoredMinHash:
             keys[filled, half] = arrays.mixed(keys[filled, half] + np.minimum.reduceat(permuted, offsets[filled]))
         return keys.view(np.int64)
 
+    def holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per batch and distinct shingle, one `node` that has it and how many do."""
+        for batch in words.bounded(batches):
+            hashes, offsets = self.shingle_sets(batch["text"])
+            shingles, first, counts = np.unique(hashes.view(np.int64), return_index=True, return_counts=True)
+            nodes = batch["node"].take(arrays.owners(offsets)[first])
+            yield pa.record_batch({"shingle": shingles, "node": nodes, "holders": counts})
+
     def by_sketch(self, sketches: pa.Array, _tiles: np.ndarray) -> Callable:
         """A lenient test of row pairs, by the share of equal bins among those that either sketch fills."""
         planes = arrays.from_binary(sketches, np.uint64)[0].reshape(len(sketches), SKETCH_BITS, -1)
@@ -156,8 +167,9 @@ def near_duplicate_groups(
     one_per_set = first_per_key(rows.where("n_shingles > 0"), ["digest"], ["row"])
     sets = frames.stored(one_per_set.withColumnRenamed("row", "node"), "shingle-sets")
 
-    candidates = connected_components(spanning_links(_table_entries(sets), method.by_sketch, tile_bytes))
-    links = spanning_links(_cluster_texts(documents, sets, candidates), method.by_full_set, tile_bytes)
+    link = partial(spanning_links, tile_bytes=tile_bytes, linkable=partial(_linkable, documents, sets, method))
+    candidates = connected_components(link(_table_entries(sets), method.by_sketch))
+    links = link(_cluster_texts(documents, sets, candidates), method.by_full_set)
 
     nodes = rows.select("doc_id", "text_hash", "n_shingles", "row", "digest").join(
         sets.select("digest", "node"), "digest", "left"
@@ -181,13 +193,34 @@ def _table_entries(sets: DataFrame) -> DataFrame:
     return pairs.selectExpr("xxhash64(first, second) AS group", "node", "sketch AS payload")
 
 
+def _with_texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to distinct nodes one `text` of their set."""
+    named = sets.select("node", "doc_id", "text_hash").join(nodes, "node")
+    texts = frames.join_identities(documents.select("doc_id", "text"), named, "inner")
+    return texts.select(*nodes.columns, "text").dropDuplicates(["node"])
+
+
 def _cluster_texts(documents: DataFrame, sets: DataFrame, candidates: DataFrame) -> DataFrame:
     """One text for every set that has a candidate, with its cluster as the group."""
     members = candidates.union(candidates.selectExpr("component AS node", "component").distinct())
-    named = sets.select("node", "doc_id", "text_hash").join(members, "node")
-    texts = frames.join_identities(documents.select("doc_id", "text"), named, "inner")
-    clustered = texts.selectExpr("component AS group", "node", "text AS payload")
-    return frames.stored(clustered.dropDuplicates(["node"]), "candidate-texts")
+    clustered = _with_texts(documents, sets, members).selectExpr("component AS group", "node", "text AS payload")
+    return frames.stored(clustered, "candidate-texts")
+
+
+def _linkable(documents: DataFrame, sets: DataFrame, method: TensoredMinHash, members: DataFrame) -> DataFrame:
+    """The members that would reach the threshold if their group's smallest set had all the shingles that they share."""
+    nodes = frames.stored(members.select("node").distinct(), "crowded")
+    held = _with_texts(documents, sets, nodes).mapInArrow(method.holders, "shingle bigint, node bigint, holders bigint")
+    holders = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("node").alias("node"))
+    own = holders.where("holders = 1").groupBy("node").count()
+    sizes = nodes.join(sets.select("node", "n_shingles"), "node").join(own, "node", "left")
+    sizes = sizes.selectExpr("node", "n_shingles", "n_shingles - zeroifnull(count) AS shared")
+    sizes, count = frames.stored_counted(sizes.where(f"100 * shared >= {method.percent} * n_shingles"), "sharing")
+    hopeful = members.join(frames.broadcast_if_few(sizes, count), "node")
+    smallest = hopeful.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    smallest = frames.broadcast_if_few(*frames.stored_counted(smallest, "smallest"))
+    reaches = f"100 * shared >= {method.percent} * (n_shingles + smallest - shared)"
+    return hopeful.join(smallest, "group").where(reaches).select(*members.columns)
 
 
 def _named_by_least_id(labelled: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import struct
 import numpy as np
 import pytest
 
-from sluiceway.llm import arrays, frames, jobs
+from sluiceway.llm import arrays, frames, jobs, linking
 from sluiceway.llm.linking import spanning_links
 from sluiceway.llm.near_duplicates import TensoredMinHash, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, documents, least_reachable, prose, shingles
@@ -53,6 +53,21 @@ def test_crowds_strays_and_shared_passages_are_told_apart_at_any_tile_size(spark
     assert tuples(near_duplicate_groups(documents(spark, rows), tile_bytes=tile_bytes), *COLUMNS) == by_all_pairs(rows)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_their_few_links_are_found(spark, monkeypatch):
+    template = prose(1, 90)
+    rows = [(number, f"{template} {prose(100 + number, 20 + number % 2 * 20)}") for number in range(200)]
+    rows += [(500 + number, rows[number][1] + " more") for number in range(4)]
+    compared, grid = set(), linking._strays_against_all
+
+    def noting_members(crowded):
+        compared.update(tuples(crowded, "node"))
+        return grid(crowded)
+
+    monkeypatch.setattr(linking, "_strays_against_all", noting_members)
+    assert tuples(near_duplicate_groups(documents(spark, rows), tile_bytes=2**14), *COLUMNS) == by_all_pairs(rows)
+    assert len(compared) <= 8
+
+
 def within_one(payloads, _tiles):
     values = arrays.from_binary(payloads, np.int64)[0]
     return lambda left, right: abs(values[left] - values[right]) <= 1
