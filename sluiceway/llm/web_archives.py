@@ -75,8 +75,8 @@ def _captures(pages: DataFrame) -> DataFrame:
 
     Copies of a payload are dropped before the shuffle, and the revisits are worked out without payloads.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
+    payload, url = F.coalesce("html", F.lit("")).cast("binary"), F.make_valid_utf8("url").alias("url")
+    rows = pages.select("page_id", url, payload.alias("payload"), F.unhex(F.sha1(payload)).alias("sha1"))
     precedence = [F.isnull("page_id"), "page_id", "url"]
     firsts = first_per_key(rows, ["sha1"], precedence)
     responses = firsts.selectExpr("*", "octet_length(payload) AS bytes", "1 AS copies")
