@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions import json_values as js
+from sluiceway.functions.columns import with_computed
 from sluiceway.schemas import LETTER_JSON_FIELDS
 
 # Names of JSON keys and of message headers that commonly hold credentials.
@@ -47,18 +49,36 @@ def _folded(name: str) -> str:
     return name.strip().lower()
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _written(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{_written(key)}:{_written(item)}" for key, item in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_written(item) for item in value]) + "]"
-    if isinstance(value, _Verbatim):
-        return value
-    return json.encoder.encode_basestring(value) if isinstance(value, str) else json.dumps(value)
+def _loaded(valid_text: str) -> object:
+    """The value of JSON text. Unlike `json.loads` this does not recurse, so any depth will do."""
+    unclosed = [[]]
+    for token in re.findall(r'"(?:[^"\\]++|\\.)*+"|[][{}]|[^][{}:,\s]+', valid_text):
+        if token in ("[", "{"):
+            unclosed.append([])
+        elif token in ("]", "}"):
+            items = unclosed.pop()
+            unclosed[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2], strict=True)))
+        elif token[0] == '"':
+            unclosed[-1].append(json.loads(token) if "\\" in token else token[1:-1])
+        else:
+            unclosed[-1].append(_Verbatim(token))
+    return unclosed[0][0]
+
+
+def _written(root: object) -> str:
+    parts, pending = [], [root]
+    comma, colon = _Verbatim(","), _Verbatim(":")
+    while pending:
+        value = pending.pop()
+        if isinstance(value, str):
+            parts.append(value if isinstance(value, _Verbatim) else json.encoder.encode_basestring(value))
+        elif isinstance(value, list):
+            inner = [part for item in value for part in (comma, item)]
+            pending += reversed([_Verbatim("["), *inner[1:], _Verbatim("]")])
+        else:
+            inner = [part for key, item in value.items() for part in (comma, key, colon, item)]
+            pending += reversed([_Verbatim("{"), *inner[1:], _Verbatim("}")])
+    return "".join(parts)
 
 
 @dataclass(frozen=True)
@@ -67,16 +87,11 @@ class _Masker:
     headers: frozenset[str]
     mask: str
 
-    def __call__(self, text: str) -> dict | None:
-        """The masked `text` with the numbers of masked `fields` and `headers`; None if it is no JSON."""
-        try:
-            root = json.loads(text, parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant)
-            counts = self._mask_in_place(root)
-            return {"text": _written(root).encode(errors="backslashreplace").decode(), **counts}
-        except ValueError:
-            return None
-        except RecursionError:
-            return {"text": json.dumps(self.mask), "fields": 1}
+    def __call__(self, valid_text: str) -> dict:
+        """The masked `text` with the numbers of masked `fields` and `headers`."""
+        root = _loaded(valid_text)
+        counts = self._mask_in_place(root)
+        return {"text": _written(root).encode(errors="backslashreplace").decode(), **counts}
 
     def _mask_in_place(self, root: object) -> Counter:
         counts = Counter()
@@ -101,7 +116,7 @@ class _Masker:
         """Mask the sensitive headers and return the others."""
         harmless = []
         for header in (item for item in headers if isinstance(item, dict)):
-            if isinstance(header.get("key"), str) and _folded(header["key"]) in self.headers:
+            if type(header.get("key")) is str and _folded(header["key"]) in self.headers:
                 header["value"] = {"encoding": "redacted", "data": self.mask}
                 counts["headers"] += 1
             else:
@@ -114,8 +129,7 @@ class Redaction:
     """Masks the value under every sensitive key, at any depth. Names compare trimmed and lower-cased.
 
     An array under the name `headers` holds key-value pairs instead; there the pairs with a
-    sensitive key are masked. Text that is no JSON stays as it is, and JSON that is nested too
-    deeply to search is masked as a whole.
+    sensitive key are masked. Text that is no JSON stays as it is.
     """
 
     extra_fields: Sequence[str] = ()
@@ -125,16 +139,6 @@ class Redaction:
 
     def protect(self, letters: DataFrame) -> DataFrame:
         """Redact all JSON fields, and add the counts `masked_fields` and `masked_headers`."""
-        masked = letters.withColumns({f"_{name}": self._masked(F.col(name)) for name in LETTER_JSON_FIELDS})
-        texts = {name: F.coalesce(f"_{name}.text", name) for name in LETTER_JSON_FIELDS}
-        counts = {
-            f"masked_{kind}": sum(F.zeroifnull(f"_{name}.{kind}") for name in LETTER_JSON_FIELDS)
-            for kind in ("fields", "headers")
-        }
-        return masked.withColumns({**texts, **counts}).drop(*[f"_{name}" for name in LETTER_JSON_FIELDS])
-
-    def _masked(self, text: Column) -> Column:
-        """Only texts that mention a sensitive name, or could hide one in escapes, are parsed."""
         masker = _Masker(
             frozenset(map(_folded, [*(SENSITIVE_FIELDS if self.common_names else ()), *self.extra_fields])),
             frozenset(map(_folded, [*(SENSITIVE_HEADERS if self.common_names else ()), *self.extra_headers])),
@@ -146,5 +150,16 @@ class Redaction:
             result = pa.struct([("text", pa.string()), ("fields", pa.int64()), ("headers", pa.int64())])
             return pa.array([masker(item) if item else None for item in texts.to_pylist()], result)
 
+        # Only JSON that mentions a sensitive name, or could hide one in escapes, goes to Python.
         clues = "|".join(map(re.escape, sorted({*masker.fields, *masker.headers, "\\"})))
-        return mask_all(F.when(F.lower(text).rlike(clues), text))
+        suspects = {
+            f"_{name}": F.when(F.lower(name).rlike(clues) & js.is_valid(name), F.col(name))
+            for name in LETTER_JSON_FIELDS
+        }
+        masked = with_computed(letters, **suspects).withColumns({name: mask_all(name) for name in suspects})
+        texts = {name: F.coalesce(f"_{name}.text", name) for name in LETTER_JSON_FIELDS}
+        counts = {
+            f"masked_{kind}": sum(F.zeroifnull(f"_{name}.{kind}") for name in LETTER_JSON_FIELDS)
+            for kind in ("fields", "headers")
+        }
+        return masked.withColumns({**texts, **counts}).drop(*suspects)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sluiceway.functions.columns import ColumnOrName, column, record, with_computed
+from sluiceway.functions.json_limits import shallow, unfolded, within_limits
 
 # Options under which `to_json` and `from_json` keep nulls and microseconds.
 LOSSLESS = {
@@ -34,19 +35,21 @@ def _seal_holds(sealed: ColumnOrName, text: ColumnOrName) -> Column:
 
 def is_valid(text: ColumnOrName) -> Column:
     """Whether the text is one JSON value and nothing else; false for null."""
-    return _seal_holds(_sealed(column(text)), text)
+    return _seal_holds(_sealed(column(text)), text) | within_limits(column(text)).isNotNull()
 
 
 def parse(text: ColumnOrName) -> Column:
     """The JSON value of the text, or null. Prefer `with_parsed` where the value is used repeatedly."""
-    return F.when(is_valid(text), F.try_parse_json(text))
+    text = column(text)
+    return F.try_parse_json(F.when(_seal_holds(_sealed(text), text), text).otherwise(within_limits(text)))
 
 
 def with_parsed(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     """Add column `name` with the JSON value of the text, or null, parsing each row once."""
     sealed = rows.withColumn("_text", column(text)).withColumn("_sealed", _sealed(F.col("_text")))
     value = F.when(_seal_holds("_sealed", "_text"), F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_computed(sealed, **{name: value}).drop("_text", "_sealed")
+    beyond_limits = F.try_parse_json(within_limits(F.col("_text")))
+    return with_computed(sealed, **{name: value.otherwise(beyond_limits)}).drop("_text", "_sealed")
 
 
 def members(value: ColumnOrName) -> Column:
@@ -107,11 +110,6 @@ def integer_at(value: ColumnOrName, name: str) -> Column:
     return as_integer(member(value, name))
 
 
-def canonical(value: ColumnOrName) -> Column:
-    """Text that is the same for equal JSON values, whatever their key order, spacing and escapes."""
-    return F.to_json(value)
-
-
 def non_string_text(value: Column) -> Column:
     """The JSON text of a value that is neither a string nor null."""
     return F.when(~is_null(value) & as_string(value).isNull(), F.to_json(value))
@@ -158,18 +156,44 @@ def _shield(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)', '"$2|$1"')
 
 
+def _shielded_value(valid_text: ColumnOrName) -> Column:
+    return F.coalesce(F.try_parse_json(_shield(valid_text)), F.try_parse_json(within_limits(_shield(valid_text))))
+
+
 def _unshield(text: Column) -> Column:
-    return F.regexp_replace(text, rf'"([-0-9][^|]*+)\|"|(")\|({_STRING_BODY}")', "$1$2$3")
+    return F.regexp_replace(unfolded(text), rf'"([-0-9][^|]*+)\|"|(")\|({_STRING_BODY}")', "$1$2$3")
 
 
 def compact(valid_text: ColumnOrName) -> Column:
     """The same value without spacing, with sorted keys and with every number as it was written."""
-    return _unshield(F.to_json(F.try_parse_json(_shield(valid_text))))
+    return _unshield(F.to_json(_shielded_value(valid_text)))
+
+
+def canonical(valid_text: ColumnOrName) -> Column:
+    """A key that is the same exactly for equal JSON values, however keys, spaces, escapes and numbers are written."""
+
+    def with_normal_number(part: Column, place: Column) -> Column:
+        number = F.substring_index(part, "|", 1)
+        rest = F.substr(part, F.length(number) + 1)
+        return F.when(place == 0, part).otherwise(F.concat(_normal_number(number), rest))
+
+    parts = F.split(F.to_json(_shielded_value(valid_text)), r'(?<!\\)"(?=[-0-9])')
+    return F.array_join(F.transform(parts, with_normal_number), '"')
+
+
+def _normal_number(number: Column) -> Column:
+    """Sign, digits without outer zeros and exponent: 1.50 and 15e-1 are both `15e-1`, and any zero is `0`."""
+    fraction, power = (F.regexp_extract(number, pattern, 1) for pattern in (r"\.([0-9]+)", "[eE](.*)"))
+    padded = F.ltrim(F.translate(F.regexp_extract(number, "[0-9.]+", 0), ".", ""), F.lit("0"))
+    digits, sign = F.rtrim(padded, F.lit("0")), F.when(number.startswith("-"), "-").otherwise("")
+    shift = F.length(padded) - F.length(digits) - F.length(fraction)
+    exponent = F.when(power == "", 0).otherwise(power.try_cast("decimal(36, 0)")) + shift
+    return F.when(digits == "", "0").otherwise(F.coalesce(F.concat(sign, digits, F.lit("e"), exponent), number))
 
 
 def compact_members(valid_text: ColumnOrName) -> Column:
     """A map from each key of an object to the `compact` text of its value."""
-    shielded = members(F.try_parse_json(_shield(valid_text)))
+    shielded = members(_shielded_value(valid_text))
     texts = F.transform_values(shielded, lambda _, value: _unshield(F.to_json(value)))
     return F.transform_keys(texts, lambda key, _: F.substr(key, F.lit(2)))
 
@@ -181,7 +205,7 @@ def with_written_members(rows: DataFrame, name: str, valid_text: ColumnOrName, k
     """
     layout = StructType([StructField(f"|{key}", StringType()) for key in keys])
     by_position = StructType([StructField(f"m{place}", StringType()) for place in range(len(keys))])
-    rows = with_computed(rows, _shielded=F.from_json(_shield(valid_text), layout).cast(by_position))
+    rows = with_computed(rows, _shielded=F.from_json(shallow(_shield(valid_text)), layout).cast(by_position))
     texts = F.array(*[f"_shielded.{field}" for field in by_position.names]).cast("array<string>")
 
     def restore(text: Column) -> Column:

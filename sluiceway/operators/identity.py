@@ -13,7 +13,7 @@ MISMATCH_POLICIES = ("fail_closed", "reset", "allow")
 
 def fingerprint(kind: ColumnOrName, url: ColumnOrName, config: ColumnOrName) -> Column:
     """A SHA-256 of a source that survives a new password and reordered JSON options; null without a URL."""
-    identity = js.document(kind=kind, url=mask_password(url), config=js.canonical(F.try_parse_json(config)))
+    identity = js.document(kind=kind, url=mask_password(url), config=js.canonical(config))
     return F.when(column(url).isNotNull(), F.sha2(identity, 256))
 
 

@@ -32,6 +32,43 @@ def test_only_one_strict_value_is_json(spark):
     assert_maps(spark, js.is_valid("v"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
+def test_the_same_grammar_holds_beyond_the_limits_of_sparks_parser(spark):
+    valid = ["", "null", ' {"a" : [1, {}], "[" : "\\"]\\u00e9"}\r\n', '"é"', "-0.0e+1", "1,2", "9" * 2_000]
+    invalid = ["1 2", "[1,]", "{'a':1}", "NaN", "01", "+1", "1.", '"a\tb"', '"\\x"', "{a:1}", "[1", "]", "[}", "s", '"']
+    invalid += ['{"a"}', '{"a":1,}', "{1:2}", "True", "é", "😀", ",", "tru", "-", "\x0b"]
+    nested = {"[" * 3_000 + inner + "]" * 3_000: inner in valid for inner in valid + invalid}
+    assert_maps(spark, js.is_valid("v"), nested | {"1" * 1_001: True, "1" * 1_001 + " x": False, " " * 2_000: False})
+
+
+def test_deep_and_long_values_are_read_and_written_back_whole(spark):
+    deep = '{"k":[' * 2_500 + '"~|\\"~",1.50,' + "7" * 1_500 + "]}" * 2_500
+    source = f'{{"big":{"8" * 2_000},"deep":{deep},"id":7,"z":"~41"}}'
+    assert applied(spark, js.integer_at(js.parse("v"), "id"), [source]) == [7]
+    assert applied(spark, js.as_number(js.member(js.parse("v"), "big")), [source]) == [float("inf")]
+    assert applied(spark, js.compact("v"), [source.replace(",", " , ")]) == [source]
+    assert applied(spark, js.compact_members("v")["deep"], [source]) == [deep]
+
+
+def test_canonical_text_is_the_same_exactly_for_equal_values(spark):
+    groups = [
+        ["0.00001", "1e-05", "10E-6", "0.000010"],
+        ["100", "1e2", "1E+2", "100.0"],
+        ["-100"],
+        ['"100"', '"\\u003100"'],
+        ['"1e2|"'],
+        ["0", "-0.0", "0e9"],
+        ["1" + "0" * 39 + "1"],
+        ["1" + "0" * 39 + "2"],
+        ["1e400", "10e399"],
+        ["1e401"],
+        ['{"a":[1.0,"\\"2"],"b":2}', '{ "b": 2.0, "a": [1, "\\"2"] }'],
+        ['{"a":[1.0,"\\"2.0"],"b":2}'],
+    ]
+    texts = [text for group in groups for text in group]
+    keys = dict(zip(texts, applied(spark, js.canonical("v"), texts), strict=True))
+    assert [[text for text in texts if keys[text] == keys[group[0]]] for group in groups] == groups
+
+
 def test_an_integer_has_no_fraction_or_exponent_and_fits_64_bits(spark):
     values = {
         "7": 7,
