@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.errors import ConfigurationError, require_one_of
-from sluiceway.execution import collect_bounded
 from sluiceway.functions import json_values as js
 from sluiceway.functions.coerce import CONVERSIONS, DATE, TIMESTAMP, convert
 from sluiceway.functions.columns import first_match, named, record, unnest, with_computed
 from sluiceway.functions.text import utf8_text
 
 MODES = ("NULLABLE", "REQUIRED", "REPEATED")
-MAX_COLUMNS = 10_000
+# A detected table gets columns for this many keys, the commonest ones.
+MOST_COLUMNS = 200
 
 # The types that detection tries, narrowest first, each with the kinds of value that it takes.
 DETECTABLE = {
@@ -144,8 +144,17 @@ def _kind_counts(members: DataFrame) -> DataFrame:
     return shapes.groupBy("key", kind.alias("kind")).agg(F.sum("count").alias("count"))
 
 
-def detect_fields(rows: DataFrame, source: str, *, agreement: float = 0.9, reserved: Sequence[str] = ()) -> list[Field]:
-    """One field per top-level key of the JSON objects, detected from all of them.
+def other_members(source: str, fields: Sequence[Field]) -> Column:
+    """The members of a JSON object that no field takes, as a map from `$.key` to their JSON text."""
+    taken = [field.member for field in fields]
+    others = F.map_filter(js.compact_members(utf8_text(source)), lambda key, _: ~key.isin(taken))
+    return F.transform_keys(others, lambda key, _: F.concat(F.lit("$."), key))
+
+
+def detect_fields(
+    rows: DataFrame, source: str, *, agreement: float = 0.9, reserved: Sequence[str] = (), most: int = MOST_COLUMNS
+) -> list[Field]:
+    """A field for each of the `most` commonest top-level keys of the JSON objects, detected from all of them.
 
     A field gets the narrowest type that takes at least `agreement` of its values, so that a few
     dirty ones do not turn a column into text. Keys become lower-case column names that differ from
@@ -158,8 +167,7 @@ def detect_fields(rows: DataFrame, source: str, *, agreement: float = 0.9, reser
     )
 
     fields: dict[str, Field] = {}
-    commonest_first = sorted(collect_bounded(per_key, MAX_COLUMNS, "distinct keys"), key=lambda row: (-row[2], row[0]))
-    for key, counts, _ in commonest_first:
+    for key, counts, _ in per_key.orderBy(F.desc("count"), "key").take(most):
         name = re.sub(r"[^a-z0-9_]|^(?=[0-9]|$)", "_", key.lower())
         while name in fields or name in reserved:
             name += "_"

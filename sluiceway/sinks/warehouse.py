@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.errors import WriteRefused, require_one_of
-from sluiceway.execution import materialize, side_by_side
-from sluiceway.operators.typed_records import Field, detect_fields, typed_rows
+from sluiceway.execution import materialize, observed, side_by_side
+from sluiceway.functions import json_values as js
+from sluiceway.functions.text import utf8_text
+from sluiceway.operators.typed_records import MOST_COLUMNS, Field, detect_fields, other_members, typed_rows
 from sluiceway.sinks.table import Batch, Table
 
 LOAD_MODES = ("append", "truncate")
@@ -77,25 +79,38 @@ def append_typed(
     return {"appended": appended, "quarantined": quarantined}
 
 
-def load_detected(records: DataFrame, source: str, *, table: Table, quarantine: Table, identity: Sequence[str]) -> dict:
+def load_detected(
+    records: DataFrame,
+    source: str,
+    *,
+    table: Table,
+    quarantine: Table,
+    identity: Sequence[str],
+    most_columns: int = MOST_COLUMNS,
+) -> dict:
     """Create a table with the schema detected in the JSON records, and load every object into it.
 
     A value that does not fit its column is null there and kept as JSON in the map `misfits`, so
-    nothing is lost. Records that are no object are quarantined.
+    nothing is lost. So are the values of keys too rare to get a column, which are counted as
+    `without_column`. Records that are no object are quarantined.
     """
     if table.exists():
         raise WriteRefused(f"{table.path} exists already, and a schema is detected only for a new table")
     records = materialize(records.select(*identity, source))
-    fields = detect_fields(records, source, reserved=[*identity, "misfits"])
-    typed = typed_rows(records, source, fields)
-    is_object = ~F.col("bad_field").eqNullSafe("*")
+    fields = detect_fields(records, source, reserved=[*identity, "misfits"], most=most_columns)
+    objects = typed_rows(records, source, fields).where(~F.col("bad_field").eqNullSafe("*"))
+    if len(fields) == most_columns:
+        objects = objects.withColumn("misfits", F.map_concat("misfits", other_members(source, fields)))
+    others = F.size(F.filter(F.map_keys("misfits"), lambda name: name.startswith("$.")))
+    rows, counted = observed(objects.select(*identity, "typed.*", "misfits"), others=F.zeroifnull(F.sum(others)))
     loaded, quarantined = side_by_side(
         table.spark,
-        lambda: table.append(typed.where(is_object).select(*identity, "typed.*", "misfits")),
-        lambda: quarantine.append(typed.where(~is_object).select(*identity, source)),
+        lambda: table.append(rows, observation=counted),
+        lambda: quarantine.append(records.where(~js.is_object(js.parse(utf8_text(source))))),
     )
     return {
         "fields": [dataclasses.asdict(field) for field in fields],
         "loaded": loaded["rows"],
+        "without_column": loaded["others"],
         "quarantined": quarantined["rows"],
     }

@@ -142,3 +142,12 @@ def test_every_sample_trip_that_is_an_object_is_loaded_with_its_values(spark, sa
             misfit = dict(row["misfits"]).get(name)
             assert (json.loads(misfit) if misfit else row[name]) == trip.get(name)
     assert not loaded
+
+
+def test_keys_too_rare_for_a_column_are_kept_among_the_misfits(spark, tmp_path):
+    wide = {"id": 2, **{f"key{number}": [number] for number in range(10_001)}}
+    records = frame(spark, "n int, value string", enumerate(map(json.dumps, [{"id": 1, "key7": [0]}, wide])))
+    table, quarantine = Table(spark, str(tmp_path / "table")), Table(spark, str(tmp_path / "quarantine"))
+    figures = load_detected(records, "value", table=table, quarantine=quarantine, identity=["n"], most_columns=2)
+    assert (figures["loaded"], figures["without_column"]) == (2, 10_000)
+    assert tuples(table.read().selectExpr("id", "key7", "misfits['$.key9']")) == [(1, [0], None), (2, [7], "[9]")]
