@@ -84,7 +84,7 @@ class SemanticDedup:
         if not probes.count or not store.count:
             unmatched = probes.rows.withColumn("matched_id", F.lit(None).cast("bigint"))
             return Vectors(unmatched.limit(0), 0), Vectors(unmatched, probes.count)
-        found = compare(reaching(probes, distance(self.threshold)), store, self._first_matches)
+        found = compare(reaching(probes, distance(self.threshold)), store, self._first_matches, lifetime=self.lifetime)
         matches = found.groupBy("id").agg(F.min("stored_id").alias("matched_id"))
         judged, tally = observed(
             probes.rows.drop("matched_id").join(matches, "id", "left"), matched=F.count("matched_id")
