@@ -65,5 +65,6 @@ class CappedLists(Table):
         return self._trimmed(rows)
 
     def _trimmed(self, items: DataFrame) -> DataFrame:
-        distinct = items.dropDuplicates(["store_key", "pushed"])
-        return top_per_key(distinct, ["store_key"], [F.desc("pushed")], self.max_length, "_age").drop("_age")
+        """Copies share a place, so each task can trim its items before the shuffle and copies go after it."""
+        newest = top_per_key(items, ["store_key"], [F.desc("pushed")], self.max_length, "_age")
+        return newest.drop("_age").dropDuplicates(["store_key", "pushed"])

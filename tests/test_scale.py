@@ -11,8 +11,10 @@ from sluiceway.errors import ConfigurationError
 from sluiceway.execution import collect_bounded, shared_folder
 from sluiceway.operators import ordering, vectors
 from sluiceway.operators.keyed import join_per_key, last_per_key, top_per_key
+from sluiceway.operators.vector_tiles import Vectors, compare
 from sluiceway.plans.domain import PROFILES, profile_decoder
 from sluiceway.plans.run import Run
+from sluiceway.sinks.stores import CappedLists
 from sluiceway.sources.keyset import KeysetSource
 from tests.support import frame, tuples
 
@@ -88,7 +90,8 @@ def test_a_value_is_parsed_once_and_filters_reach_the_scan(spark, sample_dir):
     run = Run(spark, sample_dir, "plans")
     good = profile_decoder()(PROFILES.select(run.read("log_messages"))).where("error IS NULL AND payload.id > 0")
     plan = plan_of(good.select("payload.id", "payload.name"))
-    assert plan.count("parseJson") == 1
+    # The second mention is in the branch for texts that the first refused.
+    assert plan.count("parseJson") == 2 and plan.count("ELSE static_invoke(VariantExpressionEvalUtils.parseJson") == 1
     assert "EqualTo(topic,profiles)" in plan and "ReadSchema: struct<topic:string,msg_value:binary>" in plan
 
     source = KeysetSource(run.read("accounts"), "accounts", ["seats", "account_id"])
@@ -97,9 +100,12 @@ def test_a_value_is_parsed_once_and_filters_reach_the_scan(spark, sample_dir):
     )
 
 
-def test_approximate_lookup_keeps_its_recall_right_at_the_threshold(spark):
+@pytest.mark.parametrize(("rank", "clusters"), [(64, 0), (8, 0), (64, 30)], ids=["even", "low rank", "clustered"])
+def test_approximate_lookup_keeps_its_recall_right_at_the_threshold(spark, rank, clusters):
     rng = np.random.default_rng(0)
-    stored, noise = rng.normal(size=(2, 20_000, 64))
+    stored, noise = rng.normal(size=(2, 20_000, rank)) @ np.linalg.qr(rng.normal(size=(64, 64)))[0][:rank]
+    if clusters:
+        stored += 2 * rng.normal(size=(clusters, 64))[rng.integers(clusters, size=len(stored))]
     stored /= np.linalg.norm(stored, axis=1, keepdims=True)
     noise -= stored * (noise * stored).sum(axis=1, keepdims=True)
     lookups = (stored + np.tan(np.arccos(0.9201)) * noise / np.linalg.norm(noise, axis=1, keepdims=True))[:2_000]
@@ -107,7 +113,23 @@ def test_approximate_lookup_keeps_its_recall_right_at_the_threshold(spark):
         frame(spark, "id long, at long, vector array<float>", [(n, 0, row) for n, row in enumerate(side.tolist())])
         for side in (lookups, stored)
     ]
-    assert vectors.likely_duplicates(*sides, dimensions=64).where("id = nearest_id").count() >= 0.98 * len(lookups)
+    best = enumerate((lookups @ stored.T).argmax(axis=1).tolist())
+    assert len(set(tuples(vectors.likely_duplicates(*sides), "id", "nearest_id")) & set(best)) >= 0.98 * len(lookups)
+
+
+def test_a_probe_meets_only_the_vectors_of_its_own_and_the_previous_period(spark):
+    def everything(probes, store):
+        rows, columns = np.indices((len(probes.ids), len(store.ids))).reshape(2, -1)
+        yield rows, columns, np.zeros(len(rows))
+
+    points = Vectors.of(spark.range(-100, 100).selectExpr("id", "id AS at", "array(1F, float(id)) AS vector"))
+    met = tuples(compare(vectors.reaching(points, 2), points, everything, lifetime=10), "id", "stored_id")
+    assert met == [(a, b) for a in range(-100, 100) for b in range(-100, 100) if 0 <= a // 10 - b // 10 <= 1]
+
+
+def test_lists_are_trimmed_before_their_only_shuffle(spark, skewed, tmp_path):
+    newest = CappedLists(spark, str(tmp_path), 5).newest(skewed.withColumnRenamed("key", "store_key"), ["id"])
+    assert plan_of(newest).count("Exchange") == 1 and "5, Partial" in plan_of(newest).partition("Exchange")[2]
 
 
 def test_metadata_beyond_its_bound_is_refused_and_not_cut(spark):
