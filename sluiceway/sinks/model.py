@@ -1,8 +1,10 @@
 """Sending prompts to a hosted language model from Spark tasks, and storing the replies."""
 
+import math
 import time
 import urllib.error
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.errors import ConfigurationError
+from sluiceway.execution import new_folder
 from sluiceway.functions.columns import record
 from sluiceway.sinks.table import KeyedTable
 
@@ -64,7 +67,8 @@ class HttpEndpoint:
 class ModelClient:
     """Calls an endpoint from `concurrency` tasks, which together stay below `requests_per_second`.
 
-    A retryable error is tried again after a pause that doubles, up to `max_attempts` calls.
+    A retryable error is tried again after a pause that doubles, up to `max_attempts` calls. Replies are
+    committed about `prompts_per_commit` at a time, which bounds what a lost task or run has to pay for again.
     """
 
     endpoint: Endpoint
@@ -72,10 +76,11 @@ class ModelClient:
     concurrency: int = 8
     max_attempts: int = 4
     first_pause_s: float = 1
+    prompts_per_commit: int = 10_000
 
     def __post_init__(self) -> None:
-        if min(self.requests_per_second, self.concurrency, self.max_attempts) <= 0:
-            raise ConfigurationError("the rate, the concurrency and the attempts must be positive")
+        if min(self.requests_per_second, self.concurrency, self.max_attempts, self.prompts_per_commit) <= 0:
+            raise ConfigurationError("rate, concurrency, attempts and prompts per commit must be positive")
 
     def complete(self, prompts: DataFrame, params: Column, replies: KeyedTable) -> dict:
         """Send every prompt that has a text and no successful reply yet, and upsert the results.
@@ -85,7 +90,17 @@ class ModelClient:
         due = prompts.where(F.col("prompt_text").isNotNull())
         if not replies.is_empty():
             due = due.join(replies.read().where(F.col("result_type") == "succeeded"), replies.key, "left_anti")
-        requests = due.select(*replies.key, params.alias("body")).repartition(self.concurrency, *replies.key)
+        chunks = max(1, math.ceil(due.count() / self.prompts_per_commit))
+        chunk = F.pmod(F.xxhash64(*replies.key), F.lit(chunks)).alias("chunk")
+        requests, folder = due.select(*replies.key, params.alias("body"), chunk), new_folder(replies.spark, "requests")
+        requests.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(folder)
+        stored, totals = replies.spark.read.schema(requests.schema).parquet(folder), Counter()
+        for number in range(chunks):
+            totals.update(self._complete_chunk(stored.where(F.col("chunk") == number).drop("chunk"), replies))
+        return dict(totals)
+
+    def _complete_chunk(self, requests: DataFrame, replies: KeyedTable) -> dict:
+        requests = requests.repartition(self.concurrency, *replies.key)
         layout = StructType([*requests.drop("body").schema, *StructType.fromDDL(CALL_OUTCOME)])
         answered = requests.mapInArrow(self._send_all, layout).withColumn("reply", F.from_json("response", RESPONSE))
 

@@ -136,3 +136,20 @@ def test_http_statuses_decide_whether_to_retry(monkeypatch):
         with pytest.raises(ModelError) as refusal:
             endpoint(status)
         assert (refusal.value.retryable, refusal.value.retry_after) == (retryable, 7)
+
+
+def test_a_run_that_fails_keeps_the_replies_of_its_earlier_commits(spark, tmp_path, monkeypatch):
+    asked = prompts(spark, *[{"prompt_text": "any"}] * 30)
+    replies, params = KeyedTable(spark, str(tmp_path), completions.REQUEST_KEY), completions.request_params({})
+    client = ModelClient(lambda _: '{"content": []}', requests_per_second=1e6, concurrency=2, prompts_per_commit=10)
+
+    def upsert_once(*arguments):
+        if replies.exists():
+            raise OSError("the job is killed here")
+        return KeyedTable.upsert(replies, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(replies, "upsert", upsert_once)
+        client.complete(asked, params, replies)
+    kept = replies.read().count()
+    assert 0 < kept < 30 and client.complete(asked, params, replies)["accepted"] == 30 - kept
