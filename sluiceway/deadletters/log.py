@@ -18,7 +18,7 @@ from sluiceway.operators.keyed import last_per_key
 from sluiceway.operators.routing import Route
 from sluiceway.schemas import LETTER_FIELDS, LETTER_JSON_FIELDS, LOG_ORDER, LOG_POSITION
 from sluiceway.sinks.log import StoredLog
-from sluiceway.sinks.table import KeyedTable
+from sluiceway.sinks.table import Batch, KeyedTable
 
 # The text fields of a payload that are decoded with every event, because readers filter on them.
 SUMMARY_FIELDS = ["job_name", "run_id", "stage", "error_type"]
@@ -37,9 +37,9 @@ def _with_form(messages: DataFrame) -> DataFrame:
 
 
 def _derived_key(payload: str) -> Column:
-    """A readable key that is the same exactly for payloads that are equal as JSON."""
+    """A readable key that is the same exactly for bare payloads that are equal as JSON."""
     parts = [F.coalesce(js.string_at(payload, name), F.lit("")) for name in IDENTITY]
-    return F.concat_ws(":", *parts, F.sha2(js.canonical(payload), 256))
+    return F.concat_ws(":", *parts, F.sha2(js.canonical(utf8_text("msg_value")), 256))
 
 
 def decode_events(messages: DataFrame, encryption: Encryption | None = None) -> DataFrame:
@@ -120,7 +120,13 @@ class LetterLog:
         self.redaction = protection if isinstance(protection, Redaction) else None
         self.encryption = protection if isinstance(protection, Encryption) else None
 
-    def put(self, letters: DataFrame, order_by: Sequence[str] = (), extra_headers: Sequence[str] = ()) -> dict:
+    def put(
+        self,
+        letters: DataFrame,
+        order_by: Sequence[str] = (),
+        extra_headers: Sequence[str] = (),
+        batch: Batch | None = None,
+    ) -> dict:
         """Append a put for every letter under its `letter_key`. `order_by` is needed if keys repeat."""
         if self.redaction:
             letters = self.redaction.protect(letters)
@@ -135,7 +141,7 @@ class LetterLog:
         else:
             envelope = js.extended(js.document(**head), payload=payload)
         route = self._route("put", envelope, ["job_name", "stage", "error_type", *extra_headers])
-        return self.log.send(route.messages(letters, order_by), order_by)
+        return self.log.send(route.messages(letters, order_by), order_by, batch)
 
     def acknowledge(self, letters: DataFrame) -> dict:
         """Append a delete for every `letter_key`."""

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import first_match, named, record
 from sluiceway.functions.failures import poison_class, write_error_class
-from sluiceway.functions.messages import log_delivery_key
-from sluiceway.functions.text import PORTABLE_BYTES, iso_timestamp, non_empty, portable_bytes, restore_bytes
+from sluiceway.functions.messages import entry_delivery_key, entry_fields, log_delivery_key
+from sluiceway.functions.text import (
+    PORTABLE_BYTES,
+    iso_timestamp,
+    mask_password,
+    non_empty,
+    portable_bytes,
+    restore_bytes,
+    text_or_hex,
+)
 from sluiceway.schemas import LETTER_FIELDS, LETTER_JSON_FIELDS
 
 # The `record` of a letter that holds a log message.
@@ -49,21 +57,33 @@ def poison_letters(
         timestamp="msg_ts",
         timestamp_type="ts_type",
     )
+    origin = {"source_name": "kafka", "source_checkpoint": js.document(**position, offsets=F.array(record(**position)))}
+    return _decoding_letters(
+        failed, log_delivery_key(), message, policy, job_name=job_name, stage=stage, max_attempts=max_attempts, **origin
+    )
+
+
+def entry_letters(failed: DataFrame, *, group: str, policy: str, max_attempts: int | None = None) -> DataFrame:
+    """Letters for stream entries with an `error`, holding their id and their fields; those that are no UTF-8 in hex."""
+    position = {"stream": "stream_name", "group": F.lit(group), "message_id": "message_id"}
+    entry = js.document(**position, fields=F.transform_values(entry_fields(), lambda _, value: text_or_hex(value)))
+    origin = {"source_name": "redis", "source_checkpoint": js.document(**position)}
+    routing = {"job_name": f"redis:{group}", "stage": "redis_deserialize", "max_attempts": max_attempts}
+    return _decoding_letters(failed, entry_delivery_key(), entry, policy, **routing, **origin)
+
+
+def _decoding_letters(failed: DataFrame, key: Column, content: Column, policy: str, **fields: object) -> DataFrame:
     poison = record(classification=poison_class("error.error_type", "error.error_message"), policy=F.lit(policy))
     return new_letters(
         failed,
-        log_delivery_key(),
-        job_name=job_name,
-        run_id=log_delivery_key(),
-        stage=stage,
+        key,
+        run_id=key,
         error_type=F.col("error.error_type"),
         error_message=F.col("error.error_message"),
-        record=message,
-        original_record=message,
-        source_name="kafka",
-        source_checkpoint=js.document(**position, offsets=F.array(record(**position))),
+        record=content,
+        original_record=content,
         details=js.document(poison=poison),
-        max_attempts=max_attempts,
+        **fields,
     )
 
 
@@ -92,15 +112,17 @@ def restore_messages(letters: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def refused_row_letters(
-    refused: DataFrame, columns: Sequence[str], *, identity: Sequence[str], job_name: str, run_id: str
+    refused: DataFrame, columns: Sequence[str], target: str, *, identity: Sequence[str], job_name: str, run_id: str
 ) -> DataFrame:
     """Letters for rows with a `sqlstate` and `reason`. The row's `columns` become the record.
 
-    The `identity` columns go into the storage key, so a rerun makes the same letters.
+    The storage key has the `identity` columns and a digest of the row and of the address of its `target`. So a
+    rerun makes the same letters, and another row or another target never does.
     """
+    digest = F.sha2(js.document(target=mask_password(F.lit(target)), row=F.struct(*columns)), 256).substr(1, 32)
     return new_letters(
         refused,
-        F.concat_ws(":", F.lit(job_name), *identity),
+        F.concat_ws(":", F.lit(job_name), *identity, digest),
         job_name=job_name,
         run_id=run_id,
         stage="postgres_sink_flush",

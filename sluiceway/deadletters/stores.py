@@ -1,6 +1,7 @@
 """Tables of dead letters. They differ in what makes two letters the same one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,16 @@ class _ProtectedLetters:
             needs = f"encryption key {stored}" if stored else "no encryption key"
             raise ConfigurationError(f"the letters at {self.table.path} need {needs}")
 
-    def _store(self, stored: DataFrame, batch: Batch | None = None, *, replace: bool = False) -> dict:
-        staged = self.table.stage(stored)
-        return self.table.publish(staged, batch, replace=replace, properties={"key_id": self._key_id()})
+    def _store(self, stored: DataFrame, batch: Batch | None = None) -> dict:
+        properties = {"key_id": self._key_id()}
+        return self.table.written(batch) or self.table.publish(self.table.stage(stored), batch, properties=properties)
 
     def _absent(self, letters: DataFrame, key: str) -> DataFrame:
-        return letters if self.table.is_empty() else letters.join(self.table.read().select(key), key, "left_anti")
+        """The store's key column is filtered by the arriving keys, so the store is not shuffled for a small batch."""
+        if self.table.is_empty():
+            return letters
+        letters = materialize(letters)
+        return letters.join(self.table.read_keys(letters.select(key)).select(key), key, "left_anti")
 
 
 class LetterTable(_ProtectedLetters):
@@ -90,13 +95,13 @@ class LetterTable(_ProtectedLetters):
         """Add letters as they are, repeats too."""
         return self._store(self._encrypted(self._with_dedupe_key(letters)))
 
-    def insert(self, letters: DataFrame) -> dict:
+    def insert(self, letters: DataFrame, batch: Batch | None = None) -> dict:
         """Add the first letter of each failure that is not stored yet, with its number of `repeats`.
 
         Letters are the same failure if all sixteen fields are equal after redaction.
         """
         firsts = first_per_key(self._with_dedupe_key(letters), ["dedupe_key"], ["letter_id"], repeats=F.count("*") - 1)
-        inserted = self._store(self._encrypted(self._absent(firsts, "dedupe_key")))["rows"]
+        inserted = self._store(self._encrypted(self._absent(firsts, "dedupe_key")), batch)["rows"]
         return {"inserted": inserted, "repeated": letters.count() - inserted}
 
     def page(self, *, job_name: str | None = None, stage: str | None = None, limit: int | None = None) -> DataFrame:
@@ -104,17 +109,21 @@ class LetterTable(_ProtectedLetters):
         order = ["created_at", "letter_id"]
         return self.reveal(select_page(self.table.read(), order, job_name=job_name, stage=stage, limit=limit))
 
-    def replay(self, mapper: Mapper, target: KeyedTable) -> tuple[DataFrame, dict]:
-        """Send every letter with attempts left through `mapper`, and deliver those that now succeed.
+    def replay(
+        self, mapper: Mapper, deliver: KeyedTable | Callable[[DataFrame], object], only: Column | None = None
+    ) -> tuple[DataFrame, dict]:
+        """Send the letters with attempts left, or `only` some, through `mapper`, and deliver those that now succeed.
 
-        Attempts are saved first and letters deleted last, so a crash can neither retry a letter
-        forever nor lose one. Returns each letter's outcome, and the totals.
+        Their `letter_id` and payload columns are upserted into a table or handed to a function. Attempts are
+        saved first and letters deleted last, so a crash can neither retry a letter forever nor lose one.
+        Returns each letter's outcome, and the totals.
         """
-        stored = self.table.read()
+        stored = self.table.read() if only is None else self.table.read().where(only)
         raised = F.col("attempt") + is_replayable().cast("int")
-        self.table.overwrite(self._encrypted(self.reveal(stored).withColumn("attempt", raised)))
+        due = self.reveal(stored.where(is_replayable()))
+        self.table.replace(self._encrypted(due.withColumn("attempt", raised)), ["letter_id"])
 
-        retried = mapper(self.reveal(stored.where(is_replayable())))
+        retried = mapper(due)
         verdict = F.when(F.col("error").isNull(), "acknowledged").otherwise("failed")
         exhausted = stored.where(~is_replayable()).withColumn("outcome", F.lit("exhausted"))
         outcomes = stacked([retried.withColumn("outcome", verdict), exhausted])
@@ -127,15 +136,14 @@ class LetterTable(_ProtectedLetters):
         )
         outcomes = materialize(outcomes)
 
-        target.upsert(outcomes.where(F.col("payload").isNotNull()).select("letter_id", "payload.*"), ["letter_id"])
-        self.acknowledge(outcomes.where(outcome == "acknowledged"))
+        send = partial(deliver.upsert, order_by=["letter_id"]) if isinstance(deliver, KeyedTable) else deliver
+        send(outcomes.where(F.col("payload").isNotNull()).select("letter_id", "payload.*"))
+        self.table.delete(outcomes.where(outcome == "acknowledged").select("letter_id"))
         return outcomes.withColumn("replayable", (outcome == "failed") & is_replayable()), totals.get
 
     def acknowledge(self, letters: DataFrame) -> int:
         """Delete letters by `letter_id` and return how many there were."""
-        stored = self.table.read()
-        remaining = self.table.overwrite(stored.join(letters.select("letter_id"), "letter_id", "left_anti"))
-        return stored.count() - remaining["rows"]
+        return self.table.delete(self.table.read_keys(letters.select("letter_id")).select("letter_id"))["rows"]
 
     def acknowledge_by_identity(self, acknowledgements: DataFrame) -> int:
         """Delete, for each row of `IDENTITY` columns, the first remaining letter that matches it."""
@@ -163,29 +171,28 @@ class LetterInbox(LetterTable):
 class IndexedLetters(_ProtectedLetters):
     """Letters that overwrite each other by `storage_key` and are found by job and stage.
 
-    The index is the table's own order: files hold ranges of job and stage, so a lookup skips the
-    others by their statistics, and a letter cannot be left behind under a former job or stage.
+    The index is the order of each write: files hold ranges of job and stage, so a lookup skips the others by
+    their statistics. A write replaces the earlier rows of its keys, so none is left under a former job or stage.
     """
 
-    def put(self, letters: DataFrame) -> dict:
+    def put(self, letters: DataFrame, batch: Batch | None = None) -> dict:
         """Write letters in `letter_id` order. One without a storage key gets a place of its own."""
+        own_place = F.concat(F.lit("id:"), "letter_id")
         arriving = self._encrypted(self._redacted(letters)).withColumns(
             {
                 "storage_key": non_empty("storage_key"),
+                "place": F.coalesce(F.concat(F.lit("key:"), non_empty("storage_key")), own_place),
                 "first_letter_id": F.col("letter_id"),
                 "writes": F.lit(1).cast("bigint"),
             }
         )
-        rows = arriving if self.table.is_empty() else stacked([self.table.read(), arriving])
+        if not self.table.is_empty():
+            arriving = stacked([self.table.read_keys(arriving.select("place")), arriving])
         current = last_per_key(
-            rows.withColumn("_own_key", F.when(F.col("storage_key").isNull(), F.col("letter_id"))),
-            ["storage_key", "_own_key"],
-            ["letter_id"],
-            first_letter_id=F.min("first_letter_id"),
-            writes=F.sum("writes"),
+            arriving, ["place"], ["letter_id"], first_letter_id=F.min("first_letter_id"), writes=F.sum("writes")
         )
-        indexed = current.drop("_own_key").withColumn("index_key", index_key())
-        return self._store(indexed.orderBy(*ROUTE, "first_letter_id"), replace=True)
+        indexed = current.withColumn("index_key", index_key()).orderBy(*ROUTE, "first_letter_id")
+        return self.table.replace(indexed, ["place"], batch, {"key_id": self._key_id()})
 
     def page(self, *, job_name: str | None = None, stage: str | None = None, limit: int | None = None) -> DataFrame:
         """The letters that match, in the order in which their keys were first written."""

@@ -41,6 +41,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise WriteRefused(f"{path} could not be renamed to {new_path}")
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -73,9 +79,13 @@ class Journal:
 
     def latest(self) -> tuple[int, dict | None]:
         """The number and content of the current document; (0, None) if there is none."""
-        if exists(self.spark, self._path(self._known[0] + 1)):
-            system, pattern = _locate(self.spark, f"{self.folder}/*.json")
-            number = len(system.globStatus(pattern))
+        number, step, is_growing = self._known[0], 1, True
+        # Steps double until they overshoot and then halve, so the folder is never listed.
+        while step:
+            is_there = exists(self.spark, self._path(number + step))
+            number, is_growing = number + step * is_there, is_growing and is_there
+            step = 2 * step if is_growing else step // 2
+        if number > self._known[0]:
             self._known = (number, read_json(self.spark, self._path(number)))
         return self._known
 
@@ -84,5 +94,8 @@ class Journal:
         create_json(self.spark, self._path(number), document)
         self._known = (number, json.loads(_encoded(document)))
 
+    def append(self, document: dict) -> None:
+        self.write(self.latest()[0] + 1, document)
+
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:012d}.json"

@@ -68,7 +68,7 @@ def drift(aligned: DataFrame) -> DataFrame:
 
 
 def merge_sent_columns(stored: DataFrame, aligned: DataFrame, target: Target, order_by: Sequence[str]) -> DataFrame:
-    """The stored rows after an upsert in which every write sets only the columns that it carries.
+    """The rows of the written keys after an upsert in which every write sets only the columns that it carries.
 
     `writes_applied` counts each key's writes.
     """
@@ -90,9 +90,9 @@ def merge_sent_columns(stored: DataFrame, aligned: DataFrame, target: Target, or
         sent = F.col("_sent")[name]
         return F.when(sent.isNotNull(), sent[name]).otherwise(unsent)
 
-    joined = stored.withColumn("_stored", F.lit(True)).join(changes, list(target.key), "full")
+    joined = changes.join(stored.withColumn("_stored", F.lit(True)), list(target.key), "left")
     columns = [merged(name).alias(name) for name in stored.columns if name != "writes_applied"]
-    return joined.select(*columns, F.zeroifnull("_writes").alias("writes_applied"))
+    return joined.select(*columns, F.col("_writes").alias("writes_applied"))
 
 
 def statements(

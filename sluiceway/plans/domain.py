@@ -3,6 +3,10 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
+from sluiceway.functions.columns import ColumnOrName
+from sluiceway.functions.messages import header_text
 from sluiceway.operators.mapping import Mapper, json_mapper
 from sluiceway.plans.run import Run
 from sluiceway.sinks.table import KeyedTable
@@ -24,11 +28,22 @@ def profile_decoder() -> Mapper:
     return json_mapper("msg_value", {"id": "bigint", "name": "string"}, required=["id", "name"])
 
 
+def profile_event() -> dict[str, ColumnOrName]:
+    """The columns that a decoded profile message has in a table."""
+    return {
+        "account_id": "payload.id",
+        "display_name": F.upper("payload.name"),
+        "tenant": header_text("tenant"),
+        "event_type": header_text("event_type"),
+    }
+
+
 def copy_of_accounts(run: Run, key: Sequence[str] = ("account_id",)) -> KeyedTable:
-    """The accounts as a table of the run that it may write to."""
+    """The accounts as a table of the run that it may write to. A resumed run finds it as the last one left it."""
     accounts = run.read("accounts")
     for name, default in ACCOUNT_DEFAULTS.items():
         accounts = accounts.withMetadata(name, {"default": default})
     table = run.keyed_table("accounts", key)
-    table.overwrite(accounts)
+    if not table.exists():
+        table.overwrite(accounts)
     return table

@@ -33,20 +33,26 @@ TABLES = {
     "job_runs": schemas.RUN_REPORT,
     "prompts": schemas.PROMPT,
     "completions": schemas.COMPLETION,
+    "sealed_log": "partition_no INT, log_offset BIGINT, msg_key BINARY, msg_value BINARY, msg_ts TIMESTAMP",
 }
 
 
 class Run:
-    """One run of a job. It only reads `data_dir`, and writes to a new folder in the cluster's shared one."""
+    """One run of a job. It only reads `data_dir`.
 
-    def __init__(self, spark: SparkSession, data_dir: str, job_name: str):
+    It writes to `state_dir`, where it finds the tables and checkpoints of the runs before it, or else to a
+    new folder in the cluster's shared one.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, job_name: str, state_dir: str | None = None):
         self.spark = prepare(spark)
         self.data_dir = data_dir
         self.job_name = job_name
+        self.state_dir = state_dir
 
     @cached_property
     def folder(self) -> str:
-        folder = new_folder(self.spark, self.job_name)
+        folder = f"{self.state_dir}/{self.job_name}" if self.state_dir else new_folder(self.spark, self.job_name)
         logger.info("%s writes to %s", self.job_name, folder)
         return folder
 
@@ -85,4 +91,4 @@ class Run:
     def report(self, name: str, figures: dict) -> None:
         """Log figures and keep them beside the run's tables."""
         logger.info("%s, %s: %s", self.job_name, name, figures)
-        files.create_json(self.spark, self.path(f"reports/{name}.json"), figures)
+        files.Journal(self.spark, self.path(f"reports/{name}")).append(figures)

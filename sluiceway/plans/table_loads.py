@@ -68,9 +68,9 @@ def table_bulk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def table_staged_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_staged_merge(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The accounts keyed by tenant and id, into which the writes are streamed through a staging table."""
-    run = Run(spark, data_dir, "table_staged_merge")
+    run = Run(spark, data_dir, "table_staged_merge", state_dir)
     accounts = copy_of_accounts(run, key=["tenant", "account_id"])
     accounts.add_columns([StructField("last_seq", LongType())])
     columns = ["tenant", "account_id", "display_name", "email", "seats", "last_seq"]
@@ -88,7 +88,7 @@ def table_aligned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         run.read("account_writes"), ACCOUNTS, "sent_columns"
     )
     run.table("drift").append(drift)
-    return accounts.read().select(*WRITABLE, "writes_applied")
+    return accounts.read().select(*WRITABLE, F.zeroifnull("writes_applied").alias("writes_applied"))
 
 
 def table_flush_failure_routing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,10 +85,13 @@ class TableLoad:
         judged = aligned.withColumn("sqlstate", F.when(sent_null, NOT_NULL))
         judged = judged.withColumn("reason", F.coalesce("reason", write_error_reason("sqlstate")))
 
-        merged = merge_sent_columns(self.target.read(), judged.where(F.col("reason").isNull()), shape, [self.order])
+        accepted = judged.where(F.col("reason").isNull())
+        merged = merge_sent_columns(self.target.read_keys(accepted.select(*shape.key)), accepted, shape, [self.order])
         self.target.add_columns([merged.schema.toNullable()["writes_applied"]])
         side_by_side(
-            rows.sparkSession, lambda: self.target.overwrite(merged), lambda: self._refuse(judged, rows.columns)
+            rows.sparkSession,
+            lambda: self.target.replace(merged, shape.key),
+            lambda: self._refuse(judged, rows.columns),
         )
         return drift(aligned)
 
@@ -111,6 +114,6 @@ class TableLoad:
             return 0
         refused = judged.where(F.col("reason").isNotNull())
         letters = refused_row_letters(
-            refused, row_columns, identity=[self.order], job_name=self.job_name, run_id=self.run_id
+            refused, row_columns, self.target.path, identity=[self.order], job_name=self.job_name, run_id=self.run_id
         )
         return self.inbox.put(letters, batch)["rows"]

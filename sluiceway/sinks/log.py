@@ -10,7 +10,7 @@ from sluiceway.execution import observed
 from sluiceway.functions.columns import ColumnOrName
 from sluiceway.operators.ordering import number_rows
 from sluiceway.schemas import LOG
-from sluiceway.sinks.table import Batch, Staged, Table
+from sluiceway.sinks.table import Batch, Staged, Table, no_rows
 
 PRODUCER_TIME = 0
 
@@ -27,11 +27,11 @@ class StoredLog:
 
     def read(self) -> DataFrame:
         """The messages of all committed transactions."""
-        return self.table.read()
+        return self.table.read() if self.table.exists() else no_rows(self.table.spark, StructType.fromDDL(LOG))
 
-    def send(self, messages: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> dict:
+    def send(self, messages: DataFrame, order_by: Sequence[ColumnOrName] = (), batch: Batch | None = None) -> dict:
         """Append routed messages, in the given order if there is one."""
-        return self.commit(self.stage(self.place(messages, order_by)))
+        return self.table.written(batch) or self.commit(self.stage(self.place(messages, order_by)), batch)
 
     def load(self, messages: DataFrame) -> None:
         """Take over messages of another log at the positions they have."""

@@ -3,10 +3,12 @@
 Spark writes every batch of rows to a folder of its own, and a small commit file then names the
 folders that make up the table. Readers therefore see a write wholly or not at all. The commit
 also notes which batch it came from, so a batch that is delivered again is recognized and skipped.
+A folder may replace the earlier rows of its keys, so a change or a deletion writes only those keys.
 A table takes one writer at a time.
 """
 
 import dataclasses
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +21,7 @@ from sluiceway.errors import ConfigurationError, WriteRefused
 from sluiceway.execution import observed
 from sluiceway.files import Journal
 from sluiceway.functions.columns import ColumnOrName, sort_key
-from sluiceway.operators.keyed import first_per_key, key_uniqueness, last_per_key
+from sluiceway.operators.keyed import first_per_key, key_uniqueness, last_per_key, stacked
 
 # Beyond this many folders the smallest recent ones are rewritten as one.
 MAX_PARTS = 32
@@ -48,6 +50,9 @@ class Staged:
         """The same rows, with further figures to keep in their commit."""
         return Staged(self.folder, self.schema, {**self.figures, **figures})
 
+    def as_part(self, **effect: object) -> dict:
+        return {"folder": self.folder, "rows": self.figures["rows"], **effect}
+
 
 @dataclass(frozen=True)
 class _State:
@@ -56,8 +61,11 @@ class _State:
     number: int = 0
     # The stored columns in Spark's JSON form; None while there is no table.
     schema: dict | None = None
-    # The `folder` and the `rows` of each part, oldest first.
+    # The `folder` and the `rows` of each part, oldest first. A part that `replaces` by some key columns hides
+    # the earlier rows of its keys, and one that is `keys_only` has no rows to put in their place.
     parts: list[dict] = dataclasses.field(default_factory=list)
+    # The folder with the rows that this very commit brought, for readers that follow the table.
+    added: str | None = None
     # If the parts hold upserts, the arguments of `_merge_changes`.
     merge: dict | None = None
     # Per writer, the `number`, `folder` and `figures` of its latest batch.
@@ -95,14 +103,22 @@ class Table:
         state = self._state()
         return self._rows(state, state.parts).drop(VERSION, COMMIT)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of `keys` in all its columns. The others are dropped before upserts are merged."""
+        state = self._state()
+        return self._rows(state, state.parts, keys).drop(VERSION, COMMIT)
+
+    def read_added(self, folders: Sequence[str]) -> DataFrame:
+        """The rows that some commits brought, given the folder that each names as `added`."""
+        return self._rows(self._state(), [{"folder": folder} for folder in folders]).drop(VERSION, COMMIT)
+
     def last_batch(self, writer: str) -> dict | None:
         """The `number` and `figures` of the writer's latest committed batch."""
         return self._state().batches.get(writer)
 
     def read_batch(self, writer: str) -> DataFrame:
         """The rows of the writer's latest committed batch."""
-        state = self._state()
-        return self._rows(state, [state.batches[writer]]).drop(VERSION, COMMIT)
+        return self.read_added([self._state().batches[writer]["folder"]])
 
     def next_batch(self) -> Batch:
         """An identity for work that this table's next commit will mark as done."""
@@ -130,10 +146,35 @@ class Table:
         """Replace all rows; the new ones may be derived from `read()`."""
         return self.written(batch) or self.publish(self.stage(rows, observation), batch, replace=True)
 
+    def replace(
+        self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None, properties: dict | None = None
+    ) -> dict:
+        """Put whole rows in the place of those with their `key`, if there are any. Upserted keys keep their version."""
+        if done := self.written(batch):
+            return done
+        state = self._state()
+        rows = rows.select(self._conformed(rows.columns))
+        if state.merge:
+            versions = self._rows(state, state.parts, rows.select(*key)).select(*key, VERSION, COMMIT)
+            rows = rows.join(versions, list(key), "left")
+        staged = self._write(rows)
+        changed = state.changed(
+            schema=state.schema or staged.schema.jsonValue(), properties={**state.properties, **(properties or {})}
+        )
+        return self._add_part(changed, staged, batch, replaces=list(key) if state.parts else None)
+
+    def delete(self, keys: DataFrame) -> dict:
+        """Remove the rows that match a row of `keys` in all its columns. Only the keys are written."""
+        layout = StructType([self.schema().toNullable()[name] for name in keys.columns])
+        return self._add_part(self._state(), self._write(keys.to(layout)), None, replaces=keys.columns, keys_only=True)
+
     def stage(self, rows: DataFrame, observation: Observation | None = None) -> Staged:
         """Write rows in the table's layout without making them visible."""
         return self._write(rows.select(self._conformed(rows.columns)), observation)
 
+    def read_staged(self, staged: Staged) -> DataFrame:
+        return self.spark.read.schema(staged.schema).parquet(f"{self.path}/{staged.folder}")
+
     def publish(
         self, staged: Staged, batch: Batch | None = None, *, replace: bool = False, properties: dict | None = None
     ) -> dict:
@@ -154,8 +195,8 @@ class Table:
         _, document = self._commits.latest()
         return _State(**(document or {}))
 
-    def _commit(self, state: _State, **changes: object) -> None:
-        following = state.changed(number=state.number + 1, **changes)
+    def _commit(self, state: _State, added: str | None = None, **changes: object) -> None:
+        following = state.changed(number=state.number + 1, added=added, **changes)
         self._commits.write(following.number, dataclasses.asdict(following))
 
     def _layout(self, state: _State) -> StructType:
@@ -163,12 +204,27 @@ class Table:
             raise ConfigurationError(f"there is no table at {self.path}")
         return StructType.fromJson(state.schema)
 
-    def _rows(self, state: _State, parts: list[dict]) -> DataFrame:
-        layout = self._layout(state)
-        if not parts:
-            return self.spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in layout])
-        rows = self.spark.read.schema(layout).parquet(*[f"{self.path}/{part['folder']}" for part in parts])
-        return self._combined(rows, state.merge) if len(parts) > 1 else rows
+    def _scan(self, state: _State, parts: list[dict]) -> DataFrame:
+        return self.spark.read.schema(self._layout(state)).parquet(*[f"{self.path}/{part['folder']}" for part in parts])
+
+    def _rows(self, state: _State, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
+        layout, holding = self._layout(state), [part for part in parts if not part.get("keys_only")]
+        if not holding:
+            return no_rows(self.spark, layout)
+        rows = self._unreplaced(state, parts) if _replacing_keys(parts[1:]) else self._scan(state, holding)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi").select(*layout.names)
+        return self._combined(rows, state.merge) if len(holding) > 1 else rows
+
+    def _unreplaced(self, state: _State, parts: list[dict]) -> DataFrame:
+        """The rows of the parts but those whose key a later part replaces."""
+        scans = [(part, self._scan(state, [part]).withColumn("_part", F.lit(n))) for n, part in enumerate(parts)]
+        rows = stacked(scan for part, scan in scans if not part.get("keys_only"))
+        for key in _replacing_keys(parts):
+            replacing = stacked(scan for part, scan in scans if part.get("replaces") == key)
+            marks = replacing.select(sort_key(key).alias("_key"), F.col("_part").alias("_from"))
+            rows = rows.join(marks, (sort_key(key) == F.col("_key")) & (F.col("_part") < F.col("_from")), "left_anti")
+        return rows.drop("_part")
 
     def _combined(self, rows: DataFrame, merge: dict | None) -> DataFrame:
         """What the rows of several commits amount to."""
@@ -196,23 +252,39 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}")
         return Staged(folder, rows.schema.toNullable(), {**count.get, **(observation.get if observation else {})})
 
-    def _add_part(self, state: _State, staged: Staged, batch: Batch | None) -> dict:
+    def _add_part(self, state: _State, staged: Staged, batch: Batch | None, **effect: object) -> dict:
         parts, batches = list(state.parts), dict(state.batches)
         if staged.figures["rows"]:
-            parts.append({"folder": staged.folder, "rows": staged.figures["rows"]})
+            parts.append(staged.as_part(**effect))
         if len(parts) > MAX_PARTS:
-            parts = self._compacted(state, parts)
+            parts = self._compacted(state, parts, _first_to_compact(parts))
         if batch:
             batches[batch.writer] = {"number": batch.number, "folder": staged.folder, "figures": staged.figures}
-        self._commit(state, parts=parts, batches=batches)
+        self._commit(state, None if effect.get("keys_only") else staged.folder, parts=parts, batches=batches)
         return staged.figures
 
-    def _compacted(self, state: _State, parts: list[dict]) -> list[dict]:
-        """Rewrite from the first folder that later ones outweigh, so large folders are rarely touched."""
-        sizes = [part["rows"] for part in parts]
-        start = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), len(parts) - 2)
-        staged = self._write(self._rows(state, parts[start:]))
-        return [*parts[:start], {"folder": staged.folder, "rows": staged.figures["rows"]}]
+    def _compacted(self, state: _State, parts: list[dict], start: int) -> list[dict]:
+        """Rewrite the parts from `start` on as one, preceded by the keys that they hide in earlier parts."""
+        earlier, later = parts[:start], parts[start:]
+        for key in _replacing_keys(later) if earlier else ():
+            keys = self._scan(state, [part for part in later if part.get("replaces") == key]).select(*key)
+            earlier.append(self._write(keys.distinct()).as_part(replaces=key, keys_only=True))
+        return [*earlier, self._write(self._rows(state, later)).as_part()]
+
+
+def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in layout])
+
+
+def _first_to_compact(parts: list[dict]) -> int:
+    """The first part that later ones outweigh, so large folders are rarely touched."""
+    sizes = [part["rows"] for part in parts]
+    outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+    return max(0, min(next(outweighed, len(parts)), len(parts) - 2 - len(_replacing_keys(parts))))
+
+
+def _replacing_keys(parts: list[dict]) -> list[list[str]]:
+    return list(map(list, sorted({tuple(part["replaces"]) for part in parts if part.get("replaces")})))
 
 
 class KeyedTable(Table):
@@ -261,6 +333,9 @@ class KeyedTable(Table):
         self.require_unique_key()
 
         versioned = rows.select(*columns, sort_key(order_by).alias(VERSION))
+        # Orders that differ only in the width of an integer stay comparable.
+        widened = re.sub(r":(tiny|small)?int\b", ":bigint", dict(versioned.dtypes)[VERSION])
+        versioned = versioned.withColumn(VERSION, F.col(VERSION).cast(widened))
         replaced = sorted(set(columns) - {*self.key, *counters})
         merge = {"key": self.key, "replaced": replaced, "counters": list(counters)}
         state = self._state_for(merge, versioned.schema.toNullable()[VERSION])
@@ -289,11 +364,16 @@ class KeyedTable(Table):
         return self.upsert(firsts, order_by, batch, columns=columns or rows.columns)
 
     def _state_for(self, merge: dict, version: StructField) -> _State:
-        """Changes that were written under other rules are applied for good before these start."""
+        """Changes that were written under other rules are applied for good before these start.
+
+        Their rows keep their versions, unless the new order is of another type and cannot be compared.
+        """
         state = self._state()
-        if state.merge and (state.merge != merge or self._layout(state)[VERSION] != version):
+        if state.merge and self._layout(state)[VERSION].dataType != version.dataType:
             self.overwrite(self.read())
             return self._state()
+        if state.merge and state.merge != merge and len(state.parts) > 1:
+            return state.changed(parts=self._compacted(state, state.parts, 0))
         return state
 
 

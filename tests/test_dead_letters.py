@@ -76,7 +76,7 @@ def test_redaction_sees_through_escapes_and_repeats_and_changes_nothing_else(spa
         '{"headers":{"token":"x"}}': '{"headers":{"token":"*"}}',
         '{"token":"x"': '{"token":"x"',
         '{"token":NaN}': '{"token":NaN}',
-        "[" * 5000 + '{"token":"x"}' + "]" * 5000: '"*"',
+        "[" * 5000 + '{"token":"x"}' + "]" * 5000: "[" * 5000 + '{"token":"*"}' + "]" * 5000,
     }
     redaction = Redaction(extra_fields=[" PIN"], mask="*")
     once = redaction.protect(letters(spark, *[letter(n, record=text) for n, text in enumerate(expected)]))
@@ -200,3 +200,19 @@ def test_text_fields_are_never_null_and_convert_back(spark):
     texts = to_text_fields(source)
     assert texts.where(F.array_size(F.array_compact(F.array(*LETTER_FIELDS))) == 16).count() == 1
     assert tuples(from_text_fields(texts)) == tuples(letters(spark, letter(1, record='"{broken"', error_message="")))
+
+
+def test_replaying_acknowledging_and_overwriting_a_few_letters_writes_only_those(spark, tmp_path):
+    many = letters(spark, *[letter(n, storage_key=f"k{n}", record=f'{{"id":{n}}}') for n in range(200)])
+    table, keyed = LetterTable(spark, str(tmp_path / "table")), IndexedLetters(spark, str(tmp_path / "keyed"))
+    table.load(many)
+    assert table.acknowledge(spark.range(-5, 3).toDF("letter_id")) == 3
+    recovered = KeyedTable(spark, str(tmp_path / "recovered"), ["letter_id"])
+    table.replay(json_mapper("record", {"id": "bigint"}), recovered, only=F.col("letter_id") < 5)
+    keyed.put(many)
+    keyed.put(letters(spark, letter(900, storage_key="k1", stage="moved")))
+
+    assert (table.read().count(), keyed.read().count()) == (195, 200)
+    assert tuples(keyed.read().where("storage_key = 'k1'"), "stage", "first_letter_id", "writes") == [("moved", 1, 2)]
+    written = [spark.read.parquet(str(tmp_path / name / "data/*")).count() for name in ("table", "keyed")]
+    assert written == [200 + 3 + 2 + 2, 200 + 1]

@@ -175,3 +175,46 @@ def test_a_schema_only_ever_adds_columns(spark, keyed):
     assert apply_schema(keyed, second) == {"added": [], "added_as_nullable": []}
     assert keyed.schema().simpleString() == "struct<hits:bigint,slug:string,area:string>"
     assert tuples(keyed.read()) == [(1, "a", None)]
+
+
+def test_an_old_row_stays_old_when_columns_are_added_or_the_order_is_widened(spark, keyed):
+    for revision in (9, 10):
+        keyed.upsert(frame(spark, PAGES, [("a", f"v{revision}", revision)]), ["revision"])
+    layout = "slug string, title string, revision long, tag string"
+    wider = frame(spark, layout, [("a", "v1", 1, "t"), ("b", "", 1, "t")])
+    keyed.add_columns([wider.schema["tag"]])
+    keyed.upsert(wider, ["revision"])
+    assert tuples(keyed.read()) == [("a", "v10", 10, None), ("b", "", 1, "t")]
+    keyed.replace(keyed.read().withColumn("tag", F.lit("edited")), ["slug"])
+    keyed.upsert(wider.where("slug = 'a'"), ["revision"])
+    assert tuples(keyed.read(), "title", "tag") == [("", "edited"), ("v10", "edited")]
+
+
+def test_loads_that_share_an_inbox_keep_each_others_letters(spark, tmp_path, inbox):
+    for name, title in (("one", "x"), ("two", "x"), ("two", "y"), ("two", "y")):
+        target, rules = KeyedTable(spark, str(tmp_path / name), ["slug"]), RowConstraints(["slug"])
+        TableLoad(target, "upsert", ["slug"], "revision", rules, inbox).write(frame(spark, PAGES, [(None, title, 1)]))
+    assert inbox.read().count() == 3
+
+
+def test_replacements_and_deletions_write_only_their_keys_and_survive_compaction(spark, plain, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    expected = dict.fromkeys(range(1_000), -1)
+    plain.append(frame(spark, "id long, step int", expected.items()))
+    for step, key in enumerate([1, 2, 1, 3, 2, 2, 5_000, 1, 4, 5_000]):
+        if step % 3 == 1:
+            plain.delete(frame(spark, "id int", [(key,)]))
+            expected.pop(key, None)
+        else:
+            plain.replace(frame(spark, "id long, step int", [(key, step)]), ["id"])
+            expected[key] = step
+        assert tuples(plain.read()) == sorted(expected.items())
+    assert len({path.rpartition("/")[0] for path in plain.read().inputFiles()}) <= 4
+    assert spark.read.parquet(str(tmp_path / "pages/data/*")).count() < 1_050
+
+
+def test_the_latest_document_is_found_however_many_there_are(spark, tmp_path):
+    writer = Journal(spark, str(tmp_path))
+    for number in range(1, 20):
+        writer.append({"n": number})
+        assert Journal(spark, str(tmp_path)).latest() == (number, {"n": number})
