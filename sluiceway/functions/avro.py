@@ -1,12 +1,18 @@
-"""Single Avro records in binary encoding, for deployments without Spark's Avro module."""
+"""Single Avro records in binary encoding, for deployments without Spark's Avro module.
 
-import struct
+Encoding is a column expression. Decoding walks the schema once for a whole batch of messages.
+"""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluiceway.errors import ConfigurationError
-from sluiceway.functions.wire import ByteReader, MalformedBody, ieee_bytes, zigzag_varint
+from sluiceway.functions.cursors import Cursors
+from sluiceway.functions.wire import ieee_bytes, zigzag_varint
 
 Schema = dict | list | str
 
@@ -30,12 +36,9 @@ SQL_TYPES = {
     "bytes": "binary",
     "fixed": "binary",
 }
-# Items can take no bytes, so a block may count more of them than bytes remain, but not endlessly more.
-MAX_EMPTY_ITEMS = 65_536
-
-
-class Unresolvable(ValueError):
-    """What the writer's schema describes cannot be read under the reader's."""
+FIXED_WIDTHS = {"null": 0, "float": 4, "double": 8}
+# Items that take no bytes are skipped by their count, but a column would have to hold each of them.
+MAX_KEPT_EMPTY_ITEMS = 2**20
 
 
 def linked(schema: Schema, named: dict | None = None) -> dict:
@@ -77,93 +80,178 @@ def _value_branch(union: dict) -> dict:
     return branches[0]
 
 
-def _counterpart(writer: dict, reader: dict) -> dict:
+def _counterpart(writer: dict, reader: dict) -> dict | None:
     """The type of the reader, or the branch of its union, that takes the writer's value."""
     for branch in reader.get("branches", [reader]):
-        same = branch["type"] == writer["type"] and writer.get("name") in (
-            branch.get("name"),
-            *branch.get("aliases", ()),
-        )
-        if same or branch["type"] in PROMOTIONS.get(writer["type"], ()):
+        is_named_alike = writer.get("name") in (branch.get("name"), *branch.get("aliases", ()))
+        is_same = branch["type"] == writer["type"] and is_named_alike
+        if is_same or branch["type"] in PROMOTIONS.get(writer["type"], ()):
             return branch
-    raise Unresolvable(f"the writer schema's {writer.get('name', writer['type'])} does not match the reader's")
+    return None
 
 
-def decode(data: ByteReader, writer: dict, reader: dict | None) -> object:
-    """Read one value of the writer's linked schema as the reader's. Without a reader it is skipped."""
+def decode(data: Cursors, rows: np.ndarray, writer: dict, reader: dict, result: pa.DataType) -> pa.Array:
+    """Read one value of the writer's linked schema from each of the rows, as the reader's, which has type `result`."""
+    if not len(rows):
+        return pa.array([], result)
     if writer["type"] == "union":
-        return decode(data, _chosen(writer["branches"], data.zigzag()), reader)
-    target = reader and _counterpart(writer, reader)
-    if writer["type"] == "record":
-        return _decode_record(data, writer, target)
-    if writer["type"] in ("array", "map"):
-        return _decode_blocks(data, writer, target)
-
-    value = _decode_scalar(data, writer)
-    match target and target["type"]:
+        chosen = _choices(data, rows, writer["branches"])
+        parts = [decode(data, rows[chosen == n], branch, reader, result) for n, branch in enumerate(writer["branches"])]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(chosen, kind="stable")))
+    target = _counterpart(writer, reader)
+    if target is None:
+        data.fail(rows, f"the writer schema's {writer.get('name', writer['type'])} does not match the reader's")
+        return pa.nulls(len(rows), result)
+    match target["type"]:
+        case "record":
+            return _decode_record(data, rows, writer, target, result)
+        case "array" | "map":
+            return _decode_items(data, rows, writer, target, result)
+        case "enum":
+            known = [symbol if symbol in target["symbols"] else target.get("default") for symbol in writer["symbols"]]
+            symbols = pa.array(known, result).take(_choices(data, rows, known))
+            data.fail(rows[symbols.is_null().to_numpy(zero_copy_only=False)], "the reader schema lacks the symbol")
+            return symbols
         case "string":
-            return value.decode()
-        case "float" | "double":
-            return float(value)
-        case "enum" if value not in target["symbols"]:
-            if "default" not in target:
-                raise Unresolvable(f"the reader schema lacks the symbol {value}")
-            return target["default"]
-    return value
+            return data.as_text(rows, _scalars(data, rows, writer))
+    return _scalars(data, rows, writer).cast(result, safe=False)
 
 
-def _chosen(options: list, index: int) -> object:
-    if not 0 <= index < len(options):
-        raise MalformedBody(f"the payload selects option {index} of {len(options)}")
-    return options[index]
+def _choices(data: Cursors, rows: np.ndarray, options: list) -> np.ndarray:
+    chosen = data.zigzag(rows)
+    data.fail(rows[(chosen < 0) | (chosen >= len(options))], f"the payload selects none of {len(options)} options")
+    return chosen * data.ok[rows]
 
 
-def _decode_scalar(data: ByteReader, writer: dict) -> object:
+def _scalars(data: Cursors, rows: np.ndarray, writer: dict) -> pa.Array:
     match writer["type"]:
-        case "long":
-            return data.zigzag()
-        case "string" | "bytes":
-            return data.take(data.zigzag())
-        case "double":
-            return struct.unpack("<d", data.take(8))[0]
-        case "float":
-            return struct.unpack("<f", data.take(4))[0]
         case "null":
-            return None
-        case "int" if -(2**31) <= (number := data.zigzag()) < 2**31:
-            return number
+            return pa.nulls(len(rows))
+        case "long":
+            return pa.array(data.zigzag(rows))
+        case "int":
+            numbers = data.zigzag(rows)
+            data.fail(rows[numbers != numbers.astype(np.int32)], "the payload holds no int")
+            return pa.array(numbers)
         case "boolean":
-            return _chosen([False, True], data.take(1)[0])
-        case "enum":
-            return _chosen(writer["symbols"], data.zigzag())
+            flags = data.numbers(rows, "u1")
+            data.fail(rows[flags > 1], "the payload holds no boolean")
+            return pa.array(flags == 1)
+        case "float" | "double":
+            return pa.array(data.numbers(rows, f"<f{FIXED_WIDTHS[writer['type']]}"))
+        case "string" | "bytes":
+            return data.bytes_at(*data.skip(rows, data.zigzag(rows)))
         case "fixed":
-            return data.take(writer["size"])
-    raise MalformedBody(f"the payload holds no {writer['type']}")
+            return data.bytes_at(*data.skip(rows, writer["size"]))
+        case "enum":
+            return pa.array(_choices(data, rows, writer["symbols"]))
+    data.fail(rows, f"the payload holds no {writer['type']}")
+    return pa.nulls(len(rows))
 
 
-def _decode_record(data: ByteReader, writer: dict, reader: dict | None) -> dict:
-    wanted = reader["fields"] if reader else {}
-    values = {
-        name: decode(data, field["type"], wanted[name]["type"] if name in wanted else None)
-        for name, field in writer["fields"].items()
-    }
-    if missing := [name for name, field in wanted.items() if name not in values and "default" not in field]:
-        raise Unresolvable(f"the writer schema lacks {missing}")
-    return {name: values.get(name, field.get("default")) for name, field in wanted.items()}
-
-
-def _decode_blocks(data: ByteReader, writer: dict, reader: dict | None) -> list:
-    items = []
-    while count := data.zigzag():
-        if count < 0:
-            count, _byte_size = -count, data.zigzag()
-        if count > data.remaining() + MAX_EMPTY_ITEMS:
-            raise MalformedBody("a block counts more items than the payload can hold")
-        for _ in range(count):
-            key = data.take(data.zigzag()).decode() if writer["type"] == "map" else None
-            item = decode(data, writer["items"], reader and reader["items"])
-            items.append(item if key is None else (key, item))
-    return items
+def _decode_record(data: Cursors, rows: np.ndarray, writer: dict, reader: dict, result: pa.StructType) -> pa.Array:
+    wanted, values = reader["fields"], {}
+    for name, field in writer["fields"].items():
+        if name in wanted:
+            values[name] = decode(data, rows, field["type"], wanted[name]["type"], result[name].type)
+        else:
+            _skip(data, rows, field["type"])
+    for name in [name for name in wanted if name not in values]:
+        if "default" not in wanted[name]:
+            data.fail(rows, f"the writer schema lacks {name}")
+        values[name] = pa.repeat(pa.scalar(wanted[name].get("default"), result[name].type), len(rows))
+    return pa.StructArray.from_arrays([values[name] for name in wanted], fields=list(result))
+
+
+def _decode_items(data: Cursors, rows: np.ndarray, writer: dict, reader: dict, result: pa.DataType) -> pa.Array:
+    """Read the first item of every row, then the second, and so on, and sort the items back to their rows."""
+    is_map = writer["type"] == "map"
+    item_type = result.item_type if is_map else result.value_type
+    owners, keys, items = [np.empty(0, int)], [pa.array([], pa.string())], [pa.array([], item_type)]
+    for places, counts in _blocks(data, rows):
+        if is_map or _width(writer["items"]) != 0:
+            turns = _turns(data, rows, places, counts)
+        else:
+            data.fail(rows[places[counts > MAX_KEPT_EMPTY_ITEMS]], "the payload counts more items than a column holds")
+            turns = [np.repeat(places, counts * data.ok[rows[places]])]
+        for turn in turns:
+            if is_map:
+                keys.append(decode(data, rows[turn], {"type": "string"}, {"type": "string"}, pa.string()))
+            items.append(decode(data, rows[turn], writer["items"], reader["items"], item_type))
+            owners.append(turn)
+    owners = np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    offsets, items = np.searchsorted(owners[order], np.arange(len(rows) + 1)), pa.concat_arrays(items).take(order)
+    if is_map:
+        return pa.MapArray.from_arrays(offsets, pa.concat_arrays(keys).take(order), items, result)
+    return pa.ListArray.from_arrays(offsets, items, result)
+
+
+def _blocks(data: Cursors, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of those rows whose array or map has a further block, and its number of items."""
+    places = np.arange(len(rows))
+    while len(places):
+        counts = data.zigzag(rows[places])
+        # A negative count is followed by the block's size in bytes.
+        data.zigzag(rows[places[counts < 0]])
+        data.fail(rows[places[np.abs(counts) < 0]], "a block counts more items than the payload can hold")
+        goes_on = (counts != 0) & data.ok[rows[places]]
+        places = places[goes_on]
+        yield places, np.abs(counts[goes_on])
+
+
+def _turns(data: Cursors, rows: np.ndarray, places: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Again and again, the places whose block still has an item."""
+    while len(places):
+        yield places
+        goes_on = (counts > 1) & data.ok[rows[places]]
+        places, counts = places[goes_on], counts[goes_on] - 1
+
+
+def _width(schema: dict, enclosing: tuple[str, ...] = ()) -> int | None:
+    """The number of bytes in any value of a type that needs no check; None for all other types."""
+    if schema["type"] != "record":
+        return schema.get("size", FIXED_WIDTHS.get(schema["type"]))
+    if schema["name"] in enclosing:
+        return None
+    widths = [_width(field["type"], (*enclosing, schema["name"])) for field in schema["fields"].values()]
+    return None if None in widths else sum(widths)
+
+
+def _skip(data: Cursors, rows: np.ndarray, writer: dict) -> None:
+    """Pass over a value. A recursive type may nest to any depth, so the stack is explicit."""
+    unfinished = [_parts(data, rows, writer, ())]
+    while unfinished:
+        part = next(unfinished[-1], None)
+        if part is None:
+            unfinished.pop()
+        else:
+            unfinished.append(_parts(data, *part))
+
+
+def _parts(data: Cursors, rows: np.ndarray, writer: dict, enclosing: tuple[str, ...]) -> Iterator[tuple]:
+    """Pass over a value's own bytes, and yield its parts. No byte was read since the `enclosing` records began."""
+    rows = rows[data.ok[rows]]
+    if not len(rows):
+        return
+    if writer["type"] == "record" and writer["name"] in enclosing:
+        data.fail(rows, f"the writer schema's {writer['name']} never ends")
+    elif writer["type"] == "record":
+        yield from ((rows, field["type"], (*enclosing, writer["name"])) for field in writer["fields"].values())
+    elif writer["type"] == "union":
+        chosen = _choices(data, rows, writer["branches"])
+        yield from ((rows[chosen == number], branch, ()) for number, branch in enumerate(writer["branches"]))
+    elif writer["type"] == "array" and (width := _width(writer["items"])) is not None:
+        for places, counts in _blocks(data, rows):
+            data.skip(rows[places], np.minimum(counts, len(data.data)) * width)
+    elif writer["type"] in ("array", "map"):
+        entry = [{"type": "string"}, writer["items"]] if writer["type"] == "map" else [writer["items"]]
+        for places, counts in _blocks(data, rows):
+            yield from ((rows[turn], part, ()) for turn in _turns(data, rows, places, counts) for part in entry)
+    elif writer["type"] in ("string", "bytes"):
+        data.skip(rows, data.zigzag(rows))
+    else:
+        _scalars(data, rows, writer)
 
 
 def encode(value: Column, schema: dict) -> Column:

@@ -1,13 +1,19 @@
-"""Flat proto3 messages, for deployments without Spark's Protobuf module."""
+"""Flat proto3 messages, for deployments without Spark's Protobuf module.
+
+Encoding is a column expression. Decoding reads the next field of all messages of a batch at once.
+"""
 
 import re
-import struct
+from collections import defaultdict
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sluiceway.functions.wire import ByteReader, MalformedBody, ieee_bytes, varint
+from sluiceway.functions.cursors import Cursors
+from sluiceway.functions.wire import ieee_bytes, varint
 
 # A message's scalar fields: number to (name, type).
 Fields = Mapping[int, tuple[str, str]]
@@ -48,13 +54,22 @@ def message_indexes(schema_text: str, full_name: str) -> tuple[int, ...] | None:
     return None
 
 
-def read_indexes(data: ByteReader) -> tuple[int, ...]:
-    """The path at the start of a framed body; a count of zero is short for the first declaration."""
-    count = data.zigzag()
-    indexes = tuple(data.zigzag() for _ in range(count))
-    if min((count, *indexes)) < 0:
-        raise MalformedBody("a varint of the message indexes is negative")
-    return indexes or (0,)
+def selects(data: Cursors, rows: np.ndarray, path: tuple[int, ...]) -> np.ndarray:
+    """Read the indexes at the start of each framed body, and tell whether they are `path`.
+
+    A count of zero is short for the first declaration.
+    """
+    counts = data.zigzag(rows)
+    data.fail(rows[counts < 0], "a varint of the message indexes is negative")
+    matches = np.where(counts == 0, path == (0,), counts == len(path))
+    places, depth = np.flatnonzero(counts > 0), 0
+    while len(places):
+        indexes = data.zigzag(rows[places])
+        data.fail(rows[places[indexes < 0]], "a varint of the message indexes is negative")
+        matches[places] &= np.isin(indexes, path[depth : depth + 1])
+        depth += 1
+        places = places[(counts[places] > depth) & data.ok[rows[places]]]
+    return matches
 
 
 def sql_type(fields: Fields) -> str:
@@ -62,40 +77,51 @@ def sql_type(fields: Fields) -> str:
     return "struct<" + ",".join(f"`{name}`:{SCALARS[kind][1]}" for name, kind in fields.values()) + ">"
 
 
-def decode(data: ByteReader, fields: Fields) -> dict:
-    """Read a message to its end. Unknown fields are skipped, and of a repeated one the last counts."""
-    values = {name: SCALARS[kind][2] for name, kind in fields.values()}
-    open_groups = []
-    while data.remaining() or open_groups:
-        number, wire_type = divmod(data.varint(), 8)
-        if not 0 < number < 2**29:
-            raise MalformedBody(f"the payload has field number {number}")
-        if wire_type == GROUP_START:
-            open_groups.append(number)
-        elif wire_type == GROUP_END and open_groups[-1:] == [number]:
-            open_groups.pop()
-        else:
-            raw = _read_raw(data, wire_type)
-            name, kind = fields.get(number, (None, None))
-            if name and not open_groups and SCALARS[kind][0] == wire_type:
-                values[name] = _interpreted(raw, kind)
-    return values
-
-
-def _read_raw(data: ByteReader, wire_type: int) -> bytes:
-    if wire_type == VARINT:
-        return data.varint().to_bytes(8, "little")
-    if wire_type == LENGTH:
-        return data.take(data.varint())
-    if wire_type in (FIXED64, FIXED32):
-        return data.take(8 if wire_type == FIXED64 else 4)
-    raise MalformedBody(f"the payload has a stray wire type {wire_type}")
-
-
-def _interpreted(raw: bytes, kind: str) -> object:
-    if layout := {"int64": "<q", "int32": "<i", "double": "<d", "float": "<f"}.get(kind):
-        return struct.unpack_from(layout, raw)[0]
-    return {"string": bytes.decode, "bool": any, "bytes": bytes}[kind](raw)
+def decode(data: Cursors, rows: np.ndarray, fields: Fields) -> pa.Array:
+    """Read each row's message to its end. Unknown fields are skipped, and of a repeated one the last counts."""
+    found = {number: np.zeros((2, len(rows)), np.int64) for number in fields}
+    open_groups, depths = defaultdict(list), np.zeros(len(rows), int)
+    places = np.arange(len(rows))
+    while len(places := places[data.remaining(rows[places]) > 0]):
+        numbers, wire_types = np.divmod(data.varint(rows[places]), 8)
+        is_stray = (numbers <= 0) | (numbers >= 2**29) | (wire_types > FIXED32)
+        # Only messages from old writers have groups, so their nesting is followed one by one.
+        for at in np.flatnonzero((wire_types == GROUP_START) | (wire_types == GROUP_END)):
+            groups = open_groups[places[at]]
+            if wire_types[at] == GROUP_START:
+                groups.append(numbers[at])
+            else:
+                is_stray[at] |= not groups or groups.pop() != numbers[at]
+            depths[places[at]] = len(groups)
+        data.fail(rows[places[is_stray]], "the payload has a stray field number or wire type")
+
+        raw = _read_raw(data, rows[places], wire_types)
+        for number, (_, kind) in fields.items():
+            is_field = (numbers == number) & (wire_types == SCALARS[kind][0]) & (depths[places] == 0)
+            found[number][:, places[is_field]] = raw[:, is_field]
+            if kind == "string":
+                data.as_text(rows[places[is_field]], data.bytes_at(*raw[:, is_field]))
+    data.fail(rows[depths > 0], "the payload ends within a group")
+    columns = [_interpreted(data, found[number] * data.ok[rows], kind) for number, (_, kind) in fields.items()]
+    return pa.StructArray.from_arrays(columns, [name for name, _ in fields.values()])
+
+
+def _read_raw(data: Cursors, rows: np.ndarray, wire_types: np.ndarray) -> np.ndarray:
+    """Two numbers per value: its bits and zero, or where its bytes start and how many they are."""
+    raw = np.zeros((2, len(rows)), np.int64)
+    raw[0, wire_types == VARINT] = data.varint(rows[wire_types == VARINT])
+    raw[0, wire_types == FIXED64] = data.numbers(rows[wire_types == FIXED64], "<i8")
+    raw[0, wire_types == FIXED32] = data.numbers(rows[wire_types == FIXED32], "<i4")
+    delimited = rows[wire_types == LENGTH]
+    raw[:, wire_types == LENGTH] = data.skip(delimited, data.varint(delimited))
+    return raw
+
+
+def _interpreted(data: Cursors, raw: np.ndarray, kind: str) -> pa.Array:
+    if kind in ("string", "bytes"):
+        return data.bytes_at(*raw).cast(pa.string() if kind == "string" else pa.binary())
+    bits = raw[0].astype(np.int32) if kind in ("int32", "float") else raw[0]
+    return pa.array(bits != 0 if kind == "bool" else bits.view({"double": "f8", "float": "f4"}.get(kind, kind)))
 
 
 def encode(value: Column, fields: Fields) -> Column:

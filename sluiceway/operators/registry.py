@@ -10,14 +10,15 @@ from sluiceway.functions.wire import PREFIX_BYTES, framed_schema_id
 from sluiceway.operators.keyed import last_per_key
 from sluiceway.schemas import LOG_POSITION
 
-# Decoders carry their schemas to the tasks, and refuse a registry with more of one type than this.
-MAX_SCHEMAS = 20_000
+# Decoders carry to the tasks the schemas that one batch of messages uses, which may be this many.
+MAX_SCHEMAS_IN_USE = 100_000
 
 
-def schemas_by_id(registry: DataFrame, schema_type: str) -> dict[int, str]:
-    """The texts of all schemas of a type."""
-    of_type = registry.where(F.col("schema_type") == schema_type).select("schema_id", "schema_text")
-    return dict(collect_bounded(of_type, MAX_SCHEMAS, f"{schema_type} schemas"))
+def schemas_in_use(messages: DataFrame, registry: DataFrame, schema_type: str) -> dict[int, str]:
+    """By id, the texts of those schemas of a type that the messages name, however large the registry is."""
+    named = messages.select(framed_schema_id("msg_value").alias("schema_id")).distinct()
+    used = named.join(registry.where(F.col("schema_type") == schema_type), "schema_id")
+    return dict(collect_bounded(used.select("schema_id", "schema_text"), MAX_SCHEMAS_IN_USE, "schemas in one batch"))
 
 
 def latest_version(registry: DataFrame, subject: str) -> Row | None:
@@ -25,6 +26,12 @@ def latest_version(registry: DataFrame, subject: str) -> Row | None:
     return registry.where(F.col("subject") == subject).orderBy(F.desc("version_no")).first()
 
 
+def versions_of(registry: DataFrame, subject: str, schema_type: str) -> dict[int, str]:
+    """By version number, the texts of a subject's schemas of one type."""
+    own = registry.where((F.col("subject") == subject) & (F.col("schema_type") == schema_type))
+    return dict(collect_bounded(own.select("version_no", "schema_text"), MAX_SCHEMAS_IN_USE, f"versions of {subject}"))
+
+
 def latest_versions(registry: DataFrame) -> DataFrame:
     """The highest version of every subject."""
     return last_per_key(registry, ["subject"], ["version_no"])
@@ -73,16 +80,16 @@ def resolve_schemas(wanted: DataFrame, registry: DataFrame, keep: list[str]) ->
     same schema, layout aside. It is `register` where the mode allows that, and otherwise `missing`,
     `mismatch` or `invalid`.
     """
+    as_json = F.when(js.is_valid("schema_text"), js.canonical("schema_text"))
     latest = latest_versions(registry).select(
         "subject",
         "schema_id",
         "version_no",
         _significant_lines("schema_text").alias("_latest_lines"),
-        js.canonical(js.parse("schema_text")).alias("_latest_json"),
+        as_json.alias("_latest_json"),
     )
     is_protobuf = F.col("schema_type").eqNullSafe("PROTOBUF")
-    own = F.when(is_protobuf, _significant_lines("schema_text")).otherwise(js.canonical("_parsed"))
-    compared = with_computed(js.with_parsed(wanted, "_parsed", F.when(~is_protobuf, F.col("schema_text"))), _own=own)
+    compared = with_computed(wanted, _own=F.when(is_protobuf, _significant_lines("schema_text")).otherwise(as_json))
 
     mode = F.coalesce("register_mode", F.lit("missing_subject"))
     unregistered = F.col("schema_id").isNull()

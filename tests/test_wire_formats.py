@@ -2,14 +2,21 @@
 
 import json
 import struct
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from sluiceway.functions import avro, protobuf
-from sluiceway.functions.wire import ByteReader
+from sluiceway.functions.cursors import Cursors
 from sluiceway.operators import framed
+from sluiceway.operators import registry as registry_tables
 from sluiceway.plans import wire_formats
 from sluiceway.plans.wire_formats import AVRO_ACCOUNT, READING
 from sluiceway.schemas import REGISTERED_SCHEMA
@@ -37,10 +44,22 @@ def java_avro(spark, body, writer, reader):
     try:
         decoder = library.io.DecoderFactory.get().binaryDecoder(spark._jvm.java.io.ByteArrayInputStream(body), None)
         return json.loads(library.generic.GenericDatumReader(*schemas).read(None, decoder).toString())
-    except Py4JJavaError:
+    except (Py4JJavaError, ArrayIndexOutOfBoundsException):
         return None
 
 
+def our_avro(bodies, writer, reader):
+    """The records as one batch of this package reads them, with None for those that it cannot."""
+    data, reader = Cursors(pa.array(bodies, pa.binary())), avro.linked(reader)
+    result = to_arrow_type(DataType.fromDDL(avro.sql_type(reader)))
+    records = avro.decode(data, np.arange(len(bodies)), avro.linked(writer), reader, result).to_pylist()
+    return [record if is_ok else None for record, is_ok in zip(records, data.ok, strict=True)]
+
+
+def record_of(name, **kinds):
+    return {"type": "record", "name": name, "fields": [{"name": key, "type": kind} for key, kind in kinds.items()]}
+
+
 def registered(data_dir, schema_type):
     versions = stored_rows(data_dir, "schema_versions")
     return {row["schema_id"]: row["schema_text"] for row in versions if row["schema_type"] == schema_type}
@@ -78,13 +97,11 @@ def test_avro_written_by_spark_is_read_by_both_readers(spark):
     ]
     linked = avro.linked(schema)
     encoded = frame(spark, avro.sql_type(linked), rows).orderBy("n").select(avro.encode(F.struct(*kinds), linked))
-    for row, (body,) in zip(rows, encoded.collect(), strict=True):
-        assert java_avro(spark, bytes(body), schema, schema) == avro.decode(
-            ByteReader(bytes(body)), linked, linked
-        ) == row
+    bodies = [bytes(body) for (body,) in encoded.collect()]
+    assert [java_avro(spark, body, schema, schema) for body in bodies] == our_avro(bodies, schema, schema) == rows
 
 
-def test_avro_resolution_skips_any_unknown_field_and_refuses_every_cut():
+def test_avro_resolution_skips_any_unknown_field_and_refuses_every_cut(spark):
     node = {"type": "record", "name": "Node", "fields": [{"name": "next", "type": ["null", "Node"]}]}
     kinds = {
         "chain": (node, b"\x02\x00"),
@@ -95,24 +112,53 @@ def test_avro_resolution_skips_any_unknown_field_and_refuses_every_cut():
         "id": (["null", {"type": "int", "logicalType": "date"}], b"\x02\x80\x01"),
     }
     fields = [{"name": name, "type": kind} for name, (kind, _) in kinds.items()]
-    writer, reader = avro.linked({"type": "record", "name": "lab.Reading", "fields": fields}), avro.linked(READING)
+    writer = {"type": "record", "name": "lab.Reading", "fields": fields}
     body = b"".join(data for _, data in kinds.values())
-    assert avro.decode(ByteReader(body + b"surplus"), writer, reader) == {
-        "id": 64,
-        "sensor": "s",
-        "level": -3.0,
-        "unit": None,
-    }
-    for broken in [body[:length] for length in range(len(body))] + [body[:-3] + b"\x00", body[:-3] + b"\x04"]:
-        with pytest.raises(ValueError):
-            avro.decode(ByteReader(broken), writer, reader)
+    broken = [body[:length] for length in range(len(body))] + [body[:-3] + b"\x00", body[:-3] + b"\x04"]
+    good = {"id": 64, "sensor": "s", "level": -3.0, "unit": None}
+    assert our_avro([body + b"surplus", *broken, body], writer, READING) == [good, *[None] * len(broken), good]
+
+
+def test_avro_skips_any_depth_and_any_number_of_empty_items(spark):
+    chain = record_of("Node", next=["null", "Node"])
+    writer = record_of("Row", chain=chain, nulls={"type": "array", "items": "null"}, id="long")
+    body = b"\x02" * 5_000 + b"\x00" + protobuf.constant_varint(2 * 10**15) + b"\x00\x0e"
+    assert our_avro([body, b"\x00\x00\x02"], writer, record_of("Row", id="long")) == [{"id": 7}, {"id": 1}]
+    assert our_avro([b"\x00"], record_of("Row", again="Row", id="long"), record_of("Row", id="long")) == [None]
+
+
+def test_avro_collections_and_enums_of_a_batch_resolve_as_in_the_java_library(spark):
+    def row(items, symbols, **enum):
+        mood = {"type": "enum", "name": "Mood", "symbols": symbols, **enum}
+        return record_of("Row", lists={"type": "map", "values": {"type": "array", "items": items}}, mood=mood)
+
+    writer, reader = row(["null", "int"], ["A", "B"]), row(["null", "long"], ["B", "C"], default="C")
+    bodies = [
+        b"\x00\x00",
+        b"\x04\x02k\x04\x00\x02\x06\x01\x04\x02\x08\x00\x02j\x00\x00\x02",
+        b"\x02\x02k\x02\x04",
+        b"\x02\x02m\x02\x02\x01\x00\x02\x00\x00\x00\x00",
+    ]
+    expected = [{"lists": {}, "mood": "C"}, {"lists": {"k": [None, 3, 4], "j": []}, "mood": "B"}, None]
+    assert our_avro(bodies, writer, reader) == [java_avro(spark, body, writer, reader) for body in bodies]
+    assert our_avro(bodies, writer, reader)[:3] == expected
+
+
+def test_only_the_schemas_in_use_are_fetched_from_a_large_registry(spark, monkeypatch):
+    monkeypatch.setattr(registry_tables, "MAX_SCHEMAS_IN_USE", 3)
+    registry = spark.range(30_000).selectExpr("id AS schema_id", "'AVRO' AS schema_type")
+    schema = record_of("Row", id="long")
+    decoder = framed.avro_decoder(registry.withColumn("schema_text", F.lit(json.dumps(schema))), schema)
+    assert tuples(decoder(frame(spark, "msg_value binary", [(prefixed(29_999, b"\x02"),)])), "payload.id") == [(1,)]
 
 
 def test_message_indexes_count_only_message_declarations():
     paths = {"Crate": (0,), "Crate.Parcel": (0, 0), "Parcel": (1,), "Parcel.Seal": (1, 0), "Sack": None, "Fake": None}
     assert {name: protobuf.message_indexes(DEPOT, f"depot.{name}") for name in paths} == paths
-    for path in ((0,), (0, 0), (70, 1)):
-        assert protobuf.read_indexes(ByteReader(protobuf.encode_indexes(path))) == path
+    sent = [(0,), (0, 0), (70, 1), (70, 2)]
+    for path in sent:
+        data = Cursors(pa.array(map(protobuf.encode_indexes, sent)))
+        assert protobuf.selects(data, np.arange(len(sent)), path).tolist() == [other == path for other in sent]
 
 
 def test_each_protobuf_failure_has_its_status(spark, tmp_path):
@@ -181,6 +227,33 @@ def test_sample_payments_are_judged_by_their_own_version(spark, sample_dir):
     assert_same_rows(rows_of(wire_formats.wire_json_ingest(spark, sample_dir)), expected)
 
 
+def test_each_version_is_tried_as_the_reader_of_the_sample_payments(spark, sample_dir):
+    writers, counts = registered(sample_dir, "JSON"), {}
+    readers = [row for row in stored_rows(sample_dir, "schema_versions") if row["subject"] == "payments-value"]
+    for row, body in framed_messages(sample_dir, "wire.payments"):
+        try:
+            value = json.loads(body.decode())
+            was_valid = is_valid(value, json.loads(writers[row["schema_id"]]))
+        except (ValueError, KeyError):
+            continue
+        for reader in readers:
+            now = is_valid(value, json.loads(reader["schema_text"]))
+            counts.setdefault((reader["version_no"], row["schema_id"]), Counter())[was_valid, now] += 1
+    expected = [
+        (*pair, seen.total(), seen[True, True] + seen[False, True], seen[True, False], seen[False, True])
+        for pair, seen in counts.items()
+    ]
+    assert any(row[-2] for row in expected)
+    assert tuples(wire_formats.wire_reader_schema_rollout(spark, sample_dir)) == sorted(expected)
+
+
+def test_a_reader_schema_replaces_the_writers(spark):
+    registry = frame(spark, REGISTERED_SCHEMA, [(1, "s", 1, "JSON", '{"required": ["old"]}')])
+    sent = frame(spark, "n int, msg_value binary", enumerate([prefixed(1, b'{"old":1}'), prefixed(1, b'{"new":2}')]))
+    decoded = framed.json_decoder(registry, {"new": "bigint"}, '{"required": ["new"]}')(sent)
+    assert tuples(decoded, "n", "error.error_type", "payload.new") == [(0, "invalid", None), (1, None, 2)]
+
+
 @pytest.fixture(scope="module")
 def accounts():
     values = [(0, "", 0), (1, 'q"\\/\x1f\x7f\n🙂', None), (150, "\x0b" * 130, 1), (-1, "n", -1)]
