@@ -3,6 +3,7 @@
 All listing and writing happens in tasks.
 """
 
+import io
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyarrow import fs, parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sluiceway import files
 from sluiceway.execution import spread
@@ -123,6 +126,7 @@ class Bucket:
             system, root = files.in_task(folder)
 
             def count(name: str) -> int | None:
+                # Arrow reports some damage as OSError too; `confirm_unreadable` tells that from failing storage.
                 try:
                     return parquet.read_metadata(f"{root}/{name}", filesystem=system).num_rows
                 except (pa.ArrowInvalid, OSError):
@@ -131,3 +135,49 @@ class Bucket:
             return pa.array([count(name) for name in names.to_pylist()], pa.int64())
 
         return promised("file")
+
+    def confirm_unreadable(self, objects: DataFrame, schema: StructType) -> None:
+        """Fail unless each of these Parquet objects is itself at fault, so that no storage error passes for damage."""
+        folder, declared = self.folder, to_arrow_schema(schema)
+
+        def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = files.in_task(folder)
+            for batch in batches:
+                for key in batch["object_key"].to_pylist():
+                    with system.open_input_file(f"{root}/{file_name(key)}") as source:
+                        if _reads_as(_WatchedFile(source), declared):
+                            raise OSError(f"{key} is intact, but could not be read a moment ago")
+                yield batch
+
+        objects.select("object_key").mapInArrow(confirm, "object_key string").write.format("noop").mode("append").save()
+
+
+class _WatchedFile(io.RawIOBase):
+    """An open file that remembers whether its storage failed a read."""
+
+    def __init__(self, source: pa.NativeFile):
+        self.source, self.seek, self.tell, self.failure = source, source.seek, source.tell, None
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self.source.read(size)
+        except OSError as error:
+            self.failure = error
+            raise
+
+
+def _reads_as(file: _WatchedFile, declared: pa.Schema) -> bool:
+    """Whether a Parquet file is undamaged, and has the declared type in each of those columns that it has."""
+    try:
+        content = parquet.ParquetFile(file)
+        present = [field for field in content.schema_arrow if field.name in declared.names]
+        for _ in content.iter_batches(columns=[field.name for field in present]):
+            pass
+    except (pa.ArrowException, OSError):
+        if file.failure:
+            raise file.failure from None
+        return False
+    return all(field.type == declared.field(field.name).type for field in present)

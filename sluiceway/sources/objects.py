@@ -5,13 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, require_one_of
-from sluiceway.execution import materialize, observed, side_by_side
+from sluiceway.execution import materialize, new_folder, observed, side_by_side
 from sluiceway.functions.columns import record, with_computed
 from sluiceway.functions.delimited import csv_cells, csv_records
 from sluiceway.functions.text import non_empty, strict_integer
 from sluiceway.operators.mapping import RECORD_POLICIES, column_mapper, failure, json_mapper, lacking
+from sluiceway.operators.ordering import number_rows
+from sluiceway.session import prepare
 from sluiceway.sinks.table import Table
 from sluiceway.sources.bucket import Bucket
 from sluiceway.sources.checkpoints import Checkpoint, SourceIdentity
@@ -20,6 +23,10 @@ from sluiceway.sources.tables import ANY_AGE
 OBJECT_FORMATS = ("jsonl", "csv", "parquet")
 
 
+def _is_filled() -> Column:
+    return F.btrim("value", F.lit(" \t\r")) != ""
+
+
 @dataclass(frozen=True)
 class ObjectSource:
     """The objects whose key starts with `prefix`, read as records of `fields` (name to SQL type).
@@ -46,10 +53,12 @@ class ObjectSource:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.fields.items())
 
+    def identity(self) -> SourceIdentity:
+        return SourceIdentity("objects", self.bucket.folder, {"prefix": self.prefix, "format": self.file_format})
+
     def checkpoint(self, location: str, on_mismatch: str = "fail_closed") -> Checkpoint:
         """The checkpoint of this prefix and format. Its position is the last completed `object_key`."""
-        identity = SourceIdentity("objects", self.bucket.folder, {"prefix": self.prefix, "format": self.file_format})
-        return Checkpoint(self.bucket.spark, location, identity, on_mismatch)
+        return Checkpoint(self.bucket.spark, location, self.identity(), on_mismatch)
 
     def records(self, after: str | None = None) -> DataFrame:
         """`object_key`, `payload` and `error` of every record. Objects up to the key `after` are not opened."""
@@ -59,10 +68,17 @@ class ObjectSource:
         elif self.file_format == "csv":
             decoded = self._decode_csv(self._scan(reader.format("binaryFile"), after))
         else:
-            rows = self._scan(reader.format("parquet").schema(self.schema).option("ignoreCorruptFiles", "true"), after)
+            rows = self._parquet_rows(after)
             decoded = column_mapper({name: name for name in self.fields}, error=lacking(self.required))(rows)
         return decoded.select("object_key", "payload", "error")
 
+    def numbered_lines(self, after: str | None = None) -> DataFrame:
+        """`object_key`, `line_no` and `value` of the lines that are not blank. All lines count, from 1."""
+        scanned = self._scan(self.bucket.spark.read.format("text").option("lineSep", "\n"), after)
+        place = record(split="_metadata.file_block_start", row=F.monotonically_increasing_id())
+        lines = materialize(scanned.select("object_key", place.alias("_line"), "value"))
+        return number_rows(lines, ["object_key"], ["_line"], "line_no").where(_is_filled()).drop("_line")
+
     def stream_lines(self) -> DataFrame:
         """The lines of JSON-lines objects as they arrive, however late; see `decode_lines`."""
         if self.file_format != "jsonl":
@@ -74,7 +90,7 @@ class ObjectSource:
 
     def decode_lines(self, lines: DataFrame) -> DataFrame:
         """Decode the lines in `value` that are not blank."""
-        filled = lines.where(F.btrim("value", F.lit(" \t\r")) != "").withColumn("value", self._decoded("value"))
+        filled = lines.where(_is_filled()).withColumn("value", self._decoded("value"))
         return json_mapper("value", self.fields, required=self.required)(filled)
 
     def load(
@@ -88,10 +104,11 @@ class ObjectSource:
         """
         require_one_of("policy", on_error, RECORD_POLICIES)
         after = self._saved_key(checkpoint)
-        records, listed = side_by_side(
-            target.spark, lambda: materialize(self.records(after)), lambda: self._listed(after)
-        )
+        keep = (lambda rows: rows) if self.file_format == "parquet" else materialize
+        records, listed = side_by_side(target.spark, lambda: keep(self.records(after)), lambda: self._listed(after))
         objects, faults = self._tallied(listed, records)
+        if faults["unreadable"]:
+            self.bucket.confirm_unreadable(objects.where(~F.col("readable")), StructType.fromDDL(self.schema))
 
         stop = faults["first_faulty"] if on_error == "fail_closed" else None
         completed = F.lit(True) if stop is None else F.col("object_key") < stop
@@ -129,6 +146,15 @@ class ObjectSource:
         rows = reader.option("recursiveFileLookup", "true").load(self.bucket.folders(self.prefix))
         return rows.withColumn("object_key", self.bucket.scanned_key()).where(self._is_due(after))
 
+    def _parquet_rows(self, after: str | None) -> DataFrame:
+        """Spark matches Parquet columns by exact name only in a case-sensitive session, so the scan gets its own."""
+        spark, folder = self.bucket.spark, new_folder(self.bucket.spark, "parquet-objects")
+        exact = prepare(spark.newSession())
+        exact.conf.set("spark.sql.caseSensitive", "true")
+        rows = self._scan(exact.read.format("parquet").schema(self.schema).option("ignoreCorruptFiles", "true"), after)
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
     def _listed(self, after: str | None) -> DataFrame:
         listed = self.bucket.listing(self.prefix).where(self._is_due(after))
         if self.file_format == "parquet":

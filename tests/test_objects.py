@@ -157,3 +157,26 @@ def test_a_run_is_partitioned_capped_and_never_overwritten(spark, tmp_path):
     for run_id in ("", "a/b"):
         with pytest.raises(ConfigurationError):
             dataset.export(spark.range(1), run_id)
+
+
+def parquet_file(folder, name, /, **columns):
+    folder.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(pa.table(columns), folder / name)
+
+
+def test_parquet_columns_match_by_their_exact_names(bucket, target, tmp_path):
+    parquet_file(tmp_path / "my bucket/in", "a.parquet", id=[1], NAME=["other"])
+    parquet_file(tmp_path / "my bucket/in", "b.parquet", id=[2], Name=["other"], name=["right"])
+    ObjectSource(bucket, "in/", "parquet", FIELDS).load(target)
+    assert tuples(target.read(), "id", "name") == [(1, None), (2, "right")]
+
+
+def test_a_passing_storage_error_fails_the_load_and_moves_no_checkpoint(bucket, target, tmp_path, monkeypatch):
+    parquet_file(tmp_path / "my bucket/in", "a.parquet", id=[1])
+    source = ObjectSource(bucket, "in/", "parquet", FIELDS)
+    checkpoint, scan = source.checkpoint(str(tmp_path / "checkpoint")), ObjectSource._parquet_rows
+    # Spark passes over a file whose read fails, as it does over a damaged one.
+    monkeypatch.setattr(ObjectSource, "_parquet_rows", lambda *arguments: scan(*arguments).limit(0))
+    with pytest.raises(Exception, match="is intact"):
+        source.load(target, on_error="log_and_continue", checkpoint=checkpoint)
+    assert checkpoint.load() is None
