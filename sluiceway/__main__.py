@@ -14,19 +14,19 @@ from sluiceway.session import build_session
 from sluiceway.transfer import transfer
 
 
-def ready_made_jobs() -> dict[str, Callable]:
-    """By name, the functions in `sluiceway.plans` that need only a session and a folder of tables."""
+def ready_made_jobs(*further: str) -> dict[str, Callable]:
+    """By name, the functions in `sluiceway.plans` that need a session, a folder of tables and `further`."""
     jobs = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
-            if [item.name for item in parameters if item.default is item.empty] == ["spark", "data_dir"]:
+            if [item.name for item in parameters if item.default is item.empty] == ["spark", "data_dir", *further]:
                 jobs[name] = function
     return jobs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = ready_made_jobs()
+    jobs = ready_made_jobs() | ready_made_jobs("key")
     parser = argparse.ArgumentParser("sluiceway", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, else local")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -35,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    run.add_argument("--state", help="a folder from which the job goes on where its last run ended")
+    run.add_argument("--key-file", type=Path, help="a file with the 16, 24 or 32 bytes of the job's encryption key")
     commands.add_parser("transfer", help="run transfers").add_argument(
         "config", nargs="+", type=Path, help="JSON files"
     )
@@ -45,13 +47,22 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
 
-    spark = build_session(options.master)
     if options.command == "transfer":
-        transfer(spark, *[json.loads(path.read_text()) for path in options.config]).show(len(options.config))
-    elif options.output:
-        jobs[options.job](spark, options.data_dir).write.parquet(options.output)
+        configs = [json.loads(path.read_text()) for path in options.config]
+        transfer(build_session(options.master), *configs).show(len(configs))
+        return
+
+    given = {"state_dir": options.state, "key": options.key_file and options.key_file.read_bytes()}
+    arguments = {name: value for name, value in given.items() if value is not None}
+    try:
+        inspect.signature(jobs[options.job]).bind(None, options.data_dir, **arguments)
+    except TypeError as problem:
+        parser.error(f"{options.job}: {problem}")
+    result = jobs[options.job](build_session(options.master), options.data_dir, **arguments)
+    if options.output:
+        result.write.parquet(options.output)
     else:
-        jobs[options.job](spark, options.data_dir).show()
+        result.show()
 
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""What a log consumer does about a message that it cannot decode."""
+"""What a consumer does about a log message or stream entry that it cannot decode."""
 
 from dataclasses import dataclass
 
@@ -82,3 +82,7 @@ class PoisonPolicy:
             {**partition, "offset": stop.stopped_at, "error": stop.stop_reason},
             {**partition, "commit_offset": stop.commit_offset},
         )
+
+
+# Counts what cannot be decoded, and goes on without it.
+PASS_OVER = PoisonPolicy("log_and_continue")

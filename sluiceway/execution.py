@@ -61,10 +61,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows), observation.get["rows"]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's guess at the size of rows that are read from files; it runs no job."""
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to idle cores before costly work on each row. A large one is never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     tasks = min(cores, size // LEAST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * ROW_GROUP_BYTES else rows
 

@@ -5,17 +5,23 @@ Saved offsets are frames of `topic`, `partition_no` and `saved_offset`, the last
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from sluiceway.execution import materialize
+from sluiceway.execution import collect_bounded, materialize
 from sluiceway.functions import json_values as js
-from sluiceway.functions.columns import ColumnOrName, named, present_elements, record, unnest, with_computed
+from sluiceway.functions.columns import ColumnOrName, any_of, named, present_elements, record, unnest, with_computed
 from sluiceway.operators.keyed import stacked
 from sluiceway.operators.ordering import with_preceding
 from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
 
 BACKLOG_RANGE_BITS = 10
+# Offsets are fetched into the session only as a row per partition, and for no more than this.
+MAX_PARTITIONS = 200_000
+# The bounds of up to this many partitions are written into the scan; those of more are applied by a join.
+PUSHED_PARTITIONS = 128
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -67,21 +73,46 @@ def assigned_positions(positions: ColumnOrName) -> Column:
     return F.filter(_last_per_partition(placed), lambda item: ~item["revoked"].eqNullSafe(True))
 
 
-def after_offsets(messages: DataFrame, saved: DataFrame) -> DataFrame:
-    """The messages beyond the saved offsets, with `saved_offset`. Partitions without one are read whole."""
-    joined = messages.join(saved.select(*LOG_PARTITION, "saved_offset"), LOG_PARTITION, "left")
-    return joined.where(F.col("saved_offset").isNull() | (F.col("log_offset") > F.col("saved_offset")))
+def _fetched(bounds: DataFrame) -> tuple[list[dict], DataFrame]:
+    """A frame with one row per partition, as rows in the session and as a constant table to broadcast."""
+    rows = [row.asDict() for row in collect_bounded(bounds, MAX_PARTITIONS, "partitions")]
+    table = pa.Table.from_pylist(rows, to_arrow_schema(bounds.schema))
+    return rows, F.broadcast(bounds.sparkSession.createDataFrame(table))
+
+
+def _is_partition(row: dict) -> Column:
+    return (F.col("topic") == row["topic"]) & (F.col("partition_no") == row["partition_no"])
+
+
+def after_offsets(messages: DataFrame, saved: DataFrame, offset: str = "log_offset") -> DataFrame:
+    """The messages beyond the saved offsets, with `saved_offset`. Partitions without one are read whole.
+
+    The offsets become a constant filter, so the scan skips the files that lie before them.
+    """
+    rows, saved = _fetched(saved.select(*LOG_PARTITION, "saved_offset").dropna())
+    if len(rows) <= PUSHED_PARTITIONS:
+        messages = messages.where(~any_of(_is_partition(row) & (F.col(offset) <= row["saved_offset"]) for row in rows))
+    joined = messages.join(saved, LOG_PARTITION, "left")
+    return joined.where(F.col("saved_offset").isNull() | (F.col(offset) > F.col("saved_offset")))
 
 
 def within_windows(messages: DataFrame, windows: DataFrame) -> DataFrame:
     """The messages of the listed partitions from `start_offset` up to, not including, `end_offset`.
 
-    A null `end_offset` leaves the window open.
+    A null `end_offset` leaves the window open. The windows become a constant filter that reaches the scan.
     """
-    offset = F.col("log_offset")
-    inside = (offset >= F.col("start_offset")) & (F.col("end_offset").isNull() | (offset < F.col("end_offset")))
-    bounds = windows.select(*LOG_PARTITION, "start_offset", "end_offset")
-    return messages.join(bounds, LOG_PARTITION).where(inside).select(*messages.columns)
+
+    def inside(start: Column, end: Column) -> Column:
+        return (F.col("log_offset") >= start) & (end.isNull() | (F.col("log_offset") < end))
+
+    placed = [*LOG_PARTITION, "start_offset"]
+    rows, bounds = _fetched(windows.select(*placed, "end_offset").dropna(subset=placed))
+    if len(rows) <= PUSHED_PARTITIONS:
+        each = (_is_partition(row) & inside(F.lit(row["start_offset"]), F.lit(row["end_offset"])) for row in rows)
+        return messages.where(any_of(each))
+    late_enough = messages.where(F.col("log_offset") >= min(row["start_offset"] for row in rows))
+    matched = late_enough.join(bounds, LOG_PARTITION).where(inside(F.col("start_offset"), F.col("end_offset")))
+    return matched.select(*messages.columns)
 
 
 def log_extent(messages: DataFrame) -> DataFrame:

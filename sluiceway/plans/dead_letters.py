@@ -1,6 +1,5 @@
 """Jobs that store, protect, publish and replay dead letters."""
 
-import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,18 @@ from sluiceway.execution import materialize, side_by_side, spread
 from sluiceway.functions.columns import named
 from sluiceway.functions.messages import header_text
 from sluiceway.functions.text import non_empty
+from sluiceway.operators.keyed import stacked
 from sluiceway.operators.mapping import json_mapper
 from sluiceway.operators.offsets import distinct_messages, log_extent, within_windows
 from sluiceway.plans.domain import LOADER
 from sluiceway.plans.run import Run
-from sluiceway.schemas import LETTER_FIELDS, LETTER_JSON_FIELDS
+from sluiceway.schemas import LETTER_FIELDS, LETTER_JSON_FIELDS, LOG_POSITION
+from sluiceway.sinks.dataset import Dataset
 from sluiceway.sinks.log import StoredLog
 from sluiceway.sources.log import Subscription
 from sluiceway.streaming.backlog import follow_backlog
+from sluiceway.transfer import transfer
+from sluiceway.transfer.sources import STORED_LETTER
 
 LETTER_TOPIC = "deadletters"
 
@@ -79,11 +82,14 @@ def dlq_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The letters that are still live in the dead-letter log, as far as it reached when the job started."""
     run = Run(spark, data_dir, "dlq_log_compaction")
     log = _letter_log(run)
-    events = materialize(decode_events(distinct_messages(within_windows(log, run.store("extent", log_extent(log))))))
+    events = decode_events(distinct_messages(within_windows(log, log_extent(log))))
+    # Only the quarantine needs the key and the headers of a message.
+    unreadable = F.col("letter_key").isNull()
+    events = materialize(events.withColumns({name: F.when(unreadable, F.col(name)) for name in ("msg_key", "headers")}))
     live, _ = side_by_side(
         spark,
         lambda: run.store("live_letters", letters_of(live_events(events))),
-        lambda: run.store("quarantine", events.where(F.col("letter_key").isNull()).select(*log.columns, "form")),
+        lambda: run.store("quarantine", events.where(unreadable).select(*log.columns, "form")),
     )
     return live.select(
         "partition_no", "log_offset", "storage_key", "job_name", "stage", "error_type", "attempt", "max_attempts"
@@ -105,17 +111,29 @@ def dlq_log_replay(
     )
 
 
-def dlq_log_encrypted_scan(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+def dlq_log_encrypted_scan(spark: SparkSession, data_dir: str, key: bytes, key_id: str = "k1") -> DataFrame:
     """Publish the letters to a log encrypted, and read back with the key those that are live."""
     run = Run(spark, data_dir, "dlq_log_encrypted_scan")
-    log = LetterLog(StoredLog(spark, run.path("log")), LETTER_TOPIC, Encryption(key or secrets.token_bytes(32), "k1"))
+    log = LetterLog(StoredLog(spark, run.path("log")), LETTER_TOPIC, Encryption(key, key_id))
     log.put(with_letter_keys(_letters(run), "letter_id"), ["letter_id"])
     return log.live().select(*[name for name in LETTER_FIELDS if name not in LETTER_JSON_FIELDS])
 
 
-def stream_dlq_backlog(spark: SparkSession, data_dir: str, job_name: str = LOADER) -> DataFrame:
+def dlq_sealed_log_scan(spark: SparkSession, data_dir: str, key: bytes, key_id: str = "k1") -> DataFrame:
+    """The live letters of a log that another producer encrypted. Events that the key does not open are quarantined."""
+    run = Run(spark, data_dir, "dlq_sealed_log_scan")
+    log = run.read("sealed_log").withColumn("topic", F.lit(LETTER_TOPIC))
+    events = materialize(decode_events(distinct_messages(log), Encryption(key, key_id)))
+    run.table("quarantine").append(events.where(F.col("letter_key").isNull()).select(*log.columns, "form"))
+    live = run.store("live_letters", letters_of(live_events(events), "form"))
+    return live.select("partition_no", "log_offset", "storage_key", "form", "job_name", "stage", "attempt")
+
+
+def stream_dlq_backlog(
+    spark: SparkSession, data_dir: str, job_name: str = LOADER, state_dir: str | None = None
+) -> DataFrame:
     """Follow the dead-letter log and count its events, its live letters and those a job could replay."""
-    run = Run(spark, data_dir, "stream_dlq_backlog")
+    run = Run(spark, data_dir, "stream_dlq_backlog", state_dir)
     figures = run.table("figures")
     follow_backlog(
         run.stream("log_messages"),
@@ -193,10 +211,10 @@ def dlq_redacted_store(
     return store.read().select("letter_id", "masked_fields", "masked_headers", "record")
 
 
-def dlq_encrypted_store(spark: SparkSession, data_dir: str, key: bytes | None = None, key_id: str = "k1") -> DataFrame:
-    """Store the letters encrypted, and show each as stored and as decrypted. Without a key, one is made for the run."""
+def dlq_encrypted_store(spark: SparkSession, data_dir: str, key: bytes, key_id: str = "k1") -> DataFrame:
+    """Store the letters encrypted, and show each as stored and as decrypted."""
     run = Run(spark, data_dir, "dlq_encrypted_store")
-    store = LetterTable(spark, run.path("letters"), Encryption(key or secrets.token_bytes(32), key_id))
+    store = LetterTable(spark, run.path("letters"), Encryption(key, key_id))
     store.load(_letters(run))
     stored = store.table.read().withColumns(
         {
@@ -236,3 +254,24 @@ def dlq_layout_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
         "attempt",
         "max_attempts",
     )
+
+
+def dlq_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the letters as JSON-lines objects, restore them into each kind of store, and list what each holds."""
+    run = Run(spark, data_dir, "dlq_archive_restore")
+    Dataset(spark, run.path("bucket/archive"), "jsonl").export(_letters(run), "letters")
+    source = {"name": "objects", "path": run.path("bucket"), "prefix": "archive/", "schema": STORED_LETTER}
+    sinks = [{"name": "dlq_table"}, {"name": "dlq_keyed_store"}, {"name": "dlq_log", "topic": LETTER_TOPIC}]
+    configs = [{"source": source, "sink": {**sink, "path": run.path(sink["name"])}} for sink in sinks]
+    run.report("restore", {summary.sink_name: summary.asDict() for summary in transfer(spark, *configs).collect()})
+
+    log = StoredLog(spark, run.path("dlq_log"))
+    ids = log.read().select(*LOG_POSITION, header_text("letter_id").cast("bigint").alias("letter_id"))
+    stores = {
+        "dlq_table": LetterTable(spark, run.path("dlq_table")).read(),
+        "dlq_keyed_store": IndexedLetters(spark, run.path("dlq_keyed_store")).read(),
+        "dlq_log": LetterLog(log, LETTER_TOPIC).live().join(ids, LOG_POSITION),
+    }
+    shown = ["job_name", "run_id", "stage", "error_type", "error_message", "created_at", "attempt", "max_attempts"]
+    fields = [F.col(name).cast(LETTER_FIELDS[name]) for name in shown]
+    return stacked(held.select(F.lit(name).alias("store_name"), "letter_id", *fields) for name, held in stores.items())

@@ -99,3 +99,11 @@ SELECT letter_id, coalesce(source_name, '') AS source_text, coalesce(max_attempt
         AS record_text,
     nullif(source_name, '') AS source_name, nullif(middleware, '') AS middleware, created_at, attempt, max_attempts
 FROM dead_letters"""
+
+_SHOWN = "letter_id, job_name, run_id, stage, error_type, error_message, created_at, attempt, max_attempts"
+RESTORED_LETTERS = f"""
+SELECT 'dlq_table' AS store_name, {_SHOWN}
+FROM (SELECT min(letter_id) AS letter_id, * EXCLUDE (letter_id, storage_key) FROM dead_letters GROUP BY ALL)
+UNION ALL SELECT unnest(['dlq_keyed_store', 'dlq_log']), {_SHOWN}
+FROM (SELECT * FROM dead_letters
+    QUALIFY coalesce(storage_key, '') = '' OR letter_id = max(letter_id) OVER (PARTITION BY storage_key))"""

@@ -1,11 +1,14 @@
 """Jobs over entry streams and the events of their consumer groups."""
 
+from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.messages import entry_fields, entry_text
+from sluiceway.deadletters.poison import PASS_OVER, POISON_POLICIES, PoisonPolicy
+from sluiceway.errors import RecordFailure
+from sluiceway.functions.messages import entry_delivery_key, entry_fields, entry_order, entry_text
 from sluiceway.functions.text import strict_integer
 from sluiceway.operators.entries import (
     GROUP_ENTRY,
@@ -16,13 +19,16 @@ from sluiceway.operators.entries import (
     readable_fields,
     reclaim,
 )
+from sluiceway.operators.keyed import stacked
 from sluiceway.operators.mapping import Mapper, column_mapper, lacking
 from sluiceway.plans.domain import AS_OF
 from sluiceway.plans.run import Run
 from sluiceway.schemas import ENTRY_POSITION
 from sluiceway.sinks.stores import KeyValueStore
-from sluiceway.sources.entries import EntryReader
+from sluiceway.sources.checkpoints import Checkpoint
+from sluiceway.sources.entries import EntryReader, entry_source
 from sluiceway.streaming.entry_delivery import EntryConsumer, follow_groups
+from sluiceway.streaming.jobs import Backfill
 from sluiceway.streaming.ledgers import Acknowledgements
 
 CONSUMER_GROUP = "loaders"
@@ -40,12 +46,13 @@ def _entry_decoder(*required: str) -> Mapper:
 
 def _consumer(run: Run, decoder: Mapper) -> EntryConsumer:
     acknowledgements = Acknowledgements(run.spark, run.path("acknowledgements"))
-    return EntryConsumer(run.stream("stream_entries"), CONSUMER_GROUP, decoder, acknowledgements, run.path("offsets"))
+    entries = run.stream("stream_entries")
+    return EntryConsumer(entries, CONSUMER_GROUP, decoder, acknowledgements, run.path("offsets"), policy=PASS_OVER)
 
 
-def entries_to_table_with_acks(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_to_table_with_acks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One row per entry that has an id and a whole quantity. Entries are acknowledged once they are stored."""
-    run = Run(spark, data_dir, "entries_to_table_with_acks")
+    run = Run(spark, data_dir, "entries_to_table_with_acks", state_dir)
     consumer, target = _consumer(run, _entry_decoder("id", "qty")), run.keyed_table("entries", ["delivery_key"])
     transform = {"entity": "payload.id", "qty": "payload.qty", "note": "payload.note"}
     consumer.to_table(transform, target).drain_with_restart()
@@ -53,9 +60,9 @@ def entries_to_table_with_acks(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read().select("delivery_key", *transform)
 
 
-def entries_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def entries_to_keyed_store(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """A key-value store with the latest entry per id, across all streams."""
-    run = Run(spark, data_dir, "entries_to_keyed_store")
+    run = Run(spark, data_dir, "entries_to_keyed_store", state_dir)
     consumer, store = _consumer(run, _entry_decoder("id")), KeyValueStore(spark, run.path("store"))
     transform = {"store_key": "payload.id", "qty_text": "payload.qty_text", "note": "payload.note"}
     consumer.to_store(transform, store).drain_with_restart()
@@ -63,10 +70,56 @@ def entries_to_keyed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("store_key", "delivery_key", "qty_text", "note", F.col("writes").alias("written"))
 
 
-def entries_resume_after_id(spark: SparkSession, data_dir: str, saved_id: str = "1742428800000-9") -> DataFrame:
+def entries_failure_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the entries under each failure policy, and tell from the stored tables what became of those reached."""
+    run = Run(spark, data_dir, "entries_failure_policies")
+    backfill = Backfill(run.read("stream_entries"), entry_order()["millis"], run.path("landing"))
+    targets = {name: run.keyed_table(f"{name}/entries", ["delivery_key"]) for name in POISON_POLICIES}
+    consumers = {
+        name: EntryConsumer(
+            backfill.stream(),
+            CONSUMER_GROUP,
+            _entry_decoder("id", "qty"),
+            Acknowledgements(spark, run.path(f"{name}/acknowledgements")),
+            run.path(f"{name}/offsets"),
+            policy=PoisonPolicy(name, run.inbox(f"{name}/dead_letters")),
+        )
+        for name in POISON_POLICIES
+    }
+    # Every stop is reported below.
+    with suppress(RecordFailure):
+        backfill.run(*[consumers[name].to_table({"qty": "payload.qty"}, targets[name]) for name in POISON_POLICIES])
+
+    traces = []
+    for name, consumer in consumers.items():
+        key = entry_delivery_key().alias("delivery_key")
+        found = {"row": targets[name].read(), "ack": consumer.acknowledgements.table.read().select(key)}
+        if consumer.policy.keeps_letters:
+            found["letter"] = consumer.policy.inbox.read().selectExpr("storage_key AS delivery_key")
+        if failure := consumer.failure():
+            found["stop"] = consumer.stops.read().select(key)
+            run.report(name, {"stopped_at": failure.record, "checkpoint": failure.checkpoint})
+        traces += [rows.withColumns({"policy": F.lit(name), "trace": F.lit(trace)}) for trace, rows in found.items()]
+    outcome = "CASE WHEN any(trace = 'row') THEN 'delivered' WHEN any(trace = 'stop') THEN 'stopped' ELSE 'dropped' END"
+    return (
+        stacked(traces)
+        .groupBy("policy", "delivery_key")
+        .agg(
+            F.expr(outcome).alias("outcome"),
+            F.max("qty").alias("qty"),
+            F.expr("any(trace = 'letter') AS dead_lettered"),
+            F.expr("any(trace = 'ack') AS acknowledged"),
+        )
+    )
+
+
+def entries_resume_after_id(
+    spark: SparkSession, data_dir: str, saved_id: str = "1742428800000-9", state_dir: str | None = None
+) -> DataFrame:
     """The entries of every stream that follow a saved id, numbered in the order and batches of their read."""
-    run = Run(spark, data_dir, "entries_resume_after_id")
-    reader = EntryReader(run.table("checkpoint"), CONSUMER_GROUP, "worker-0", start_after=saved_id)
+    run = Run(spark, data_dir, "entries_resume_after_id", state_dir)
+    checkpoint = Checkpoint(spark, run.path("checkpoint"), entry_source(run.source_path("stream_entries")))
+    reader = EntryReader(checkpoint, CONSUMER_GROUP, "worker-0", start_after=saved_id)
     entries, target = run.read("stream_entries"), run.table("entries")
     figures = reader.read_into(entries, target)
     run.report("resume", {**figures, "left_for_next_run": reader.unread(entries).count()})
@@ -99,9 +152,9 @@ def poison_loop_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return poison_loops(Run(spark, data_dir, "poison_loop_detection").read("stream_deliveries"))
 
 
-def stream_pending_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_entries(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Follow the groups' events and tell how many entries each has delivered, acknowledged and pending."""
-    run = Run(spark, data_dir, "stream_pending_entries")
+    run = Run(spark, data_dir, "stream_pending_entries", state_dir)
     progress = run.keyed_table("progress", GROUP_ENTRY)
     follow_groups(
         run.stream("stream_deliveries"), progress=progress, checkpoint=run.path("offsets")

@@ -67,3 +67,16 @@ SELECT stream_name, group_name, count(*) FILTER (was_delivered) AS delivered,
     count(*) FILTER (is_done) AS acknowledged, count(*) FILTER (was_delivered AND NOT is_done) AS pending,
     arg_min(message_id, {id_order()}) FILTER (was_delivered AND NOT is_done) AS oldest_pending_id
 FROM entries GROUP BY stream_name, group_name"""
+
+ENTRY_OUTCOMES_BY_POLICY = f"""
+WITH judged AS (
+    SELECT *, entity IS NOT NULL AND qty IS NOT NULL AS is_good, {id_order()} AS place,
+        unnest(['fail_closed', 'log_and_continue', 'dlq_and_continue', 'dlq_and_fail_closed']) AS policy
+    FROM {_ENTRIES})
+SELECT policy, delivery_key,
+    CASE WHEN is_good THEN 'delivered' WHEN policy LIKE '%continue' THEN 'dropped' ELSE 'stopped' END AS outcome,
+    CASE WHEN is_good THEN qty END AS qty, NOT is_good AND policy LIKE 'dlq%' AS dead_lettered,
+    outcome <> 'stopped' AS acknowledged
+FROM judged
+QUALIFY policy LIKE '%continue'
+    OR coalesce(place <= min(place) FILTER (NOT is_good) OVER (PARTITION BY stream_name), true)"""

@@ -1,6 +1,6 @@
 """What the extract jobs return, in DuckDB's SQL."""
 
-from sluiceway.plans.common_sql import json_object, string_at
+from sluiceway.plans.common_sql import id_order, json_object, string_at
 
 _PREFERENCES = f"(SELECT *, {json_object('prefs')} AS doc FROM accounts)"
 
@@ -52,3 +52,26 @@ SELECT source_name, sink_name, count(*) AS consumed, count(*) - count(record_key
     if(sink_name IN ('dataset', 'log'), count(record_key), count(DISTINCT record_key)) AS stored
 FROM (SELECT *, unnest(['table', 'keyed_store', 'dataset', 'log']) AS sink_name FROM records)
 GROUP BY source_name, sink_name"""
+
+DELIVERIES_AFTER_SOURCE_CHANGE = f"""
+WITH messages AS (
+    SELECT topic, coalesce(log_offset > max(log_offset) FILTER (topic = 'trips') OVER same, true) AS is_beyond
+    FROM (SELECT DISTINCT topic, partition_no, log_offset FROM log_messages)
+    WINDOW same AS (PARTITION BY topic, partition_no)),
+entries AS (
+    SELECT stream_name, coalesce(id > max(id) FILTER (stream_name = 'badges') OVER (), true) AS is_beyond
+    FROM (SELECT DISTINCT stream_name, {id_order()} AS id FROM stream_entries)),
+sources AS (
+    SELECT 'log' AS source_kind, 'password' AS change_kind, count(*) AS total, count(*) FILTER (is_beyond) AS beyond
+    FROM messages WHERE topic = 'trips'
+    UNION ALL SELECT 'log', 'input', count(*), count(*) FILTER (is_beyond)
+    FROM messages WHERE topic IN ('trips', 'profiles')
+    UNION ALL SELECT 'entries', 'password', count(*), count(*) FILTER (is_beyond)
+    FROM entries WHERE stream_name = 'badges'
+    UNION ALL SELECT 'entries', 'input', count(*), count(*) FILTER (is_beyond) FROM entries WHERE stream_name = 'carts')
+SELECT source_kind, change_kind, policy,
+    CASE WHEN change_kind = 'password' THEN 'resume'
+        WHEN policy = 'fail_closed' THEN 'error' ELSE policy END AS decision,
+    CASE decision WHEN 'error' THEN 0 WHEN 'reset' THEN total ELSE beyond END AS delivered,
+    total - delivered AS undelivered
+FROM (SELECT *, unnest(['fail_closed', 'reset', 'allow']) AS policy FROM sources)"""

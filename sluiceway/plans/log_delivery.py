@@ -5,28 +5,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway.deadletters.log import LetterLog
 from sluiceway.deadletters.poison import PoisonPolicy
+from sluiceway.deadletters.records import restore_messages
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import present_elements
 from sluiceway.functions.messages import header_text, log_delivery_key, text_headers
+from sluiceway.functions.text import utf8_text
+from sluiceway.operators.mapping import column_mapper, lacking
 from sluiceway.operators.routing import Route
-from sluiceway.plans.domain import LOADER, PROFILES, copy_of_accounts, profile_decoder
+from sluiceway.plans.domain import LOADER, PROFILES, copy_of_accounts, profile_decoder, profile_event
 from sluiceway.plans.run import Run
 from sluiceway.sinks.log import StoredLog
 from sluiceway.sinks.stores import PUSH_MODES, CappedLists, KeyValueStore
-from sluiceway.streaming.log_delivery import log_to_entries, log_to_log, log_to_store, log_to_table
+from sluiceway.sources.log import Subscription
+from sluiceway.sources.tables import TableStream
+from sluiceway.streaming.ledgers import ledger_of
+from sluiceway.streaming.log_delivery import forward_letters, log_to_entries, log_to_log, log_to_store, log_to_table
 
 
-def log_to_table_delivery(spark: SparkSession, data_dir: str, poison_policy: str = "dlq_and_continue") -> DataFrame:
+def log_to_table_delivery(
+    spark: SparkSession, data_dir: str, poison_policy: str = "dlq_and_continue", state_dir: str | None = None
+) -> DataFrame:
     """One row per profile message, keyed by its place in the log so that no replay can add a second."""
-    run = Run(spark, data_dir, "log_to_table_delivery")
+    run = Run(spark, data_dir, "log_to_table_delivery", state_dir)
     target = run.keyed_table("profile_events", ["delivery_key"])
-    transform = {
-        "account_id": "payload.id",
-        "display_name": F.upper("payload.name"),
-        "tenant": header_text("tenant"),
-        "event_type": header_text("event_type"),
-    }
+    transform = profile_event()
     log_to_table(
         run.stream("log_messages"),
         PROFILES,
@@ -40,9 +44,9 @@ def log_to_table_delivery(spark: SparkSession, data_dir: str, poison_policy: str
     return target.read().select("delivery_key", *transform, *origin)
 
 
-def log_to_table_by_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_to_table_by_business_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The accounts, each named after its newest profile message; unknown ids become new accounts."""
-    run = Run(spark, data_dir, "log_to_table_by_business_key")
+    run = Run(spark, data_dir, "log_to_table_by_business_key", state_dir)
     accounts = copy_of_accounts(run)
     log_to_table(
         run.stream("log_messages"),
@@ -56,14 +60,17 @@ def log_to_table_by_business_key(spark: SparkSession, data_dir: str) -> DataFram
     return accounts.read().select("account_id", "display_name", "plan_name", "delivery_key")
 
 
-def log_to_keyed_store(spark: SparkSession, data_dir: str, ttl: timedelta = timedelta(hours=24)) -> DataFrame:
+def log_to_keyed_store(
+    spark: SparkSession, data_dir: str, ttl: timedelta = timedelta(hours=24), state_dir: str | None = None
+) -> DataFrame:
     """A key-value store with the newest value per message key, which expires `ttl` after it was produced."""
-    run = Run(spark, data_dir, "log_to_keyed_store")
+    run = Run(spark, data_dir, "log_to_keyed_store", state_dir)
     store = KeyValueStore(spark, run.path("store"))
     job = log_to_store(
         run.stream("log_messages"), PROFILES, store=store, mode="set", ttl=ttl, checkpoint=run.path("offsets")
     )
     job.drain_with_restart()
+    run.report("messages", ledger_of(store).totals())
     return store.read().select(
         "store_key",
         "store_value",
@@ -73,18 +80,22 @@ def log_to_keyed_store(spark: SparkSession, data_dir: str, ttl: timedelta = time
     )
 
 
-def log_to_capped_lists(spark: SparkSession, data_dir: str, max_length: int = 20) -> DataFrame:
+def log_to_capped_lists(
+    spark: SparkSession, data_dir: str, max_length: int = 20, state_dir: str | None = None
+) -> DataFrame:
     """The newest values per message key, indexed as a head-first and as a tail-first list."""
-    run = Run(spark, data_dir, "log_to_capped_lists")
+    run = Run(spark, data_dir, "log_to_capped_lists", state_dir)
     lists = CappedLists(spark, run.path("lists"), max_length)
     job = log_to_store(run.stream("log_messages"), PROFILES, store=lists, mode="push", checkpoint=run.path("offsets"))
     job.drain_with_restart()
     return lists.indexed(PUSH_MODES).select("push_mode", "store_key", "list_index", F.col("store_value").alias("item"))
 
 
-def log_to_entry_streams(spark: SparkSession, data_dir: str, max_length: int = 100) -> DataFrame:
+def log_to_entry_streams(
+    spark: SparkSession, data_dir: str, max_length: int = 100, state_dir: str | None = None
+) -> DataFrame:
     """The fields of the newest profile messages, kept as one capped stream of entries per tenant."""
-    run = Run(spark, data_dir, "log_to_entry_streams")
+    run = Run(spark, data_dir, "log_to_entry_streams", state_dir)
     streams = CappedLists(spark, run.path("streams"), max_length)
     tenant = F.coalesce(header_text("tenant"), F.lit("default"))
     job = log_to_entries(
@@ -96,9 +107,11 @@ def log_to_entry_streams(spark: SparkSession, data_dir: str, max_length: int = 1
     return fields.select("delivery_key", "field_name", "stream_name", "field_value", "field_json")
 
 
-def log_to_log_transactional(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+def log_to_log_transactional(
+    spark: SparkSession, data_dir: str, partitions: int = 4, state_dir: str | None = None
+) -> DataFrame:
     """Profiles republished exactly once, each to the topic that its event type names."""
-    run = Run(spark, data_dir, "log_to_log_transactional")
+    run = Run(spark, data_dir, "log_to_log_transactional", state_dir)
     output = StoredLog(spark, run.path("output"), partitions)
     route = Route(
         "profiles.out",
@@ -125,3 +138,51 @@ def log_to_log_transactional(spark: SparkSession, data_dir: str, partitions: int
         F.from_json(F.col("msg_value").cast("string"), "name STRING")["name"].alias("out_name"),
         F.unix_millis("msg_ts").alias("timestamp_ms"),
     )
+
+
+def chained_log_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    relay_policy: str = "dlq_and_continue",
+    cache_policy: str = "dlq_and_continue",
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Relay the good profiles to a log, cache that log by key, and forward both jobs' dead letters to a third log.
+
+    Every message is accounted for: under the key that it was cached for, or as a letter of either job.
+    """
+    run = Run(spark, data_dir, "chained_log_jobs", state_dir)
+    relayed, store, inbox = StoredLog(spark, run.path("relayed")), KeyValueStore(spark, run.path("store")), run.inbox()
+    letter_log = LetterLog(StoredLog(spark, run.path("letter_log")), "deadletters")
+    origin = text_headers(source_key=log_delivery_key(), source_offset="log_offset", source_partition="partition_no")
+    route = Route("relayed", F.col("msg_value"), key=F.col("msg_key"), headers=origin, timestamp=F.col("msg_ts"))
+    order = {name: header_text(name).cast("bigint") for name in ("source_offset", "source_partition")}
+    cached = {"store_key": utf8_text("msg_key"), "store_value": "msg_value", "source_key": header_text("source_key")}
+
+    log_to_log(
+        run.stream("log_messages"),
+        PROFILES,
+        decoder=profile_decoder(),
+        route=route,
+        output=relayed,
+        poison=PoisonPolicy(relay_policy, inbox, "relay"),
+        checkpoint=run.path("relay_offsets"),
+    ).drain_with_restart()
+    log_to_store(
+        TableStream(relayed.table),
+        Subscription([route.topic]),
+        store=store,
+        mode="set",
+        decoder=column_mapper(cached | order, error=lacking(["store_key"])),
+        order_by=list(order),
+        poison=PoisonPolicy(cache_policy, inbox, "cache"),
+        checkpoint=run.path("cache_offsets"),
+    ).drain_with_restart()
+    forward_letters(inbox, letter_log, run.path("letter_offsets")).drain_with_restart()
+    run.report("messages", {"relay": ledger_of(relayed.table).totals(), "cache": ledger_of(store).totals()})
+
+    refused = restore_messages(letter_log.live(), F.substring_index("job_name", ":", -1).alias("job"))
+    source_key = F.when(F.col("job") == "cache", header_text("source_key")).otherwise(log_delivery_key())
+    letters = refused.select(source_key, F.concat("job", F.lit("_letter")), "msg_key", "msg_value", F.lit(1))
+    keys = store.read().selectExpr("source_key", "'store'", "binary(store_key)", "store_value", "writes")
+    return keys.union(letters).toDF("source_key", "place", "msg_key", "msg_value", "messages")

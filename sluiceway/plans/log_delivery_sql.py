@@ -44,3 +44,12 @@ REPUBLISHED_PROFILES = f"""
 SELECT delivery_key AS source_key, coalesce(nullif({header("event_type")}, ''), 'profiles.out') AS out_topic,
     ((id % 4 + 4) % 4)::INT AS out_partition, id::VARCHAR AS out_key, name AS out_name, {EPOCH_MILLIS} AS timestamp_ms
 FROM {PROFILES} WHERE is_good"""
+
+CACHED_AND_REFUSED_PROFILES = f"""
+WITH placed AS (
+    SELECT *, CASE WHEN NOT is_good THEN 'relay_letter' WHEN {utf8("msg_key")} IS NULL THEN 'cache_letter'
+        ELSE 'store' END AS place
+    FROM {PROFILES})
+SELECT delivery_key AS source_key, place, msg_key, msg_value, 1 AS messages FROM placed WHERE place <> 'store'
+UNION ALL SELECT delivery_key, place, msg_key, msg_value, count(*) OVER (PARTITION BY msg_key)
+FROM placed WHERE place = 'store' QUALIFY row_number() OVER (PARTITION BY msg_key {NEWEST_FIRST}) = 1"""

@@ -13,10 +13,10 @@ from sluiceway.execution import materialize, side_by_side, spread
 from sluiceway.functions import json_values as js
 from sluiceway.functions.columns import named, record
 from sluiceway.functions.messages import log_delivery_key
-from sluiceway.functions.text import utf8_text
+from sluiceway.functions.text import strict_integer, utf8_text
 from sluiceway.operators.batching import decode_in_batches, pack_requests
 from sluiceway.operators.keyed import stacked
-from sluiceway.operators.mapping import json_mapper
+from sluiceway.operators.mapping import column_mapper, lacking
 from sluiceway.operators.offsets import (
     assigned_positions,
     checkpoint_offsets,
@@ -26,9 +26,10 @@ from sluiceway.operators.offsets import (
 )
 from sluiceway.operators.ordering import number_rows
 from sluiceway.operators.routing import apply_overrides, json_override
-from sluiceway.plans.domain import LOADER, PROFILES, profile_decoder
+from sluiceway.plans.domain import LOADER, PROFILES, profile_decoder, profile_event
 from sluiceway.plans.run import Run
 from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
+from sluiceway.sources.checkpoints import SourceIdentity
 from sluiceway.sources.log import SavedOffsets, drain
 from sluiceway.streaming.log_delivery import resume_log, upsert_delivered
 
@@ -42,7 +43,7 @@ def _latest_report(run: Run, job_name: str, column: str) -> DataFrame:
 def log_resume_from_checkpoint(spark: SparkSession, data_dir: str, job_name: str = LOADER) -> DataFrame:
     """The profile messages that a consumer still has to read after the checkpoint it last reported."""
     run = Run(spark, data_dir, "log_resume_from_checkpoint")
-    saved = SavedOffsets(spark, run.path("saved_offsets"))
+    saved = SavedOffsets(spark, run.path("saved_offsets"), PROFILES.identity(run.source_path("log_messages")))
     saved.seek(checkpoint_offsets(_latest_report(run, job_name, "saved_checkpoint"), "saved_checkpoint"))
     delivered = run.keyed_table("delivered", ["delivery_key"])
     resume_log(
@@ -65,11 +66,13 @@ def log_replay_window(spark: SparkSession, data_dir: str, job_name: str = LOADER
     return replayed.read().select("delivery_key", "replay_no", "msg_ts", size)
 
 
-def log_bounded_drain(spark: SparkSession, data_dir: str, limits: Sequence[int | None] = (100, None)) -> DataFrame:
+def log_bounded_drain(
+    spark: SparkSession, data_dir: str, limits: Sequence[int | None] = (100, None), state_dir: str | None = None
+) -> DataFrame:
     """Drain the log in several runs, each with its own limit per partition, and show where each got to."""
-    run = Run(spark, data_dir, "log_bounded_drain")
-    saved, delivered = SavedOffsets(spark, run.path("saved_offsets")), run.table("delivered")
-    progress = []
+    run = Run(spark, data_dir, "log_bounded_drain", state_dir)
+    saved = SavedOffsets(spark, run.path("saved_offsets"), SourceIdentity("log", run.source_path("log_messages")))
+    delivered, progress = run.table("delivered"), []
     for number, limit in enumerate(limits, start=1):
         drained = drain(run.read("log_messages"), delivered, saved, limit)
         counts = drained.groupBy(*LOG_PARTITION).agg(
@@ -118,16 +121,32 @@ def log_poison_to_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_ids_as_text(letters: DataFrame) -> DataFrame:
+    """Decode the messages in letters as profiles whose id may also be a string of digits."""
+    given = js.member("_profile", "id")
+    profile = {
+        "id": F.coalesce(js.as_integer(given), strict_integer(js.as_string(given))),
+        "name": js.string_at("_profile", "name"),
+        "message": F.struct(*LOG_POSITION, "headers", "msg_ts"),
+    }
+    messages = js.with_parsed(restore_messages(letters, *letters.columns), "_profile", utf8_text("msg_value"))
+    return column_mapper(profile, error=lacking(["id", "name"]))(messages)
+
+
 def log_poison_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead-letter the poison profiles, then replay them from their stored bytes with a decoder for ids sent as text."""
+    """Dead-letter the poison profiles, then replay them from their stored bytes with a decoder for ids sent as text.
+
+    Those that now decode are delivered as `log_to_table_delivery` would; the others stay dead letters.
+    """
     run = Run(spark, data_dir, "log_poison_redelivery")
-    decoder = json_mapper("msg_value", {"id": "string", "name": "string"}, required=["id", "name"])
-    outcomes, totals = _stored_poison(run).replay(
-        lambda letters: decoder(restore_messages(letters, *letters.columns)),
-        run.keyed_table("recovered", ["letter_id"]),
-    )
+    target = run.keyed_table("profile_events", ["delivery_key"])
+
+    def deliver(recovered: DataFrame) -> None:
+        upsert_delivered(recovered.selectExpr("message.*", "struct(id, name) AS payload"), profile_event(), target)
+
+    outcomes, totals = _stored_poison(run).replay(_with_ids_as_text, deliver)
     run.report("replay", totals)
-    return outcomes.select(F.col("letter_id").alias("delivery_key"), "outcome", "attempt", "payload.*")
+    return outcomes.select(F.col("letter_id").alias("delivery_key"), "outcome", "attempt", "payload.id", "payload.name")
 
 
 def poison_policy_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,11 @@ FROM {PROFILES} WHERE NOT is_good"""
 
 REDELIVERED_POISON = f"""
 WITH retried AS (
-    SELECT *, CASE WHEN name IS NOT NULL THEN {string_at("doc", "id")} END AS text_id FROM {PROFILES} WHERE NOT is_good)
-SELECT delivery_key, if(text_id IS NULL, 'failed', 'acknowledged') AS outcome, 1 AS attempt, text_id AS id,
-    CASE WHEN text_id IS NOT NULL THEN name END AS name
+    SELECT *, {string_at("doc", "id")} AS text_id,
+        CASE WHEN name IS NOT NULL AND regexp_full_match(text_id, '-?[0-9]+') THEN try_cast(text_id AS BIGINT) END AS n
+    FROM {PROFILES} WHERE NOT is_good)
+SELECT delivery_key, if(n IS NULL, 'failed', 'acknowledged') AS outcome, 1 AS attempt, n AS id,
+    CASE WHEN n IS NOT NULL THEN name END AS name
 FROM retried"""
 
 POISON_POLICY_COUNTS = f"""

@@ -102,7 +102,7 @@ def partitioned_dataset_export(
     archive = Dataset(spark, run.path("archive"), "parquet", max_records_per_file=10_000)
     month = F.coalesce(F.date_format("msg_ts", "yyyy-MM"), F.lit("unknown"))
     path = {"topic": percent_encode("topic"), "month_key": month}
-    messages = distinct_messages(run.read("log_messages"))
+    messages = run.store("messages", distinct_messages(run.read("log_messages")))
     exports = []
     for attempt, run_id in enumerate(run_ids):
         try:

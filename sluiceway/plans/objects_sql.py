@@ -1,27 +1,17 @@
 """What the JSON-lines and export jobs return, in DuckDB's SQL."""
 
-from sluiceway.plans.common_sql import MESSAGES, integer_at, json_object, string_at, utf8
+from sluiceway.plans.common_sql import JSON_LINES, MESSAGES
 
-# Bodies are split as spaced hex, because a single line may be invalid UTF-8.
-_LINES = f"""(
-    WITH split AS (
-        SELECT object_key, string_split(regexp_replace(hex(body), '(..)', '\\1 ', 'g'), '0A ') AS lines
-        FROM bucket_objects WHERE starts_with(object_key, 'jsonl/')),
-    lines AS (SELECT object_key, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split)
-    SELECT object_key, line_no, {json_object(utf8("unhex(replace(line, ' ', ''))"))} AS doc,
-        {integer_at("doc", "id")} AS id, {string_at("doc", "name")} AS name, {string_at("doc", "dt")} AS dt
-    FROM lines WHERE NOT regexp_full_match(line, '(20 |09 |0D )*'))"""
-
-JSON_LINES_RECORDS = f"SELECT object_key, id, name, dt FROM {_LINES} WHERE id IS NOT NULL"
+JSON_LINES_RECORDS = f"SELECT object_key, id, name, dt FROM {JSON_LINES} WHERE id IS NOT NULL"
 
 OBJECTS_AFTER_SAVED_KEY = f"""
 SELECT object_key, row_number() OVER (ORDER BY object_key) AS object_no, count(id) AS good_rows,
     count(line_no) - count(id) AS bad_rows, max(object_key) OVER () AS next_checkpoint
-FROM bucket_objects LEFT JOIN {_LINES} USING (object_key)
+FROM bucket_objects LEFT JOIN {JSON_LINES} USING (object_key)
 WHERE starts_with(object_key, 'jsonl/') AND object_key > 'jsonl/2025-03-20/0.jsonl' GROUP BY object_key"""
 
 LATEST_RECORD_PER_ID = f"""
-SELECT id, object_key, name, dt FROM {_LINES} WHERE id IS NOT NULL
+SELECT id, object_key, name, dt FROM {JSON_LINES} WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY object_key DESC, line_no DESC) = 1"""
 
 ARCHIVED_PARTITIONS = f"""

@@ -67,6 +67,10 @@ class Dataset:
         writer.partitionBy(*levels).mode("errorifexists").save(folder)
         return rows.schema
 
+    def is_complete(self, run_id: str) -> bool:
+        """Whether an export of this run has finished."""
+        return files.exists(self.spark, f"{self._folder(run_id)}/_SUCCESS")
+
     def read(self, run_id: str, schema: StructType | str) -> DataFrame:
         """The rows of a run, under the schema that its export returned."""
         name, options = FORMATS[self.file_format]

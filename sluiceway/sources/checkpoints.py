@@ -34,23 +34,28 @@ class Checkpoint:
         self.on_mismatch = on_mismatch
         self._journal = Journal(spark, location)
         described = [F.lit(text) for text in (source.kind, source.url, json.dumps(source.options, default=str))]
-        self._fingerprint = constants(spark, {"source": fingerprint(*described)})["source"]
+        self.fingerprint = constants(spark, {"source": fingerprint(*described)})["source"]
 
-    def load(self) -> dict | None:
-        """The position to resume from; None to start from the beginning."""
+    def decision(self) -> str:
+        """`fresh` without a saved position and `resume` with one of this source; else `reset`, `allow` or `error`."""
         _, saved = self._journal.latest()
         if saved is None:
-            return None
-        if saved.get("source") == self._fingerprint or self.on_mismatch == "allow":
-            return saved["position"]
-        if self.on_mismatch == "reset":
-            return None
-        raise CheckpointError(f"the checkpoint at {self._journal.folder} was saved for another source")
+            return "fresh"
+        if saved.get("source") == self.fingerprint:
+            return "resume"
+        return "error" if self.on_mismatch == "fail_closed" else self.on_mismatch
+
+    def load(self) -> dict | None:
+        """The position to resume from; None to start from the beginning."""
+        decision = self.decision()
+        if decision == "error":
+            raise CheckpointError(f"the checkpoint at {self._journal.folder} was saved for another source")
+        return self._journal.latest()[1]["position"] if decision in ("resume", "allow") else None
 
     def save(self, position: dict) -> None:
         """Record a position, once everything up to it is written."""
-        self._journal.write(self.next_batch().number, {"source": self._fingerprint, "position": position})
+        self._journal.append({"source": self.fingerprint, "position": position})
 
     def next_batch(self) -> Batch:
         """The identity of the write that follows the saved position; it changes with every `save`."""
-        return Batch(self._journal.folder, self._journal.latest()[0] + 1)
+        return Batch(f"{self._journal.folder}#{self.fingerprint}", self._journal.latest()[0] + 1)

@@ -1,24 +1,49 @@
 """Reading entry streams onward from saved ids."""
 
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.execution import collect_bounded
 from sluiceway.functions.messages import entry_order
 from sluiceway.operators.entries import distinct_entries, in_read_batches
-from sluiceway.operators.keyed import last_per_key, stacked
 from sluiceway.sinks.table import Table
+from sluiceway.sources.checkpoints import Checkpoint, SourceIdentity
+
+# Ids are fetched into the session only as one per stream, and for no more than this.
+MAX_STREAMS = 200_000
+
+
+def entry_source(url: str, streams: Sequence[str] = ()) -> SourceIdentity:
+    """The named streams at `url`, or all of them, for a checkpoint to be tied to."""
+    return SourceIdentity("entries", url, {"streams": sorted(streams)})
+
+
+def after_ids(entries: DataFrame, last_ids: Mapping[str, str], start_after: str | None = None) -> DataFrame:
+    """The entries beyond each stream's last id. A stream without one is read after `start_after`, or whole."""
+    saved = F.explode(F.from_json(F.lit(json.dumps(last_ids)), "map<string,string>")).alias("stream_name", "_last_id")
+    candidates = entries.join(F.broadcast(entries.sparkSession.sql("VALUES 1").select(saved)), "stream_name", "left")
+    last_id = F.coalesce("_last_id", F.lit(start_after))
+    return candidates.where(last_id.isNull() | (entry_order() > entry_order(last_id))).select(*entries.columns)
+
+
+def last_ids_of(entries: DataFrame) -> dict[str, str]:
+    """The greatest id of every stream."""
+    last = entries.groupBy("stream_name").agg(F.max_by("message_id", entry_order()))
+    return dict(collect_bounded(last, MAX_STREAMS, "streams"))
 
 
 @dataclass(frozen=True)
 class EntryReader:
-    """The single consumer of a group. `checkpoint` holds its last id per stream.
+    """The single consumer of a group. `checkpoint`, which is tied to an `entry_source`, holds its last id per stream.
 
     A stream without a saved id is read after `start_after`, or whole if that is None.
     """
 
-    checkpoint: Table
+    checkpoint: Checkpoint
     group: str
     consumer: str
     start_after: str | None = None
@@ -30,24 +55,13 @@ class EntryReader:
         figures = target.written(batch) or target.append(
             in_read_batches(self.unread(entries), ["stream_name"], self.batch_size), batch
         )
-
-        reached = target.read_batch(batch.writer).select(
-            "stream_name",
-            F.lit(self.group).alias("group_name"),
-            F.lit(self.consumer).alias("consumer"),
-            F.col("message_id").alias("last_id"),
-        )
-        if self.checkpoint.exists():
-            reached = stacked([self.checkpoint.read(), reached])
-        self.checkpoint.overwrite(last_per_key(reached, ["stream_name", "group_name"], [entry_order("last_id")]))
+        last_ids = self._last_ids() | last_ids_of(target.read_batch(batch.writer))
+        self.checkpoint.save({"group": self.group, "consumer": self.consumer, "last_ids": last_ids})
         return figures
 
     def unread(self, entries: DataFrame) -> DataFrame:
         """The distinct entries that a run from the checkpoint would read."""
-        last_id = F.lit(self.start_after).cast("string")
-        candidates = entries
-        if self.checkpoint.exists():
-            own = self.checkpoint.read().where(F.col("group_name") == self.group)
-            candidates, last_id = entries.join(own, "stream_name", "left"), F.coalesce("last_id", last_id)
-        unread = candidates.where(last_id.isNull() | (entry_order() > entry_order(last_id))).select(*entries.columns)
-        return distinct_entries(unread)
+        return distinct_entries(after_ids(entries, self._last_ids(), self.start_after))
+
+    def _last_ids(self) -> dict[str, str]:
+        return (self.checkpoint.load() or {}).get("last_ids", {})

@@ -4,21 +4,21 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sluiceway.errors import ConfigurationError
 from sluiceway.execution import collect_bounded
 from sluiceway.functions.columns import any_of
-from sluiceway.operators.keyed import stacked, top_per_key
-from sluiceway.operators.offsets import after_offsets, distinct_messages, last_offsets
+from sluiceway.operators.keyed import top_per_key
+from sluiceway.operators.offsets import MAX_PARTITIONS, after_offsets, distinct_messages, last_offsets
 from sluiceway.schemas import LOG_PARTITION, LOG_POSITION
 from sluiceway.sinks.table import Table
+from sluiceway.sources.checkpoints import Checkpoint, SourceIdentity
 
-# Offsets are fetched into the session only as one number per partition, and for no more than this.
-MAX_PARTITIONS = 200_000
 KAFKA_EARLIEST = -2
+SAVED_OFFSET = pa.schema({"topic": pa.string(), "partition_no": pa.int64(), "saved_offset": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,12 @@ class Subscription:
         assigned = ((topic == name) & F.col("partition_no").isin(*numbers) for name, numbers in self.partitions.items())
         return log.where(any_of(assigned))
 
+    def identity(self, url: str) -> SourceIdentity:
+        """This subscription to the log at `url`, for a checkpoint to be tied to."""
+        partitions = {topic: sorted(numbers) for topic, numbers in (self.partitions or {}).items()}
+        options = {"topics": sorted(self.topics), "pattern": self.pattern, "partitions": partitions}
+        return SourceIdentity("log", url, options)
+
     def kafka_options(self) -> dict[str, str]:
         """The same subscription as options of Spark's Kafka source."""
         if self.topics:
@@ -84,15 +90,31 @@ def offset_map(saved: DataFrame, earlier: dict | None = None) -> dict[str, dict[
     return offsets
 
 
+def offset_table(spark: SparkSession, offsets: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """The inverse of `offset_map`."""
+    rows = [
+        {"topic": topic, "partition_no": int(number), "saved_offset": offset}
+        for topic, partitions in offsets.items()
+        for number, offset in partitions.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SAVED_OFFSET))
+
+
 class SavedOffsets:
-    """A consumer's checkpoint: the last handled offset of every partition that it has read."""
+    """A consumer's checkpoint: the last handled offset of every partition that it has read from one `source`.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path)
-        self.table.add_columns(StructType.fromDDL("topic STRING, partition_no BIGINT, saved_offset BIGINT"))
+    `on_mismatch` tells what becomes of offsets that were saved for another source; see `Checkpoint`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, source: SourceIdentity, on_mismatch: str = "fail_closed"):
+        self.spark = spark
+        self.checkpoint = Checkpoint(spark, path, source, on_mismatch)
 
     def load(self) -> DataFrame:
-        return self.table.read()
+        return offset_table(self.spark, self._offsets())
+
+    def _offsets(self) -> dict[str, dict[str, int]]:
+        return (self.checkpoint.load() or {}).get("offsets", {})
 
     def remaining(self, log: DataFrame) -> DataFrame:
         """The messages that a run from this checkpoint would read."""
@@ -100,7 +122,7 @@ class SavedOffsets:
 
     def starting_offsets(self, partitions: Mapping[str, Sequence[int]]) -> str:
         """The Kafka option `startingOffsets` that resumes these partitions without reading what lies before."""
-        saved = offset_map(self.load())
+        saved = self._offsets()
 
         def start(topic: str, number: int) -> int:
             last = saved.get(topic, {}).get(str(number))
@@ -112,12 +134,11 @@ class SavedOffsets:
 
     def seek(self, saved: DataFrame) -> None:
         """Replace the checkpoint. Partitions that are not listed will be read from their start."""
-        self.table.overwrite(saved.select(*LOG_PARTITION, "saved_offset"))
+        self.checkpoint.save({"offsets": offset_map(saved)})
 
     def advance(self, handled: DataFrame) -> None:
         """Move past these messages, keeping the offsets of partitions that had none."""
-        both = stacked([self.load(), last_offsets(handled)])
-        self.seek(both.groupBy(*LOG_PARTITION).agg(F.max("saved_offset").alias("saved_offset")))
+        self.checkpoint.save({"offsets": offset_map(last_offsets(handled), self._offsets())})
 
     def revoke(self, partitions: DataFrame) -> None:
         """Forget partitions that went to another consumer."""
@@ -130,7 +151,7 @@ def drain(log: DataFrame, target: Table, saved: SavedOffsets, limit: int | None
     Returns the messages of this drain. If the last drain stopped between its write and its
     checkpoint, that one is completed instead, so no message is appended twice.
     """
-    batch = saved.table.next_batch()
+    batch = saved.checkpoint.next_batch()
     if not target.written(batch):
         due = saved.remaining(log)
         if limit is not None:

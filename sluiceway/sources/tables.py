@@ -1,16 +1,20 @@
 """Reading stored tables, at once or as streams."""
 
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sluiceway import files
+from sluiceway.errors import ConfigurationError
+from sluiceway.functions.columns import all_of
 from sluiceway.sinks.table import Table
 
 # A stream takes a table's files in batches of this much for every core of the cluster.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 ANY_AGE = "36500d"
+COMMITS_PER_BATCH = 8
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -23,8 +27,38 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Follow a Parquet file or folder, including the files that are added to it later."""
+    if Table(spark, path).exists():
+        raise ConfigurationError(f"{path} is a table with commits; follow it with TableStream")
     if files.is_file(spark, path):
         # Spark follows folders and patterns only, so a single file is named by a pattern.
         path = re.sub("([^/]+)$", r"{\1}", path)
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge=ANY_AGE)
+    return reader.parquet(path)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch should take on this cluster."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+@dataclass(frozen=True)
+class TableStream:
+    """The rows that each commit adds to a table, stored log or letter store, as the source of a `StreamJob`.
+
+    Spark follows the commit files, and each batch reads the folders that its commits name. So staged or
+    aborted writes are never seen, and neither are the rewrites of a compaction. The table need not exist yet.
+    """
+
+    table: Table
+    conditions: tuple[Column, ...] = ()
+
+    def where(self, condition: Column) -> "TableStream":
+        return TableStream(self.table, (*self.conditions, condition))
+
+    def commits(self) -> DataFrame:
+        reader = self.table.spark.readStream.options(maxFilesPerTrigger=COMMITS_PER_BATCH, maxFileAge=ANY_AGE)
+        return reader.schema("added STRING").json(f"{self.table.path}/commits/*.json")
+
+    def rows_of(self, commits: DataFrame) -> DataFrame:
+        """The rows of one batch of `commits`."""
+        return self.table.read_added([row.added for row in commits.dropna().collect()]).where(all_of(self.conditions))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from sluiceway.deadletters.log import decode_events, leaves_letter
 from sluiceway.deadletters.records import is_replayable
 from sluiceway.execution import materialize, observed
+from sluiceway.functions.columns import named
+from sluiceway.operators.keyed import last_per_key, stacked
 from sluiceway.schemas import LOG_ORDER
 from sluiceway.sinks.table import Batch, KeyedTable, Table
 from sluiceway.sources.log import Subscription
 from sluiceway.streaming.jobs import StreamJob
-from sluiceway.streaming.ledgers import OffsetLedger
+from sluiceway.streaming.ledgers import ledger_of
 
 
 def follow_backlog(
@@ -21,35 +23,43 @@ def follow_backlog(
     """After every batch, publish to `figures` one row that counts the events and the live letters.
 
     Letters are `matched` if they belong to `job_name` (None for all), and the matched ones are
-    either `retry_filtered` or `replayable`. The state is three flags per storage key.
+    either `retry_filtered` or `replayable`. The state is four flags per storage key, and the
+    figures move by what a batch changes in the flags of its own keys.
     """
     latest = KeyedTable(figures.spark, f"{figures.path}/latest", ["letter_key"])
-    ledger = OffsetLedger(figures.spark, f"{figures.path}/handled")
+    ledger = ledger_of(figures)
     readable, live = F.col("letter_key").isNotNull(), leaves_letter()
     matched = live if job_name is None else live & (F.col("job_name") == job_name)
-    flags = [live.alias("live"), matched.alias("matched"), is_replayable().alias("has_attempts")]
+    flags = {
+        "live": live,
+        "matched": matched,
+        "retry_filtered": matched & ~is_replayable(),
+        "replayable": matched & is_replayable(),
+    }
+
+    def flag_changes(events: DataFrame) -> dict:
+        before = events.limit(0) if latest.is_empty() else latest.read_keys(events.select("letter_key"))
+        after = last_per_key(stacked([before, events]), ["letter_key"], LOG_ORDER)
+        signed = stacked([after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))])
+        return signed.selectExpr(*[f"zeroifnull(sum(sign * int({name}))) AS {name}" for name in flags]).first().asDict()
 
     def write(messages: DataFrame, batch: Batch) -> Callable[[], None]:
-        if not figures.written(batch):
+        if not latest.written(batch):
             events, counted = observed(
-                decode_events(ledger.unseen(messages)).select("letter_key", "op", *LOG_ORDER, *flags),
+                decode_events(ledger.unseen(messages)).select("letter_key", "op", *LOG_ORDER, *named(flags)),
                 scanned=F.count("*"),
                 unreadable=F.count_if(~readable),
                 deletes=F.count_if(readable & (F.col("op") == "delete")),
                 puts=F.count_if(readable & (F.col("op") != "delete")),
             )
-            latest.upsert(materialize(events).where(readable).drop("op"), LOG_ORDER, batch)
-
-            before = figures.properties()
-            totals = {name: before.get(name, 0) + count for name, count in counted.get.items()}
-            row = latest.read().agg(
-                *[F.lit(count).cast("bigint").alias(name) for name, count in totals.items()],
-                F.count_if("live").alias("live"),
-                F.count_if("matched").alias("matched"),
-                F.count_if(F.col("matched") & ~F.col("has_attempts")).alias("retry_filtered"),
-                F.count_if(F.col("matched") & F.col("has_attempts")).alias("replayable"),
-            )
-            figures.publish(figures.stage(row), batch, replace=True, properties=totals)
+            events = materialize(events).where(readable).drop("op")
+            # The figures come first, because a repeated batch needs the flags as they were before it.
+            if not figures.written(batch):
+                changes = {**counted.get, **flag_changes(events)}
+                totals = {name: figures.properties().get(name, 0) + change for name, change in changes.items()}
+                row = figures.spark.sql(f"SELECT {', '.join(f'{n}L AS {name}' for name, n in totals.items())}")
+                figures.publish(figures.stage(row), batch, replace=True, properties=totals)
+            latest.upsert(events, LOG_ORDER, batch)
         return lambda: ledger.record(messages, batch)
 
     return StreamJob(subscription.select(log), write, checkpoint)

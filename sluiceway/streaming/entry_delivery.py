@@ -3,18 +3,22 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.errors import ConfigurationError
+from sluiceway.deadletters.poison import PoisonPolicy
+from sluiceway.deadletters.records import entry_letters
+from sluiceway.errors import ConfigurationError, RecordFailure
+from sluiceway.execution import materialize, side_by_side
 from sluiceway.functions.columns import ColumnOrName, named
 from sluiceway.functions.messages import entry_delivery_key, entry_order
 from sluiceway.operators.entries import EVENT_COUNTS, GROUP_ENTRY, event_counts
-from sluiceway.operators.mapping import Mapper
+from sluiceway.operators.mapping import Mapper, with_outcomes
 from sluiceway.schemas import ENTRY_POSITION
 from sluiceway.sinks.stores import KeyValueStore
-from sluiceway.sinks.table import Batch, KeyedTable
+from sluiceway.sinks.table import Batch, KeyedTable, Table
 from sluiceway.streaming.jobs import StreamJob
 from sluiceway.streaming.ledgers import Acknowledgements
 
@@ -25,7 +29,10 @@ logger = logging.getLogger(__name__)
 class EntryConsumer:
     """A consumer group that reads `streams` (None for all) and acknowledges entries after their write.
 
-    Entries that fail to decode are dropped but acknowledged, so that they are not delivered forever.
+    Under a `policy` that goes on, an entry that fails to decode is acknowledged too, after its dead letter if
+    it gets one. Under one that stops, its stream ends there while the others go on, and each drain ends by
+    raising `RecordFailure`. That entry and all later ones stay pending: a run with a new `checkpoint` takes
+    them up, and skips what is acknowledged. For a stop to be exact, batches have to arrive in id order.
     """
 
     entries: DataFrame
@@ -34,6 +41,21 @@ class EntryConsumer:
     acknowledgements: Acknowledgements
     checkpoint: str
     streams: Sequence[str] | None = None
+    policy: PoisonPolicy = PoisonPolicy("fail_closed")
+
+    @cached_property
+    def stops(self) -> Table:
+        """The entry, with its `error`, at which each stopped stream stands."""
+        return Table(self.acknowledgements.table.spark, f"{self.checkpoint}/stops")
+
+    def failure(self) -> RecordFailure | None:
+        """The error that names the first stopped stream's failing entry, and the last id acknowledged before it."""
+        if self.stops.is_empty():
+            return None
+        stop = self.stops.read().orderBy("stream_name").first()
+        reader = {"stream": stop.stream_name, "group": self.group}
+        checkpoint = {**reader, "message_id": self.acknowledgements.last_id(stop.stream_name, self.group)}
+        return RecordFailure({**reader, "message_id": stop.message_id, "error": stop.error.error_message}, checkpoint)
 
     def to_table(self, transform: Mapping[str, ColumnOrName], target: KeyedTable) -> StreamJob:
         """One row per entry. The key must include `delivery_key`, or a replay could add rows."""
@@ -50,19 +72,38 @@ class EntryConsumer:
         order = [entry_order("delivery_metadata.message_id"), "delivery_metadata.stream_name"]
 
         def write(entries: DataFrame, batch: Batch) -> Callable[[], None]:
-            decoded = self.decoder(self.acknowledgements.unseen(entries, self.group))
-            store(decoded.where(F.col("payload").isNotNull()).select(*named({**transform, **delivery})), order, batch)
+            read = materialize(self._outcomes(entries))
+            rows = read.where(F.col("outcome") == "emitted").select(*named({**transform, **delivery}))
+            side_by_side(self.stops.spark, lambda: store(rows, order, batch), lambda: self._dead_letter(read, batch))
 
             def acknowledge() -> None:
-                figures = self.acknowledgements.record(decoded, self.group, batch)
-                logger.info(
-                    "batch %d: %d entries written, %d dropped", batch.number, figures["written"], figures["dropped"]
-                )
+                is_stop = F.col("outcome") == "stopped"
+                figures = self.acknowledgements.record(read.where(~is_stop), self.group, batch)
+                logger.info("batch %d: %d written, %d dropped", batch.number, figures["written"], figures["dropped"])
+                if self.policy.stops:
+                    self.stops.append(read.where(is_stop).select(*ENTRY_POSITION, "error"), batch)
 
             return acknowledge
 
+        def raise_if_stopped() -> None:
+            if failure := self.failure():
+                raise failure
+
         chosen = self.entries if self.streams is None else self.entries.where(F.col("stream_name").isin(*self.streams))
-        return StreamJob(chosen, write, self.checkpoint)
+        return StreamJob(chosen, write, self.checkpoint, after_drain=raise_if_stopped)
+
+    def _outcomes(self, entries: DataFrame) -> DataFrame:
+        due = self.acknowledgements.unseen(entries, self.group)
+        if not self.stops.is_empty():
+            due = due.join(self.stops.read(), "stream_name", "left_anti")
+        on_error = "fail_closed" if self.policy.stops else "log_and_continue"
+        return with_outcomes(self.decoder(due), on_error, [entry_order()], ["stream_name"])
+
+    def _dead_letter(self, read: DataFrame, batch: Batch) -> None:
+        if not self.policy.has_stored(batch):
+            failed, policy = read.where(F.col("error").isNotNull()), self.policy
+            letters = entry_letters(failed, group=self.group, policy=policy.name, max_attempts=policy.max_attempts)
+            policy.inbox.put(letters, batch)
 
 
 def follow_groups(events: DataFrame, *, progress: KeyedTable, checkpoint: str) -> StreamJob:

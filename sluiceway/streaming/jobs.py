@@ -1,5 +1,7 @@
 """Running a stream into tables so that every batch takes effect exactly once."""
 
+import dataclasses
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -10,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sluiceway import files
 from sluiceway.errors import SluicewayError
+from sluiceway.execution import estimated_bytes, side_by_side
 from sluiceway.functions.columns import ColumnOrName, column
 from sluiceway.sinks.table import Batch
+from sluiceway.sources.tables import ANY_AGE, TableStream, batch_bytes
 
 # Writes a batch. It may return a second step, such as an acknowledgement, to run after the write.
 BatchWriter = Callable[[DataFrame, Batch], Callable[[], object] | None]
@@ -28,12 +33,14 @@ class StreamJob:
 
     Spark commits a batch's offsets only after `write` has returned, and after a stop it hands the
     uncommitted batch over again. Tables recognize that batch by its identity and skip it.
+    `after_drain` runs once a drain has reached the end of the source, and may raise what held rows back.
     """
 
-    source: DataFrame
+    source: DataFrame | TableStream
     write: BatchWriter
     checkpoint: str
     output_mode: str = "append"
+    after_drain: Callable[[], None] = lambda: None
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Follow the source until the returned query is stopped."""
@@ -65,9 +72,12 @@ class StreamJob:
     def _start(self, process: Callable[[DataFrame, Batch], None], **trigger: object) -> StreamingQuery:
         # The query id lives in the checkpoint, so batch numbers of a lost checkpoint are never reused.
         query_id: Future[str] = Future()
-        writer = self.source.writeStream.foreachBatch(
-            lambda rows, number: process(rows, Batch(query_id.result(), number))
-        )
+        follows_table = isinstance(self.source, TableStream)
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            process(self.source.rows_of(rows) if follows_table else rows, Batch(query_id.result(), number))
+
+        writer = (self.source.commits() if follows_table else self.source).writeStream.foreachBatch(on_batch)
         query = writer.outputMode(self.output_mode).trigger(**trigger).start(checkpointLocation=self.checkpoint)
         query_id.set_result(str(query.id))
         return query
@@ -89,21 +99,29 @@ class StreamJob:
             if errors:
                 raise errors[0] from None
             raise
+        self.after_drain()
+
+
+def _wave_ends(rows: DataFrame, by: ColumnOrName, waves: int) -> list[int]:
+    shares = [wave / waves for wave in range(1, waves)]
+    return sorted(set(shares and rows.agg(F.percentile_approx(by, shares, max(10_000, 20 * waves))).first()[0] or ()))
 
 
 def in_waves(rows: DataFrame, by: ColumnOrName, waves: int = 2) -> Iterator[DataFrame]:
     """Stored rows in consecutive ranges of the non-null integer `by`, of about equal size."""
     place = column(by)
-    shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.agg(F.percentile_approx(place, shares)).first()[0] if shares else None
-    for low, high in pairwise([None, *sorted(set(cuts or ())), None]):
+    for low, high in pairwise([None, *_wave_ends(rows, by, waves), None]):
         later = rows if low is None else rows.where(place > low)
         yield later if high is None else later.where(place <= high)
 
 
 @dataclass(frozen=True)
 class Backfill:
-    """Feeds stored rows, by way of a landing `folder`, to a stream that needs them in order of `by`."""
+    """Feeds stored rows, by way of a landing `folder`, to a stream that needs them in order of the integer `by`.
+
+    One pass sorts the rows into consecutive waves, at least `waves` of them and none larger than a batch
+    should be. They are then shown to the stream one after the other. Rows with a null `by` come first.
+    """
 
     rows: DataFrame
     by: ColumnOrName
@@ -112,10 +130,26 @@ class Backfill:
 
     def stream(self) -> DataFrame:
         """The source to build the job on."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(f"{self.folder}/*")
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema).option("maxFileAge", ANY_AGE)
+        return reader.parquet(f"{self.folder}/released-*")
 
-    def run(self, job: StreamJob) -> None:
-        """Start the job for each wave and stop it after, so that all its state has to come from storage."""
-        for number, wave in enumerate(in_waves(self.rows, self.by, self.waves)):
-            wave.write.parquet(f"{self.folder}/wave-{number}")
-            job.drain()
+    def run(self, *jobs: StreamJob) -> None:
+        """Start the jobs for each wave and stop them after, so that all their state has to come from storage.
+
+        The last wave is also a restart drill.
+        """
+        spark = self.rows.sparkSession
+        waves = max(self.waves, math.ceil(estimated_bytes(self.rows) / batch_bytes(spark)))
+        ends = _wave_ends(self.rows, self.by, waves)
+        wave = F.size(F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < column(self.by)))
+        self.rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self.folder)
+        # Even no rows at all make one batch, in which the jobs create their tables.
+        self.rows.limit(0).write.mode("ignore").parquet(f"{self.folder}/wave=0")
+
+        landed = [number for number in range(len(ends) + 1) if files.exists(spark, f"{self.folder}/wave={number}")]
+        unfinished = [dataclasses.replace(job, after_drain=lambda: None) for job in jobs]
+        for number in landed:
+            files.rename(spark, f"{self.folder}/wave={number}", f"{self.folder}/released-{number}")
+            side_by_side(spark, *[job.drain if number < landed[-1] else job.drain_with_restart for job in unfinished])
+        for job in jobs:
+            job.after_drain()

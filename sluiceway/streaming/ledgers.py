@@ -1,12 +1,12 @@
 """Records of what a consumer has handled, by which it knows a redelivery in a later batch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.execution import observed
 from sluiceway.functions.messages import entry_order
 from sluiceway.operators.entries import distinct_entries
-from sluiceway.operators.offsets import distinct_messages
+from sluiceway.operators.offsets import after_offsets, distinct_messages
 from sluiceway.schemas import ENTRY_POSITION, LOG_PARTITION
 from sluiceway.sinks.table import Batch, Table
 
@@ -26,18 +26,28 @@ class OffsetLedger:
         if self.table.is_empty():
             return distinct
         word = [*LOG_PARTITION, "word"]
-        extent = _with_bits(messages).groupBy(*LOG_PARTITION).agg(
-            F.min("word").alias("low"), F.max("word").alias("high")
-        )
-        nearby = self.table.read().join(extent, LOG_PARTITION).where(F.col("word").between(F.col("low"), F.col("high")))
+        oldest = messages.groupBy(*LOG_PARTITION).agg(F.expr("(min(log_offset) >> 6) - 1 AS saved_offset"))
+        nearby = after_offsets(self.table.read(), oldest, offset="word")
         handled = nearby.groupBy(*word).agg(F.bit_or("bits").alias("handled"))
         joined = _with_bits(distinct).join(handled, word, "left")
         return joined.where(F.col("bits").bitwiseAND(F.zeroifnull("handled")) == 0).select(*messages.columns)
 
-    def record(self, messages: DataFrame, batch: Batch) -> None:
-        """Note a batch as handled. This must be the batch's last write."""
-        words = _with_bits(messages).groupBy(*LOG_PARTITION, "word").agg(F.bit_or("bits").alias("bits"))
-        self.table.append(words, batch)
+    def record(self, messages: DataFrame, batch: Batch, **counted: Column) -> dict:
+        """Note a batch as handled, and count the messages that meet each condition. This must be its last write."""
+        counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+        words = _with_bits(messages).groupBy(*LOG_PARTITION, "word").agg(F.bit_or("bits").alias("bits"), *counts)
+        words, totals = observed(words, words=F.count("*"), **{name: F.zeroifnull(F.sum(name)) for name in counted})
+        return self.table.append(words, batch, totals)
+
+    def totals(self) -> dict:
+        """What `record` has counted over all batches."""
+        counts = self.table.read().drop(*LOG_PARTITION, "word", "bits")
+        return counts.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns]).first().asDict()
+
+
+def ledger_of(target: Table) -> OffsetLedger:
+    """The ledger of the job that writes to a table, which is kept inside that table's folder."""
+    return OffsetLedger(target.spark, f"{target.path}/handled")
 
 
 def _with_bits(messages: DataFrame) -> DataFrame:
@@ -74,6 +84,11 @@ class Acknowledgements:
         acknowledged, observation = observed(acknowledged, **counts)
         return self.table.append(acknowledged, batch, observation)
 
+    def last_id(self, stream: str, group: str) -> str | None:
+        """The greatest id that the group has acknowledged in a stream."""
+        own = self.table.read().where((F.col("stream_name") == stream) & (F.col("group_name") == group))
+        return own.agg(F.max_by("message_id", entry_order())).first()[0]
+
     def summary(self, group: str) -> dict:
         """Totals over all of the group's batches."""
         totals = self.table.read().where(F.col("group_name") == group).agg(

@@ -20,7 +20,7 @@ from sluiceway.operators.vector_tiles import Vectors
 from sluiceway.schemas import LOG_POSITION
 from sluiceway.sinks.table import Batch, KeyedTable, Table
 from sluiceway.streaming.jobs import StreamJob
-from sluiceway.streaming.ledgers import OffsetLedger
+from sluiceway.streaming.ledgers import ledger_of
 
 
 def pass_first_per_key(
@@ -61,7 +61,7 @@ def push_once(
     last `window` are remembered.
     """
     remembered = Table(applied.spark, f"{applied.path}/remembered")
-    ledger = OffsetLedger(applied.spark, f"{applied.path}/handled")
+    ledger = ledger_of(applied)
     mark_columns = [*LOG_POSITION, *key, "msg_ts"]
 
     def write(messages: DataFrame, batch: Batch) -> Callable[[], None]:
@@ -95,8 +95,7 @@ def follow_state(calls: DataFrame, *, entries: KeyedTable, checkpoint: str) -> S
         if entries.written(batch):
             return
         if not entries.is_empty():
-            touched = entries.read().join(arriving.select("state_key").distinct(), "state_key", "left_semi")
-            arriving = stacked([arriving, as_calls(touched)])
+            arriving = stacked([arriving, as_calls(entries.read_keys(arriving.select("state_key")))])
         entries.upsert(last_writes(arriving), ["written_at", "written_seq"], batch)
 
     return StreamJob(calls, write, checkpoint)

@@ -31,6 +31,15 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def each_sample(request, sample_dir) -> str:
+    """The smallest sample, and the one with nulls and repeats if it lies beside it."""
+    folder = Path(sample_dir).with_name(request.param)
+    if request.param == "odd" and not folder.exists():
+        pytest.skip(f"there is no {folder}")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def result_of(request, spark):
     """Gives a job's result on a folder. The module's selected jobs are started together, a few at a time."""

@@ -2,8 +2,9 @@
 
 import itertools
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
+from functools import partial, update_wrapper
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from sluiceway.plans.run import TABLES
 
 START = datetime(2025, 3, 8, tzinfo=UTC)
+# Made up for the tests; the sample table `sealed_log` is encrypted with it.
+LETTER_KEY = b"invented-key-for-test-letters-01"
 
 _file_numbers = itertools.count()
 
@@ -24,6 +27,11 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def with_key(job: Callable) -> Callable:
+    """A job that needs an encryption key, as one that does not."""
+    return update_wrapper(partial(job, key=LETTER_KEY), job)
+
+
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, dict) else dict(zip(layout.names, row, strict=True)) for row in rows]

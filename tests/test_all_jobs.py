@@ -3,12 +3,15 @@
 import pytest
 
 from sluiceway.__main__ import main, ready_made_jobs
-from tests.support import data_folder, stored_rows
+from sluiceway.schemas import LOG
+from tests.support import add_file, data_folder, message, stored_rows, tuples, with_key
 
+JOBS = [*ready_made_jobs().values(), *map(with_key, ready_made_jobs("key").values())]
 # Jobs that return a row of zeros per policy, key, prefix or transfer, and how many of those there are.
 ROWS_WITHOUT_INPUT = {
     "configured_source_to_sink": 16,
     "mapper_policy_outcomes": 4,
+    "resume_after_source_change": 12,
     "state_prefix_purge": 6,
     "stream_dlq_backlog": 1,
     "upsert_key_preflight": 4,
@@ -20,7 +23,7 @@ def empty_dir(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("job", ready_made_jobs().values(), ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_runs_on_empty_tables(result_of, empty_dir, job):
     assert len(result_of(job, empty_dir)) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
 
@@ -30,3 +33,20 @@ def test_the_command_line_lists_and_runs_jobs(spark, sample_dir, tmp_path, capsy
     assert "poison_classification: For every letter" in capsys.readouterr().out
     main(["run", "poison_classification", sample_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(stored_rows(sample_dir, "dead_letters"))
+
+
+def test_a_job_with_a_state_folder_goes_on_where_its_last_run_ended(spark, tmp_path):
+    folder = data_folder(tmp_path / "tables")
+    for number, offsets in enumerate([(1, 2), (2, 3), ()]):
+        add_file(tmp_path / "tables/log_messages.parquet", LOG, [message(offset, f"v{offset}") for offset in offsets])
+        output = str(tmp_path / f"run{number}")
+        main(["run", "log_to_keyed_store", folder, "--state", str(tmp_path / "state"), "--output", output])
+    assert tuples(spark.read.parquet(output), "store_value", "accepted") == [("v3", 3)]
+    written = spark.read.parquet(str(tmp_path / "state/log_to_keyed_store/store/data/*"))
+    assert tuples(written, "store_value", "writes") == [("v2", 2), ("v3", 1)]
+
+
+def test_the_command_line_never_encrypts_with_a_key_that_nobody_has(sample_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "dlq_encrypted_store", sample_dir])
+    assert "missing a required argument: 'key'" in capsys.readouterr().err

@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from sluiceway.deadletters.records import sqlstate_of
 from sluiceway.deadletters.stores import LetterInbox
 from sluiceway.errors import CheckpointError, ConfigurationError, DatabaseError, RecordFailure, WriteRefused
+from sluiceway.files import Journal
+from sluiceway.operators import offsets
 from sluiceway.operators.batching import decode_in_batches
 from sluiceway.operators.entries import claim_events, idle_entries, poison_loops
 from sluiceway.operators.mapping import python_mapper
-from sluiceway.operators.offsets import checkpoint_offsets, log_extent, within_windows
+from sluiceway.operators.offsets import after_offsets, checkpoint_offsets, log_extent, within_windows
 from sluiceway.plans.domain import profile_decoder
 from sluiceway.plans.extracts import database_upsert_and_extract, embedded_database
 from sluiceway.schemas import ENTRY, ENTRY_EVENT, LOG
 from sluiceway.sinks.log import to_kafka
 from sluiceway.sinks.table import Batch, Table
+from sluiceway.sources.checkpoints import Checkpoint
 from sluiceway.sources.database import DatabaseTable
-from sluiceway.sources.entries import EntryReader
+from sluiceway.sources.entries import EntryReader, entry_source
 from sluiceway.sources.keyset import KeysetSource, run_query
 from sluiceway.sources.log import SavedOffsets, Subscription, drain, from_kafka, stream_kafka
 from sluiceway.transfer import transfer
@@ -163,7 +166,8 @@ def test_a_flush_that_the_database_refuses_goes_to_the_dead_letters(spark, locat
         ]
         assert written == [True, False, True]
         assert tuples(table.source().rows) == [(1, 7), (4, 9)]
-    assert tuples(inbox.read().select("storage_key", sqlstate_of())) == [("t:2", "23505"), ("t:3", "23505")]
+    letters = inbox.read().select(F.substring_index("storage_key", ":", 2), sqlstate_of())
+    assert tuples(letters) == [("t:2", "23505"), ("t:3", "23505")]
 
 
 def test_subscriptions_select_topics_and_partitions(spark):
@@ -218,7 +222,7 @@ def test_a_scan_ends_at_the_high_water_mark(spark):
 
 def test_drains_deliver_every_message_once_even_after_a_crash(spark, target, location, monkeypatch):
     log = frame(spark, LOG, [message(offset, None) for offset in (1, 1, 5, 6)] + [message(0, None, partition_no=1)])
-    saved = SavedOffsets(spark, location)
+    saved = SavedOffsets(spark, location, Subscription(["profiles"]).identity("log://a"))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(saved, "advance", crash)
         drain(log, target, saved, limit=2)
@@ -240,13 +244,16 @@ def test_a_decoder_that_returns_too_few_or_many_records_fails_its_batch(spark):
 
 
 def test_an_entry_reader_continues_per_stream(spark, target, location):
-    reader = EntryReader(Table(spark, location), "g", "c", start_after="5-9", batch_size=2)
+    checkpoint = Checkpoint(spark, location, entry_source("entries://a"))
+    reader = EntryReader(checkpoint, "g", "c", start_after="5-9", batch_size=2)
     entries = [("a", text, []) for text in ("5-9", "5-10", "5-10", "10-0", "9-0")]
     assert reader.read_into(frame(spark, ENTRY, entries), target) == {"rows": 3}
     assert tuples(target.read(), "read_no", "batch_no", "message_id") == [(1, 0, "5-10"), (2, 0, "9-0"), (3, 1, "10-0")]
     assert reader.read_into(frame(spark, ENTRY, [*entries, ("b", "6-0", [])]), target) == {"rows": 1}
     assert reader.read_into(frame(spark, ENTRY, entries), target) == {"rows": 0}
-    assert tuples(reader.checkpoint.read()) == [("a", "g", "c", "10-0"), ("b", "g", "c", "6-0")]
+    assert checkpoint.load() == {"group": "g", "consumer": "c", "last_ids": {"a": "10-0", "b": "6-0"}}
+    with pytest.raises(CheckpointError, match="another source"):
+        EntryReader(Checkpoint(spark, location, entry_source("entries://b")), "g", "c").unread(frame(spark, ENTRY, []))
 
 
 def test_a_claim_ends_idleness_and_makes_further_failures_a_loop(spark):
@@ -270,5 +277,56 @@ def test_transfers_are_all_checked_before_any_starts(spark, tmp_path):
         with pytest.raises(ConfigurationError):
             transfer(spark, good, {"source": source, "sink": sink})
     assert not (tmp_path / "out").exists()
-    assert tuples(transfer(spark, good)) == [("table", "table", 3, 1, 2, 1)]
+    assert tuples(transfer(spark, good)) == [("table", "table", 3, 1, 2, 1, "fresh")]
     assert tuples(Table(spark, str(tmp_path / "out")).read(), "id", "n") == [("", 2)]
+
+
+@pytest.mark.parametrize("sink", [{"name": "append_table"}, {"name": "log", "topic": "t"}, {"name": "keyed_store"}])
+def test_a_transfer_that_stops_before_its_checkpoint_neither_loses_nor_repeats(spark, tmp_path, monkeypatch, sink):
+    source = {"name": "log", "path": str(tmp_path / "in"), "by_delivery_key": True}
+    config = {"source": source, "sink": {**sink, "path": str(tmp_path / "out")}, "state": str(tmp_path / "state")}
+    add_file(tmp_path / "in", LOG, [message(1, "a"), message(2, "b")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Checkpoint, "save", crash)
+        transfer(spark, config)
+    add_file(tmp_path / "in", LOG, [message(2, "b"), message(3, "c")])
+    runs = [tuples(transfer(spark, config), "decision", "written", "stored") for _ in range(3)]
+    assert runs == [[("fresh", 2, 2)], [("resume", 1, 3)], [("resume", 0, 3)]]
+
+
+def test_offsets_of_another_source_or_of_none_are_refused_and_no_password_is_saved(spark, tmp_path, location):
+    # The password is made up for the test.
+    source = Subscription(["profiles"]).identity("log://user:hunter2@a")
+    SavedOffsets(spark, location, source).advance(frame(spark, LOG, [message(5, None)]))
+    assert "hunter2" not in str(Journal(spark, location).latest())
+    with pytest.raises(CheckpointError):
+        SavedOffsets(spark, location, Subscription(["profiles"]).identity("log://b")).load()
+    Journal(spark, location).append({"position": {"offsets": {"profiles": {"0": 7}}}})
+    with pytest.raises(CheckpointError):
+        SavedOffsets(spark, location, source).load()
+    assert tuples(SavedOffsets(spark, location, source, "allow").load()) == [("profiles", 0, 7)]
+
+
+@pytest.mark.parametrize("pushed", [128, 0])
+def test_offsets_reach_the_scan_unless_the_partitions_are_too_many(spark, tmp_path, monkeypatch, pushed):
+    monkeypatch.setattr(offsets, "PUSHED_PARTITIONS", pushed)
+    add_file(tmp_path / "log", LOG, [message(offset, None, partition_no=offset % 2) for offset in range(8)])
+    log = spark.read.parquet(str(tmp_path / "log"))
+    layout = "topic string, partition_no long, saved_offset long, start_offset long, end_offset long"
+    bounds = frame(spark, layout, [("profiles", 0, 4, 2, 6)])
+    for due, expected, filters in (
+        (after_offsets(log, bounds), [1, 3, 5, 6, 7], ["GreaterThan(log_offset,4)"]),
+        (within_windows(log, bounds), [2, 4], ["GreaterThanOrEqual(log_offset,2)", "LessThan(log_offset,6)"]),
+    ):
+        assert tuples(due, "log_offset") == [(offset,) for offset in expected]
+        plan = spark._jvm.PythonSQLUtils.explainString(due._jdf.queryExecution(), "formatted")
+        assert not pushed or all(text in plan.partition("PushedFilters")[2] for text in filters)
+
+
+def test_a_small_increment_of_a_database_table_is_shared_among_tasks(spark):
+    with embedded_database(spark) as database:
+        database.execute('CREATE TABLE "t" ("id" BIGINT PRIMARY KEY)')
+        database.append(spark.range(1000), "t")
+        increment = database.read("t", split_by="id", split_from="919").where("id > 919")
+        sizes = [size for _, size in tuples(increment.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 80 and max(sizes) <= 20

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.deadletters.poison import PoisonPolicy
+from sluiceway.deadletters.poison import PASS_OVER, PoisonPolicy
 from sluiceway.deadletters.records import restore_messages
 from sluiceway.deadletters.stores import LetterInbox
 from sluiceway.errors import ConfigurationError, RecordFailure, WriteRefused
@@ -17,18 +17,19 @@ from sluiceway.operators.offsets import within_windows
 from sluiceway.operators.routing import Route
 from sluiceway.plans.domain import PROFILES, profile_decoder
 from sluiceway.schemas import ENTRY, ENTRY_EVENT, LOG
+from sluiceway.sinks import table as tables
 from sluiceway.sinks.loads import TableLoad
 from sluiceway.sinks.log import StoredLog
 from sluiceway.sinks.stores import CappedLists, KeyValueStore
 from sluiceway.sinks.table import Batch, KeyedTable, Table
 from sluiceway.sinks.warehouse import WarehouseLoad
 from sluiceway.sources.log import SavedOffsets
-from sluiceway.sources.tables import stream_parquet
-from sluiceway.streaming import log_delivery
+from sluiceway.sources.tables import TableStream, stream_parquet
+from sluiceway.streaming import jobs, log_delivery
 from sluiceway.streaming.backlog import follow_backlog
 from sluiceway.streaming.entry_delivery import EntryConsumer, follow_groups
-from sluiceway.streaming.jobs import StreamJob
-from sluiceway.streaming.ledgers import Acknowledgements, OffsetLedger
+from sluiceway.streaming.jobs import Backfill, StreamJob
+from sluiceway.streaming.ledgers import Acknowledgements, OffsetLedger, ledger_of
 from sluiceway.streaming.stateful import pass_first_per_key, push_once
 from sluiceway.streaming.table_delivery import staged_merge
 from tests.support import add_file, assert_same_rows, at, frame, message, rows_of, tuples
@@ -215,7 +216,7 @@ def test_output_and_source_offsets_commit_together(spark, feed):
 
 
 def test_a_resumed_consumer_keeps_idle_partitions_and_then_finds_nothing(spark, feed):
-    saved = SavedOffsets(spark, feed.path("saved"))
+    saved = SavedOffsets(spark, feed.path("saved"), PROFILES.identity("log://a"))
     saved.seek(
         frame(spark, "topic string, partition_no int, saved_offset int", [("profiles", 0, 2), ("profiles", 9, 5)])
     )
@@ -245,7 +246,7 @@ def test_entries_are_acknowledged_only_after_their_write(spark, feed):
     decoder = column_mapper(
         {"id": entry_text("id")}, error=F.when(F.col("payload.id").isNull(), failure("BadField", "no id"))
     )
-    consumer = EntryConsumer(feed.stream(ENTRY), "g", decoder, acknowledgements, feed.checkpoint, streams=["a"])
+    consumer = EntryConsumer(feed.stream(ENTRY), "g", decoder, acknowledgements, feed.checkpoint, ["a"], PASS_OVER)
     with pytest.raises(ConfigurationError, match="lacks delivery_key"):
         consumer.to_table({"id": "payload.id"}, KeyedTable(spark, feed.path("table"), ["id"]))
 
@@ -333,3 +334,83 @@ def test_only_the_first_flush_with_rows_truncates(spark, feed):
         load.flush(frame(spark, "m int", [(3,)]), Batch("next run", 0))
     assert tuples(table.read()) == [(1,), (1,), (2,)]
     assert load.summary() == {"flushes": 2, "rows_loaded": 3}
+
+
+@pytest.mark.parametrize("sink", ["store", "log"])
+def test_stores_and_logs_stop_at_poison_and_later_take_the_rest_once(spark, feed, sink):
+    store, output = KeyValueStore(spark, feed.path("store")), StoredLog(spark, feed.path("output"))
+    inbox = LetterInbox(spark, feed.path("letters"))
+
+    def drain(policy):
+        common = {"poison": PoisonPolicy(policy, inbox), "checkpoint": feed.checkpoint}
+        if sink == "store":
+            return log_delivery.log_to_store(feed.stream(), PROFILES, store=store, mode="set", **common).drain()
+        common |= {"decoder": profile_decoder(), "route": Route("out", F.col("msg_value"))}
+        return log_delivery.log_to_log(feed.stream(), PROFILES, output=output, **common).drain()
+
+    def delivered():
+        return store.read().agg(F.sum("writes")).first()[0] if sink == "store" else output.read().count()
+
+    feed.stream()
+    feed.add(FIRST + SECOND)
+    for _ in range(2):
+        with pytest.raises(RecordFailure) as stop:
+            drain("dlq_and_fail_closed")
+        assert (stop.value.record["offset"], delivered(), inbox.read().count()) == (2, 2, 1)
+    drain("dlq_and_continue")
+    assert (delivered(), inbox.read().count()) == (4, 1)
+    assert ledger_of(store if sink == "store" else output.table).totals() == {"delivered": 4, "refused": 1}
+
+
+def test_a_stopped_entry_stream_stays_pending_while_the_others_go_on(spark, feed):
+    acknowledgements, inbox = Acknowledgements(spark, feed.path("acks")), LetterInbox(spark, feed.path("letters"))
+    target = KeyedTable(spark, feed.path("target"), ["delivery_key"])
+    decoder = column_mapper({"id": entry_text("id")}, error=F.when(F.isnull("payload.id"), failure("Bad", "no id")))
+
+    def job(checkpoint, **options):
+        reading = feed.stream(ENTRY), "g", decoder, acknowledgements, feed.path(checkpoint)
+        return EntryConsumer(*reading, **options).to_table({}, target)
+
+    stopping, good, bad = job("first"), [("id", b"x")], [("id", b"\xff"), ("note", b"n")]
+    earlier = [("a", "1-9", good), ("a", "1-10", bad), ("a", "2-0", good)]
+    for entries in (earlier, [("a", "3-0", good), ("b", "3-0", good)]):
+        feed.add(entries)
+        with pytest.raises(RecordFailure) as stop:
+            stopping.drain_with_restart()
+    assert (stop.value.record["message_id"], stop.value.checkpoint["message_id"]) == ("1-10", "1-9")
+    assert tuples(target.read(), "delivery_key") == [("a:1-9",), ("b:3-0",)]
+
+    job("second", policy=PoisonPolicy("dlq_and_continue", inbox)).drain()
+    assert acknowledgements.summary("g") == {"written": 4, "dropped": 1, "errored": 1}
+    entry = json.loads(inbox.read().first().record)
+    assert (entry["message_id"], entry["fields"]) == ("1-10", {"id": "ff", "note": "n"})
+
+
+def test_a_table_is_followed_commit_by_commit_without_aborted_or_compacted_rows(spark, feed, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    source, copy = Table(spark, feed.path("source_table")), Table(spark, feed.path("copy"))
+
+    def write(rows, batch):
+        copy.append(rows, batch)
+
+    job = StreamJob(TableStream(source).where(F.col("id") != 1), write, feed.checkpoint)
+    job.drain()
+    for first in (0, 3):
+        source.stage(spark.range(100, 105))
+        for number in range(first, first + 3):
+            source.append(spark.range(number, number + 1))
+        job.drain_with_restart()
+    assert tuples(copy.read()) == [(0,), (2,), (3,), (4,), (5,)]
+    with pytest.raises(ConfigurationError, match="TableStream"):
+        stream_parquet(spark, source.path, "id long")
+
+
+def test_a_backfill_comes_in_ordered_batches_of_bounded_size_and_repeats_the_last(spark, feed, monkeypatch):
+    monkeypatch.setattr(jobs, "batch_bytes", lambda _: 8 * 250)
+    backfill, seen = Backfill(spark.range(999, -1, -1), "id", feed.path("landing")), []
+
+    def write(rows, batch):
+        seen.append((batch.number, *rows.agg(F.min("id"), F.max("id")).first()))
+
+    backfill.run(StreamJob(backfill.stream(), write, feed.checkpoint))
+    assert seen == [(0, 0, 249), (1, 250, 499), (2, 500, 749), (3, 750, 999), (3, 750, 999)]
