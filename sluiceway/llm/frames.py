@@ -7,19 +7,29 @@ even if their ids are null or repeated.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluiceway import session
 from sluiceway.execution import new_folder, observed
 
 # A table of ids and hashes with at most this many rows, some tens of megabytes, is broadcast.
 BROADCAST_ROWS = 500_000
 # Tokenizing profits from long tasks, which meet most of their words again and again.
 TEXT_BYTES_PER_TASK, LEAST_TEXT_BYTES = 256 * 2**20, 2**20
+# Both the executor and its Python worker hold a few batches, which by default may have 64 MB each.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 IDENTITY = "doc_id bigint, text_hash bigint"
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the library's settings and, unless the session has its own, a bound on what Python gets at a time."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return session.prepare(spark)
+
+
 def valid_text() -> Column:
     """The column `text`, with bytes that are not UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from sluiceway.execution import new_folder
 from sluiceway.llm import decontamination, near_duplicates, packing, quality, sharding, url_filter, web_archives
 from sluiceway.llm.fingerprints import OnePermutationMinHash, as_hex
-from sluiceway.llm.frames import BROADCAST_ROWS, stored
+from sluiceway.llm.frames import BROADCAST_ROWS, prepare, stored
 from sluiceway.llm.language import LanguageModel, identify_languages
 from sluiceway.llm.token_files import read_token_files, write_token_files
 from sluiceway.llm.tokens import Tokenizer
-from sluiceway.session import prepare
 
 ALLOWED_URLS = ["org/", "com/fr/"]
 BLOCKED_URLS = ["example.org/es/", "example.org/en/1", "com/de/"]

@@ -62,7 +62,7 @@ SMOOTHING = 0.05
 MOST_EVIDENCE = 6.0
 RULED_OUT = -1e4
 # Text bytes times languages in a batch, which bounds the Viterbi table.
-BATCH_CELLS = 40 * 2**20
+BATCH_CELLS = 32 * 2**20
 
 SPAN = "struct<start: bigint, end: bigint, lang: string>"
 
@@ -196,7 +196,7 @@ class LanguageModel:
 def _counts(batches: Iterator[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
     """A task's counts by language: of each n-gram feature and, in the cells after them, of the words of each script."""
     totals = defaultdict(lambda: np.zeros(FEATURES + CLASSES))
-    for batch in words.bounded(batches, 2 * words.BATCH_BYTES):
+    for batch in words.bounded(batches):
         for lang in batch["lang"].unique():
             tokens = alphabet.split(batch["text"].filter(pc.equal(batch["lang"], lang)))
             times, counts = np.bincount(tokens.found.codes), totals[lang.as_py()]
@@ -248,7 +248,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     A null text, or one without letters, is `und` with score 0, as is every text if the model learned nothing.
     Texts of any length are labelled whole. Only the text counts, so ids may be null or repeated.
     """
-    limit = min(2 * words.BATCH_BYTES, BATCH_CELLS // (len(model.languages) + 1))
+    limit = min(words.BATCH_BYTES, BATCH_CELLS // (len(model.languages) + 1))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.bounded(batches, limit):

@@ -27,6 +27,8 @@ def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iter
         before = arrays.offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(arrays.run_offsets(before // limit)):
             yield batch.slice(start, end - start)
+    # The worker lives on, and its next task may need NumPy's memory and not Arrow's.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
