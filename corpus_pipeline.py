@@ -12,8 +12,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.llm import decontamination, jobs, language, near_duplicates, packing, quality
-from sluiceway.llm.frames import stored
-from sluiceway.session import build_session, prepare
+from sluiceway.llm.frames import prepare, stored
+from sluiceway.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
