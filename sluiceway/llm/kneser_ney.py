@@ -28,6 +28,7 @@ from sluiceway.llm import arrays, frames, words
 from sluiceway.llm.vocabulary import END, START, UNKNOWN, Vocabulary
 
 WORDS_PER_SHARD, LEAST_WORDS_PER_SHARD = 2_000_000, 50_000
+LOAD_SAMPLE_BYTES = 32 * 2**20
 # Log probabilities are added as whole numbers of this unit, so that no sum depends on its order.
 NAT = 2**12
 # For an order with too few counts to estimate its own.
@@ -125,11 +126,10 @@ def discounts_from(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """`ngrams` and `pairs` are stored tables of packed counts, with one row per shard."""
+    """`counts` is a stored table with two packed rows per shard: of its n-grams, and of its share of the bigrams."""
 
     layout: Layout
-    ngrams: DataFrame
-    pairs: DataFrame
+    counts: DataFrame
     unigrams: tuple[np.ndarray, np.ndarray]
     discounts: dict[int, tuple[float, ...]]
 
@@ -154,34 +154,50 @@ class KneserNeyModel:
         unigrams = np.array(list(by_length[1].items()), np.int64).reshape(-1, 2).T
         by_length[1] = dict(zip(*np.unique(unigrams[1], return_counts=True), strict=True))
         discounts = {length: discounts_from(counted) for length, counted in by_length.items()}
-        return cls(layout, ngrams, pairs, tuple(unigrams.copy()), discounts)
+        return cls(layout, both, tuple(unigrams.copy()), discounts)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """The rows with `text` replaced by `n_words` and `perplexity`, which is null for a text without words.
-
-        A corpus that is larger than the training text is dealt over several replicas of each shard.
-        """
+        """The rows with `text` replaced by `n_words` and `perplexity`, which is null for a text without words."""
         layout, unigrams, discounts = self.layout, self.unigrams, self.discounts
         carried = documents.drop("text", "n_words", "perplexity").schema
-        replicas = max(1, math.ceil(frames.text_volume(documents)[1] / frames.TEXT_BYTES_PER_TASK / layout.shards))
-
-        # Sorted, so that a repeated task forms the same blocks whatever order its rows arrive in.
         texts = documents.select(*carried.names, frames.valid_text())
-        texts = texts.sortWithinPartitions(F.xxhash64(*texts.columns))
-        requests = texts.mapInArrow(lambda batches: _requests(batches, layout, replicas), MESSAGE)
+        first_tasks = arrays.offsets_of(self.replicas(texts.select("text")))
 
-        pairs = self.pairs.mapInArrow(lambda batches: _pairs_to_shards(batches, layout), COUNTS)
-        counts = self.ngrams.withColumn("kind", F.lit(NGRAMS)).union(pairs.withColumn("kind", F.lit(PAIRS)))
-        every_replica = f"explode(sequence(shard * {replicas}, (shard + 1) * {replicas} - 1)) AS task"
-        messages = requests.union(counts.selectExpr(every_replica, "0L AS block", "kind", "packed"))
+        # Sorted, so that a repeated task forms the same blocks whatever order its rows arrive in.
+        ordered = texts.sortWithinPartitions(F.xxhash64(*texts.columns))
+        requests = ordered.mapInArrow(lambda batches: _requests(batches, layout, first_tasks), MESSAGE)
+        addressed = self.counts.mapInArrow(
+            lambda batches: _addressed(batches, layout, first_tasks), "tasks array<bigint>, kind bigint, packed binary"
+        )
+        messages = requests.union(addressed.selectExpr("explode(tasks)", "0L AS block", "kind", "packed"))
 
-        at_shards = messages.repartitionById(layout.shards * replicas, F.col("task").cast("int"))
+        at_shards = messages.repartitionById(int(first_tasks[-1]), F.col("task").cast("int"))
         answers = at_shards.sortWithinPartitions("task", "kind").mapInArrow(
             lambda batches: _answers(batches, layout, unigrams, discounts), MESSAGE
         )
         result = StructType([*carried.toNullable(), *StructType.fromDDL("n_words bigint, perplexity double")])
         return answers.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(_perplexities, result)
 
+    def replicas(self, texts: DataFrame) -> np.ndarray:
+        """Over how many tasks each shard's requests are dealt, so that no frequent context overloads one.
+
+        The loads come from a sample, which decides only where the work is done.
+        """
+        layout, text_bytes = self.layout, frames.text_volume(texts)[1]
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in words.bounded(batches):
+                shards, ngrams = np.unique(layout.shard_of(layout.ngrams(batch["text"])[0]), return_counts=True)
+                yield pa.record_batch({"shard": shards, "ngrams": ngrams})
+
+        loads = np.ones(layout.shards)
+        if text_bytes > frames.TEXT_BYTES_PER_TASK:
+            sample = texts.sample(min(1.0, LOAD_SAMPLE_BYTES / text_bytes), seed=0)
+            counted = sample.mapInArrow(count, "shard bigint, ngrams bigint")
+            for shard, ngrams in counted.groupBy("shard").sum("ngrams").collect():
+                loads[shard] += ngrams
+        return (loads / loads.sum() * text_bytes // frames.TEXT_BYTES_PER_TASK).astype(np.int64) + 1
+
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
@@ -231,11 +247,18 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[
         yield from _dealt(arrays.mixed(pairs) % np.uint64(layout.shards), pairs, counts)
 
 
-def _pairs_to_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _addressed(batches: Iterator[pa.RecordBatch], layout: Layout, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The stored counts with the tasks that need them. A bigram is needed by every shard that its first word spans."""
     for row in _rows(batches):
-        pairs, counts = arrays.unpack(row["packed"])
-        first, copies = layout.shards_of_pairs(pairs)
-        yield from _dealt(arrays.ranges(first, copies), np.repeat(pairs, copies), np.repeat(counts, copies))
+        parts = [(row["shard"], row["packed"])]
+        if row["kind"] == PAIRS:
+            pairs, counts = arrays.unpack(row["packed"])
+            first, copies = layout.shards_of_pairs(pairs)
+            dealt = arrays.by_group(arrays.ranges(first, copies), np.repeat(pairs, copies), np.repeat(counts, copies))
+            parts = ((shard, arrays.pack(*part)) for shard, part in dealt)
+        for shard, packed in parts:
+            tasks = np.arange(first_tasks[shard], first_tasks[shard + 1])
+            yield from _batches([{"tasks": tasks, "kind": row["kind"], "packed": packed}])
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -252,7 +275,7 @@ def _tallies(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.R
             yield pa.record_batch({"length": np.full_like(values, length), "value": values, "n": times})
 
 
-def _requests(batches: Iterator[pa.RecordBatch], layout: Layout, replicas: int) -> Iterator[pa.RecordBatch]:
+def _requests(batches: Iterator[pa.RecordBatch], layout: Layout, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per block, its rows without their texts, and for each shard the count of every n-gram in every row."""
     partition = TaskContext.get().partitionId()
     for number, batch in enumerate(words.bounded(batches)):
@@ -269,12 +292,9 @@ def _requests(batches: Iterator[pa.RecordBatch], layout: Layout, replicas: int)
             writer.write(rows)
         messages.append(((partition + number) % layout.shards, DOCUMENTS, stream.getvalue().to_pybytes()))
 
-        block, replica = partition << 32 | number, (partition + number) % replicas
+        block, tasks = partition << 32 | number, first_tasks[:-1] + (partition + number) % np.diff(first_tasks)
         yield from _batches(
-            [
-                {"task": shard * replicas + replica, "block": block, "kind": kind, "packed": packed}
-                for shard, kind, packed in messages
-            ]
+            [{"task": tasks[shard], "block": block, "kind": kind, "packed": packed} for shard, kind, packed in messages]
         )
 
 

@@ -54,14 +54,14 @@ def address_of(url: ColumnOrName) -> Column:
     return F.concat(F.nullif(host_of(url), F.lit("")), *parts)
 
 
-def resolved(base: ColumnOrName, reference: ColumnOrName) -> Column:
+def resolved(base: ColumnOrName, link: ColumnOrName) -> Column:
     """The URL that a link on the page `base` leads to; null for an empty link. `..` segments stay as they are."""
-    reference = column(reference)
+    link = column(link)
     kept_of_base = {"^//": "^([^/]*:)//", "^/": "^(.*?://[^/?#]*)", "^[?]": "^([^?#]*)", "^#": "^([^#]*)"}
     folder = F.concat(_extracted(base, "^(.*?://[^/?#]*(/[^?#]*(?=/))?)"), F.lit("/"))
-    forms = [(reference.rlike(form), _extracted(base, kept)) for form, kept in kept_of_base.items()]
-    start = first_match([(reference == "", None), (reference.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), ""), *forms], folder)
-    return F.concat(start, F.regexp_replace(reference, r"^\./", ""))
+    forms = [(link.rlike(form), _extracted(base, kept)) for form, kept in kept_of_base.items()]
+    start = first_match([(link == "", None), (link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), ""), *forms], folder)
+    return F.concat(start, F.regexp_replace(link, r"^\./", ""))
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:

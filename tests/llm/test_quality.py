@@ -77,6 +77,14 @@ def test_sharded_perplexities_are_those_of_the_formulas(spark, monkeypatch, orde
     ]
 
 
+def test_the_shard_of_a_hot_context_gets_more_replicas(spark, trusted, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "WORDS_PER_SHARD", 10_000)
+    monkeypatch.setattr(frames, "TEXT_BYTES_PER_TASK", 1_000)
+    corpus = documents(spark, [(1, prose(1, 2_000)), (2, "§ " * 2_000)]).select("text")
+    *others, hottest = sorted(KneserNeyModel.train(trusted).replicas(corpus))
+    assert hottest > 3 * max(others)
+
+
 def test_rare_words_stand_for_their_shape_and_long_repeats_are_unknown(spark):
     vocabulary = Vocabulary.of(documents(spark, [(1, "to to to Abc, Défg, Hi, 1 22 333")]).select("text"), 100)
     symbols = vocabulary.encode(pa.array(["Zebra, Ox, 2024 zebra### to to to to to"]))[0].tolist()
