@@ -28,27 +28,24 @@ def pass_first_per_key(
 ) -> StreamJob:
     """Append the first record of every key; `order` is unique. Records with a null in the key all pass.
 
-    The keys live in Spark's state store. Unlike `dropDuplicates`, an aggregation picks the first
-    record within a batch too, and thins out a hot key before the shuffle.
+    Spark's state store holds a digest and the first `order` of each key, and no record. Unlike
+    `dropDuplicates`, an aggregation picks the first within a batch too, and thins out a hot key before the shuffle.
     """
-    keyed = records.select(
-        F.unhex(content_digest(key)).alias("_key"),
-        F.when(any_null(key), F.col(order)).alias("_keyless"),
-        F.struct(*records.columns).alias("_record"),
-        F.current_timestamp().alias("_batch_time"),
-    )
-    firsts = keyed.groupBy("_key", "_keyless").agg(
-        F.min_by("_record", F.col("_record")[order]).alias("_record"),
-        (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
+    digest, is_keyless = F.unhex(content_digest(key)).alias("_key"), any_null(key)
+    keyed = records.where(~is_keyless).select(digest, order, F.current_timestamp().alias("_batch_time"))
+    firsts = keyed.groupBy("_key").agg(
+        F.min(order).alias(order), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     )
 
-    def write(touched: DataFrame, batch: Batch) -> None:
-        # Spark saves the state only if the batch is computed, so a repeated one is staged and left unpublished.
-        staged = passed.stage(touched.where("_is_new").select("_record.*"))
-        if not passed.written(batch):
-            passed.publish(staged, batch)
+    def write(both: DataFrame, batch: Batch) -> None:
+        # Spark saves the state only if the batch is computed, so a repeated one is computed too.
+        both = materialize(both)
+        arriving = both.where("_is_new IS NULL").drop("_is_new")
+        judged = arriving.join(both.where("_is_new").select(order, "_is_new"), order, "left")
+        passed.append(judged.where(is_keyless | F.col("_is_new")).select(*records.columns), batch)
 
-    return StreamJob(firsts, write, checkpoint, output_mode="update")
+    records_and_firsts = stacked([records, firsts.drop("_key")])
+    return StreamJob(records_and_firsts, write, checkpoint, output_mode="update")
 
 
 def push_once(
