@@ -82,7 +82,8 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, rule: Containment):
         self.rule, self.item_ids = rule, items["item_id"].combine_chunks()
-        self._in_word, self._lower = words.in_category("L", "M", "N").view(np.uint8), words.lower_case_table()
+        categories = words.Categories()
+        self._in_word, self._lower = categories.among("L", "M", "N").view(np.uint8), categories.lower_case_table()
         found = self._words(items["text"].combine_chunks())
         self.shingles, self.offsets = found.shingle_sets(rule.shingle_words)
         self.sizes = np.diff(self.offsets)

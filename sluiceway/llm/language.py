@@ -76,13 +76,14 @@ class _Alphabet:
 
     @classmethod
     def build(cls) -> "_Alphabet":
-        is_letter = words.in_category("L")
+        categories = words.Categories()
+        is_letter = categories.among("L")
         scripts = np.full(len(is_letter), OTHER_SCRIPT)
         for script, ranges in enumerate(SCRIPT_RANGES.values(), OTHER_SCRIPT + 1):
             for first, last in ranges:
                 scripts[first : last + 1] = script
-        classes = np.select([is_letter, words.in_category("M")], [scripts, MARK], NO_LETTER)
-        return cls(classes.astype(np.uint8), words.lower_case_table())
+        classes = np.select([is_letter, categories.among("M")], [scripts, MARK], NO_LETTER)
+        return cls(classes.astype(np.uint8), categories.lower_case_table())
 
     def split(self, texts: pa.Array) -> "_Tokens":
         points, offsets = words.code_points(texts)

@@ -33,8 +33,8 @@ class Vocabulary:
     @classmethod
     def of(cls, texts: DataFrame, size: int) -> "Vocabulary":
         """Count all words and shapes of `text`, and fetch the most frequent: at most `size` symbols in all."""
-        categories = [words.in_category("Lu", "Lt"), words.in_category("L", "M"), words.in_category("N")]
-        kinds = np.select(categories, list(b"Xx9")).astype(np.uint8)
+        among = words.Categories().among
+        kinds = np.select([among("Lu", "Lt"), among("L", "M"), among("N")], list(b"Xx9")).astype(np.uint8)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in words.bounded(batches):

@@ -8,7 +8,6 @@ import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +18,8 @@ from pyarrow import compute as pc
 from sluiceway.llm import arrays
 
 BATCH_BYTES = 4 * 2**20
+# All other code points are unassigned or for private use.
+ASSIGNED_PLANES = (range(0x40000), range(0xE0000, 0xE1000))
 
 
 def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -96,23 +97,24 @@ def split_by_class(points: np.ndarray, offsets: np.ndarray, classes: np.ndarray)
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, offsets)), starts
 
 
-@cache
-def categories() -> np.ndarray:
-    """The Unicode general category of every code point, such as `Lu`."""
-    return np.array(list(map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), "U2")
+class Categories:
+    """The Unicode general category of every code point, such as `Lu`, from which lookup tables are built."""
 
+    def __init__(self):
+        self._names = np.full(sys.maxunicode + 1, "Cn")
+        for points in ASSIGNED_PLANES:
+            self._names[points.start : points.stop] = list(map(unicodedata.category, map(chr, points)))
 
-def in_category(*prefixes: str) -> np.ndarray:
-    """For every code point, whether its general category starts with one of the prefixes."""
-    return np.any([categories().astype(f"U{len(prefix)}") == prefix for prefix in prefixes], axis=0)
+    def among(self, *prefixes: str) -> np.ndarray:
+        """For every code point, whether its category starts with one of the prefixes."""
+        return np.any([np.strings.startswith(self._names, prefix) for prefix in prefixes], axis=0)
 
-
-def lower_case_table() -> np.ndarray:
-    """The lower-case form of the code points up to the last capital letter, for `lower_cased`."""
-    capitals = np.flatnonzero(in_category("Lu", "Lt"))
-    table = np.arange(capitals[-1] + 1, dtype=np.uint32)
-    table[capitals] = [ord(chr(point).lower()[0]) for point in capitals]
-    return table
+    def lower_case_table(self) -> np.ndarray:
+        """The lower-case form of the code points up to the last capital letter, for `lower_cased`."""
+        capitals = np.flatnonzero(self.among("Lu", "Lt"))
+        table = np.arange(capitals[-1] + 1, dtype=np.uint32)
+        table[capitals] = [ord(chr(point).lower()[0]) for point in capitals]
+        return table
 
 
 def lower_cased(points: np.ndarray, table: np.ndarray) -> np.ndarray:
