@@ -1,12 +1,18 @@
 """The properties that let operators grow: hot keys are split, work is pushed down, nothing is local."""
 
+import pkgutil
+import subprocess
+import sys
+from importlib import import_module
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import sluiceway
 from sluiceway.errors import ConfigurationError
 from sluiceway.execution import collect_bounded, shared_folder
 from sluiceway.operators import ordering, vectors
@@ -147,3 +153,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
             shared_folder(session(master))
+
+
+def test_every_module_reaches_executors_that_have_no_copy_of_the_package(tmp_path):
+    modules = [import_module(found.name) for found in pkgutil.walk_packages(sluiceway.__path__, "sluiceway.")]
+    code = [[value for value in vars(module).values() if callable(value)] for module in modules]
+    load = "import pickle, sys; sys.modules['sluiceway'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(code), cwd=tmp_path, check=True)
