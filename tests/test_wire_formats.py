@@ -52,8 +52,8 @@ def our_avro(bodies, writer, reader):
     """The records as one batch of this package reads them, with None for those that it cannot."""
     data, reader = Cursors(pa.array(bodies, pa.binary())), avro.linked(reader)
     result = to_arrow_type(DataType.fromDDL(avro.sql_type(reader)))
-    records = avro.decode(data, np.arange(len(bodies)), avro.linked(writer), reader, result).to_pylist()
-    return [record if is_ok else None for record, is_ok in zip(records, data.ok, strict=True)]
+    records = avro.decode(data, np.arange(len(bodies)), avro.linked(writer), reader, result)
+    return [record.as_py(maps_as_pydicts="strict") if ok else None for record, ok in zip(records, data.ok, strict=True)]
 
 
 def record_of(name, **kinds):
