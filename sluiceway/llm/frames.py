@@ -18,7 +18,7 @@ BROADCAST_ROWS = 500_000
 # Tokenizing profits from long tasks, which meet most of their words again and again.
 TEXT_BYTES_PER_TASK, LEAST_TEXT_BYTES = 256 * 2**20, 2**20
 # Both the executor and its Python worker hold a few batches, which by default may have 64 MB each.
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 IDENTITY = "doc_id bigint, text_hash bigint"
 

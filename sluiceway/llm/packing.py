@@ -121,8 +121,11 @@ def pack_documents(
     placed in the order of their ids. An empty table gives no rows.
     """
     count, text_bytes = frames.text_volume(documents)
-    long_tasks = spread(documents).coalesce(frames.task_count(documents, text_bytes))
-    pieces = cut_pieces(long_tasks, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    documents = spread(documents)
+    # Long tasks remember more words and so tokenize faster, but those that also shuffle their ids need the memory.
+    if not with_ids:
+        documents = documents.coalesce(frames.task_count(documents, text_bytes))
+    pieces = cut_pieces(documents, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
     pools = max(1, math.ceil(count / documents_per_pool))
     placed = best_fit(pieces if with_ids else pieces.drop("ids"), pools, capacity)
     return placed.select(*sorted(placed.columns, key=lambda name: name == "ids"))

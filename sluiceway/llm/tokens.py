@@ -5,6 +5,7 @@ In DataFrames, ids travel as binary values of little-endian unsigned 32-bit inte
 
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -18,9 +19,10 @@ from pyarrow import compute as pc
 from sluiceway.llm import arrays, words
 
 ID_TYPE = np.dtype("<u4")
-BATCH_BYTES = 8 * 2**20
-# A task forgets the words that it has encoded once they are this many, or this long together.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 2_000_000, 64 * 2**20
+# Larger than other batches of text, because each is matched against all remembered words.
+BATCH_BYTES = 4 * 2**20
+# A task forgets the words that it has encoded once they are this many, or have this many ids together.
+REMEMBERED_WORDS, REMEMBERED_IDS = 2_000_000, 10_000_000
 TEXTS_PER_CALL = 256
 
 # A split pattern under which no token holds or depends on white space.
@@ -45,21 +47,24 @@ class Tokenizer:
 
     definition: str
     end_id: int
+    is_wordwise: bool = False
 
     @classmethod
     def load(cls, name: str, end_id: int, folder: str | None = None) -> "Tokenizer":
         """Read the file `name` from a local folder, by default the one in the variable TOKENIZER_DIR."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id)
+        definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
+        return cls(definition, end_id, _is_wordwise(definition))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the batches, each with the flat ids of its whole texts and their offsets.
 
         No special token is added but the end id, which is all that a null or empty text gets.
         """
-        encode = _WordwiseEncoder(self.definition) if _is_wordwise(self.definition) else _Encoder(self.definition)
+        encode = (_WordwiseEncoder if self.is_wordwise else _Encoder)(self.definition)
         for batch in words.bounded(batches, BATCH_BYTES):
             ids, offsets = encode(batch["text"].fill_null(""))
-            yield batch, np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+            ids = np.insert(ids, offsets[1:], self.end_id)
+            yield batch, ids, offsets + np.arange(len(offsets))
 
 
 def _is_wordwise(definition: str) -> bool:
@@ -105,23 +110,30 @@ class _WordwiseEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        """The words are kept in chunks, and their ids in buffers that grow in place, so neither is ever copied."""
+        self.known, self.ids, self.offsets = pa.chunked_array([], pa.string()), array("I"), array("q", [0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS or self.known.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+        if len(self.known) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self._forget()
         found = words.split_at_spaces(texts)
-        slots = self._slots(found.distinct.cast(pa.string()))
-        ids, word_offsets = arrays.from_binary(self.ids.take(slots).take(found.codes), ID_TYPE)
-        return ids, word_offsets[found.offsets]
+        by_word = self._ids_of(self._slots(found.distinct.cast(pa.string()))).take(found.codes)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[found.offsets].astype(np.int64)
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is remembered, once the new ones are encoded. Only the batch's words fill a hash table."""
-        in_batch = pc.index_in(self.known, distinct).fill_null(-1).to_numpy()
-        slots, met = np.full(len(distinct), -1), np.flatnonzero(in_batch >= 0)
-        slots[in_batch[met]] = met
+        in_batch, slots = pc.index_in(self.known, distinct), np.full(len(distinct), -1)
+        slots[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
         new = distinct.filter(slots < 0)
         slots[slots < 0] = len(self.known) + np.arange(len(new))
-        self.known = pa.concat_arrays([self.known, new])
-        self.ids = pa.concat_arrays([self.ids, arrays.to_binary(*self.encode(new))])
+        ids, offsets = self.encode(new)
+        self.known = pa.chunked_array([*self.known.chunks, new])
+        self.offsets.frombytes((len(self.ids) + offsets[1:]).tobytes())
+        self.ids.frombytes(ids.tobytes())
         return slots
+
+    def _ids_of(self, slots: np.ndarray) -> pa.ListArray:
+        offsets = np.frombuffer(self.offsets, np.int64)
+        lengths = offsets[slots + 1] - offsets[slots]
+        ids = np.frombuffer(self.ids, ID_TYPE)[arrays.ranges(offsets[slots], lengths)]
+        return pa.ListArray.from_arrays(arrays.offsets_of(lengths), ids)

@@ -17,7 +17,8 @@ from pyarrow import compute as pc
 
 from sluiceway.llm import arrays
 
-BATCH_BYTES = 4 * 2**20
+# Work on a batch takes some thirty times its size.
+BATCH_BYTES = 2 * 2**20
 # All other code points are unassigned or for private use.
 ASSIGNED_PLANES = (range(0x40000), range(0xE0000, 0xE1000))
 
@@ -28,8 +29,9 @@ def bounded(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iter
         before = arrays.offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(arrays.run_offsets(before // limit)):
             yield batch.slice(start, end - start)
-    # The worker lives on, and its next task may need NumPy's memory and not Arrow's.
-    pa.default_memory_pool().release_unused()
+    # The worker lives on, and neither Arrow's allocator nor NumPy's can reuse what the other keeps.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 @dataclass(frozen=True)
