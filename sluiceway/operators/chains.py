@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from sluiceway.execution import materialize, materialize_counted
-from sluiceway.functions.arrow import python_rows
 from sluiceway.functions.columns import ColumnOrName, record, sort_key
 from sluiceway.operators.keyed import join_per_key
 from sluiceway.operators.ordering import Blocks, has_hot_key, with_next_target
 
 # Block summaries are walked key by key up to this many rows, and linked by doubling beyond it.
 WALKABLE_STEPS = 4_000_000
+# The end of a span that no row lies in.
+LEAST = -(2**63)
 
 
 def follow_links(links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -132,20 +133,39 @@ def _walk(rows: DataFrame, group: Sequence[str], order_by: Sequence[ColumnOrName
     ordered = rows.withColumn("_starts", starts).sortWithinPartitions(*group, *order_by)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_end = open_label = None
-        for batch in batches:
-            opens, spans = [], []
-            spans_in_order = python_rows(batch, "_starts", "_open_end", "_open_label", "_position", "_end", "_label")
-            for is_start, carried_end, carried_label, position, end, label in spans_in_order:
-                if is_start:
-                    open_end, open_label = carried_end, carried_label
-                is_beyond = open_end is None or position >= open_end
-                if is_beyond:
-                    open_end, open_label = end, label
-                opens.append(is_beyond)
-                spans.append(open_label)
-            marked = batch.append_column("opens_span", pa.array(opens, pa.bool_()))
-            yield marked.append_column("span", pa.array(spans, pa.int64()))
+        left_open = None
+        for batch in filter(len, batches):
+            position, end, label = (batch[name].to_numpy() for name in ("_position", "_end", "_label"))
+            firsts = np.union1d(0, np.flatnonzero(batch["_starts"]))
+            carried = np.stack([batch[name].fill_null(LEAST).take(firsts) for name in ("_open_end", "_open_label")])
+            if not batch["_starts"][0].as_py():
+                carried[:, 0] = left_open
+            owner = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(batch)))
+            opens = _openers(owner, position, end, carried[0])
+            opener = np.maximum.accumulate(np.where(opens, np.arange(len(batch)), -1))
+            spans = np.where(opener >= firsts[owner], [end[opener], label[opener]], carried[:, owner])
+            left_open = spans[:, -1]
+            yield batch.append_column("opens_span", pa.array(opens)).append_column("span", pa.array(spans[1]))
 
     added = [StructField("opens_span", BooleanType()), StructField("span", LongType())]
     return ordered.mapInArrow(walk, StructType([*ordered.schema, *added]))
+
+
+def _openers(group: np.ndarray, position: np.ndarray, end: np.ndarray, open_ends: np.ndarray) -> np.ndarray:
+    """Whether each of some sorted rows opens a span: each is linked to the first beyond it, and links are doubled."""
+    count, ordered = len(group), np.sort(position)
+
+    def place(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return groups * (count + 1) + np.searchsorted(ordered, values)
+
+    def first_beyond(groups: np.ndarray, ends: np.ndarray, least_row: np.ndarray | int) -> np.ndarray:
+        rows = np.maximum(np.searchsorted(places, place(groups, ends)), least_row)
+        return np.where(np.append(group, -1)[rows] == groups, rows, count)
+
+    places, opens = place(group, position), np.zeros(count + 1, bool)
+    opens[first_beyond(np.arange(len(open_ends)), open_ends, 0)] = True
+    following = np.append(first_beyond(group, end, np.arange(count) + 1), count)
+    while following.min() < count:
+        opens[following[opens]] = True
+        following = following[following]
+    return opens[:count]

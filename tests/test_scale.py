@@ -16,6 +16,7 @@ import sluiceway
 from sluiceway.errors import ConfigurationError
 from sluiceway.execution import collect_bounded, shared_folder
 from sluiceway.operators import ordering, vectors
+from sluiceway.operators.chains import assign_spans
 from sluiceway.operators.keyed import join_per_key, last_per_key, top_per_key
 from sluiceway.operators.vector_tiles import Vectors, compare
 from sluiceway.plans.domain import PROFILES, profile_decoder
@@ -160,3 +161,13 @@ def test_every_module_reaches_executors_that_have_no_copy_of_the_package(tmp_pat
     code = [[value for value in vars(module).values() if callable(value)] for module in modules]
     load = "import pickle, sys; sys.modules['sluiceway'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(code), cwd=tmp_path, check=True)
+
+
+def test_a_span_stays_open_from_one_arrow_batch_to_the_next(spark):
+    rows, place = spark.range(120).selectExpr("id % 2 AS key", "id div 4 AS place", "id"), F.col("place")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        spans = assign_spans(rows, ["key"], ["id"], position=place, end=place + 9, label=F.col("id"), longest=9)
+        assert tuples(spans, "id", "opens_span", "span") == [(n, n % 36 < 2, n // 36 * 36 + n % 2) for n in range(120)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
