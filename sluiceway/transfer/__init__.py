@@ -2,7 +2,7 @@
 
 A configuration is plain data, such as this JSON:
 
-    {"source": {"name": "log", "path": "s3a://lake/log", "topics": ["profiles"]},
+    {"source": {"name": "log", "path": "s3a://lake/log", "topics": ["profiles"], "by_delivery_key": true},
      "sink": {"name": "append_table", "path": "s3a://lake/profiles"},
      "state": "s3a://lake/state/profiles"}
 
