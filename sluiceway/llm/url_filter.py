@@ -27,6 +27,10 @@ TRACKING_PARAMETER = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid)=[^&]*(&|$)"
 # The two tags by which a page names another URL for itself, whatever the order of their attributes.
 CANONICAL_LINK = r"""(?i)<link(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*\shref\s*=\s*["']?([^"'\s<>]+)"""
 META_REFRESH = r"""(?i)<meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*\burl\s*=\s*["']?([^"'\s<>]+)"""
+# The tag that gives a page's relative links another start than its own URL.
+BASE_LINK = r"""(?i)<base(?=\s)[^<>]*\shref\s*=\s*["']?([^"'\s<>]+)"""
+# Comments and scripts, in which a tag is mere text. One that is never closed reaches to the end of the page.
+INERT_HTML = r"(?is)<(?:!--.*?(?:-->|\z)|script[\s>].*?(?:</script|\z))"
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -48,14 +52,28 @@ def path_of(url: ColumnOrName) -> Column:
 
 
 def address_of(url: ColumnOrName) -> Column:
-    """What spellings of one URL share: no scheme, fragment, tracking or final slash. Null if there is no host."""
+    """What the spellings of one URL share; null if there is no host.
+
+    It has no scheme, user, default port, fragment or tracking parameter, no `.` or `..` segment, and neither
+    a dot after the host nor a slash after the path.
+    """
+    host = F.regexp_replace(host_of(url), r"^.*@|\.?(:(80|443)?)?\z", "")
+    path = F.regexp_replace(_without_dot_segments(path_of(url)), "/$", "")
     query = F.regexp_replace(_extracted(url, "://[^?#]*([^#]*)"), TRACKING_PARAMETER, "")
-    parts = [F.regexp_replace(path_of(url), "/$", ""), F.regexp_replace(query, "[?&]$", "")]
-    return F.concat(F.nullif(host_of(url), F.lit("")), *parts)
+    return F.concat(F.nullif(host, F.lit("")), path, F.regexp_replace(query, "[?&]$", ""))
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def step(walked: Column, segment: Column) -> Column:
+        moves = [(segment == "..", F.regexp_replace(walked, r"/[^/]*+\z", "")), (segment == ".", walked)]
+        return first_match(moves, F.concat(walked, F.lit("/"), segment))
+
+    segments = F.regexp_extract_all(path, F.lit("/([^/]*)"), 1)
+    return F.when(path.contains("/."), F.aggregate(segments, F.lit(""), step)).otherwise(path)
 
 
 def resolved(base: ColumnOrName, link: ColumnOrName) -> Column:
-    """The URL that a link on the page `base` leads to; null for an empty link. `..` segments stay as they are."""
+    """The URL that a link on the page `base` leads to; null for an empty link. `address_of` resolves `..`."""
     link = column(link)
     kept_of_base = {"^//": "^([^/]*:)//", "^/": "^(.*?://[^/?#]*)", "^[?]": "^([^?#]*)", "^#": "^([^#]*)"}
     folder = F.concat(_extracted(base, "^(.*?://[^/?#]*(/[^?#]*(?=/))?)"), F.lit("/"))
@@ -65,11 +83,17 @@ def resolved(base: ColumnOrName, link: ColumnOrName) -> Column:
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """Edges `src`, `dst` from each page's `url` to the canonical link and the refresh target in its `html`."""
-    tags = F.array(*[F.regexp_extract("html", pattern, 1) for pattern in (CANONICAL_LINK, META_REFRESH)])
-    links = with_computed(pages.select("url", "html"), links=tags).select("url", F.explode("links").alias("link"))
+    """Edges `src`, `dst` from each page's `url` to the canonical link and the refresh target in its `html`.
+
+    Tags in comments and scripts do not count. Relative links start at the page's `<base>`, if it has one.
+    """
+    live = with_computed(pages.select("url", "html"), markup=F.regexp_replace("html", INERT_HTML, ""))
+    tags = F.array(*[F.regexp_extract("markup", pattern, 1) for pattern in (CANONICAL_LINK, META_REFRESH)])
+    tagged = with_computed(live.select("url", "markup"), links=tags, base=F.regexp_extract("markup", BASE_LINK, 1))
+    links = tagged.select("url", "base", F.explode("links").alias("link")).where("link != ''")
+    based = links.withColumn("base", F.coalesce(resolved("url", "base"), "url"))
     link = F.replace("link", F.lit("&amp;"), F.lit("&"))
-    return links.where("link != ''").select(F.col("url").alias("src"), resolved("url", link).alias("dst"))
+    return based.select(F.col("url").alias("src"), resolved("base", link).alias("dst"))
 
 
 def rule_table(spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from sluiceway.errors import ConfigurationError
 from sluiceway.llm import jobs
 from sluiceway.llm.components import connected_components
-from sluiceway.llm.url_filter import judge_urls, resolved, rule_table
+from sluiceway.llm.url_filter import address_of, judge_urls, resolved, rule_table
 from tests.llm.support import least_reachable, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -94,6 +94,38 @@ def test_relative_links_are_resolved_against_their_page(spark):
     assert tuples(table.where(~resolved("base", "link").eqNullSafe(table["expected"]))) == []
 
 
+def test_spellings_of_one_url_share_an_address(spark):
+    # The user and the password are made up for the test.
+    addresses = {
+        "HTTP://A.net:80/x/./y/../z/": "a.net/x/z",
+        "https://me:secret@a.net.:443/../../x/z?utm_source=feed#top": "a.net/x/z",
+        "https://a.net:8080/x/..": "a.net:8080",
+        "https://a.net/.well-known//x/...?up=/../": "a.net/.well-known//x/...?up=/../",
+        "https://a.net" + "/x/.." * 5000: "a.net",
+        "https://@/x": None,
+        None: None,
+    }
+    found = frame(spark, "url STRING", zip(addresses)).select("url", address_of("url").alias("address"))
+    assert dict(tuples(found)) == addresses
+
+
+def test_links_count_as_a_browser_reads_them(spark):
+    tag = '<link rel="canonical" href="{}">'.format
+    blocked = tag("https://a.net/bad/page")
+    verdicts = {
+        tag("../../bad/page"): "block",
+        '<base href="/bad/">' + tag("page"): "block",
+        f"<!-- {tag('/fine')}\n --><script>let x = 1</script>{blocked}": "block",
+        f"<!--\n{blocked} -->": "allow",
+        f"<SCRIPT type=module>write('{blocked}')</SCRIPT>": "allow",
+        "<!-- never closed " * 20_000 + blocked: "allow",
+    }
+    crawl = [(number, f"https://a.net/fine/{number}/page", html) for number, html in enumerate(verdicts)]
+    crawl.append((len(crawl), "https://a.net/bad/page"))
+    judged = judge_urls(pages(spark, crawl), rule_table(spark, block=["a.net/bad/"]))
+    assert tuples(judged, "page_id", "verdict") == list(enumerate([*verdicts.values(), "block"]))
+
+
 def test_empty_tables_and_unknown_verdicts(spark):
     one = pages(spark, [(1, "https://a.net/")])
     assert judge_urls(pages(spark, []), rule_table(spark, ["org/"])).count() == 0
