@@ -10,6 +10,9 @@ from urllib.parse import quote
 GZIP, GZIP_MAGIC = 16 + zlib.MAX_WBITS, b"\x1f\x8b"
 COMPRESSION_LEVEL = 3
 BLANK_LINE = b"\r\n\r\n"
+END_OF_HEAD = re.compile(rb"\n\r?\n")
+IS_CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:[^\n]*\bchunked\b")
+CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*|\r?)\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -43,7 +46,27 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     if not version.startswith("WARC/") or not 0 <= length <= len(rest):
         raise ValueError("not a complete WARC record")
     is_http = headers.get("content-type", "").startswith("application/http")
-    return headers, rest[:length].partition(BLANK_LINE)[2] if is_http else rest[:length]
+    return headers, http_body(rest[:length]) if is_http else rest[:length]
+
+
+def http_body(message: bytes) -> bytes:
+    """The body of an HTTP message, whose lines may end in a bare LF, joined if it was sent in chunks."""
+    end = END_OF_HEAD.search(message)
+    if not end:
+        return b""
+    body = message[end.end() :]
+    return _unchunked(body) if IS_CHUNKED.search(message, 0, end.end()) else body
+
+
+def _unchunked(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body that is no whole chain of chunks stays as it is."""
+    chunks, place = [], 0
+    while line := CHUNK_SIZE.match(body, place):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        place = line.end() + size
+        chunks.append(body[line.end() : place])
+    return body
 
 
 def index_line(url: str, timestamp: str, fields: dict) -> bytes:

@@ -38,7 +38,7 @@ PAGE_ID_HEADER = "Page-ID"
 INDEX = "archive string, member string, offset bigint, length bigint, url string, timestamp string, mime string"
 RECORD = """
     page_id bigint, url string, record_type string, record_id string, refers_to_record string,
-    payload_digest string, payload binary"""
+    stated_digest string, payload_digest string, payload binary"""
 
 
 def write_archives(pages: DataFrame, folder: str, archive_records: int = ARCHIVE_RECORDS) -> DataFrame:
@@ -211,7 +211,8 @@ def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
 def read_records(index: DataFrame) -> DataFrame:
     """The records that rows of `read_index` point to. A response's digest is computed from the bytes that were read.
 
-    A revisit has no payload, and names its response in `refers_to_record`.
+    `stated_digest` is the one in the record's header. A revisit has no payload, and names its response by
+    `refers_to_record` or only by that digest. A body that was sent in chunks is joined.
     """
     layout = to_arrow_schema(StructType.fromDDL(RECORD))
 
@@ -252,6 +253,7 @@ def _record(data: bytes) -> dict:
         "record_type": headers.get("warc-type"),
         "record_id": headers.get("warc-record-id"),
         "refers_to_record": headers.get("warc-refers-to"),
+        "stated_digest": stated_digest or None,
         "payload_digest": stated_digest if is_revisit else warc.payload_digest(payload),
         "payload": None if is_revisit else payload,
     }
@@ -260,13 +262,16 @@ def _record(data: bytes) -> dict:
 def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     """Give each revisit the `inherited` columns of its response, and that page's id as `refers_to`.
 
-    The records are stored once, so reduce them to the columns that are needed first. A revisit whose
-    response is not among them gets nulls.
+    A revisit that names no record gets the response with the same stated digest and the least id. One whose
+    response is not among the records gets nulls. They are stored once, so drop a payload that is not needed first.
     """
     records = frames.stored(records, "records")
-    responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_record"))
-    originals = responses.agg(F.min(F.struct("page_id", *inherited)).alias("original"))
-    revisits = join_per_key(records.where("record_type = 'revisit'"), originals, ["refers_to_record"])
+    names = F.explode(F.array_compact(F.array("record_id", "stated_digest")))
+    responses = records.where("record_type = 'response'").withColumn("_response", names)
+    originals = responses.groupBy("_response").agg(F.min(F.struct("page_id", *inherited)).alias("original"))
+    wanted = F.coalesce("refers_to_record", "stated_digest")
+    revisits = records.where("record_type = 'revisit'").withColumn("_response", wanted)
+    revisits = join_per_key(revisits, originals, ["_response"]).drop("_response")
     taken = {name: F.col("original")[name] for name in inherited} | {"refers_to": F.col("original.page_id")}
     others = records.where("record_type IS DISTINCT FROM 'revisit'")
     return others.unionByName(revisits.withColumns(taken).drop("original"), allowMissingColumns=True)

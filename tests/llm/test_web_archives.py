@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
-from sluiceway.llm import jobs
+from sluiceway.llm import jobs, warc
 from sluiceway.llm.web_archives import read_index, read_records, resolve_revisits, write_archives
 from sluiceway.llm.zip_directory import ZipDirectory
 from tests.llm.support import prose, with_clashing_columns
@@ -126,6 +126,38 @@ def test_one_record_of_a_foreign_zip64_package_is_read_without_touching_the_othe
         index_of("deflated.wacz").count()
 
 
+@pytest.mark.parametrize(
+    ("message", "body"),
+    [
+        (b"Transfer-Encoding: chunked\r\n\r\n2;a=b\r\nhi\r\nB\r\n\r\n0\r\n\r\nmore\r\n0\r\n\r\n", b"hi\r\n0\r\n\r\nmore"),
+        (b"transfer-encoding:Chunked\n\n2\nhi\n0\nTrailer: x\n\n", b"hi"),
+        (b"Transfer-Encoding: chunked\r\n\r\nface\r\nalready joined", b"face\r\nalready joined"),
+        (b"\r\n0\r\n\r\nTransfer-Encoding: chunked", b"0\r\n\r\nTransfer-Encoding: chunked"),
+        (b"Server: old\n\none\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        (b"Server: cut", b""),
+    ],
+)
+def test_the_payload_is_the_body_however_it_was_sent(message, body):
+    record = warc.format_record({"Content-Type": "application/http"}, b"HTTP/1.1 200 OK\r\n" + message)
+    assert warc.parse_record(record)[1] == body
+
+
+def test_a_foreign_revisit_finds_its_response_by_the_digest_alone(spark, tmp_path):
+    # The digests are made up for the test.
+    captures = [("response", "sha256:aa"), ("revisit", "sha256:aa"), ("revisit", "sha256:bb")]
+    captures += [("response", None), ("revisit", None)]
+    data = index = b""
+    for page_id, (kind, stated) in enumerate(captures):
+        headers = {"WARC-Type": kind, "Page-ID": page_id, "WARC-Payload-Digest": stated}
+        record = warc.format_record(headers, b"hi" * (kind == "response"))
+        index += warc.index_line("a:b", "20250101", {"filename": "b.warc", "offset": len(data), "length": len(record)})
+        data += record
+    (tmp_path / "crawl.wacz").write_bytes(zipped({"archive/b.warc": data, "indexes/index.cdxj": index}))
+    records = read_records(read_index(frame(spark, "archive STRING", [(str(tmp_path / "crawl.wacz"),)])))
+    revisits = resolve_revisits(records, "payload").where("record_type = 'revisit'")
+    assert tuples(revisits, "page_id", "refers_to", "payload") == [(1, 0, b"hi"), (2, None, None), (4, None, None)]
+
+
 def test_an_empty_table_writes_no_archive(spark, tmp_path):
     archives = write_archives(pages(spark, []), str(tmp_path / "crawl"))
     assert archives.count() == resolve_revisits(read_records(read_index(archives))).count() == 0
