@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway import session
+from sluiceway.errors import require_one_of
 from sluiceway.execution import new_folder, observed
+from sluiceway.functions.columns import sort_key
+from sluiceway.llm import marks
 
 # A table of ids and hashes with at most this many rows, some tens of megabytes, is broadcast.
 BROADCAST_ROWS = 500_000
@@ -63,8 +66,19 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
 
 
 def join_identities(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
-    """Join documents to narrow rows that name them by `doc_id` and `text_hash`."""
-    named = broadcast_if_few(*stored_counted(named, "identities"))
+    """An inner, left_semi or left_anti join of documents to narrow rows that name them by `doc_id` and `text_hash`.
+
+    Few names are broadcast. Many are marked where the documents lie, so only the texts that an inner join
+    returns are shuffled. Documents that do not come straight from Parquet files are then shuffled once.
+    """
+    require_one_of("join", how, ("inner", "left_semi", "left_anti"))
+    named, count = stored_counted(named, "identities")
+    if count > BROADCAST_ROWS and marks.have_places(documents):
+        is_named = marks.is_among(documents, sort_key(identity()), named.select(sort_key(["doc_id", "text_hash"])))
+        documents = documents.where(~is_named if how == "left_anti" else is_named)
+        if how != "inner":
+            return documents
+    named = broadcast_if_few(named, count)
     same = documents["doc_id"].eqNullSafe(named["doc_id"]) & (F.xxhash64(documents["text"]) == named["text_hash"])
     return documents.join(named, same, how)
 

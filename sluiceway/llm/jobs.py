@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.execution import new_folder
-from sluiceway.llm import decontamination, near_duplicates, packing, quality, sharding, url_filter, web_archives
+from sluiceway.llm import decontamination, marks, near_duplicates, packing, quality, sharding, url_filter, web_archives
 from sluiceway.llm.fingerprints import OnePermutationMinHash, as_hex
 from sluiceway.llm.frames import BROADCAST_ROWS, prepare, stored
 from sluiceway.llm.language import LanguageModel, identify_languages
@@ -34,6 +34,8 @@ def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", "lang")
     if labels.count() <= BROADCAST_ROWS:
         return texts.join(F.broadcast(good), "doc_id", "left_semi")
+    if marks.have_places(texts):
+        return texts.where(marks.is_among(texts, F.col("doc_id"), good))
     # Training reads the texts several times, so a join that shuffles them is done once.
     return stored(texts.join(good, "doc_id", "left_semi"), "trusted")
 
