@@ -9,9 +9,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED = '"(?:[^"]++|"")*+"'
+
 
 def _cell(delimiter: str) -> str:
-    return rf'(?:"(?:[^"]++|"")*+")?+[^{re.escape(delimiter)}\n]*+'
+    return rf"(?:{_QUOTED})?+[^{re.escape(delimiter)}\n]*+"
+
+
+def closed_record(delimiter: str) -> str:
+    """The pattern of one record and its line break, in which every cell that opens a quote also closes it."""
+    cell = rf'(?:{_QUOTED}|(?!"))[^{re.escape(delimiter)}\n]*+'
+    return rf"{cell}(?:{re.escape(delimiter)}{cell})*+\n"
 
 
 def csv_records(text: Column, delimiter: str) -> Column:

@@ -7,17 +7,19 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, require_one_of
+from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, WriteRefused, require_one_of
 from sluiceway.execution import materialize, new_folder, observed, side_by_side
 from sluiceway.functions.columns import record, with_computed
 from sluiceway.functions.delimited import csv_cells, csv_records
 from sluiceway.functions.text import non_empty, strict_integer
+from sluiceway.operators.keyed import stacked
 from sluiceway.operators.mapping import RECORD_POLICIES, column_mapper, failure, json_mapper, lacking
 from sluiceway.operators.ordering import number_rows
 from sluiceway.session import prepare
 from sluiceway.sinks.table import Table
 from sluiceway.sources.bucket import Bucket
 from sluiceway.sources.checkpoints import Checkpoint, SourceIdentity
+from sluiceway.sources.csv_pieces import PIECE_BYTES, can_cut, csv_pieces
 from sluiceway.sources.tables import ANY_AGE
 
 OBJECT_FORMATS = ("jsonl", "csv", "parquet")
@@ -32,7 +34,7 @@ class ObjectSource:
     """The objects whose key starts with `prefix`, read as records of `fields` (name to SQL type).
 
     A record that lacks a `required` field is bad. CSV objects name their own columns in a header,
-    unless `field_names` is given.
+    unless `field_names` is given. One of more than `piece_bytes` is read by several tasks.
     """
 
     bucket: Bucket
@@ -43,6 +45,7 @@ class ObjectSource:
     delimiter: str = ","
     encoding: str = "UTF-8"
     field_names: Sequence[str] | None = None
+    piece_bytes: int = PIECE_BYTES
 
     def __post_init__(self) -> None:
         require_one_of("file format", self.file_format, OBJECT_FORMATS)
@@ -62,15 +65,7 @@ class ObjectSource:
 
     def records(self, after: str | None = None) -> DataFrame:
         """`object_key`, `payload` and `error` of every record. Objects up to the key `after` are not opened."""
-        reader = self.bucket.spark.read
-        if self.file_format == "jsonl":
-            decoded = self.decode_lines(self._scan(reader.format("text").option("lineSep", "\n"), after))
-        elif self.file_format == "csv":
-            decoded = self._decode_csv(self._scan(reader.format("binaryFile"), after))
-        else:
-            rows = self._parquet_rows(after)
-            decoded = column_mapper({name: name for name in self.fields}, error=lacking(self.required))(rows)
-        return decoded.select("object_key", "payload", "error")
+        return self._judged(self._raw_records(after))
 
     def numbered_lines(self, after: str | None = None) -> DataFrame:
         """`object_key`, `line_no` and `value` of the lines that are not blank. All lines count, from 1."""
@@ -104,17 +99,23 @@ class ObjectSource:
         """
         require_one_of("policy", on_error, RECORD_POLICIES)
         after = self._saved_key(checkpoint)
-        keep = (lambda rows: rows) if self.file_format == "parquet" else materialize
-        records, listed = side_by_side(target.spark, lambda: keep(self.records(after)), lambda: self._listed(after))
-        objects, faults = self._tallied(listed, records)
+        raw = self._raw_records(after)
+        records, seen = observed(self._judged(raw), rows_dropped=F.count("error"))
+        good = records.where(F.col("error").isNull()).select("object_key", "payload.*")
+        staged, listed = side_by_side(target.spark, lambda: target.stage(good, seen), lambda: self._listed(after))
+
+        # Records are decoded and written once. If some are bad, the raw ones are counted to tell where.
+        good, dropped = target.read_staged(staged), staged.figures["rows_dropped"]
+        objects, faults = self._tallied(listed, raw if dropped else good, good)
+        if faults["bad_rows"] != dropped:
+            raise WriteRefused(f"an object under {self.prefix} changed while it was read")
         if faults["unreadable"]:
             self.bucket.confirm_unreadable(objects.where(~F.col("readable")), StructType.fromDDL(self.schema))
 
         stop = faults["first_faulty"] if on_error == "fail_closed" else None
         completed = F.lit(True) if stop is None else F.col("object_key") < stop
-        good = records.where(completed & F.col("error").isNull()).select("object_key", "payload.*")
-        if faults["unreadable"]:
-            good = good.join(objects.where(~F.col("readable")), "object_key", "left_anti")
+        if stop is not None or faults["unreadable"]:
+            staged = target.stage(good.where(completed).join(objects.where("NOT readable"), "object_key", "left_anti"))
         totals = objects.where(completed).agg(
             F.count_if("readable").alias("objects_completed"),
             F.count_if(~F.col("readable")).alias("objects_unreadable"),
@@ -123,7 +124,7 @@ class ObjectSource:
             F.max("object_key").alias("last_key"),
         )
         batch = checkpoint and checkpoint.next_batch()
-        figures = target.written(batch) or target.publish(target.stage(good).noting(totals.first().asDict()), batch)
+        figures = target.written(batch) or target.publish(staged.noting(totals.first().asDict()), batch)
 
         position = {"object_key": figures["last_key"] or after}
         if checkpoint:
@@ -146,6 +147,23 @@ class ObjectSource:
         rows = reader.option("recursiveFileLookup", "true").load(self.bucket.folders(self.prefix))
         return rows.withColumn("object_key", self.bucket.scanned_key()).where(self._is_due(after))
 
+    def _raw_records(self, after: str | None) -> DataFrame:
+        """One row with its `object_key` per record, good or bad, before it is decoded."""
+        reader = self.bucket.spark.read
+        if self.file_format == "jsonl":
+            return self._scan(reader.format("text").option("lineSep", "\n"), after).where(_is_filled())
+        if self.file_format == "parquet":
+            return self._parquet_rows(after)
+        contents = self._scan(reader.format("binaryFile"), after)
+        if can_cut(self.encoding, self.delimiter):
+            contents = csv_pieces(self.bucket, contents, self.delimiter, not self.field_names, self.piece_bytes)
+        return self._csv_lines(contents)
+
+    def _judged(self, raw: DataFrame) -> DataFrame:
+        as_stored = column_mapper({name: name for name in self.fields}, error=lacking(self.required))
+        decode = {"jsonl": self.decode_lines, "csv": self._decode_csv, "parquet": as_stored}[self.file_format]
+        return decode(raw).select("object_key", "payload", "error")
+
     def _parquet_rows(self, after: str | None) -> DataFrame:
         """Spark matches Parquet columns by exact name only in a case-sensitive session, so the scan gets its own."""
         spark, folder = self.bucket.spark, new_folder(self.bucket.spark, "parquet-objects")
@@ -161,27 +179,29 @@ class ObjectSource:
             listed = listed.withColumn("_promised", self.bucket.parquet_row_count())
         return materialize(listed)
 
-    def _tallied(self, listed: DataFrame, records: DataFrame) -> tuple[DataFrame, dict]:
+    def _tallied(self, listed: DataFrame, records: DataFrame, good: DataFrame) -> tuple[DataFrame, dict]:
         """Count records per object. A Parquet object is readable if it gave all rows its footer promises."""
-        counts = records.groupBy("object_key").agg(
-            F.count("payload").alias("good_rows"), F.count("error").alias("bad_rows")
+        both = stacked([records.selectExpr("object_key", "1 AS seen"), good.selectExpr("object_key", "1 AS good")])
+        counts = both.groupBy("object_key").agg(
+            F.count("good").alias("good_rows"), (F.count("seen") - F.count("good")).alias("bad_rows")
         )
         counted = listed.join(counts, "object_key", "full").fillna(0, ["good_rows", "bad_rows"])
         readable = F.lit(True)
         if self.file_format == "parquet":
             readable = F.col("_promised").eqNullSafe(F.col("good_rows") + F.col("bad_rows"))
-        kept = [F.when(readable, F.col(name)).otherwise(0).alias(name) for name in ("good_rows", "bad_rows")]
+        kept = [F.expr(f"if(readable, {name}, 0) AS {name}") for name in ("good_rows", "bad_rows")]
         objects, faults = observed(
-            counted.select("object_key", *kept, readable.alias("readable")),
+            counted.withColumn("readable", readable),
+            bad_rows=F.zeroifnull(F.sum("bad_rows")),
             unreadable=F.count_if(~F.col("readable")),
             first_faulty=F.min(F.when(~F.col("readable") | (F.col("bad_rows") > 0), F.col("object_key"))),
         )
-        return materialize(objects), faults.get
+        return materialize(objects.select("object_key", *kept, "readable")), faults.get
 
     def _decoded(self, data: str) -> Column:
         return F.col(data).cast("string") if self.encoding.upper() == "UTF-8" else F.decode(data, self.encoding)
 
-    def _decode_csv(self, contents: DataFrame) -> DataFrame:
+    def _csv_lines(self, contents: DataFrame) -> DataFrame:
         split = with_computed(contents, _records=csv_records(self._decoded("content"), self.delimiter))
         if self.field_names:
             header, body = F.lit(list(self.field_names)), F.col("_records")
@@ -191,8 +211,9 @@ class ObjectSource:
         described = split.select(
             "object_key", places.alias("_places"), F.size(header).alias("_width"), body.alias("_body")
         )
-        lines = described.select("object_key", "_places", "_width", F.explode("_body").alias("_line"))
+        return described.select("object_key", "_places", "_width", F.explode("_body").alias("_line"))
 
+    def _decode_csv(self, lines: DataFrame) -> DataFrame:
         def value(name: str, kind: str) -> Column:
             cell = non_empty(F.get("_cells", F.col("_places")[name]))
             return (strict_integer(cell) if kind in ("int", "bigint") else cell).try_cast(kind)

@@ -1,5 +1,9 @@
 """Loading objects and exporting datasets."""
 
+import csv
+import io
+import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow as pa
@@ -8,6 +12,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from sluiceway.errors import CheckpointError, ConfigurationError, RecordFailure, WriteRefused
+from sluiceway.execution import materialize
 from sluiceway.plans.objects import partitioned_dataset_export
 from sluiceway.sinks.dataset import FORMATS, Dataset
 from sluiceway.sinks.table import KeyedTable, Table
@@ -79,6 +84,53 @@ def test_after_a_stop_the_whole_object_is_read_again_and_no_earlier_one(bucket,
             other.load(target, checkpoint=other.checkpoint(str(tmp_path / "checkpoint")))
 
 
+def test_a_load_with_bad_lines_writes_the_good_ones_once(bucket, target, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr("sluiceway.sources.objects.materialize", lambda rows: kept.append(rows) or materialize(rows))
+    put(bucket, {"in/a": b'{"id":1}\n[]\n\n[]', "in/b": b'{"id":2}', "in/c": b"[]"})
+    objects, _ = json_lines(bucket).load(target, on_error="log_and_continue")
+    assert tuples(objects, "object_key", "good_rows", "bad_rows") == [("in/a", 1, 2), ("in/b", 1, 0), ("in/c", 0, 1)]
+    assert len(list(tmp_path.glob("target/data/*"))) == 1 and not any("payload" in rows.columns for rows in kept)
+
+
+def test_an_object_that_changes_during_a_load_is_not_passed_as_sound(bucket, target, monkeypatch):
+    def mend_and_read(staged):
+        put(bucket, {"in/a": b'{"id":1}\n  '})
+        return Table.read_staged(target, staged)
+
+    put(bucket, {"in/a": b'{"id":1}\n[]'})
+    monkeypatch.setattr(target, "read_staged", mend_and_read)
+    with pytest.raises(WriteRefused, match="changed"):
+        json_lines(bucket).load(target)
+    assert not target.exists()
+
+
+@pytest.mark.parametrize(("encoding", "field_names"), [("UTF-8", None), ("ISO-8859-1", ["name", "id"])])
+def test_a_large_csv_object_is_read_in_pieces_that_cut_no_quoted_cell(spark, bucket, target, encoding, field_names):
+    chance, text, parts = random.Random(0), io.StringIO(), ['"', "\n", "\r\n", "x,7\n", ","]
+    rows = [("é" + "".join(chance.choices(parts, k=number % 9)), number) for number in range(400)]
+    rows += [("x,7\n" * 200, 400), ("long" * 200, 401), ("last", 402)]
+    csv.writer(text).writerows(rows if field_names else [(), ("name", "id"), *rows])
+    put(bucket, {"in/large": text.getvalue().rstrip().encode(encoding), "in/small": b"name,id\nsmall,403"})
+    source = ObjectSource(bucket, "in/", "csv", FIELDS, ["id"], ",", encoding, field_names, piece_bytes=64)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 64)
+    try:
+        source.load(target, on_error="log_and_continue")
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert tuples(target.read(), "name", "id") == sorted([*rows, ("small", 403)])
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 17])
+def test_pieces_give_the_records_of_the_whole_object_even_if_its_quoting_is_broken(bucket, piece_bytes):
+    # The objects are random and deliberately malformed.
+    chance, parts = random.Random(1), [b'"', b'""', b"\n", b"\r\n", b",", b"\n1,", b'\n2,"', b"x"]
+    starts = [b"id,name\n", b'\n\n\n\nid,"name"\r\n', b'"id,name\n']
+    put(bucket, {f"in/{number}": starts[number % 3] + b"".join(chance.choices(parts, k=60)) for number in range(30)})
+    source, shown = ObjectSource(bucket, "in/", "csv", FIELDS), F.to_json(F.struct("*"))
+    assert tuples(replace(source, piece_bytes=piece_bytes).records(), shown) == tuples(source.records(), shown)
+
+
 def test_an_unreadable_parquet_object_gives_no_rows_and_is_reported(bucket, target):
     def body(**columns):
         sink = pa.BufferOutputStream()
