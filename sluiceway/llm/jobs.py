@@ -34,9 +34,9 @@ def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text", "lang")
     if labels.count() <= BROADCAST_ROWS:
         return texts.join(F.broadcast(good), "doc_id", "left_semi")
+    # Training reads the texts several times, so a choice that needs more than a broadcast is made once.
     if marks.have_places(texts):
-        return texts.where(marks.is_among(texts, F.col("doc_id"), good))
-    # Training reads the texts several times, so a join that shuffles them is done once.
+        return stored(texts.where(marks.is_among(texts, F.col("doc_id"), good)), "trusted")
     return stored(texts.join(good, "doc_id", "left_semi"), "trusted")
 
 
