@@ -129,7 +129,10 @@ def test_one_record_of_a_foreign_zip64_package_is_read_without_touching_the_othe
 @pytest.mark.parametrize(
     ("message", "body"),
     [
-        (b"Transfer-Encoding: chunked\r\n\r\n2;a=b\r\nhi\r\nB\r\n\r\n0\r\n\r\nmore\r\n0\r\n\r\n", b"hi\r\n0\r\n\r\nmore"),
+        (
+            b"Transfer-Encoding: chunked\r\n\r\n2;a=b\r\nhi\r\nB\r\n\r\n0\r\n\r\nmore\r\n0\r\n\r\n",
+            b"hi\r\n0\r\n\r\nmore",
+        ),
         (b"transfer-encoding:Chunked\n\n2\nhi\n0\nTrailer: x\n\n", b"hi"),
         (b"Transfer-Encoding: chunked\r\n\r\nface\r\nalready joined", b"face\r\nalready joined"),
         (b"\r\n0\r\n\r\nTransfer-Encoding: chunked", b"0\r\n\r\nTransfer-Encoding: chunked"),
