@@ -85,13 +85,6 @@ def from_binary(array: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the total count of each."""
-    order = np.argsort(keys)
-    offsets = run_offsets(keys[order])
-    return keys[order[offsets[:-1]]], sums(counts[order], offsets)
-
-
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long columns of non-negative integers, the first one sorted, as one compact value for a shuffle.
 
@@ -118,6 +111,52 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(columns[0]), *columns[1:]]
 
 
+def added_up_tuples(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tuples of non-negative integers in order, and the total count of each. Part `i` is `columns[i]`."""
+    keys = columns[0]
+    for column in columns[1:]:
+        # Ranks keep the order, and fit one integer together where the values do not.
+        if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 2**63:
+            keys, column = (np.unique(values, return_inverse=True)[1] for values in (keys, column))
+        keys = keys * (column.max(initial=0) + 1) + column
+    order = np.argsort(keys)
+    offsets = run_offsets(keys[order])
+    return columns.take(order[offsets[:-1]], axis=1), sums(counts[order], offsets)
+
+
+def pack_tuples(*columns: np.ndarray) -> bytes:
+    """Like `pack`, for sorted tuples: a part is stored as a difference wherever all parts before it repeat."""
+    stored, repeats = [columns[0]], ~begins_run(columns[0])
+    for column in columns[1:]:
+        stored.append(np.where(repeats, np.diff(column, prepend=0), column))
+        repeats &= stored[-1] == 0
+    return pack(*stored)
+
+
+def unpack_tuples(packed: bytes) -> np.ndarray:
+    """The columns that `pack_tuples` was given."""
+    columns = np.stack(unpack(packed))
+    begins = begins_run(columns[0])
+    for column in columns[1:]:
+        totals, starts = np.cumsum(column), np.flatnonzero(begins)
+        begins |= column != 0
+        column[:] = totals - np.repeat((totals - column)[starts], np.diff(starts, append=len(column)))
+    return columns
+
+
+def serialized(batch: pa.RecordBatch) -> bytes:
+    """A batch as one compressed value for a shuffle."""
+    stream = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(stream, batch.schema, options=options) as writer:
+        writer.write(batch)
+    return stream.getvalue().to_pybytes()
+
+
+def deserialized(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def by_group(groups: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Each non-negative group number with its part of the columns, in their original order."""
     order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")

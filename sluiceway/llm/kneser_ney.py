@@ -1,31 +1,43 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) whose counts stay in shards.
 
-The number of shards grows with the training text, and no n-gram is pruned. An n-gram's shard follows
-from the last two words of its context, so one shard has all counts that its probability needs. Only
-the vocabulary and its unigram counts, both of a fixed size, are known to the session.
+The vocabulary and the number of shards grow with the training text, and no n-gram is pruned. A word's
+probability is its unigram probability, which lies in the vocabulary's table, times a factor for its context.
+An n-gram's shard follows from the last two words of its context, so one shard has all counts for that factor.
 
 Scoring is a join on the shard. Each block of documents sends every shard its n-grams as one packed
-value of two to three bytes per word, and gets back one partial sum of log probabilities per document.
-The texts themselves are never shuffled.
+value of a few bytes per word, and gets back one partial sum of log factors per document.
+
+In a task, n-grams are an array with one row of symbols for each place, so `grams[-1]` are their last words.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.errors import ConfigurationError
-from sluiceway.llm import arrays, frames, words
-from sluiceway.llm.vocabulary import END, START, UNKNOWN, Vocabulary
+from sluiceway.llm import arrays, frames
+from sluiceway.llm.vocabulary import (
+    END,
+    MESSAGE,
+    START,
+    UNKNOWN,
+    Lexicon,
+    Vocabulary,
+    batches_of,
+    in_fixed_order,
+    messages,
+    rows_of,
+    turn_of,
+)
 
 WORDS_PER_SHARD, LEAST_WORDS_PER_SHARD = 2_000_000, 50_000
 LOAD_SAMPLE_BYTES = 32 * 2**20
@@ -36,82 +48,107 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # The kinds of packed values that meet in a scoring task, in the order in which it reads them.
 NGRAMS, PAIRS, DOCUMENTS, REQUEST, ANSWER = range(5)
-MESSAGE = "task bigint, block bigint, kind bigint, packed binary"
 COUNTS = "shard bigint, packed binary"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How n-grams are written as integers, the last word in the lowest bits, and which shard holds each.
+    """Which shard holds each n-gram, given the vocabulary's runs of equally frequent symbols.
 
     The symbols lie on a line, each as wide as it is frequent, and the line is cut into equal shards. The
     last context word picks the stretch and the word before it a point there, so "the" spans many shards.
     """
 
-    vocabulary: Vocabulary
+    frequencies: np.ndarray
+    run_lengths: np.ndarray
     order: int
     shards: int
 
-    @cached_property
-    def bits(self) -> int:
-        return (len(self.vocabulary) - 1).bit_length()
-
-    @cached_property
-    def _stretches(self) -> np.ndarray:
-        return arrays.offsets_of(self.vocabulary.frequencies + 1)
+    def _stretches(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first point of each symbol on the line, and how many more it has."""
+        first_symbols, widths = arrays.offsets_of(self.run_lengths), self.frequencies + 1
+        run = np.searchsorted(first_symbols, symbols, "right") - 1
+        origins = arrays.offsets_of(self.run_lengths * widths)[:-1] - first_symbols[:-1] * widths
+        return origins[run] + symbols * widths[run], self.frequencies[run]
 
     def _shard_at(self, points: np.ndarray) -> np.ndarray:
-        return points // (self._stretches[-1] // self.shards + 1)
-
-    def last(self, keys: np.ndarray, length: int) -> np.ndarray:
-        """The last `length` words of n-grams."""
-        return keys & ((1 << self.bits * length) - 1)
+        return points // (self.run_lengths @ (self.frequencies + 1) // self.shards + 1)
 
-    def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def ngrams(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends in each word and in the end of each text, and the offsets of the texts."""
-        symbols, offsets = self.vocabulary.encode(texts)
         context, lengths = self.order - 1, np.diff(offsets) + 1
-        between = np.tile([END] + [START] * context, len(texts))
+        between = np.tile([END] + [START] * context, len(lengths))
         padded = np.concatenate([[START] * context, np.insert(symbols, np.repeat(offsets[1:], self.order), between)])
-        keys = padded[:-context]
-        for place in range(1, self.order):
-            keys = keys << self.bits | padded[place : place + len(keys)]
-        starts = offsets[:-1] + self.order * np.arange(len(texts))
-        return keys[arrays.ranges(starts, lengths)], arrays.offsets_of(lengths)
-
-    def shard_of(self, keys: np.ndarray) -> np.ndarray:
-        nearest, before = self.last(keys >> self.bits, 1), self.last(keys >> 2 * self.bits, 1)
-        fraction = (arrays.mixed(np.arange(len(self.vocabulary))) >> np.uint64(40)) / 2**24
-        within = (fraction[before] * self.vocabulary.frequencies[nearest]).astype(np.int64)
-        return self._shard_at(self._stretches[nearest] + within)
+        places = arrays.ranges(offsets[:-1] + self.order * np.arange(len(lengths)), lengths)
+        return np.stack([padded[place:][places] for place in range(self.order)]), arrays.offsets_of(lengths)
+
+    def shard_of(self, grams: np.ndarray) -> np.ndarray:
+        first, more = self._stretches(grams[-2])
+        fraction = (arrays.mixed(grams[-3]) >> np.uint64(40)) / 2**24
+        return self._shard_at(first + (fraction * more).astype(np.int64))
 
     def shards_of_pairs(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first of the shards that need each bigram, and how many they are."""
-        first = self._shard_at(self._stretches[pairs >> self.bits])
-        return first, self._shard_at(self._stretches[(pairs >> self.bits) + 1] - 1) - first + 1
+        first, more = self._stretches(pairs[0])
+        return self._shard_at(first), self._shard_at(first + more) - self._shard_at(first) + 1
 
-    def with_continuations(self, keys: np.ndarray, counts: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    def with_continuations(self, grams: np.ndarray, counts: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """By length, the n-grams' counts and, for their endings down to bigrams, how many words precede each."""
-        tables = {self.order: (keys, counts)}
+        tables = {self.order: (grams, counts)}
         for length in range(self.order - 1, 1, -1):
-            tables[length] = np.unique(self.last(tables[length + 1][0], length), return_counts=True)
+            grams, counts = tables[length] = arrays.added_up_tuples(grams[1:], np.ones_like(counts))
         return tables
 
 
 class _Level:
-    """One order of the model: discounted shares of the n-grams, and the weight each context leaves to the next."""
+    """One order of the model: discounted shares of the n-grams, and the weight each context leaves to the next.
+
+    The sorted n-grams form a trie, in which a node's key is the number of its parent and its own symbol.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...], symbols: int):
+        self.symbols, self.nodes, node = symbols, [], np.zeros_like(counts)
+        for column in grams:
+            context, keys = node, node * symbols + column
+            is_new = arrays.begins_run(keys)
+            self.nodes.append(keys[is_new])
+            node = np.cumsum(is_new) - 1
+        totals, taken = arrays.sums(counts, arrays.run_offsets(context)), np.take(discounts, counts, mode="clip")
+        self.numbers = node
+        self.shares = np.append((counts - taken) / totals[context], 0.0)
+        self.left_over = np.append(np.bincount(context, taken) / totals, 1.0)
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the n-grams' endings in `left_over` and `shares`; -1, the last place, for an unseen one."""
+        node = 0
+        for keys, column in zip(self.nodes, grams[-len(self.nodes) :], strict=True):
+            context, node = node, arrays.lookup(keys, self.numbers, node * self.symbols + column, -1)
+        return context, node
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """The few totals that turn a symbol's continuation count into its probability."""
+
+    symbols: int
+    total: int
+    discounts: tuple[float, ...]
+    left_over: float
+
+    @classmethod
+    def of(cls, counts_of_counts: dict[int, int], symbols: int) -> "Unigrams":
+        discounts = discounts_from(counts_of_counts)
+        total = sum(count * times for count, times in counts_of_counts.items())
+        taken = sum(discounts[min(count, 3)] * times for count, times in counts_of_counts.items())
+        return cls(symbols, max(total, 1), discounts, taken / total if total else 1.0)
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...], bits: int):
-        offsets = arrays.run_offsets(keys >> bits)
-        context, totals = arrays.owners(offsets), arrays.sums(counts, offsets)
-        taken = np.take(discounts, counts, mode="clip")
-        self.bits, self.keys, self.contexts = bits, keys, keys[offsets[:-1]] >> bits
-        self.shares = (counts - taken) / totals[context]
-        self.left_over = np.bincount(context, taken) / totals
+    def probability(self, counts: np.ndarray | int) -> np.ndarray:
+        return (counts - np.take(self.discounts, counts, mode="clip")) / self.total + self.left_over / self.symbols
 
-    def interpolate(self, keys: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
-        left_over = arrays.lookup(self.contexts, self.left_over, keys >> self.bits, 1.0)
-        return arrays.lookup(self.keys, self.shares, keys, 0.0) + left_over * shorter
+    def add_surprise(self, entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in entries:
+            surprise = batch["surprise"].to_numpy() - np.log(self.probability(batch["count"].fill_null(0).to_numpy()))
+            yield batch.select(["key", "symbol"]).append_column("surprise", surprise)
 
 
 def discounts_from(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
@@ -126,35 +163,49 @@ def discounts_from(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """`counts` is a stored table with two packed rows per shard: of its n-grams, and of its share of the bigrams."""
+    """`counts` is a stored table with two packed rows per shard: of its n-grams, and of its share of the bigrams.
 
+    The surprises in `vocabulary` include those of the unigrams, and `end_surprise` is that of a text's end.
+    """
+
+    vocabulary: Vocabulary
     layout: Layout
     counts: DataFrame
-    unigrams: tuple[np.ndarray, np.ndarray]
+    unigrams: Unigrams
+    end_surprise: float
     discounts: dict[int, tuple[float, ...]]
 
     @classmethod
-    def train(cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 2**14) -> "KneserNeyModel":
+    def train(cls, trusted: DataFrame, order: int = 3) -> "KneserNeyModel":
         """Count the n-grams of every `text`. Null texts count as empty; no text at all gives a uniform model."""
-        if order < 3 or order * (vocabulary_size - 1).bit_length() > 63:
-            raise ConfigurationError("the order must be at least 3, and so many symbols must fit 63 bits")
+        if order < 3:
+            raise ConfigurationError("the order must be at least 3")
         texts = trusted.select(frames.valid_text())
-        vocabulary = Vocabulary.of(texts, vocabulary_size)
-        seen, cores = int(vocabulary.frequencies.sum()), trusted.sparkSession.sparkContext.defaultParallelism
+        vocabulary, cores = Vocabulary.of(texts), trusted.sparkSession.sparkContext.defaultParallelism
+        seen = int(vocabulary.frequencies @ vocabulary.run_lengths)
         shards = max(1, math.ceil(seen / WORDS_PER_SHARD), min(cores, seen // LEAST_WORDS_PER_SHARD))
-        layout = Layout(vocabulary, order, shards)
-        ngrams = _summed(texts.mapInArrow(lambda batches: _count_ngrams(batches, layout), COUNTS), shards, "ngrams")
-        pairs = _summed(ngrams.mapInArrow(lambda batches: _count_pairs(batches, layout), COUNTS), shards, "pairs")
+        layout = Layout(vocabulary.frequencies, vocabulary.run_lengths, order, shards)
+        ngrams = _summed(vocabulary.map_blocks(texts, partial(_count_ngrams, layout), COUNTS), order, shards, "ngrams")
+        pairs = _summed(ngrams.mapInArrow(lambda batches: _count_pairs(batches, layout), COUNTS), 2, shards, "pairs")
+        singles = frames.stored(pairs.mapInArrow(_count_singles, "symbol bigint, count bigint"), "unigrams")
 
         both = ngrams.withColumn("kind", F.lit(NGRAMS)).union(pairs.withColumn("kind", F.lit(PAIRS)))
         tallies = both.mapInArrow(lambda batches: _tallies(batches, layout), "length bigint, value bigint, n bigint")
+        tallies = tallies.union(singles.selectExpr("1L", "count", "1L"))
         by_length = {length: {} for length in range(1, order + 1)}
         for length, value, total in sorted(tallies.groupBy("length", "value").sum("n").collect()):
             by_length[length][value] = total
-        unigrams = np.array(list(by_length[1].items()), np.int64).reshape(-1, 2).T
-        by_length[1] = dict(zip(*np.unique(unigrams[1], return_counts=True), strict=True))
         discounts = {length: discounts_from(counted) for length, counted in by_length.items()}
-        return cls(layout, both, tuple(unigrams.copy()), discounts)
+
+        unigrams = Unigrams.of(by_length[1], len(vocabulary))
+        ends = singles.where(F.col("symbol") == END).agg(F.zeroifnull(F.sum("count"))).first()[0]
+        counted = vocabulary.entries.join(singles, "symbol", "left")
+        vocabulary = replace(
+            vocabulary,
+            entries=frames.stored(counted.mapInArrow(unigrams.add_surprise, vocabulary.entries.schema), "surprises"),
+            unknown_surprise=vocabulary.unknown_surprise - math.log(unigrams.probability(0)),
+        )
+        return cls(vocabulary, layout, both, unigrams, -math.log(unigrams.probability(ends)), discounts)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """The rows with `text` replaced by `n_words` and `perplexity`, which is null for a text without words."""
@@ -163,15 +214,14 @@ class KneserNeyModel:
         texts = documents.select(*carried.names, frames.valid_text())
         first_tasks = arrays.offsets_of(self.replicas(texts.select("text")))
 
-        # Sorted, so that a repeated task forms the same blocks whatever order its rows arrive in.
-        ordered = texts.sortWithinPartitions(F.xxhash64(*texts.columns))
-        requests = ordered.mapInArrow(lambda batches: _requests(batches, layout, first_tasks), MESSAGE)
+        ask = partial(_requests, layout, first_tasks, self.end_surprise)
+        requests = self.vocabulary.map_blocks(in_fixed_order(texts), ask, MESSAGE)
         addressed = self.counts.mapInArrow(
             lambda batches: _addressed(batches, layout, first_tasks), "tasks array<bigint>, kind bigint, packed binary"
         )
-        messages = requests.union(addressed.selectExpr("explode(tasks)", "0L AS block", "kind", "packed"))
+        sent = requests.union(addressed.selectExpr("explode(tasks)", "0L AS block", "kind", "packed"))
 
-        at_shards = messages.repartitionById(int(first_tasks[-1]), F.col("task").cast("int"))
+        at_shards = sent.repartitionById(int(first_tasks[-1]), F.col("task").cast("int"))
         answers = at_shards.sortWithinPartitions("task", "kind").mapInArrow(
             lambda batches: _answers(batches, layout, unigrams, discounts), MESSAGE
         )
@@ -185,154 +235,173 @@ class KneserNeyModel:
         """
         layout, text_bytes = self.layout, frames.text_volume(texts)[1]
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in words.bounded(batches):
-                shards, ngrams = np.unique(layout.shard_of(layout.ngrams(batch["text"])[0]), return_counts=True)
-                yield pa.record_batch({"shard": shards, "ngrams": ngrams})
+        def count(_: int, batch: pa.RecordBatch, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+            symbols, _, offsets = lexicon.encode(batch["text"])
+            shards, ngrams = np.unique(layout.shard_of(layout.ngrams(symbols, offsets)[0]), return_counts=True)
+            yield pa.record_batch({"shard": shards, "ngrams": ngrams})
 
         loads = np.ones(layout.shards)
         if text_bytes > frames.TEXT_BYTES_PER_TASK:
             sample = texts.sample(min(1.0, LOAD_SAMPLE_BYTES / text_bytes), seed=0)
-            counted = sample.mapInArrow(count, "shard bigint, ngrams bigint")
+            counted = self.vocabulary.map_blocks(sample, count, "shard bigint, ngrams bigint")
             for shard, ngrams in counted.groupBy("shard").sum("ngrams").collect():
                 loads[shard] += ngrams
         return (loads / loads.sum() * text_bytes // frames.TEXT_BYTES_PER_TASK).astype(np.int64) + 1
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return chain.from_iterable(batch.to_pylist() for batch in batches)
+def _dealt(shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
+    parts = arrays.by_group(shards, *grams, counts)
+    return batches_of([{"shard": shard, "packed": arrays.pack_tuples(*part)} for shard, part in parts])
 
 
-def _batches(rows: list[dict]) -> list[pa.RecordBatch]:
-    return [pa.RecordBatch.from_pylist(rows)] if rows else []
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    columns = arrays.unpack_tuples(row["packed"])
+    return columns[:-1], columns[-1]
 
 
-def _dealt(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
-    parts = arrays.by_group(shards, keys, counts)
-    return _batches([{"shard": shard, "packed": arrays.pack(*part)} for shard, part in parts])
+def _merged(rows: Iterable[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The total of packed counts of tuples. They are added up as they come, so memory follows the distinct ones."""
 
+    def total() -> tuple[np.ndarray, np.ndarray]:
+        grams, counts = (np.concatenate(values, axis=-1) for values in zip(*parts, strict=True))
+        parts.clear()
+        return arrays.added_up_tuples(grams, counts)
 
-def _merged(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The total of packed counts. They are added up as they come, so memory follows the distinct keys."""
-    parts, waiting = [np.empty((2, 0), np.int64)], 0
+    parts, waiting = [(np.empty((length, 0), np.int64), np.empty(0, np.int64))], 0
     for row in rows:
-        parts.append(arrays.unpack(row["packed"]))
-        waiting += len(parts[-1][0])
+        parts.append(_unpacked(row))
+        waiting += len(parts[-1][1])
         if waiting > WORDS_PER_SHARD:
-            parts, waiting = [arrays.added_up(*np.concatenate(parts, axis=1))], 0
-    return arrays.added_up(*np.concatenate(parts, axis=1))
+            parts, waiting = [total()], 0
+    return total()
 
 
-def _summed(partial: DataFrame, shards: int, name: str) -> DataFrame:
+def _summed(counted: DataFrame, length: int, shards: int, name: str) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-            yield from _batches([{"shard": shard, "packed": arrays.pack(*_merged(rows))}])
+        for shard, rows in groupby(rows_of(batches), itemgetter("shard")):
+            grams, counts = _merged(rows, length)
+            yield from batches_of([{"shard": shard, "packed": arrays.pack_tuples(*grams, counts)}])
 
-    at_shards = partial.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard")
+    at_shards = counted.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard")
     return frames.stored(at_shards.mapInArrow(add, COUNTS), name)
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(layout: Layout, _: int, batch: pa.RecordBatch, lexicon: Lexicon) -> list[pa.RecordBatch]:
     """The unknown symbol is never counted as an outcome, so it gets only the uniform floor of probability."""
-    for batch in words.bounded(batches):
-        keys = layout.ngrams(batch["text"])[0]
-        keys, counts = np.unique(keys[layout.last(keys, 1) != UNKNOWN], return_counts=True)
-        yield from _dealt(layout.shard_of(keys), keys, counts)
+    symbols, _, offsets = lexicon.encode(batch["text"])
+    grams = layout.ngrams(symbols, offsets)[0]
+    grams = grams.compress(grams[-1] != UNKNOWN, axis=1)
+    grams, counts = arrays.added_up_tuples(grams, np.ones_like(grams[0]))
+    return _dealt(layout.shard_of(grams), grams, counts)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Shards have no trigram in common, so their continuation counts of a bigram add up."""
-    for row in _rows(batches):
-        pairs, counts = layout.with_continuations(*arrays.unpack(row["packed"]))[2]
-        yield from _dealt(arrays.mixed(pairs) % np.uint64(layout.shards), pairs, counts)
+    for row in rows_of(batches):
+        pairs, counts = layout.with_continuations(*_unpacked(row))[2]
+        yield from _dealt(arrays.mixed(pairs[1]) % np.uint64(layout.shards), pairs, counts)
+
+
+def _count_singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bigrams are stored by their last word, so one row tells how many words precede it."""
+    for row in rows_of(batches):
+        symbols, counts = np.unique(_unpacked(row)[0][1], return_counts=True)
+        yield pa.record_batch({"symbol": symbols, "count": counts})
 
 
 def _addressed(batches: Iterator[pa.RecordBatch], layout: Layout, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The stored counts with the tasks that need them. A bigram is needed by every shard that its first word spans."""
-    for row in _rows(batches):
+    """The stored counts with the tasks that need them.
+
+    A bigram is needed by every shard that its first word spans, and takes the count of its last word along.
+    """
+    for row in rows_of(batches):
         parts = [(row["shard"], row["packed"])]
         if row["kind"] == PAIRS:
-            pairs, counts = arrays.unpack(row["packed"])
+            pairs, counts = _unpacked(row)
+            _, last, singles = np.unique(pairs[1], return_inverse=True, return_counts=True)
             first, copies = layout.shards_of_pairs(pairs)
-            dealt = arrays.by_group(arrays.ranges(first, copies), np.repeat(pairs, copies), np.repeat(counts, copies))
-            parts = ((shard, arrays.pack(*part)) for shard, part in dealt)
+            dealt = arrays.by_group(arrays.ranges(first, copies), np.repeat(np.arange(len(counts)), copies))
+            parts = [(to, arrays.pack_tuples(*pairs[:, own], singles[last[own]], counts[own])) for to, (own,) in dealt]
         for shard, packed in parts:
             tasks = np.arange(first_tasks[shard], first_tasks[shard + 1])
-            yield from _batches([{"tasks": tasks, "kind": row["kind"], "packed": packed}])
+            yield from batches_of([{"tasks": tasks, "kind": row["kind"], "packed": packed}])
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """For length 1, the continuation count of each symbol; for the others, how many counts are 1 to 4."""
-    for row in _rows(batches):
-        keys, counts = arrays.unpack(row["packed"])
+    """For each length from 2, how many counts are 1 to 4."""
+    for row in rows_of(batches):
+        grams, counts = _unpacked(row)
         if row["kind"] == PAIRS:
-            tallied = {1: layout.last(keys, 1), 2: counts[counts <= 4]}
+            tallied = {2: counts[counts <= 4]}
         else:
-            tables = layout.with_continuations(keys, counts)
+            tables = layout.with_continuations(grams, counts)
             tallied = {length: counts[counts <= 4] for length, (_, counts) in tables.items() if length > 2}
         for length, values in tallied.items():
             values, times = np.unique(values, return_counts=True)
             yield pa.record_batch({"length": np.full_like(values, length), "value": values, "n": times})
 
 
-def _requests(batches: Iterator[pa.RecordBatch], layout: Layout, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per block, its rows without their texts, and for each shard the count of every n-gram in every row."""
-    partition = TaskContext.get().partitionId()
-    for number, batch in enumerate(words.bounded(batches)):
-        keys, offsets = layout.ngrams(batch["text"])
-        keys, which = np.unique(keys, return_inverse=True)
-        postings, counts = np.unique(which * len(batch) + arrays.owners(offsets), return_counts=True)
-        which, row = np.divmod(postings, len(batch))
-        parts = arrays.by_group(layout.shard_of(keys)[which], keys[which], row, counts)
-        messages = [(shard, REQUEST, arrays.pack(*part)) for shard, part in parts]
-
-        rows = batch.append_column("n_words", np.diff(offsets) - 1).drop_columns("text")
-        stream = pa.BufferOutputStream()
-        with pa.ipc.new_stream(stream, rows.schema) as writer:
-            writer.write(rows)
-        messages.append(((partition + number) % layout.shards, DOCUMENTS, stream.getvalue().to_pybytes()))
-
-        block, tasks = partition << 32 | number, first_tasks[:-1] + (partition + number) % np.diff(first_tasks)
-        yield from _batches(
-            [{"task": tasks[shard], "block": block, "kind": kind, "packed": packed} for shard, kind, packed in messages]
-        )
+def _requests(
+    layout: Layout, first_tasks: np.ndarray, end_surprise: float, block: int, batch: pa.RecordBatch, lexicon: Lexicon
+) -> list[pa.RecordBatch]:
+    """For each shard the count of every n-gram in every row, and the rows with their surprise without context."""
+    symbols, surprises, offsets = lexicon.encode(batch["text"])
+    grams, gram_offsets = layout.ngrams(symbols, offsets)
+    postings, counts = arrays.added_up_tuples(np.vstack([grams, arrays.owners(gram_offsets)]), np.ones_like(grams[0]))
+    tasks = first_tasks[:-1] + turn_of(block) % np.diff(first_tasks)
+    parts = arrays.by_group(layout.shard_of(postings[:-1]), *postings, counts)
+    asked = [(tasks[shard], REQUEST, arrays.pack_tuples(*part)) for shard, part in parts]
+
+    alone = np.bincount(arrays.owners(offsets), surprises, len(batch)) + end_surprise
+    rows = batch.append_column("n_words", np.diff(gram_offsets) - 1).drop_columns("text")
+    rows = rows.append_column("perplexity", np.rint(NAT * alone).astype(np.int64))
+    return messages(block, [*asked, (tasks[turn_of(block) % layout.shards], DOCUMENTS, arrays.serialized(rows))])
 
 
 def _answers(
-    batches: Iterator[pa.RecordBatch], layout: Layout, unigrams: tuple, discounts: dict
+    batches: Iterator[pa.RecordBatch], layout: Layout, unigrams: Unigrams, discounts: dict
 ) -> Iterator[pa.RecordBatch]:
     """Build a shard from its counts, which come first, and then answer its requests one at a time."""
-    for _, messages in groupby(_rows(batches), itemgetter("task")):
-        counts = {NGRAMS: _merged([]), PAIRS: _merged([])}
-        for kind, rows in groupby(messages, itemgetter("kind")):
+    lengths = {NGRAMS: layout.order, PAIRS: 3}
+    for _, received in groupby(rows_of(batches), itemgetter("task")):
+        counts = {kind: _merged([], length) for kind, length in lengths.items()}
+        for kind, rows in groupby(received, itemgetter("kind")):
             if kind in counts:
-                counts[kind] = _merged(rows)
+                counts[kind] = _merged(rows, lengths[kind])
             elif kind == DOCUMENTS:
-                yield from chain.from_iterable(_batches([row]) for row in rows)
+                yield from chain.from_iterable(batches_of([row]) for row in rows)
             else:
-                tables = {**layout.with_continuations(*counts.pop(NGRAMS)), 2: counts.pop(PAIRS), 1: unigrams}
-                levels = [_Level(*tables.pop(length), discounts[length], layout.bits) for length in sorted(tables)]
+                tables = {**layout.with_continuations(*counts.pop(NGRAMS)), 2: counts.pop(PAIRS)}
+                of_last_words = np.append(unigrams.probability(tables[2][0][2]), 1.0)
+                tables[2] = tables[2][0][:2], tables[2][1]
+                levels = [_Level(*tables.pop(length), discounts[length], unigrams.symbols) for length in sorted(tables)]
                 for row in rows:
-                    yield from _batches([{**row, "kind": ANSWER, "packed": _surprise(row["packed"], layout, levels)}])
-
-
-def _surprise(request: bytes, layout: Layout, levels: list[_Level]) -> bytes:
-    keys, rows, counts = arrays.unpack(request)
-    is_new = arrays.begins_run(keys)
-    probability = 1 / len(layout.vocabulary)
-    for length, level in enumerate(levels, 1):
-        probability = level.interpolate(layout.last(keys[is_new], length), probability)
-    surprise = np.rint(-NAT * np.log(probability))[np.cumsum(is_new) - 1]
+                    answer = _surprise(row, levels, of_last_words)
+                    yield from batches_of([{**row, "kind": ANSWER, "packed": answer}])
+
+
+def _surprise(request: dict, levels: list[_Level], of_last_words: np.ndarray) -> bytes:
+    """What contexts add to each row's surprise. After an unseen bigram, that is the same whatever the last word."""
+    postings, counts = _unpacked(request)
+    is_new = np.any([arrays.begins_run(column) for column in postings[:-1]], axis=0)
+    grams, rows = postings[:-1].compress(is_new, axis=1), postings[-1]
+    places = [level.find(grams) for level in levels]
+    probability = alone = of_last_words[places[0][1]]
+    for level, (context, gram) in zip(levels, places, strict=True):
+        probability = level.shares[gram] + level.left_over[context] * probability
+    surprise = np.rint(-NAT * np.log(probability / alone))[np.cumsum(is_new) - 1]
     totals = np.bincount(rows, surprise * counts).astype(np.int64)
-    asked = np.flatnonzero(np.bincount(rows))
-    return arrays.pack(asked, totals[asked])
+    asked = np.flatnonzero(totals)
+    return arrays.pack(asked, np.abs(totals[asked]), totals[asked] < 0)
 
 
 def _perplexities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, messages in groupby(_rows(batches), itemgetter("block")):
-        rows = pa.ipc.open_stream(next(messages)["packed"]).read_next_batch()
-        surprise, n_words = np.zeros(len(rows), np.int64), rows["n_words"].to_numpy()
-        for answer in messages:
-            asked, totals = arrays.unpack(answer["packed"])
-            surprise[asked] += totals
-        yield rows.append_column("perplexity", pa.array(np.exp(surprise / NAT / (n_words + 1)), mask=n_words == 0))
+    """Until here, a row's `perplexity` holds the surprise of its words without their contexts."""
+    for _, received in groupby(rows_of(batches), itemgetter("block")):
+        rows = arrays.deserialized(next(received)["packed"])
+        surprise, n_words = rows["perplexity"].to_numpy().copy(), rows["n_words"].to_numpy()
+        for answer in received:
+            asked, sizes, is_negative = arrays.unpack(answer["packed"])
+            surprise[asked] += np.where(is_negative, -sizes, sizes)
+        perplexity = pa.array(np.exp(surprise / NAT / (n_words + 1)), mask=n_words == 0)
+        yield rows.drop_columns("perplexity").append_column("perplexity", perplexity)

@@ -1,38 +1,84 @@
-"""The closed vocabulary of an n-gram model: frequent words stand for themselves, others for their shape.
+"""The vocabulary of an n-gram model: every word seen often enough stands for itself, others for their shape.
 
 A shape keeps punctuation and writes each run of capitals, of other letters and of digits as `X`, `x`
 and `9`: "Zymurgy," is `Xx,`. So a rare word still shows whether it is written like ordinary prose.
+It has only its share of the shape's probability, which all the words behind that shape divide evenly.
+
+The vocabulary is a table keyed by word hash, and grows with the text. A small one travels to the texts.
+Of a large one, each block of texts fetches the entries of its own words, with the same result.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm import arrays, words
+from sluiceway.llm import arrays, frames, words
+from sluiceway.operators.ordering import number_rows
 
 START, END, UNKNOWN = RESERVED = range(3)
 # A rarer word is left to its shape, which makes even a small corpus show how often new words come.
 LEAST_COUNT = 3
 # Further repeats of a word in a row are unknown, or "the the the ..." would be the likeliest text of all.
 LONGEST_REPEAT = 3
+ENTRIES_PER_SHARD = 500_000
+
+MESSAGE = "task bigint, block bigint, kind bigint, packed binary"
+# The kinds of packed values by which blocks fetch their entries, in the order in which a task reads them.
+ENTRIES, KEYS, TEXTS = range(3)
+
+
+class Lexicon:
+    """Entries of a vocabulary in a task's memory: at least those of the texts that it is asked to encode."""
+
+    def __init__(self, entries: pa.Table, unknown_surprise: float, character_kinds: np.ndarray):
+        entries = entries.sort_by("key")
+        self.keys, self.character_kinds = entries["key"].to_numpy(), character_kinds
+        self.symbols = np.append(entries["symbol"].to_numpy(), UNKNOWN)
+        self.surprises = np.append(entries["surprise"].to_numpy(), unknown_surprise)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbol and the surprise of every word, and the offsets of the texts."""
+        found, unknown = words.split_at_spaces(texts), len(self.keys)
+        places = np.arange(unknown)
+        of_shape = arrays.lookup(self.keys, places, _shape_hashes(found.distinct, self.character_kinds), unknown)
+        entries = arrays.lookup(self.keys, places, found.hashes().view(np.int64), of_shape)[found.codes]
+        repeats = arrays.run_offsets(arrays.owners(found.offsets) * len(found.distinct) + found.codes)
+        too_long = np.flatnonzero(np.diff(repeats) > LONGEST_REPEAT)
+        starts = repeats[too_long] + LONGEST_REPEAT
+        entries[arrays.ranges(starts, repeats[too_long + 1] - starts)] = unknown
+        return self.symbols[entries], self.surprises[entries], found.offsets
+
+
+# What is done with a block of texts, given its id, its rows and a lexicon for them.
+BlockWork = Callable[[int, pa.RecordBatch, Lexicon], Iterable[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `symbols` of the sorted word and shape hashes `keys`, and how often each symbol was seen."""
+    """`entries` is a stored table of the `key`, `symbol` and `surprise` of each word and shape.
+
+    `surprise` is what a word costs in any context: at first, minus the logarithm of its share of its symbol.
+    Symbols are numbered in runs of equal frequency: the `run_lengths[i]` of run `i` were seen `frequencies[i]` times.
+    """
 
-    keys: np.ndarray
-    symbols: np.ndarray
+    entries: DataFrame
+    unknown_surprise: float
     frequencies: np.ndarray
+    run_lengths: np.ndarray
     character_kinds: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, size: int) -> "Vocabulary":
-        """Count all words and shapes of `text`, and fetch the most frequent: at most `size` symbols in all."""
+    def of(cls, texts: DataFrame) -> "Vocabulary":
+        """Count all words and shapes of `text`, and give a symbol to each that is not rare."""
         among = words.Categories().among
         kinds = np.select([among("Lu", "Lt"), among("L", "M"), among("N")], list(b"Xx9")).astype(np.uint8)
 
@@ -40,36 +86,129 @@ class Vocabulary:
             for batch in words.bounded(batches):
                 found = words.split_at_spaces(batch["text"])
                 counts = np.bincount(found.codes, minlength=len(found.distinct))
-                shapes = _shape_hashes(found.distinct, kinds)
-                yield pa.record_batch({"key": found.hashes().view(np.int64), "shape": shapes, "count": counts})
-                shapes, counts = arrays.added_up(shapes, counts)
-                yield pa.record_batch({"key": shapes, "shape": shapes, "count": counts})
-
-        totals = texts.mapInArrow(count, "key bigint, shape bigint, count bigint").groupBy("key", "shape")
-        frequent = totals.agg(F.sum("count").alias("count")).where(F.col("count") >= LEAST_COUNT)
-        top = frequent.orderBy(F.desc("count"), F.expr("key != shape"), "key").limit(size - len(RESERVED)).toArrow()
-
-        keys, shapes, counts = (values.to_numpy() for values in top.columns)
-        by_key = np.argsort(keys)
-        frequencies = np.concatenate([np.zeros(len(RESERVED), np.int64), counts])
-        # A shape stands only for those of its words that have no symbol of their own.
-        of_shape = arrays.lookup(keys[by_key], by_key + len(RESERVED), shapes, UNKNOWN)
-        np.subtract.at(frequencies, of_shape, np.where(keys != shapes, counts, 0))
-        return cls(keys[by_key], by_key + len(RESERVED), frequencies, kinds)
+                keys, shapes = found.hashes().view(np.int64), _shape_hashes(found.distinct, kinds)
+                yield pa.record_batch({"key": keys, "shape": shapes, "seen": counts}).filter(counts > 0)
+
+        counted = texts.mapInArrow(count, "key bigint, shape bigint, seen bigint")
+        totals = frames.stored(counted.groupBy("key", "shape").agg(F.sum("seen").alias("seen")), "words")
+        is_rare = F.col("seen") < LEAST_COUNT
+        once, twice = (F.count_if(F.col("seen") == times).cast("double") for times in (1, 2))
+        # Behind a shape are its rare words and the unseen ones: one more than Chao's (1987) estimate of those.
+        shapes = totals.groupBy(F.col("shape").alias("key")).agg(
+            F.sum("seen").alias("written"),
+            F.sum(F.when(is_rare, F.col("seen")).otherwise(0)).alias("seen"),
+            (F.count_if(is_rare) + once * (once - 1) / (2 * (twice + 1)) + 1).alias("members"),
+        )
+        named = totals.where(~is_rare).select("key", "seen", F.lit(0.0).alias("surprise"))
+        named = named.union(shapes.where(F.col("written") >= LEAST_COUNT).select("key", "seen", F.log("members")))
+        numbered = number_rows(named, [], [-F.col("seen"), "key"], "symbol", start=len(RESERVED))
+        entries = frames.stored(numbered, "vocabulary")
+
+        # A text of n words has at most about sqrt(2n) different frequencies.
+        runs = [(0, len(RESERVED)), *sorted(entries.groupBy("seen").count().collect(), reverse=True)]
+        # A word without a known shape may be any of the words behind all shapes.
+        unknown_surprise = math.log(shapes.agg(F.sum(F.ceil("members"))).first()[0] or 1)
+        return cls(entries.select("key", "symbol", "surprise"), unknown_surprise, *np.array(runs).T, kinds)
 
     def __len__(self) -> int:
-        return len(self.frequencies)
+        return int(self.run_lengths.sum())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of every word, and the offsets of the texts."""
-        found = words.split_at_spaces(texts)
-        of_shape = arrays.lookup(self.keys, self.symbols, _shape_hashes(found.distinct, self.character_kinds), UNKNOWN)
-        symbols = arrays.lookup(self.keys, self.symbols, found.hashes().view(np.int64), of_shape)[found.codes]
-        repeats = arrays.run_offsets(arrays.owners(found.offsets) * len(found.distinct) + found.codes)
-        too_long = np.flatnonzero(np.diff(repeats) > LONGEST_REPEAT)
-        starts = repeats[too_long] + LONGEST_REPEAT
-        symbols[arrays.ranges(starts, repeats[too_long + 1] - starts)] = UNKNOWN
-        return symbols, found.offsets
+    @cached_property
+    def lexicon(self) -> Lexicon:
+        """All entries, for a vocabulary that is small enough to be broadcast."""
+        return Lexicon(self.entries.toArrow(), self.unknown_surprise, self.character_kinds)
+
+    def map_blocks(self, texts: DataFrame, work: BlockWork, schema: str) -> DataFrame:
+        """The rows that `work` makes of all blocks of `texts`."""
+        if len(self) > frames.BROADCAST_ROWS:
+            return self._map_joined_blocks(texts, work, schema)
+        lexicon = self.lexicon
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, batch in _blocks(batches):
+                yield from work(block, batch, lexicon)
+
+        return texts.mapInArrow(apply, schema)
+
+    def _map_joined_blocks(self, texts: DataFrame, work: BlockWork, schema: str) -> DataFrame:
+        """A block asks for each of its words once, so a frequent word burdens no shard of the vocabulary."""
+        shards = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(len(self) / ENTRIES_PER_SHARD))
+        unknown_surprise, kinds = self.unknown_surprise, self.character_kinds
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = arrays.by_group(batch["key"].to_numpy() % shards, np.arange(len(batch)))
+                yield from messages(0, [(task, ENTRIES, arrays.serialized(batch.take(own))) for task, (own,) in parts])
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, batch in _blocks(batches):
+                found = words.split_at_spaces(batch["text"])
+                keys = np.union1d(found.hashes().view(np.int64), _shape_hashes(found.distinct, kinds))
+                asked = [(task, KEYS, own.tobytes()) for task, (own,) in arrays.by_group(keys % shards, keys)]
+                yield from messages(block, [*asked, (turn_of(block) % shards, TEXTS, arrays.serialized(batch))])
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries, rows in _after_entries(batches, "block"):
+                lexicon = Lexicon(entries, unknown_surprise, kinds)
+                for row in rows:
+                    yield from work(row["block"], arrays.deserialized(row["packed"]), lexicon)
+
+        sent = in_fixed_order(texts).mapInArrow(ask, MESSAGE).union(self.entries.mapInArrow(deal, MESSAGE))
+        at_shards = sent.repartitionById(shards, F.col("task").cast("int")).sortWithinPartitions("task", "kind")
+        answers = at_shards.mapInArrow(_fetched, MESSAGE)
+        return answers.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(apply, schema)
+
+
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sorted, so that a repeated task forms the same blocks whatever order its rows arrive in."""
+    return texts.sortWithinPartitions(F.xxhash64(*texts.columns))
+
+
+def turn_of(block: int) -> int:
+    """A number that differs by one between neighbouring blocks and partitions, to deal blocks evenly."""
+    return sum(divmod(block, 2**32))
+
+
+def messages(block: int, parts: list[tuple[int, int, bytes]]) -> list[pa.RecordBatch]:
+    """A block's triples of task, kind and packed value as rows of `MESSAGE`."""
+    return batches_of([{"task": task, "block": block, "kind": kind, "packed": packed} for task, kind, packed in parts])
+
+
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def batches_of(rows: list[dict]) -> list[pa.RecordBatch]:
+    return [pa.RecordBatch.from_pylist(rows)] if rows else []
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return enumerate(words.bounded(batches), TaskContext.get().partitionId() << 32)
+
+
+def _after_entries(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[pa.Table, Iterator[dict]]]:
+    """The entries with which a group of messages begins, together with its messages of each further kind."""
+    schema = pa.schema({"key": pa.int64(), "symbol": pa.int64(), "surprise": pa.float64()})
+    for _, grouped in groupby(rows_of(batches), itemgetter(group)):
+        entries = schema.empty_table()
+        for kind, rows in groupby(grouped, itemgetter("kind")):
+            if kind == ENTRIES:
+                entries = pa.Table.from_batches([arrays.deserialized(row["packed"]) for row in rows]).sort_by("key")
+            else:
+                yield entries, rows
+
+
+def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each list of keys with those of the shard's entries that it names, and pass the texts on."""
+    for entries, rows in _after_entries(batches, "task"):
+        keys, places = entries["key"].to_numpy(), np.arange(len(entries))
+        for row in rows:
+            if row["kind"] == TEXTS:
+                yield from batches_of([row])
+                continue
+            found = arrays.lookup(keys, places, np.frombuffer(row["packed"], np.int64), -1)
+            for part in entries.take(found[found >= 0]).to_batches():
+                yield from batches_of([{**row, "kind": ENTRIES, "packed": arrays.serialized(part)}])
 
 
 def _shape_hashes(spellings: pa.Array, character_kinds: np.ndarray) -> np.ndarray:

@@ -24,8 +24,10 @@ def test_each_stage_drops_what_was_planted_for_it(spark, larger_dir):
     docs = documents(spark, [*enumerate(texts[:3]), *planted.values()])
     for name, stage in FILTERS.items():
         kept = stored(stage(spark, docs, larger_dir), name)
-        assert tuples(kept) == tuples(docs.where(docs["doc_id"] != planted[name][0]))
-        docs = kept
+        docs = docs.where(docs["doc_id"] != planted[name][0])
+        # The foreign text has only unseen words, so both the quality filter and the language filter must drop it.
+        assert tuples(kept) == tuples(docs.where(docs["doc_id"] != planted["language"][0]))
+        docs = stored(docs, name)
     assert set(tuples(corpus_pipeline.pack(spark, docs, larger_dir), "doc_id")) == {(0,), (1,), (2,)}
 
 

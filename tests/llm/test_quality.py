@@ -1,10 +1,14 @@
 import math
+import random
+import re
+import string
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluiceway.llm import frames, jobs, kneser_ney
+from sluiceway.llm import arrays, frames, jobs, kneser_ney
 from sluiceway.llm.kneser_ney import KneserNeyModel
 from sluiceway.llm.quality import drop_low_quality, judge_quality
 from sluiceway.llm.vocabulary import END, START, UNKNOWN, Vocabulary
@@ -47,33 +51,57 @@ class TextbookKneserNey:
         return math.exp(-sum(math.log(self.probability(gram)) for gram in self.ngrams(text)) / (len(text) + 1))
 
 
+def words_behind_shapes(texts: list[str]) -> dict[str, float]:
+    """For each shape, how many rare words were seen with it, and how many more are to be expected."""
+    seen = defaultdict(Counter)
+    for word, count in Counter(" ".join(texts).split()).items():
+        seen[shape_of(word)][count] += 1
+    return {shape: n[1] + n[2] + n[1] * (n[1] - 1) / (2 * n[2] + 2) + 1 for shape, n in seen.items()}
+
+
+def shape_of(word: str) -> str:
+    return re.sub("[A-Z]+", "X", re.sub("[a-z]+", "x", word))
+
+
+def random_words(seed: int, count: int) -> list[str]:
+    """Lower-case gibberish, made up for these tests."""
+    chance = random.Random(seed)
+    return ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def trusted(spark):
     return documents(spark, [(seed, prose(seed, 150, lang), lang) for seed in range(100, 400) for lang in ("en", "de")])
 
 
-@pytest.mark.parametrize("order", [3, 4])
-def test_sharded_perplexities_are_those_of_the_formulas(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "broadcast_rows"), [(3, frames.BROADCAST_ROWS), (4, frames.BROADCAST_ROWS), (3, 0)])
+def test_sharded_perplexities_are_those_of_the_formulas(spark, monkeypatch, order, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(kneser_ney, "WORDS_PER_SHARD", 500)
     monkeypatch.setattr(frames, "TEXT_BYTES_PER_TASK", 100)
     # Every other word of the last texts is "of", whose contexts therefore span several shards.
     training = [prose(seed % 40, 30 + seed) for seed in range(100)]
     training += [prose(seed, 100).replace(" ", " of ") for seed in range(100, 120)]
     scored = [training[0], training[-1], prose(500, 80), prose(501, 40).replace(" ", " of "), "§§ ¶¶ of", "of"]
-    model = KneserNeyModel.train(documents(spark, list(enumerate(training))), order, vocabulary_size=512)
+    model = KneserNeyModel.train(documents(spark, list(enumerate(training))), order)
+    counts, behind = Counter(" ".join(training).split()), words_behind_shapes(training)
+
+    def perplexity(text):
+        rare = [shape_of(word) for word in text.split() if counts[word] < 3]
+        choices = sum(math.log(behind.get(shape, sum(map(math.ceil, behind.values())))) for shape in rare)
+        return textbook.perplexity(symbols(text)) * math.exp(choices / (len(text.split()) + 1))
 
     def symbols(text):
-        return model.layout.vocabulary.encode(pa.array([text]))[0].tolist()
+        return model.vocabulary.lexicon.encode(pa.array([text]))[0].tolist()
 
-    textbook = TextbookKneserNey(list(map(symbols, training)), order, len(model.layout.vocabulary))
+    textbook = TextbookKneserNey(list(map(symbols, training)), order, len(model.vocabulary))
     context = tuple(symbols(training[0])[: order - 1])
     assert sum(textbook.probability((*context, symbol)) for symbol in range(textbook.symbols)) == pytest.approx(1)
     assert model.layout.shards > 20
     assert model.discounts[2] != kneser_ney.FALLBACK_DISCOUNTS
     found = tuples(model.score(documents(spark, list(enumerate(scored)))), "doc_id", "n_words", "perplexity")
     assert found == [
-        (number, len(text.split()), pytest.approx(textbook.perplexity(symbols(text)), rel=2e-4))
-        for number, text in enumerate(scored)
+        (number, len(text.split()), pytest.approx(perplexity(text), rel=2e-4)) for number, text in enumerate(scored)
     ]
 
 
@@ -86,12 +114,34 @@ def test_the_shard_of_a_hot_context_gets_more_replicas(spark, trusted, monkeypat
 
 
 def test_rare_words_stand_for_their_shape_and_long_repeats_are_unknown(spark):
-    vocabulary = Vocabulary.of(documents(spark, [(1, "to to to Abc, Défg, Hi, 1 22 333")]).select("text"), 100)
-    symbols = vocabulary.encode(pa.array(["Zebra, Ox, 2024 zebra### to to to to to"]))[0].tolist()
+    vocabulary = Vocabulary.of(documents(spark, [(1, "to to to Abc, Défg, Hi, 1 22 333")]).select("text"))
+    symbols = vocabulary.lexicon.encode(pa.array(["Zebra, Ox, 2024 zebra### to to to to to"]))[0].tolist()
     assert symbols[0] == symbols[1] != symbols[2]
     assert [symbol == UNKNOWN for symbol in symbols] == [False, False, False, True, False, False, False, True, True]
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_own_ngrams(spark):
+    known = random_words(0, 40_000)
+    phrases = [known[start : start + 4] for start in range(0, len(known), 4)]
+    model = KneserNeyModel.train(documents(spark, [(copy, " ".join(known)) for copy in range(3)]))
+    rows = [(step, " ".join(phrase[::step])) for phrase in phrases[1:-1] for step in (1, -1)]
+    scores = tuples(model.score(documents(spark, rows).select("doc_id", "text")), "doc_id", "perplexity")
+    in_order, backwards = ([score for step, score in scores if step == wanted] for wanted in (1, -1))
+    assert 10 * max(in_order) < min(backwards)
+
+
+def test_unseen_words_in_a_common_shape_are_rejected(spark, trusted):
+    rows = [(1, prose(1, 120), "en"), (2, " ".join(random_words(1, 120)), "en")]
+    assert tuples(judge_quality(documents(spark, rows), trusted), "doc_id", "keep") == [(1, True), (2, False)]
+
+
+def test_ngrams_wider_than_an_integer_are_counted_and_packed_exactly():
+    grams = np.random.default_rng(0).choice([0, 1, 2**21, 2**32, 2**40 + 1], (4, 2_000))
+    distinct, counts = arrays.added_up_tuples(grams, np.ones(2_000, np.int64))
+    unpacked = arrays.unpack_tuples(arrays.pack_tuples(*distinct, counts)).T.tolist()
+    assert unpacked == sorted([*gram, count] for gram, count in Counter(map(tuple, grams.T.tolist())).items())
+
+
 def test_junk_is_rejected_and_prose_kept_by_limits_per_language(spark, trusted):
     clean = [(seed, prose(seed, 120, lang), lang) for seed in range(40) for lang in ("en", "de")]
     # Deliberately corrupted texts, made up for this test.
