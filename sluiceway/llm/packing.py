@@ -3,7 +3,7 @@
 Pieces are placed from the longest to the shortest, each into the open sequence with the least room that
 still holds it (Ding et al., "Fewer Truncations Improve Language Modeling", 2024). To run in parallel,
 pieces are dealt by hash into pools of bounded size. Each pool has the corpus's mix of lengths, so it
-packs about as tightly as the whole would, at the cost of one partly filled sequence.
+packs about as tightly as the whole would. The sequences that pools leave underfilled are packed again together.
 """
 
 import math
@@ -19,9 +19,14 @@ from pyspark.sql.types import StructType
 from sluiceway.execution import spread
 from sluiceway.llm import arrays, frames
 from sluiceway.llm.tokens import Tokenizer
+from sluiceway.operators.keyed import stacked
 
 SEQUENCE_TOKENS = 4096
 DOCUMENTS_PER_POOL = 32_768
+# A sequence is underfilled if more than this share of it is empty.
+SLACK = 0.01
+# The lowest bits of a sequence's id number it within its pool.
+SEQUENCE_BITS = 36
 
 
 class OpenSequences:
@@ -89,14 +94,14 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int = SEQUE
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-def best_fit(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def best_fit(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS, first_pool: int = 0) -> DataFrame:
     """Add `sequence_id` and `offset` to rows of `doc_id`, `piece`, `length` and `ids_crc32`, packed in `pools` tasks.
 
     A pool's rows and their order follow from their values, so a repeated task places them alike.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences, first_id = OpenSequences(capacity), TaskContext.get().partitionId() << 36
+        sequences, first_id = OpenSequences(capacity), (first_pool + TaskContext.get().partitionId()) << SEQUENCE_BITS
         for batch in batches:
             sequence, offset = np.array(list(map(sequences.place, batch["length"].to_numpy().tolist()))).T
             yield batch.append_column("sequence_id", first_id + sequence).append_column("offset", offset)
@@ -106,6 +111,32 @@ def best_fit(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) ->
     return pieces.repartition(pools, *key).sortWithinPartitions(F.desc("length"), *key).mapInArrow(place, layout)
 
 
+def merge_pools(placed: DataFrame, pools: int, capacity: int, pieces_per_pool: int) -> DataFrame:
+    """Pack the pieces of underfilled sequences again across pools, and keep the result if it saves sequences.
+
+    If they still need several pools, this is repeated for as long as the number of pools halves.
+    """
+    settled, placed = [], frames.stored(placed, "pieces")
+    while True:
+        is_loose = (F.sum("length") < capacity * (1 - SLACK)).alias("is_loose")
+        sequences = placed.groupBy("sequence_id").agg(is_loose, F.count("*").alias("pieces"))
+        totals = sequences.selectExpr("count_if(is_loose)", "sum(if(is_loose, pieces, 0))", "max(sequence_id)")
+        count, pieces, last_id = totals.first()
+        if count < 2:
+            break
+        loose = frames.broadcast_if_few(sequences.where("is_loose").select("sequence_id"), count)
+        before, pools = pools, math.ceil(pieces / pieces_per_pool)
+        moved = placed.join(loose, "sequence_id", "left_semi")
+        moved = frames.stored(best_fit(moved, pools, capacity, (last_id >> SEQUENCE_BITS) + 1), "pieces")
+        if moved.where(F.col("offset") == 0).count() >= count:
+            break
+        settled.append(placed.join(loose, "sequence_id", "left_anti").select(*placed.columns))
+        placed = moved
+        if not 1 < pools <= before / 2:
+            break
+    return stacked([*settled, placed])
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer: Tokenizer,
@@ -128,6 +159,8 @@ def pack_documents(
     pieces = cut_pieces(documents, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
     pools = max(1, math.ceil(count / documents_per_pool))
     placed = best_fit(pieces if with_ids else pieces.drop("ids"), pools, capacity)
+    if pools > 1:
+        placed = merge_pools(placed, pools, capacity, documents_per_pool)
     return placed.select(*sorted(placed.columns, key=lambda name: name == "ids"))
 
 

@@ -55,6 +55,12 @@ def test_odd_rows_and_lengths_around_the_capacity_in_several_pools(spark):
     assert holder["ids"][4 * before :].startswith(id_bytes(token_ids(dict(rows)[7])))
 
 
+def test_the_underfilled_sequences_of_several_pools_are_merged(spark):
+    rows = [(number, "a") for number in range(400)]
+    packed = pack_documents(documents(spark, rows), jobs.tokenizer(), capacity=10, documents_per_pool=50)
+    assert assert_packs(packed, rows, 10) == 400 * len(token_ids("a")) // 10
+
+
 def test_an_empty_table(spark):
     assert assemble_sequences(pack_documents(documents(spark, []), jobs.tokenizer())).count() == 0
 
