@@ -86,29 +86,40 @@ def from_binary(array: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long columns of non-negative integers, the first one sorted, as one compact value for a shuffle.
+    """Like `pack_unsorted`, for a sorted first column, which is stored as differences."""
+    return pack_unsorted(np.diff(columns[0], prepend=0), *columns[1:])
 
-    The first column is stored as differences. Each byte position of a column is compressed on its own.
+
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The columns that `pack` was given."""
+    first, *others = unpack_unsorted(packed)
+    return [np.cumsum(first), *others]
+
+
+def pack_unsorted(*columns: np.ndarray) -> bytes:
+    """Equally long columns of non-negative integers as one compact value for a shuffle.
+
+    Each byte position of a column is compressed on its own.
     """
-    columns = [np.diff(columns[0], prepend=0), *columns[1:]]
     widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
     compressor = zstandard.ZstdCompressor(level=1).compressobj(len(columns[0]) * sum(widths))
     parts = [bytes([len(columns), *widths])]
     for column, width in zip(columns, widths, strict=True):
-        for plane in column.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]:
+        for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T[:width]:
             parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, compressor.flush()])
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The columns that `pack` was given."""
-    widths = list(packed[1 : 1 + packed[0]])
+def unpack_unsorted(packed: bytes) -> list[np.ndarray]:
+    """The columns that `pack_unsorted` was given."""
+    widths, columns = list(packed[1 : 1 + packed[0]]), []
     planes = np.frombuffer(zstandard.decompress(packed[1 + packed[0] :]), np.uint8).reshape(sum(widths), -1)
-    columns = [
-        sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(own))
-        for own in np.split(planes, np.cumsum(widths[:-1], dtype=int))
-    ]
-    return [np.cumsum(columns[0]), *columns[1:]]
+    for *lower, highest in np.split(planes, np.cumsum(widths[:-1], dtype=int)):
+        columns.append(highest.astype(np.int64))
+        for plane in reversed(lower):
+            columns[-1] <<= 8
+            columns[-1] |= plane
+    return columns
 
 
 def added_up_tuples(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,6 +168,15 @@ def deserialized(packed: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
+def bundled(*values: bytes) -> bytes:
+    """Several packed values as one."""
+    return serialized(pa.record_batch({"value": pa.array(values, pa.large_binary())}))
+
+
+def unbundled(packed: bytes) -> list[bytes]:
+    return deserialized(packed)["value"].to_pylist()
+
+
 def by_group(groups: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Each non-negative group number with its part of the columns, in their original order."""
     order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")

@@ -5,13 +5,15 @@ probability is its unigram probability, which lies in the vocabulary's table, ti
 An n-gram's shard follows from the last two words of its context, so one shard has all counts for that factor.
 
 Scoring is a join on the shard. Each block of documents sends every shard its n-grams as one packed
-value of a few bytes per word, and gets back one partial sum of log factors per document.
+value of a few bytes per word, and gets back one partial sum of log factors per document. A shard's task
+reads its own counts from the shared folder. A large corpus is scored in a few waves, each of which frees
+its shuffle files before the next begins.
 
 In a task, n-grams are an array with one row of symbols for each place, so `grams[-1]` are their last words.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby
@@ -19,18 +21,21 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import parquet
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluiceway import files
 from sluiceway.errors import ConfigurationError
+from sluiceway.execution import new_folder, releasing_shuffles, scratch_table
 from sluiceway.llm import arrays, frames
 from sluiceway.llm.vocabulary import (
     END,
     MESSAGE,
     START,
     UNKNOWN,
-    Lexicon,
+    Encoded,
     Vocabulary,
     batches_of,
     in_fixed_order,
@@ -38,16 +43,19 @@ from sluiceway.llm.vocabulary import (
     rows_of,
     turn_of,
 )
+from sluiceway.operators.keyed import stacked
 
 WORDS_PER_SHARD, LEAST_WORDS_PER_SHARD = 2_000_000, 50_000
 LOAD_SAMPLE_BYTES = 32 * 2**20
+# Every wave scans the corpus and loads the counts, so beyond a few waves it is their size that grows.
+WAVE_BYTES, MAX_WAVES = 128 * 2**20, 4
 # Log probabilities are added as whole numbers of this unit, so that no sum depends on its order.
 NAT = 2**12
 # For an order with too few counts to estimate its own.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # The kinds of packed values that meet in a scoring task, in the order in which it reads them.
-NGRAMS, PAIRS, DOCUMENTS, REQUEST, ANSWER = range(5)
+DOCUMENTS, REQUEST, ANSWER = range(3)
 COUNTS = "shard bigint, packed binary"
 
 
@@ -92,10 +100,12 @@ class Layout:
         first, more = self._stretches(pairs[0])
         return self._shard_at(first), self._shard_at(first + more) - self._shard_at(first) + 1
 
-    def with_continuations(self, grams: np.ndarray, counts: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """By length, the n-grams' counts and, for their endings down to bigrams, how many words precede each."""
-        tables = {self.order: (grams, counts)}
-        for length in range(self.order - 1, 1, -1):
+    def with_continuations(
+        self, grams: np.ndarray, counts: np.ndarray, shortest: int
+    ) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By length, the n-grams' counts and, for their endings down to `shortest`, how many words precede each."""
+        tables = {len(grams): (grams, counts)}
+        for length in range(len(grams) - 1, shortest - 1, -1):
             grams, counts = tables[length] = arrays.added_up_tuples(grams[1:], np.ones_like(counts))
         return tables
 
@@ -161,16 +171,38 @@ def discounts_from(counts_of_counts: dict[int, int]) -> tuple[float, ...]:
     return (0.0, *estimates) if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
+@dataclass(frozen=True)
+class StoredShards:
+    """A table of one packed row per shard, each in a folder of its own, so that a task can read just its shard."""
+
+    folder: str
+
+    @classmethod
+    def of(cls, counts: DataFrame, name: str) -> "StoredShards":
+        folder = new_folder(counts.sparkSession, name)
+        counts.write.partitionBy("shard").parquet(folder, compression="none")
+        return cls(folder)
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(COUNTS).parquet(self.folder)
+
+    def load(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        system, root = files.in_task(self.folder)
+        (row,) = parquet.read_table(f"{root}/shard={shard}", filesystem=system, use_threads=False).to_pylist()
+        return _unpacked(row)
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """`counts` is a stored table with two packed rows per shard: of its n-grams, and of its share of the bigrams.
+    """Every shard has its `ngrams`, and in `pairs` the bigrams that its contexts need.
 
     The surprises in `vocabulary` include those of the unigrams, and `end_surprise` is that of a text's end.
     """
 
     vocabulary: Vocabulary
     layout: Layout
-    counts: DataFrame
+    ngrams: StoredShards
+    pairs: StoredShards
     unigrams: Unigrams
     end_surprise: float
     discounts: dict[int, tuple[float, ...]]
@@ -180,21 +212,25 @@ class KneserNeyModel:
         """Count the n-grams of every `text`. Null texts count as empty; no text at all gives a uniform model."""
         if order < 3:
             raise ConfigurationError("the order must be at least 3")
-        texts = trusted.select(frames.valid_text())
-        vocabulary, cores = Vocabulary.of(texts), trusted.sparkSession.sparkContext.defaultParallelism
+        with releasing_shuffles(trusted.sparkSession):
+            return cls._trained_on(trusted.select(frames.valid_text()), order)
+
+    @classmethod
+    def _trained_on(cls, texts: DataFrame, order: int) -> "KneserNeyModel":
+        spark = texts.sparkSession
+        vocabulary, cores = Vocabulary.of(texts), spark.sparkContext.defaultParallelism
         seen = int(vocabulary.frequencies @ vocabulary.run_lengths)
         shards = max(1, math.ceil(seen / WORDS_PER_SHARD), min(cores, seen // LEAST_WORDS_PER_SHARD))
         layout = Layout(vocabulary.frequencies, vocabulary.run_lengths, order, shards)
-        ngrams = _summed(vocabulary.map_blocks(texts, partial(_count_ngrams, layout), COUNTS), order, shards, "ngrams")
-        pairs = _summed(ngrams.mapInArrow(lambda batches: _count_pairs(batches, layout), COUNTS), 2, shards, "pairs")
-        singles = frames.stored(pairs.mapInArrow(_count_singles, "symbol bigint, count bigint"), "unigrams")
-
-        both = ngrams.withColumn("kind", F.lit(NGRAMS)).union(pairs.withColumn("kind", F.lit(PAIRS)))
-        tallies = both.mapInArrow(lambda batches: _tallies(batches, layout), "length bigint, value bigint, n bigint")
-        tallies = tallies.union(singles.selectExpr("1L", "count", "1L"))
-        by_length = {length: {} for length in range(1, order + 1)}
-        for length, value, total in sorted(tallies.groupBy("length", "value").sum("n").collect()):
-            by_length[length][value] = total
+        in_blocks = vocabulary.map_blocks(texts, partial(_count_ngrams, layout), COUNTS)
+        ngrams = StoredShards.of(_summed(in_blocks, order, shards), "ngrams")
+
+        endings = ngrams.rows(spark).mapInArrow(lambda batches: _count_pairs(batches, layout), COUNTS)
+        with scratch_table(_summed(endings, 2, shards), "bigrams") as bigrams:
+            singles = frames.stored(bigrams.mapInArrow(_count_singles, "symbol bigint, count bigint"), "unigrams")
+            by_length = _counts_of_counts(ngrams.rows(spark).unionByName(bigrams), singles, layout)
+            addressed = bigrams.mapInArrow(lambda batches: _addressed(batches, layout), COUNTS)
+            pairs = StoredShards.of(_summed(addressed, 3, shards), "pairs")
         discounts = {length: discounts_from(counted) for length, counted in by_length.items()}
 
         unigrams = Unigrams.of(by_length[1], len(vocabulary))
@@ -205,38 +241,41 @@ class KneserNeyModel:
             entries=frames.stored(counted.mapInArrow(unigrams.add_surprise, vocabulary.entries.schema), "surprises"),
             unknown_surprise=vocabulary.unknown_surprise - math.log(unigrams.probability(0)),
         )
-        return cls(vocabulary, layout, both, unigrams, -math.log(unigrams.probability(ends)), discounts)
+        return cls(vocabulary, layout, ngrams, pairs, unigrams, -math.log(unigrams.probability(ends)), discounts)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """The rows with `text` replaced by `n_words` and `perplexity`, which is null for a text without words."""
-        layout, unigrams, discounts = self.layout, self.unigrams, self.discounts
-        carried = documents.drop("text", "n_words", "perplexity").schema
-        texts = documents.select(*carried.names, frames.valid_text())
-        first_tasks = arrays.offsets_of(self.replicas(texts.select("text")))
-
-        ask = partial(_requests, layout, first_tasks, self.end_surprise)
+        """The rows, stored, with `text` replaced by `n_words` and `perplexity`, which is null without words."""
+        carried = documents.drop("text", "n_words", "perplexity").columns
+        with releasing_shuffles(documents.sparkSession):
+            text_bytes = frames.text_volume(documents)[1]
+            first_tasks = arrays.offsets_of(self.replicas(documents.select(frames.valid_text()), text_bytes))
+            count = min(MAX_WAVES, text_bytes // WAVE_BYTES + 1)
+            waves = [documents.where(F.pmod(F.hash("text"), F.lit(count)) == wave) for wave in range(count)]
+            return stacked([self._scored(wave.select(*carried, frames.valid_text()), first_tasks) for wave in waves])
+
+    def _scored(self, texts: DataFrame, first_tasks: np.ndarray) -> DataFrame:
+        ask = partial(_requests, self.layout, first_tasks, self.end_surprise)
         requests = self.vocabulary.map_blocks(in_fixed_order(texts), ask, MESSAGE)
-        addressed = self.counts.mapInArrow(
-            lambda batches: _addressed(batches, layout, first_tasks), "tasks array<bigint>, kind bigint, packed binary"
-        )
-        sent = requests.union(addressed.selectExpr("explode(tasks)", "0L AS block", "kind", "packed"))
 
-        at_shards = sent.repartitionById(int(first_tasks[-1]), F.col("task").cast("int"))
+        load = partial(_load_shard, self.ngrams, self.pairs, self.layout, self.unigrams, self.discounts)
+        at_shards = requests.repartitionById(int(first_tasks[-1]), F.col("task").cast("int"))
         answers = at_shards.sortWithinPartitions("task", "kind").mapInArrow(
-            lambda batches: _answers(batches, layout, unigrams, discounts), MESSAGE
+            lambda batches: _answers(batches, first_tasks, load), MESSAGE
         )
-        result = StructType([*carried.toNullable(), *StructType.fromDDL("n_words bigint, perplexity double")])
-        return answers.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(_perplexities, result)
+        carried = texts.drop("text").schema.toNullable()
+        result = StructType([*carried, *StructType.fromDDL("n_words bigint, perplexity double")])
+        in_blocks = answers.repartition("block").sortWithinPartitions("block", "kind")
+        return frames.stored(in_blocks.mapInArrow(_perplexities, result), "perplexities")
 
-    def replicas(self, texts: DataFrame) -> np.ndarray:
+    def replicas(self, texts: DataFrame, text_bytes: int | None = None) -> np.ndarray:
         """Over how many tasks each shard's requests are dealt, so that no frequent context overloads one.
 
         The loads come from a sample, which decides only where the work is done.
         """
-        layout, text_bytes = self.layout, frames.text_volume(texts)[1]
+        layout, text_bytes = self.layout, text_bytes or frames.text_volume(texts)[1]
 
-        def count(_: int, batch: pa.RecordBatch, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-            symbols, _, offsets = lexicon.encode(batch["text"])
+        def count(_: int, rows: pa.RecordBatch, encoded: Encoded) -> Iterator[pa.RecordBatch]:
+            symbols, _, offsets = encoded
             shards, ngrams = np.unique(layout.shard_of(layout.ngrams(symbols, offsets)[0]), return_counts=True)
             yield pa.record_batch({"shard": shards, "ngrams": ngrams})
 
@@ -276,19 +315,23 @@ def _merged(rows: Iterable[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
     return total()
 
 
-def _summed(counted: DataFrame, length: int, shards: int, name: str) -> DataFrame:
+def _summed(counted: DataFrame, length: int, shards: int) -> DataFrame:
+    """Even a shard without counts gets its row, so a missing one is an error and never passes for empty."""
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(rows_of(batches), itemgetter("shard")):
             grams, counts = _merged(rows, length)
             yield from batches_of([{"shard": shard, "packed": arrays.pack_tuples(*grams, counts)}])
 
-    at_shards = counted.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard")
-    return frames.stored(at_shards.mapInArrow(add, COUNTS), name)
+    nothing = F.lit(arrays.pack_tuples(*np.empty((length + 1, 0), np.int64)))
+    filled = counted.union(counted.sparkSession.range(shards, numPartitions=1).select("id", nothing))
+    at_shards = filled.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard")
+    return at_shards.mapInArrow(add, COUNTS)
 
 
-def _count_ngrams(layout: Layout, _: int, batch: pa.RecordBatch, lexicon: Lexicon) -> list[pa.RecordBatch]:
+def _count_ngrams(layout: Layout, _: int, rows: pa.RecordBatch, encoded: Encoded) -> list[pa.RecordBatch]:
     """The unknown symbol is never counted as an outcome, so it gets only the uniform floor of probability."""
-    symbols, _, offsets = lexicon.encode(batch["text"])
+    symbols, _, offsets = encoded
     grams = layout.ngrams(symbols, offsets)[0]
     grams = grams.compress(grams[-1] != UNKNOWN, axis=1)
     grams, counts = arrays.added_up_tuples(grams, np.ones_like(grams[0]))
@@ -298,7 +341,7 @@ def _count_ngrams(layout: Layout, _: int, batch: pa.RecordBatch, lexicon: Lexico
 def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Shards have no trigram in common, so their continuation counts of a bigram add up."""
     for row in rows_of(batches):
-        pairs, counts = layout.with_continuations(*_unpacked(row))[2]
+        pairs, counts = layout.with_continuations(*_unpacked(row), shortest=2)[2]
         yield from _dealt(arrays.mixed(pairs[1]) % np.uint64(layout.shards), pairs, counts)
 
 
@@ -309,75 +352,70 @@ def _count_singles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"symbol": symbols, "count": counts})
 
 
-def _addressed(batches: Iterator[pa.RecordBatch], layout: Layout, first_tasks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The stored counts with the tasks that need them.
-
-    A bigram is needed by every shard that its first word spans, and takes the count of its last word along.
-    """
+def _addressed(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    """A bigram is needed by every shard that its first word spans, and takes the count of its last word along."""
     for row in rows_of(batches):
-        parts = [(row["shard"], row["packed"])]
-        if row["kind"] == PAIRS:
-            pairs, counts = _unpacked(row)
-            _, last, singles = np.unique(pairs[1], return_inverse=True, return_counts=True)
-            first, copies = layout.shards_of_pairs(pairs)
-            dealt = arrays.by_group(arrays.ranges(first, copies), np.repeat(np.arange(len(counts)), copies))
-            parts = [(to, arrays.pack_tuples(*pairs[:, own], singles[last[own]], counts[own])) for to, (own,) in dealt]
-        for shard, packed in parts:
-            tasks = np.arange(first_tasks[shard], first_tasks[shard + 1])
-            yield from batches_of([{"tasks": tasks, "kind": row["kind"], "packed": packed}])
-
-
-def _tallies(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """For each length from 2, how many counts are 1 to 4."""
-    for row in rows_of(batches):
-        grams, counts = _unpacked(row)
-        if row["kind"] == PAIRS:
-            tallied = {2: counts[counts <= 4]}
-        else:
-            tables = layout.with_continuations(grams, counts)
-            tallied = {length: counts[counts <= 4] for length, (_, counts) in tables.items() if length > 2}
-        for length, values in tallied.items():
-            values, times = np.unique(values, return_counts=True)
-            yield pa.record_batch({"length": np.full_like(values, length), "value": values, "n": times})
+        pairs, counts = _unpacked(row)
+        _, last, singles = np.unique(pairs[1], return_inverse=True, return_counts=True)
+        first, copies = layout.shards_of_pairs(pairs)
+        for shard, (own,) in arrays.by_group(arrays.ranges(first, copies), np.repeat(np.arange(len(counts)), copies)):
+            packed = arrays.pack_tuples(*pairs[:, own], singles[last[own]], counts[own])
+            yield from batches_of([{"shard": shard, "packed": packed}])
+
+
+def _counts_of_counts(packed: DataFrame, singles: DataFrame, layout: Layout) -> dict[int, dict[int, int]]:
+    """By length, how often each count occurs: any count of the unigrams, and 1 to 4 of the others."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            for length, (_, counts) in layout.with_continuations(*_unpacked(row), shortest=3).items():
+                values, times = np.unique(counts[counts <= 4], return_counts=True)
+                yield pa.record_batch({"length": np.full_like(values, length), "value": values, "n": times})
+
+    tallies = packed.mapInArrow(tally, "length bigint, value bigint, n bigint")
+    tallies = tallies.union(singles.selectExpr("1L", "count", "1L"))
+    by_length = {length: {} for length in range(1, layout.order + 1)}
+    for length, value, total in sorted(tallies.groupBy("length", "value").sum("n").collect()):
+        by_length[length][value] = total
+    return by_length
 
 
 def _requests(
-    layout: Layout, first_tasks: np.ndarray, end_surprise: float, block: int, batch: pa.RecordBatch, lexicon: Lexicon
+    layout: Layout, first_tasks: np.ndarray, end_surprise: float, block: int, rows: pa.RecordBatch, encoded: Encoded
 ) -> list[pa.RecordBatch]:
     """For each shard the count of every n-gram in every row, and the rows with their surprise without context."""
-    symbols, surprises, offsets = lexicon.encode(batch["text"])
+    symbols, surprises, offsets = encoded
     grams, gram_offsets = layout.ngrams(symbols, offsets)
     postings, counts = arrays.added_up_tuples(np.vstack([grams, arrays.owners(gram_offsets)]), np.ones_like(grams[0]))
     tasks = first_tasks[:-1] + turn_of(block) % np.diff(first_tasks)
     parts = arrays.by_group(layout.shard_of(postings[:-1]), *postings, counts)
     asked = [(tasks[shard], REQUEST, arrays.pack_tuples(*part)) for shard, part in parts]
 
-    alone = np.bincount(arrays.owners(offsets), surprises, len(batch)) + end_surprise
-    rows = batch.append_column("n_words", np.diff(gram_offsets) - 1).drop_columns("text")
+    alone = np.bincount(arrays.owners(offsets), surprises, len(rows)) + end_surprise
     rows = rows.append_column("perplexity", np.rint(NAT * alone).astype(np.int64))
     return messages(block, [*asked, (tasks[turn_of(block) % layout.shards], DOCUMENTS, arrays.serialized(rows))])
 
 
-def _answers(
-    batches: Iterator[pa.RecordBatch], layout: Layout, unigrams: Unigrams, discounts: dict
-) -> Iterator[pa.RecordBatch]:
-    """Build a shard from its counts, which come first, and then answer its requests one at a time."""
-    lengths = {NGRAMS: layout.order, PAIRS: 3}
-    for _, received in groupby(rows_of(batches), itemgetter("task")):
-        counts = {kind: _merged([], length) for kind, length in lengths.items()}
-        for kind, rows in groupby(received, itemgetter("kind")):
-            if kind in counts:
-                counts[kind] = _merged(rows, lengths[kind])
-            elif kind == DOCUMENTS:
-                yield from chain.from_iterable(batches_of([row]) for row in rows)
-            else:
-                tables = {**layout.with_continuations(*counts.pop(NGRAMS)), 2: counts.pop(PAIRS)}
-                of_last_words = np.append(unigrams.probability(tables[2][0][2]), 1.0)
-                tables[2] = tables[2][0][:2], tables[2][1]
-                levels = [_Level(*tables.pop(length), discounts[length], unigrams.symbols) for length in sorted(tables)]
-                for row in rows:
-                    answer = _surprise(row, levels, of_last_words)
-                    yield from batches_of([{**row, "kind": ANSWER, "packed": answer}])
+def _load_shard(
+    ngrams: StoredShards, pairs: StoredShards, layout: Layout, unigrams: Unigrams, discounts: dict, shard: int
+) -> tuple[list[_Level], np.ndarray]:
+    """The levels of a shard from the bigrams up, and the unigram probability of each bigram's last word."""
+    grams, counts = pairs.load(shard)
+    levels = [_Level(grams[:2], counts, discounts[2], unigrams.symbols)]
+    of_last_words = np.append(unigrams.probability(grams[2]), 1.0)
+    del grams, counts
+    tables = layout.with_continuations(*ngrams.load(shard), shortest=3)
+    levels += [_Level(*tables.pop(length), discounts[length], unigrams.symbols) for length in sorted(tables)]
+    return levels, of_last_words
+
+
+def _answers(batches: Iterator[pa.RecordBatch], first_tasks: np.ndarray, load: Callable) -> Iterator[pa.RecordBatch]:
+    """Pass the documents on, then load the task's shard and answer its requests one at a time."""
+    for (task, kind), rows in groupby(rows_of(batches), itemgetter("task", "kind")):
+        if kind == REQUEST:
+            shard = load(np.searchsorted(first_tasks, task, "right") - 1)
+            rows = ({**row, "kind": ANSWER, "packed": _surprise(row, *shard)} for row in rows)
+        yield from chain.from_iterable(batches_of([row]) for row in rows)
 
 
 def _surprise(request: dict, levels: list[_Level], of_last_words: np.ndarray) -> bytes:

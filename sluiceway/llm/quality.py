@@ -40,7 +40,7 @@ def judge_quality(
     model = KneserNeyModel.train(trusted.where(~held_out))
     corpus = spread(documents).select(*frames.identity(), "lang", "text", F.lit(False).alias("is_trusted"))
     yardstick = trusted.where(held_out).select("lang", "text", F.lit(True).alias("is_trusted"))
-    scores = frames.stored(model.score(corpus.unionByName(yardstick, allowMissingColumns=True)), "perplexities")
+    scores = model.score(corpus.unionByName(yardstick, allowMissingColumns=True))
 
     is_trusted = F.col("is_trusted")
     overall = scores.agg(tolerance * _quantile(is_trusted, quantile, least=1)).first()[0]

@@ -6,6 +6,7 @@ It has only its share of the shape's probability, which all the words behind tha
 
 The vocabulary is a table keyed by word hash, and grows with the text. A small one travels to the texts.
 Of a large one, each block of texts fetches the entries of its own words, with the same result.
+Meanwhile the block waits in the shuffle as word numbers, so its texts are neither moved nor split again.
 """
 
 import math
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.execution import scratch_table
 from sluiceway.llm import arrays, frames, words
 from sluiceway.operators.ordering import number_rows
 
@@ -35,9 +37,51 @@ MESSAGE = "task bigint, block bigint, kind bigint, packed binary"
 # The kinds of packed values by which blocks fetch their entries, in the order in which a task reads them.
 ENTRIES, KEYS, TEXTS = range(3)
 
+# The symbol and the surprise of every word of some texts, and the offsets of the texts.
+Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Numbered:
+    """Texts with the number of every word in `codes`. `shapes` has the number of each distinct word's shape."""
+
+    codes: np.ndarray
+    shapes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def with_keys(cls, texts: pa.Array, character_kinds: np.ndarray) -> tuple["_Numbered", np.ndarray]:
+        """The texts, and the keys of their distinct words followed by those of their distinct shapes."""
+        found = words.split_at_spaces(texts)
+        shapes = pa.array(_shape_hashes(found.distinct, character_kinds)).dictionary_encode()
+        keys = np.concatenate([found.hashes().view(np.int64), shapes.dictionary.to_numpy()])
+        return cls(found.codes, shapes.indices.to_numpy(), found.offsets), keys
+
+    def encoded(self, symbols: np.ndarray, surprises: np.ndarray, unknown_surprise: float) -> Encoded:
+        """The texts, given the symbol and the surprise of each of their keys."""
+        distinct = len(self.shapes)
+        places = np.where(symbols[:distinct] == UNKNOWN, distinct + self.shapes, np.arange(distinct))[self.codes]
+        repeats = arrays.run_offsets(arrays.owners(self.offsets) * distinct + self.codes)
+        too_long = np.flatnonzero(np.diff(repeats) > LONGEST_REPEAT)
+        starts = repeats[too_long] + LONGEST_REPEAT
+        places[arrays.ranges(starts, repeats[too_long + 1] - starts)] = len(symbols)
+        return np.append(symbols, UNKNOWN)[places], np.append(surprises, unknown_surprise)[places], self.offsets
+
+    def packed(self) -> list[bytes]:
+        """Words are numbered as they first appear, so only a word that comes again needs its number stored."""
+        newest = np.maximum.accumulate(self.codes)
+        again = arrays.pack_unsorted(self.codes[~arrays.begins_run(newest)])
+        return [arrays.pack(newest), again, arrays.pack_unsorted(self.shapes), arrays.pack(self.offsets)]
+
+    @classmethod
+    def unpacked(cls, newest: bytes, again: bytes, shapes: bytes, offsets: bytes) -> "_Numbered":
+        (codes,) = arrays.unpack(newest)
+        codes[~arrays.begins_run(codes)] = arrays.unpack_unsorted(again)[0]
+        return cls(codes, *arrays.unpack_unsorted(shapes), *arrays.unpack(offsets))
+
 
 class Lexicon:
-    """Entries of a vocabulary in a task's memory: at least those of the texts that it is asked to encode."""
+    """Entries of a vocabulary in a task's memory: at least those of the keys and texts that it is asked about."""
 
     def __init__(self, entries: pa.Table, unknown_surprise: float, character_kinds: np.ndarray):
         entries = entries.sort_by("key")
@@ -45,21 +89,21 @@ class Lexicon:
         self.symbols = np.append(entries["symbol"].to_numpy(), UNKNOWN)
         self.surprises = np.append(entries["surprise"].to_numpy(), unknown_surprise)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The symbol and the surprise of every word, and the offsets of the texts."""
-        found, unknown = words.split_at_spaces(texts), len(self.keys)
-        places = np.arange(unknown)
-        of_shape = arrays.lookup(self.keys, places, _shape_hashes(found.distinct, self.character_kinds), unknown)
-        entries = arrays.lookup(self.keys, places, found.hashes().view(np.int64), of_shape)[found.codes]
-        repeats = arrays.run_offsets(arrays.owners(found.offsets) * len(found.distinct) + found.codes)
-        too_long = np.flatnonzero(np.diff(repeats) > LONGEST_REPEAT)
-        starts = repeats[too_long] + LONGEST_REPEAT
-        entries[arrays.ranges(starts, repeats[too_long + 1] - starts)] = unknown
-        return self.symbols[entries], self.surprises[entries], found.offsets
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol and the surprise of each key; those of an unknown word if it has no entry."""
+        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
+        places[order] = np.searchsorted(self.keys, keys[order])
+        if len(self.keys):
+            places[self.keys.take(places, mode="clip") != keys] = len(self.keys)
+        return self.symbols[places], self.surprises[places]
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        numbered, keys = _Numbered.with_keys(texts, self.character_kinds)
+        return numbered.encoded(*self.find(keys), self.surprises[-1])
 
 
-# What is done with a block of texts, given its id, its rows and a lexicon for them.
-BlockWork = Callable[[int, pa.RecordBatch, Lexicon], Iterable[pa.RecordBatch]]
+# What is done with a block of texts, given its id, its rows with `n_words` in place of `text`, and its words.
+BlockWork = Callable[[int, pa.RecordBatch, Encoded], Iterable[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -90,7 +134,11 @@ class Vocabulary:
                 yield pa.record_batch({"key": keys, "shape": shapes, "seen": counts}).filter(counts > 0)
 
         counted = texts.mapInArrow(count, "key bigint, shape bigint, seen bigint")
-        totals = frames.stored(counted.groupBy("key", "shape").agg(F.sum("seen").alias("seen")), "words")
+        with scratch_table(counted.groupBy("key", "shape").agg(F.sum("seen").alias("seen")), "words") as totals:
+            return cls._of_totals(totals, kinds)
+
+    @classmethod
+    def _of_totals(cls, totals: DataFrame, kinds: np.ndarray) -> "Vocabulary":
         is_rare = F.col("seen") < LEAST_COUNT
         once, twice = (F.count_if(F.col("seen") == times).cast("double") for times in (1, 2))
         # Behind a shape are its rare words and the unseen ones: one more than Chao's (1987) estimate of those.
@@ -126,7 +174,8 @@ class Vocabulary:
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, batch in _blocks(batches):
-                yield from work(block, batch, lexicon)
+                encoded = lexicon.encode(batch["text"])
+                yield from work(block, _without_texts(batch, encoded[2]), encoded)
 
         return texts.mapInArrow(apply, schema)
 
@@ -142,21 +191,23 @@ class Vocabulary:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, batch in _blocks(batches):
-                found = words.split_at_spaces(batch["text"])
-                keys = np.union1d(found.hashes().view(np.int64), _shape_hashes(found.distinct, kinds))
-                asked = [(task, KEYS, own.tobytes()) for task, (own,) in arrays.by_group(keys % shards, keys)]
-                yield from messages(block, [*asked, (turn_of(block) % shards, TEXTS, arrays.serialized(batch))])
+                numbered, keys = _Numbered.with_keys(batch["text"], kinds)
+                tasks, rows = keys % shards, _without_texts(batch, numbered.offsets)
+                asked = [(task, KEYS, own.tobytes()) for task, (own,) in arrays.by_group(tasks, keys)]
+                waiting = arrays.bundled(arrays.serialized(rows), arrays.pack_unsorted(tasks), *numbered.packed())
+                yield from messages(block, [*asked, (turn_of(block) % shards, TEXTS, waiting)])
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entries, rows in _after_entries(batches, "block"):
-                lexicon = Lexicon(entries, unknown_surprise, kinds)
-                for row in rows:
-                    yield from work(row["block"], arrays.deserialized(row["packed"]), lexicon)
+            for block, received in groupby(rows_of(batches), itemgetter("block")):
+                *found, (rows, tasks, *numbered) = (arrays.unbundled(row["packed"]) for row in received)
+                entries = _in_order_of_keys(found, *arrays.unpack_unsorted(tasks))
+                encoded = _Numbered.unpacked(*numbered).encoded(*entries, unknown_surprise)
+                yield from work(block, arrays.deserialized(rows), encoded)
 
         sent = in_fixed_order(texts).mapInArrow(ask, MESSAGE).union(self.entries.mapInArrow(deal, MESSAGE))
         at_shards = sent.repartitionById(shards, F.col("task").cast("int")).sortWithinPartitions("task", "kind")
-        answers = at_shards.mapInArrow(_fetched, MESSAGE)
-        return answers.repartition("block").sortWithinPartitions("block", "kind").mapInArrow(apply, schema)
+        answers = at_shards.mapInArrow(lambda batches: _fetched(batches, unknown_surprise, kinds), MESSAGE)
+        return answers.repartition("block").sortWithinPartitions("block", "kind", "task").mapInArrow(apply, schema)
 
 
 def in_fixed_order(texts: DataFrame) -> DataFrame:
@@ -186,29 +237,36 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
     return enumerate(words.bounded(batches), TaskContext.get().partitionId() << 32)
 
 
-def _after_entries(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[tuple[pa.Table, Iterator[dict]]]:
-    """The entries with which a group of messages begins, together with its messages of each further kind."""
-    schema = pa.schema({"key": pa.int64(), "symbol": pa.int64(), "surprise": pa.float64()})
-    for _, grouped in groupby(rows_of(batches), itemgetter(group)):
-        entries = schema.empty_table()
-        for kind, rows in groupby(grouped, itemgetter("kind")):
-            if kind == ENTRIES:
-                entries = pa.Table.from_batches([arrays.deserialized(row["packed"]) for row in rows]).sort_by("key")
-            else:
-                yield entries, rows
+def _without_texts(batch: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+    return batch.append_column("n_words", np.diff(offsets).astype(np.int64)).drop_columns("text")
 
 
-def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each list of keys with those of the shard's entries that it names, and pass the texts on."""
-    for entries, rows in _after_entries(batches, "task"):
-        keys, places = entries["key"].to_numpy(), np.arange(len(entries))
-        for row in rows:
-            if row["kind"] == TEXTS:
-                yield from batches_of([row])
+def _fetched(batches: Iterator[pa.RecordBatch], unknown_surprise: float, kinds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Answer each list of keys, in its order, from the shard's entries, which come first. Pass the texts on."""
+    nothing = pa.schema({"key": pa.int64(), "symbol": pa.int64(), "surprise": pa.float64()}).empty_table()
+    for _, received in groupby(rows_of(batches), itemgetter("task")):
+        lexicon = Lexicon(nothing, unknown_surprise, kinds)
+        for kind, rows in groupby(received, itemgetter("kind")):
+            if kind == ENTRIES:
+                entries = pa.Table.from_batches([arrays.deserialized(row["packed"]) for row in rows])
+                lexicon = Lexicon(entries, unknown_surprise, kinds)
                 continue
-            found = arrays.lookup(keys, places, np.frombuffer(row["packed"], np.int64), -1)
-            for part in entries.take(found[found >= 0]).to_batches():
-                yield from batches_of([{**row, "kind": ENTRIES, "packed": arrays.serialized(part)}])
+            for row in rows:
+                if kind == KEYS:
+                    symbols, surprises = lexicon.find(np.frombuffer(row["packed"], np.int64))
+                    values, choices = np.unique(surprises, return_inverse=True)
+                    answer = arrays.bundled(arrays.pack_unsorted(symbols, choices), values.tobytes())
+                    row.update(kind=ENTRIES, packed=answer)
+                yield from batches_of([row])
+
+
+def _in_order_of_keys(answers: list[list[bytes]], tasks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols and surprises of keys that were dealt to `tasks`, given the answers in order of task."""
+    symbols, surprises = np.empty(len(tasks), np.int64), np.empty(len(tasks))
+    for (packed, values), (_, (own,)) in zip(answers, arrays.by_group(tasks, np.arange(len(tasks))), strict=True):
+        symbols[own], choices = arrays.unpack_unsorted(packed)
+        surprises[own] = np.frombuffer(values)[choices]
+    return symbols, surprises
 
 
 def _shape_hashes(spellings: pa.Array, character_kinds: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 import math
+import os
 import random
 import re
 import string
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -105,6 +107,32 @@ def test_sharded_perplexities_are_those_of_the_formulas(spark, monkeypatch, orde
     ]
 
 
+def test_training_and_scoring_leave_no_shuffle_files(spark, trusted, monkeypatch):
+    def shuffle_files():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {name for top in folders for _, _, names in os.walk(top) for name in names if name.startswith("shuffle")}
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    corpus, before = frames.stored(trusted, "corpus"), shuffle_files()
+    scores = frames.stored(KneserNeyModel.train(corpus).score(corpus), "scores")
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    assert scores.count() == corpus.count()
+
+
+def test_waves_and_fetched_entries_change_no_score(spark, trusted, monkeypatch):
+    model = KneserNeyModel.train(trusted)
+    corpus = documents(spark, [*ODD_ROWS, *[(seed, prose(seed, 60)) for seed in range(20, 40)]])
+    at_once = Counter(model.score(corpus.select("doc_id", "text")).collect())
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(kneser_ney, "WAVE_BYTES", 100)
+    in_waves = model.score(corpus.select("doc_id", "text"))
+    assert len(set(map(os.path.dirname, in_waves.inputFiles()))) == kneser_ney.MAX_WAVES
+    assert Counter(in_waves.collect()) == at_once
+
+
 def test_the_shard_of_a_hot_context_gets_more_replicas(spark, trusted, monkeypatch):
     monkeypatch.setattr(kneser_ney, "WORDS_PER_SHARD", 10_000)
     monkeypatch.setattr(frames, "TEXT_BYTES_PER_TASK", 1_000)
