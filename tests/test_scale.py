@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import sluiceway
 from sluiceway.errors import ConfigurationError
 from sluiceway.execution import collect_bounded, shared_folder
-from sluiceway.operators import ordering, vectors
+from sluiceway.operators import ordering, vector_tiles, vectors
 from sluiceway.operators.chains import assign_spans
 from sluiceway.operators.keyed import join_per_key, last_per_key, top_per_key
 from sluiceway.operators.vector_tiles import Vectors, compare
@@ -134,6 +134,26 @@ def test_a_probe_meets_only_the_vectors_of_its_own_and_the_previous_period(spark
     assert met == [(a, b) for a in range(-100, 100) for b in range(-100, 100) if 0 <= a // 10 - b // 10 <= 1]
 
 
+def timed_points(spark, count: int) -> Vectors:
+    return Vectors.of(spark.range(count).selectExpr("id", "id AS at", "array(1F, float(id)) AS vector"))
+
+
+def test_many_periods_share_the_cores_without_copies_of_the_store(spark, monkeypatch):
+    def each_stored(probes, store):
+        yield np.zeros(len(store.ids), int), np.arange(len(store.ids)), np.zeros(len(store.ids))
+
+    monkeypatch.setattr(vector_tiles, "LEAST_TILE_PAIRS", 1)
+    points = timed_points(spark, 800 * spark.sparkContext.defaultParallelism)
+    copies = compare(vectors.reaching(points, 2), points, each_stored, lifetime=100).count()
+    assert points.count <= copies <= 2 * points.count
+
+
+def test_probes_are_not_sent_to_periods_beyond_the_store(spark):
+    store = timed_points(spark, 100)
+    late = vectors.reaching(Vectors(store.rows.withColumn("at", F.col("at") + 200), store.count), 2)
+    assert vector_tiles._Tiling.fitted_to(late, store, None, 100).route(late, is_probe=True).count() == 0
+
+
 def test_lists_are_trimmed_before_their_only_shuffle(spark, skewed, tmp_path):
     newest = CappedLists(spark, str(tmp_path), 5).newest(skewed.withColumnRenamed("key", "store_key"), ["id"])
     assert plan_of(newest).count("Exchange") == 1 and "5, Partial" in plan_of(newest).partition("Exchange")[2]
