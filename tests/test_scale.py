@@ -3,10 +3,12 @@
 import pkgutil
 import subprocess
 import sys
+import tracemalloc
 from importlib import import_module
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import Window
@@ -154,6 +156,21 @@ def test_probes_are_not_sent_to_periods_beyond_the_store(spark):
     assert vector_tiles._Tiling.fitted_to(late, store, None, 100).route(late, is_probe=True).count() == 0
 
 
+def test_a_tile_is_compared_without_copies_in_double_precision():
+    values = np.random.default_rng(0).normal(size=(40_000, 64)).astype(np.float32)
+    ids = np.arange(len(values))
+    rows = pa.table({"id": ids[::-1], "at": 0 * ids, "vector": pa.array(list(values))})
+    tracemalloc.start()
+    try:
+        probes, store = vector_tiles.Side.of(rows), vector_tiles.Side.of(rows)
+        blocks = vector_tiles.scored_blocks(probes.unit, store.unit, np.full(len(ids), 0.9), (ids, ids + 1))
+        assert sum(np.count_nonzero(abs(scores - 1) < 1e-12) for _, _, scores in blocks) == len(values)
+        assert tracemalloc.get_traced_memory()[1] < 4 * values.nbytes
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(store.unit[:], vector_tiles.unit_rows(rows["vector"])[::-1])
+
+
 def test_lists_are_trimmed_before_their_only_shuffle(spark, skewed, tmp_path):
     newest = CappedLists(spark, str(tmp_path), 5).newest(skewed.withColumnRenamed("key", "store_key"), ["id"])
     assert plan_of(newest).count("Exchange") == 1 and "5, Partial" in plan_of(newest).partition("Exchange")[2]
