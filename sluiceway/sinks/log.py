@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from sluiceway.execution import observed
 from sluiceway.functions.columns import ColumnOrName
 from sluiceway.operators.ordering import number_rows
+from sluiceway.operators.routing import Route
 from sluiceway.schemas import LOG
 from sluiceway.sinks.table import Batch, Staged, Table, no_rows
 
@@ -33,6 +34,16 @@ class StoredLog:
         """Append routed messages, in the given order if there is one."""
         return self.table.written(batch) or self.commit(self.stage(self.place(messages, order_by)), batch)
 
+    def send_stored(
+        self, records: DataFrame, route: Route, order_by: Sequence[ColumnOrName], batch: Batch | None = None
+    ) -> dict:
+        """Append records that are read from storage, in order. They grow into messages only after they are sorted."""
+        if done := self.table.written(batch):
+            return done
+        numbered = number_rows(records, [], order_by, "_offset", start=self._end_offset(), are_stored=True)
+        messages = route.messages(numbered, keep=[F.col("_offset").alias("log_offset")])
+        return self.commit(self.stage(self._partitioned(messages)), batch)
+
     def load(self, messages: DataFrame) -> None:
         """Take over messages of another log at the positions they have."""
         self.commit(self.stage(messages))
@@ -43,6 +54,9 @@ class StoredLog:
             numbered = number_rows(messages, [], order_by, "log_offset", start=self._end_offset())
         else:
             numbered = messages.withColumn("log_offset", F.monotonically_increasing_id() + self._end_offset())
+        return self._partitioned(numbered)
+
+    def _partitioned(self, numbered: DataFrame) -> DataFrame:
         spread = F.when(F.col("msg_key").isNull(), F.col("log_offset")).otherwise(F.hash("msg_key"))
         partition = F.coalesce("partition_no", F.pmod(spread, F.lit(self.partitions)).cast("int"))
         return numbered.withColumns({"partition_no": partition, "ts_type": F.lit(PRODUCER_TIME)})

@@ -16,6 +16,7 @@ kept records. `on_mismatch` tells what to do if the state was saved for another
 
 import inspect
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.errors import ConfigurationError, require_one_of
-from sluiceway.execution import materialize, observed, side_by_side
+from sluiceway.execution import observed, scratch_table, side_by_side
 from sluiceway.sinks.table import Batch, Table
 from sluiceway.sources.checkpoints import Checkpoint
-from sluiceway.transfer.sinks import SINKS
+from sluiceway.transfer.sinks import KEYED_SINKS, SINKS, last_records
 from sluiceway.transfer.sources import SOURCES, Source
 
 
@@ -41,6 +42,10 @@ class _Snapshot:
     batch: Batch | None = None
     save: Callable[[], None] = lambda: None
 
+    @property
+    def with_keys(self) -> DataFrame:
+        return self.records.where(F.col("record_key").isNotNull())
+
 
 def _options(role: str, choices: Mapping[str, Callable], config: Mapping, positional: int) -> Callable:
     options = dict(config.get(role) or {})
@@ -58,8 +63,11 @@ def source_of(spark: SparkSession, config: Mapping) -> Source:
     return _options("source", SOURCES, config, positional=1)(spark)
 
 
-def _reader(spark: SparkSession, config: Mapping) -> Callable[[], _Snapshot]:
-    """Check a configuration's source and state, and return the step that reads it."""
+def _reader(spark: SparkSession, config: Mapping, scratch: ExitStack) -> Callable[[], _Snapshot]:
+    """Check a configuration's source and state, and return the step that reads it.
+
+    Without a state, the records are kept until `scratch` is closed.
+    """
     for setting in config:
         require_one_of("setting", setting, ("source", "sink", "state", "on_mismatch"))
     source = source_of(spark, config)
@@ -67,7 +75,7 @@ def _reader(spark: SparkSession, config: Mapping) -> Callable[[], _Snapshot]:
 
     def read_all() -> _Snapshot:
         records, counted = observed(source.read(None), **counts)
-        return _Snapshot(materialize(records), counted.get)
+        return _Snapshot(scratch.enter_context(scratch_table(records, "records")), counted.get)
 
     if "state" not in config:
         return read_all
@@ -98,17 +106,25 @@ def transfer(spark: SparkSession, *configs: Mapping) -> DataFrame:
         return repr({name: value for name, value in config.items() if name != "sink"})
 
     sinks = [_options("sink", SINKS, config, positional=2) for config in configs]
-    readers = {reading(config): _reader(spark, config) for config in configs}
-    snapshots = dict(zip(readers, side_by_side(spark, *readers.values()), strict=True))
+    scratch = ExitStack()
+    readers = {reading(config): _reader(spark, config, scratch) for config in configs}
+    keyed = sorted({reading(config) for config in configs if config["sink"]["name"] in KEYED_SINKS})
+
+    def choose_last(name: str) -> DataFrame:
+        return scratch.enter_context(scratch_table(last_records(snapshots[name].with_keys), "last_records"))
 
     def run(config: Mapping, write: Callable) -> dict:
         snapshot = snapshots[reading(config)]
-        written, stored = write(snapshot.records.where(F.col("record_key").isNotNull()), snapshot.batch)
+        records = last[reading(config)] if config["sink"]["name"] in KEYED_SINKS else snapshot.with_keys
+        written, stored = write(records, snapshot.batch)
         names = {"source_name": config["source"]["name"], "sink_name": config["sink"]["name"]}
         counts = {**snapshot.counts, "written": written, "stored": stored.count()}
         return {**names, **counts, "decision": snapshot.decision}
 
-    summaries = side_by_side(spark, *[partial(run, *pair) for pair in zip(configs, sinks, strict=True)])
+    with scratch:
+        snapshots = dict(zip(readers, side_by_side(spark, *readers.values()), strict=True))
+        last = dict(zip(keyed, side_by_side(spark, *[partial(choose_last, name) for name in keyed]), strict=True))
+        summaries = side_by_side(spark, *[partial(run, *pair) for pair in zip(configs, sinks, strict=True)])
     for snapshot in snapshots.values():
         snapshot.save()
     return spark.createDataFrame(pa.Table.from_pylist(summaries))

@@ -1,6 +1,7 @@
 """The sinks that a transfer can name. The keyword arguments of each function are its options.
 
-A sink takes a batch only once. It returns how many records it accepted, and all that it holds afterwards.
+A sink is given stored records, and takes a batch only once. It returns how many records it accepted, and all that
+it holds afterwards. The `KEYED_SINKS` are given only the `last_records`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.deadletters.log import LetterLog, with_letter_keys
 from sluiceway.deadletters.stores import IndexedLetters, LetterTable
 from sluiceway.functions import json_values as js
+from sluiceway.operators.keyed import last_per_key
 from sluiceway.operators.routing import Route
 from sluiceway.schemas import LETTER_FIELDS
 from sluiceway.sinks.dataset import Dataset
@@ -18,9 +20,17 @@ from sluiceway.sinks.table import Batch, KeyedTable, Table
 
 Outcome = tuple[int, DataFrame]
 
+KEYED_SINKS = ("table", "keyed_store")
 
-def _as_json(records: DataFrame) -> Column:
-    return js.row_document([name for name in records.columns if name not in ("record_key", "record_order")])
+
+def last_records(records: DataFrame) -> DataFrame:
+    """The last record of each key, with the number of all its records as `_records`."""
+    last = last_per_key(records, ["record_key"], ["record_order"], _records=F.count("*"))
+    return last.select(*records.columns, "_records")
+
+
+def _content(records: DataFrame) -> Column:
+    return F.struct(*records.drop("record_key", "record_order").columns)
 
 
 def _as_letters(records: DataFrame) -> DataFrame:
@@ -30,7 +40,8 @@ def _as_letters(records: DataFrame) -> DataFrame:
 def table(records: DataFrame, batch: Batch | None, *, path: str) -> Outcome:
     """The last record per key."""
     target = KeyedTable(records.sparkSession, path, ["record_key"])
-    figures = target.upsert(records, ["record_order"], batch, columns=records.drop("record_order").columns)
+    columns = records.drop("record_order", "_records").columns
+    figures = target.upsert(records, ["record_order"], batch, columns=columns, chosen_from="_records")
     return figures["accepted"], target.read()
 
 
@@ -44,8 +55,10 @@ def append_table(records: DataFrame, batch: Batch | None, *, path: str) -> Outco
 def keyed_store(records: DataFrame, batch: Batch | None, *, path: str) -> Outcome:
     """The last record per key, as JSON."""
     store = KeyValueStore(records.sparkSession, path)
-    key, value = F.col("record_key").alias("store_key"), _as_json(records).alias("store_value")
-    return store.set(records.select(key, value, "record_order"), ["record_order"], batch)["accepted"], store.read()
+    key, value = F.col("record_key").alias("store_key"), F.to_json(_content(records), js.LOSSLESS).alias("store_value")
+    rows = records.select(key, value, "record_order", F.col("_records").alias("writes"))
+    figures = store.upsert(rows, ["record_order"], batch, counters=["writes"], chosen_from="writes")
+    return figures["accepted"], store.read()
 
 
 def dataset(
@@ -63,8 +76,9 @@ def dataset(
 def log(records: DataFrame, batch: Batch | None, *, path: str, topic: str, partitions: int = 4) -> Outcome:
     """Every record, as a JSON message."""
     target = StoredLog(records.sparkSession, path, partitions)
-    messages = Route(topic, _as_json(records), key=F.col("record_key")).messages(records, keep=["record_order"])
-    return target.send(messages, ["record_order"], batch)["rows"], target.read()
+    rows = records.select("record_key", "record_order", _content(records).alias("content"))
+    route = Route(topic, F.to_json("content", js.LOSSLESS), key=F.col("record_key"))
+    return target.send_stored(rows, route, ["record_order"], batch)["rows"], target.read()
 
 
 def dlq_table(records: DataFrame, batch: Batch | None, *, path: str) -> Outcome:
