@@ -55,7 +55,8 @@ def append_table(records: DataFrame, batch: Batch | None, *, path: str) -> Outco
 def keyed_store(records: DataFrame, batch: Batch | None, *, path: str) -> Outcome:
     """The last record per key, as JSON."""
     store = KeyValueStore(records.sparkSession, path)
-    key, value = F.col("record_key").alias("store_key"), F.to_json(_content(records), js.LOSSLESS).alias("store_value")
+    key = F.col("record_key").alias("store_key")
+    value = F.to_json(_content(records.drop("_records")), js.LOSSLESS).alias("store_value")
     rows = records.select(key, value, "record_order", F.col("_records").alias("writes"))
     figures = store.upsert(rows, ["record_order"], batch, counters=["writes"], chosen_from="writes")
     return figures["accepted"], store.read()
