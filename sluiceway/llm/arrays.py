@@ -4,7 +4,7 @@ Sequence `i` of a flat array is `values[offsets[i]:offsets[i + 1]]`.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,17 +42,33 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def begins_tuple(columns: np.ndarray) -> np.ndarray:
+    """Whether each tuple differs from the one before it. Part `i` is `columns[i]`."""
+    return np.any([begins_run(column) for column in columns], axis=0)
+
+
 def run_offsets(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal elements."""
     return np.append(np.flatnonzero(begins_run(values)), len(values))
 
 
-def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: object) -> np.ndarray:
-    """The value of each wanted key among the sorted `keys`, or the default."""
+def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among the sorted, distinct and non-negative 64-bit `keys`, or -1.
+
+    All searches take each step together, so their reads of memory overlap; `np.searchsorted` waits for every one.
+    """
     if not len(keys):
-        return np.broadcast_to(default, wanted.shape).astype(values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+        return np.full(len(wanted), -1)
+    places, size, beyond = np.zeros(len(wanted), np.int64), len(keys), wanted + 1
+    while half := size // 2:
+        # The sign of the difference, spread over all bits, selects the step where the key is not above the wanted one.
+        step = keys[half:].take(places, mode="clip")
+        step -= beyond
+        step >>= 63
+        step &= half
+        places += step
+        size -= half
+    return np.where(keys[places] == wanted, places, -1)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -90,10 +106,11 @@ def pack(*columns: np.ndarray) -> bytes:
     return pack_unsorted(np.diff(columns[0], prepend=0), *columns[1:])
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
+def unpack(packed: bytes) -> np.ndarray:
     """The columns that `pack` was given."""
-    first, *others = unpack_unsorted(packed)
-    return [np.cumsum(first), *others]
+    columns = unpack_unsorted(packed)
+    np.cumsum(columns[0], out=columns[0])
+    return columns
 
 
 def pack_unsorted(*columns: np.ndarray) -> bytes:
@@ -106,22 +123,47 @@ def pack_unsorted(*columns: np.ndarray) -> bytes:
     parts = [bytes([len(columns), *widths])]
     for column, width in zip(columns, widths, strict=True):
         for plane in np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [compressor.compress(plane.copy()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, compressor.flush()])
 
 
-def unpack_unsorted(packed: bytes) -> list[np.ndarray]:
+def unpack_unsorted(packed: bytes) -> np.ndarray:
     """The columns that `pack_unsorted` was given."""
-    widths, columns = list(packed[1 : 1 + packed[0]]), []
+    widths = packed[1 : 1 + packed[0]]
     planes = np.frombuffer(zstandard.decompress(packed[1 + packed[0] :]), np.uint8).reshape(sum(widths), -1)
-    for *lower, highest in np.split(planes, np.cumsum(widths[:-1], dtype=int)):
-        columns.append(highest.astype(np.int64))
-        for plane in reversed(lower):
-            columns[-1] <<= 8
-            columns[-1] |= plane
+    columns = np.empty((len(widths), planes.shape[1]), np.int64)
+    for column, width, end in zip(columns, widths, accumulate(widths), strict=True):
+        values = planes[end - 1].astype(np.min_scalar_type(256**width - 1))
+        for plane in planes[end - width : end - 1][::-1]:
+            values <<= 8
+            values |= plane
+        column[:] = values
     return columns
 
 
+def stable_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of tuples of non-negative 64-bit integers, in which equal ones stay as they came.
+
+    Each pass sorts integers made of as many parts as fit and of the tuple's place, which is faster than `np.argsort`.
+    """
+    order = places = np.arange(len(columns[0]))
+    place_bits, keys, free_bits = len(places).bit_length(), [], -1
+    for column in columns:
+        bits = int(column.max(initial=0)).bit_length()
+        if bits + place_bits > 63:
+            column, bits = np.unique(column, return_inverse=True)[1], place_bits
+        if bits <= free_bits:
+            keys[-1], free_bits = keys[-1] << bits | column, free_bits - bits
+        else:
+            keys, free_bits = [*keys, column], 63 - place_bits - bits
+    for key in reversed(keys):
+        placed = key[order] << place_bits | places
+        placed.sort()
+        placed &= 2**place_bits - 1
+        order = order[placed]
+    return order
+
+
 def added_up_tuples(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tuples of non-negative integers in order, and the total count of each. Part `i` is `columns[i]`."""
     keys = columns[0]
@@ -146,12 +188,16 @@ def pack_tuples(*columns: np.ndarray) -> bytes:
 
 def unpack_tuples(packed: bytes) -> np.ndarray:
     """The columns that `pack_tuples` was given."""
-    columns = np.stack(unpack(packed))
+    columns = unpack(packed)
     begins = begins_run(columns[0])
     for column in columns[1:]:
-        totals, starts = np.cumsum(column), np.flatnonzero(begins)
+        if begins.all():
+            break
+        starts = np.flatnonzero(begins)
         begins |= column != 0
-        column[:] = totals - np.repeat((totals - column)[starts], np.diff(starts, append=len(column)))
+        before = np.cumsum(column, out=column)[starts - 1]
+        before[0] = 0
+        column -= np.repeat(before, np.diff(starts, append=len(column)))
     return columns
 
 

@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -49,6 +49,8 @@ WORDS_PER_SHARD, LEAST_WORDS_PER_SHARD = 2_000_000, 50_000
 LOAD_SAMPLE_BYTES = 32 * 2**20
 # Every wave scans the corpus and loads the counts, so beyond a few waves it is their size that grows.
 WAVE_BYTES, MAX_WAVES = 128 * 2**20, 4
+# Requests shrink as shards multiply, so a task gathers about this many of their n-grams for one search.
+NGRAMS_AT_ONCE = 2**14
 # Log probabilities are added as whole numbers of this unit, so that no sum depends on its order.
 NAT = 2**12
 # For an order with too few counts to estimate its own.
@@ -75,7 +77,10 @@ class Layout:
     def _stretches(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first point of each symbol on the line, and how many more it has."""
         first_symbols, widths = arrays.offsets_of(self.run_lengths), self.frequencies + 1
-        run = np.searchsorted(first_symbols, symbols, "right") - 1
+        # Frequent symbols come first, so a list no longer than `symbols` spares most of them the search.
+        listed = arrays.owners(np.minimum(first_symbols, len(symbols)))
+        run, rare = listed.take(symbols, mode="clip"), np.flatnonzero(symbols >= len(listed))
+        run[rare] = np.searchsorted(first_symbols, symbols[rare], "right") - 1
         origins = arrays.offsets_of(self.run_lengths * widths)[:-1] - first_symbols[:-1] * widths
         return origins[run] + symbols * widths[run], self.frequencies[run]
 
@@ -117,23 +122,35 @@ class _Level:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...], symbols: int):
-        self.symbols, self.nodes, node = symbols, [], np.zeros_like(counts)
-        for column in grams:
-            context, keys = node, node * symbols + column
-            is_new = arrays.begins_run(keys)
-            self.nodes.append(keys[is_new])
-            node = np.cumsum(is_new) - 1
-        totals, taken = arrays.sums(counts, arrays.run_offsets(context)), np.take(discounts, counts, mode="clip")
-        self.numbers = node
+        self.length, self.symbols, self.nodes = len(grams), symbols, []
+        keys, *columns = self._steps(grams)
+        for column in columns:
+            offsets = arrays.run_offsets(keys)
+            self.nodes.append(keys[offsets[:-1]])
+            context = arrays.owners(offsets)
+            keys = context * symbols + column
+        totals, taken = np.bincount(context, counts), np.take(discounts, counts, mode="clip")
+        self.leaves = keys
         self.shares = np.append((counts - taken) / totals[context], 0.0)
         self.left_over = np.append(np.bincount(context, taken) / totals, 1.0)
 
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the n-grams' endings in `left_over` and `shares`; -1, the last place, for an unseen one."""
-        node = 0
-        for keys, column in zip(self.nodes, grams[-len(self.nodes) :], strict=True):
-            context, node = node, arrays.lookup(keys, self.numbers, node * self.symbols + column, -1)
-        return context, node
+    def _steps(self, grams: np.ndarray) -> list[np.ndarray]:
+        """The way down the trie. The first two words of a context are one step if they fit one integer."""
+        if self.length > 2 and self.symbols**2 < 2**63:
+            return [grams[0] * self.symbols + grams[1], *grams[2:]]
+        return list(grams)
+
+    def find(self, grams: np.ndarray, possible: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the n-grams' endings in `left_over` and `shares`; -1, the last place, for an unseen one.
+
+        An ending is looked for only if it is `possible` and its context was seen.
+        """
+        context, (*columns, last) = 0, self._steps(grams[-self.length :])
+        for keys, column in zip(self.nodes, columns, strict=True):
+            context = arrays.lookup(keys, context * self.symbols + column)
+        asked, places = np.flatnonzero(possible & (context >= 0)), np.full(len(last), -1)
+        places[asked] = arrays.lookup(self.leaves, context[asked] * self.symbols + last[asked])
+        return context, places
 
 
 @dataclass(frozen=True)
@@ -293,6 +310,18 @@ def _dealt(shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[pa
     return batches_of([{"shard": shard, "packed": arrays.pack_tuples(*part)} for shard, part in parts])
 
 
+def _counted_by_shard(layout: Layout, grams: np.ndarray, *rows: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each shard with the packed count of every n-gram of its own, row by row if their ascending `rows` are given."""
+    shards = layout.shard_of(grams)
+    order = arrays.stable_order(shards, *grams)
+    columns = [column[order] for column in (*grams, *rows)]
+    starts = np.flatnonzero(arrays.begins_tuple(columns))
+    columns = [*(column[starts] for column in columns), np.diff(starts, append=len(order))]
+    shards = shards[order[starts]]
+    for start, end in pairwise(arrays.run_offsets(shards)):
+        yield int(shards[start]), arrays.pack_tuples(*(column[start:end] for column in columns))
+
+
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     columns = arrays.unpack_tuples(row["packed"])
     return columns[:-1], columns[-1]
@@ -334,8 +363,7 @@ def _count_ngrams(layout: Layout, _: int, rows: pa.RecordBatch, encoded: Encoded
     symbols, _, offsets = encoded
     grams = layout.ngrams(symbols, offsets)[0]
     grams = grams.compress(grams[-1] != UNKNOWN, axis=1)
-    grams, counts = arrays.added_up_tuples(grams, np.ones_like(grams[0]))
-    return _dealt(layout.shard_of(grams), grams, counts)
+    return batches_of([{"shard": shard, "packed": packed} for shard, packed in _counted_by_shard(layout, grams)])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -386,10 +414,9 @@ def _requests(
     """For each shard the count of every n-gram in every row, and the rows with their surprise without context."""
     symbols, surprises, offsets = encoded
     grams, gram_offsets = layout.ngrams(symbols, offsets)
-    postings, counts = arrays.added_up_tuples(np.vstack([grams, arrays.owners(gram_offsets)]), np.ones_like(grams[0]))
     tasks = first_tasks[:-1] + turn_of(block) % np.diff(first_tasks)
-    parts = arrays.by_group(layout.shard_of(postings[:-1]), *postings, counts)
-    asked = [(tasks[shard], REQUEST, arrays.pack_tuples(*part)) for shard, part in parts]
+    parts = _counted_by_shard(layout, grams, arrays.owners(gram_offsets))
+    asked = [(tasks[shard], REQUEST, packed) for shard, packed in parts]
 
     alone = np.bincount(arrays.owners(offsets), surprises, len(rows)) + end_surprise
     rows = rows.append_column("perplexity", np.rint(NAT * alone).astype(np.int64))
@@ -410,27 +437,54 @@ def _load_shard(
 
 
 def _answers(batches: Iterator[pa.RecordBatch], first_tasks: np.ndarray, load: Callable) -> Iterator[pa.RecordBatch]:
-    """Pass the documents on, then load the task's shard and answer its requests one at a time."""
+    """Pass the documents on, then load the task's shard and answer its requests a few at a time."""
     for (task, kind), rows in groupby(rows_of(batches), itemgetter("task", "kind")):
         if kind == REQUEST:
             shard = load(np.searchsorted(first_tasks, task, "right") - 1)
-            rows = ({**row, "kind": ANSWER, "packed": _surprise(row, *shard)} for row in rows)
-        yield from chain.from_iterable(batches_of([row]) for row in rows)
-
-
-def _surprise(request: dict, levels: list[_Level], of_last_words: np.ndarray) -> bytes:
-    """What contexts add to each row's surprise. After an unseen bigram, that is the same whatever the last word."""
-    postings, counts = _unpacked(request)
-    is_new = np.any([arrays.begins_run(column) for column in postings[:-1]], axis=0)
-    grams, rows = postings[:-1].compress(is_new, axis=1), postings[-1]
-    places = [level.find(grams) for level in levels]
+            groups = (list(_answered(*few, *shard)) for few in _few_at_a_time(rows))
+        else:
+            groups = ([row] for row in rows)
+        yield from chain.from_iterable(map(batches_of, groups))
+
+
+def _few_at_a_time(requests: Iterable[dict]) -> Iterator[tuple[list[dict], list[np.ndarray]]]:
+    """Requests with their unpacked columns. The packed size is no measure, as copies pack to almost nothing."""
+    few, parts, waiting = [], [], 0
+    for request in requests:
+        few.append(request)
+        parts.append(arrays.unpack_tuples(request["packed"]))
+        waiting += parts[-1].shape[1]
+        if waiting >= NGRAMS_AT_ONCE:
+            yield few, parts
+            few, parts, waiting = [], [], 0
+    if few:
+        yield few, parts
+
+
+def _answered(
+    requests: list[dict], parts: list[np.ndarray], levels: list[_Level], of_last_words: np.ndarray
+) -> Iterator[dict]:
+    """For each request, what contexts add to the surprise of each of its rows."""
+    postings, offsets = np.hstack(parts), arrays.offsets_of([part.shape[1] for part in parts])
+    grams, (rows, counts) = postings[:-2], postings[-2:]
+    is_new = arrays.begins_tuple(grams)
+    surprise = _surprise(grams.compress(is_new, axis=1), levels, of_last_words)[np.cumsum(is_new) - 1] * counts
+    for request, (start, end) in zip(requests, pairwise(offsets), strict=True):
+        totals = np.bincount(rows[start:end], surprise[start:end]).astype(np.int64)
+        asked = np.flatnonzero(totals)
+        yield {**request, "kind": ANSWER, "packed": arrays.pack(asked, np.abs(totals[asked]), totals[asked] < 0)}
+
+
+def _surprise(grams: np.ndarray, levels: list[_Level], of_last_words: np.ndarray) -> np.ndarray:
+    """What its context adds to each n-gram's surprise. After an unseen bigram, the last word makes no difference."""
+    places = [levels[0].find(grams)]
+    for level in levels[1:]:
+        # An n-gram was seen only if its shorter ending was.
+        places.append(level.find(grams, possible=places[-1][1] >= 0))
     probability = alone = of_last_words[places[0][1]]
     for level, (context, gram) in zip(levels, places, strict=True):
         probability = level.shares[gram] + level.left_over[context] * probability
-    surprise = np.rint(-NAT * np.log(probability / alone))[np.cumsum(is_new) - 1]
-    totals = np.bincount(rows, surprise * counts).astype(np.int64)
-    asked = np.flatnonzero(totals)
-    return arrays.pack(asked, np.abs(totals[asked]), totals[asked] < 0)
+    return np.rint(-NAT * np.log(probability / alone))
 
 
 def _perplexities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -133,6 +133,52 @@ def test_waves_and_fetched_entries_change_no_score(spark, trusted, monkeypatch):
     assert Counter(in_waves.collect()) == at_once
 
 
+def test_small_requests_share_their_searches_and_keep_their_answers(trusted, monkeypatch):
+    model = KneserNeyModel.train(trusted)
+    first_tasks = np.arange(model.layout.shards + 1)
+    shard = kneser_ney._load_shard(model.ngrams, model.pairs, model.layout, model.unigrams, model.discounts, 0)
+
+    def request(block):
+        encoded, rows = model.vocabulary.lexicon.encode(pa.array([prose(block, 100)])), pa.record_batch({"id": [block]})
+        return kneser_ney._requests(model.layout, first_tasks, model.end_surprise, block, rows, encoded)[0][:1]
+
+    def answers(requests):
+        return pa.Table.from_batches(kneser_ney._answers(requests, first_tasks, lambda _: shard)).to_pylist()
+
+    def counted_lookup(*arguments):
+        searched.append(len(found := lookup(*arguments)))
+        return found
+
+    requests, searched, lookup = list(map(request, range(80, 120))), [], arrays.lookup
+    one_by_one = [answer for single in requests for answer in answers([single])]
+    monkeypatch.setattr(arrays, "lookup", counted_lookup)
+    assert answers(requests) == one_by_one
+    assert len({answer["packed"] for answer in one_by_one}) == len(requests)
+    assert len(searched) == 4
+    assert 0 < searched[-1] < searched[0]
+
+    searched.clear()
+    monkeypatch.setattr(kneser_ney, "NGRAMS_AT_ONCE", 250)
+    assert answers(requests) == one_by_one
+    assert max(searched) <= 250 + 100
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 3, 64, 1_001])
+def test_lookup_finds_every_key_and_no_other(size):
+    keys = np.unique([2**63 - 1, 0, *np.random.default_rng(size).integers(1, 2**62, size)][:size]).astype(np.int64)
+    wanted = np.concatenate([keys[::-1], keys - 1, [-(2**40), 0, 1, 2**63 - 1]])
+    places = {key: place for place, key in enumerate(keys.tolist())}
+    assert arrays.lookup(keys, wanted).tolist() == [places.get(key, -1) for key in wanted.tolist()]
+
+
+@pytest.mark.parametrize("largest", [0, 5, 2**20, 2**40, 2**63 - 1])
+def test_tuples_of_any_width_are_ordered_stably(largest):
+    columns = np.random.default_rng(0).choice([0, largest // 2, largest], (4, 500))
+    assert arrays.stable_order(*columns).tolist() == np.lexsort(columns[::-1]).tolist()
+    assert arrays.stable_order(*columns[:, :0]).tolist() == []
+    assert arrays.unpack_unsorted(arrays.pack_unsorted(*columns)).tolist() == columns.tolist()
+
+
 def test_the_shard_of_a_hot_context_gets_more_replicas(spark, trusted, monkeypatch):
     monkeypatch.setattr(kneser_ney, "WORDS_PER_SHARD", 10_000)
     monkeypatch.setattr(frames, "TEXT_BYTES_PER_TASK", 1_000)
