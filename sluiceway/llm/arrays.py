@@ -52,23 +52,44 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(begins_run(values)), len(values))
 
 
-def lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key among the sorted, distinct and non-negative 64-bit `keys`, or -1.
+def hash_tables(keys: np.ndarray) -> list[np.ndarray]:
+    """An index of distinct 64-bit keys for `lookup`.
 
-    All searches take each step together, so their reads of memory overlap; `np.searchsorted` waits for every one.
+    A slot holds the place of one key. If others fall on it too, its bits are inverted and they go to the next table.
     """
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    places, size, beyond = np.zeros(len(wanted), np.int64), len(keys), wanted + 1
-    while half := size // 2:
-        # The sign of the difference, spread over all bits, selects the step where the key is not above the wanted one.
-        step = keys[half:].take(places, mode="clip")
-        step -= beyond
-        step >>= 63
-        step &= half
-        places += step
-        size -= half
-    return np.where(keys[places] == wanted, places, -1)
+    tables, places = [], np.arange(len(keys), dtype=np.min_scalar_type(-len(keys) - 1))
+    while len(keys):
+        table = np.zeros(2 << len(keys).bit_length(), places.dtype)
+        slots = _slots(keys, len(tables), len(table))
+        table[slots] = places
+        held = table.take(slots)
+        left = np.flatnonzero(held != places)
+        table[slots[left]] = ~held[left]
+        keys, places = keys[left], places[left]
+        tables.append(table)
+    return tables
+
+
+def lookup(keys: np.ndarray, wanted: np.ndarray, tables: list[np.ndarray] | None = None) -> np.ndarray:
+    """The place of each wanted key among the distinct 64-bit `keys`, or -1. Searches can share the `hash_tables`."""
+    places, asked = np.full(len(wanted), -1), slice(None)
+    for depth, table in enumerate(tables or hash_tables(keys)):
+        held = table.take(_slots(wanted, depth, len(table)))
+        found = np.maximum(held, ~held).astype(np.int64)
+        differs = keys.take(found) != wanted
+        places[asked] = np.where(differs, -1, found)
+        again = np.flatnonzero(differs & (held < 0))
+        if not len(again):
+            break
+        asked, wanted = asked[again] if depth else again, wanted[again]
+    return places
+
+
+def _slots(keys: np.ndarray, depth: int, size: int) -> np.ndarray:
+    """Where keys fall in a table whose size is a power of two. Each depth scatters them differently."""
+    slots = keys.view(np.uint64) * np.uint64(pow(int(MULTIPLIER), depth + 1, 2**64))
+    slots >>= np.uint64(65 - size.bit_length())
+    return slots.view(np.int64)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -80,6 +101,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, all of which are read, eight at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+    def read(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mixed(eights[places] << np.maximum(64 - (left << 3), 0).view(np.uint64))
+
+    hashes, longer = read(starts, lengths) + lengths.view(np.uint64), np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) >> 3
+    owner, skipped = np.repeat(longer, further), ranges(np.ones_like(further), further) << 3
+    rest = read(starts[owner] + skipped, lengths[owner] - skipped)
+    hashes[longer] += sums(mixed(rest + skipped.view(np.uint64)), offsets_of(further))
+    return hashes
+
+
 def permutations(count: int) -> list[tuple[np.uint32, np.uint32]]:
     """Factor and addend of `count` fixed pseudo-random permutations of the 32-bit integers."""
     halves = mixed(np.arange(1, count + 1)).view(np.uint32)
@@ -172,7 +208,8 @@ def added_up_tuples(columns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
         if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 2**63:
             keys, column = (np.unique(values, return_inverse=True)[1] for values in (keys, column))
         keys = keys * (column.max(initial=0) + 1) + column
-    order = np.argsort(keys)
+    # Counts mostly come in sorted runs, which a stable sort only has to merge.
+    order = np.argsort(keys, kind="stable")
     offsets = run_offsets(keys[order])
     return columns.take(order[offsets[:-1]], axis=1), sums(counts[order], offsets)
 
@@ -226,5 +263,6 @@ def unbundled(packed: bytes) -> list[bytes]:
 def by_group(groups: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Each non-negative group number with its part of the columns, in their original order."""
     order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
-    for start, end in pairwise(run_offsets(groups[order])):
-        yield int(groups[order[start]]), [column[order[start:end]] for column in columns]
+    groups, *columns = (column.take(order, axis=0) for column in (groups, *columns))
+    for start, end in pairwise(run_offsets(groups)):
+        yield int(groups[start]), [column[start:end] for column in columns]

@@ -15,7 +15,7 @@ In a task, n-grams are an array with one row of symbols for each place, so `gram
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -140,16 +140,21 @@ class _Level:
             return [grams[0] * self.symbols + grams[1], *grams[2:]]
         return list(grams)
 
+    @cached_property
+    def _tables(self) -> list[list[np.ndarray]]:
+        """Built at the first search, when the memory that loading the shard took is free again."""
+        return [arrays.hash_tables(keys) for keys in (*self.nodes, self.leaves)]
+
     def find(self, grams: np.ndarray, possible: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The places of the n-grams' endings in `left_over` and `shares`; -1, the last place, for an unseen one.
 
         An ending is looked for only if it is `possible` and its context was seen.
         """
         context, (*columns, last) = 0, self._steps(grams[-self.length :])
-        for keys, column in zip(self.nodes, columns, strict=True):
-            context = arrays.lookup(keys, context * self.symbols + column)
+        for keys, tables, column in zip(self.nodes, self._tables[:-1], columns, strict=True):
+            context = arrays.lookup(keys, context * self.symbols + column, tables)
         asked, places = np.flatnonzero(possible & (context >= 0)), np.full(len(last), -1)
-        places[asked] = arrays.lookup(self.leaves, context[asked] * self.symbols + last[asked])
+        places[asked] = arrays.lookup(self.leaves, context[asked] * self.symbols + last[asked], self._tables[-1])
         return context, places
 
 
@@ -310,11 +315,11 @@ def _dealt(shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[pa
     return batches_of([{"shard": shard, "packed": arrays.pack_tuples(*part)} for shard, part in parts])
 
 
-def _counted_by_shard(layout: Layout, grams: np.ndarray, *rows: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each shard with the packed count of every n-gram of its own, row by row if their ascending `rows` are given."""
+def _counted_by_shard(layout: Layout, grams: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each shard with the packed count of every n-gram of its own."""
     shards = layout.shard_of(grams)
     order = arrays.stable_order(shards, *grams)
-    columns = [column[order] for column in (*grams, *rows)]
+    columns = [column[order] for column in grams]
     starts = np.flatnonzero(arrays.begins_tuple(columns))
     columns = [*(column[starts] for column in columns), np.diff(starts, append=len(order))]
     shards = shards[order[starts]]
@@ -411,12 +416,12 @@ def _counts_of_counts(packed: DataFrame, singles: DataFrame, layout: Layout) ->
 def _requests(
     layout: Layout, first_tasks: np.ndarray, end_surprise: float, block: int, rows: pa.RecordBatch, encoded: Encoded
 ) -> list[pa.RecordBatch]:
-    """For each shard the count of every n-gram in every row, and the rows with their surprise without context."""
+    """For each shard its n-grams and their rows in text order, and the rows with their surprise without context."""
     symbols, surprises, offsets = encoded
     grams, gram_offsets = layout.ngrams(symbols, offsets)
     tasks = first_tasks[:-1] + turn_of(block) % np.diff(first_tasks)
-    parts = _counted_by_shard(layout, grams, arrays.owners(gram_offsets))
-    asked = [(tasks[shard], REQUEST, packed) for shard, packed in parts]
+    parts = arrays.by_group(layout.shard_of(grams), arrays.owners(gram_offsets), *grams)
+    asked = [(tasks[shard], REQUEST, arrays.pack(*part)) for shard, part in parts]
 
     alone = np.bincount(arrays.owners(offsets), surprises, len(rows)) + end_surprise
     rows = rows.append_column("perplexity", np.rint(NAT * alone).astype(np.int64))
@@ -452,7 +457,7 @@ def _few_at_a_time(requests: Iterable[dict]) -> Iterator[tuple[list[dict], list[
     few, parts, waiting = [], [], 0
     for request in requests:
         few.append(request)
-        parts.append(arrays.unpack_tuples(request["packed"]))
+        parts.append(arrays.unpack(request["packed"]))
         waiting += parts[-1].shape[1]
         if waiting >= NGRAMS_AT_ONCE:
             yield few, parts
@@ -466,9 +471,7 @@ def _answered(
 ) -> Iterator[dict]:
     """For each request, what contexts add to the surprise of each of its rows."""
     postings, offsets = np.hstack(parts), arrays.offsets_of([part.shape[1] for part in parts])
-    grams, (rows, counts) = postings[:-2], postings[-2:]
-    is_new = arrays.begins_tuple(grams)
-    surprise = _surprise(grams.compress(is_new, axis=1), levels, of_last_words)[np.cumsum(is_new) - 1] * counts
+    rows, surprise = postings[0], _surprise(postings[1:], levels, of_last_words)
     for request, (start, end) in zip(requests, pairwise(offsets), strict=True):
         totals = np.bincount(rows[start:end], surprise[start:end]).astype(np.int64)
         asked = np.flatnonzero(totals)
@@ -481,9 +484,9 @@ def _surprise(grams: np.ndarray, levels: list[_Level], of_last_words: np.ndarray
     for level in levels[1:]:
         # An n-gram was seen only if its shorter ending was.
         places.append(level.find(grams, possible=places[-1][1] >= 0))
-    probability = alone = of_last_words[places[0][1]]
+    probability = alone = of_last_words.take(places[0][1])
     for level, (context, gram) in zip(levels, places, strict=True):
-        probability = level.shares[gram] + level.left_over[context] * probability
+        probability = level.shares.take(gram) + level.left_over.take(context) * probability
     return np.rint(-NAT * np.log(probability / alone))
 
 

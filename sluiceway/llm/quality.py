@@ -39,7 +39,9 @@ def judge_quality(
     held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_EVERY)) == 0
     model = KneserNeyModel.train(trusted.where(~held_out))
     corpus = spread(documents).select(*frames.identity(), "lang", "text", F.lit(False).alias("is_trusted"))
+    # Scoring reads its input several times, so the held-out texts are picked from the trusted ones once.
     yardstick = trusted.where(held_out).select("lang", "text", F.lit(True).alias("is_trusted"))
+    yardstick = frames.stored(yardstick, "held-out")
     scores = model.score(corpus.unionByName(yardstick, allowMissingColumns=True))
 
     is_trusted = F.col("is_trusted")

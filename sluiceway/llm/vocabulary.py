@@ -17,6 +17,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -52,9 +53,9 @@ class _Numbered:
     @classmethod
     def with_keys(cls, texts: pa.Array, character_kinds: np.ndarray) -> tuple["_Numbered", np.ndarray]:
         """The texts, and the keys of their distinct words followed by those of their distinct shapes."""
-        found = words.split_at_spaces(texts)
+        found, word_keys = words.hash_at_spaces(texts)
         shapes = pa.array(_shape_hashes(found.distinct, character_kinds)).dictionary_encode()
-        keys = np.concatenate([found.hashes().view(np.int64), shapes.dictionary.to_numpy()])
+        keys = np.concatenate([word_keys, shapes.dictionary.to_numpy()])
         return cls(found.codes, shapes.indices.to_numpy(), found.offsets), keys
 
     def encoded(self, symbols: np.ndarray, surprises: np.ndarray, unknown_surprise: float) -> Encoded:
@@ -84,17 +85,17 @@ class Lexicon:
     """Entries of a vocabulary in a task's memory: at least those of the keys and texts that it is asked about."""
 
     def __init__(self, entries: pa.Table, unknown_surprise: float, character_kinds: np.ndarray):
-        entries = entries.sort_by("key")
         self.keys, self.character_kinds = entries["key"].to_numpy(), character_kinds
         self.symbols = np.append(entries["symbol"].to_numpy(), UNKNOWN)
         self.surprises = np.append(entries["surprise"].to_numpy(), unknown_surprise)
 
+    @cached_property
+    def _tables(self) -> list[np.ndarray]:
+        return arrays.hash_tables(self.keys)
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbol and the surprise of each key; those of an unknown word if it has no entry."""
-        order, places = np.argsort(keys), np.empty(len(keys), np.int64)
-        places[order] = np.searchsorted(self.keys, keys[order])
-        if len(self.keys):
-            places[self.keys.take(places, mode="clip") != keys] = len(self.keys)
+        places = arrays.lookup(self.keys, keys, self._tables)
         return self.symbols[places], self.surprises[places]
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -128,10 +129,9 @@ class Vocabulary:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in words.bounded(batches):
-                found = words.split_at_spaces(batch["text"])
-                counts = np.bincount(found.codes, minlength=len(found.distinct))
-                keys, shapes = found.hashes().view(np.int64), _shape_hashes(found.distinct, kinds)
-                yield pa.record_batch({"key": keys, "shape": shapes, "seen": counts}).filter(counts > 0)
+                found, keys = words.hash_at_spaces(batch["text"])
+                shapes = _shape_hashes(found.distinct, kinds)
+                yield pa.record_batch({"key": keys, "shape": shapes, "seen": np.bincount(found.codes)})
 
         counted = texts.mapInArrow(count, "key bigint, shape bigint, seen bigint")
         with scratch_table(counted.groupBy("key", "shape").agg(F.sum("seen").alias("seen")), "words") as totals:
@@ -254,7 +254,7 @@ def _fetched(batches: Iterator[pa.RecordBatch], unknown_surprise: float, kinds:
             for row in rows:
                 if kind == KEYS:
                     symbols, surprises = lexicon.find(np.frombuffer(row["packed"], np.int64))
-                    values, choices = np.unique(surprises, return_inverse=True)
+                    choices, values = pd.factorize(surprises)
                     answer = arrays.bundled(arrays.pack_unsorted(symbols, choices), values.tobytes())
                     row.update(kind=ENTRIES, packed=answer)
                 yield from batches_of([row])
@@ -271,10 +271,10 @@ def _in_order_of_keys(answers: list[list[bytes]], tasks: np.ndarray) -> tuple[np
 
 def _shape_hashes(spellings: pa.Array, character_kinds: np.ndarray) -> np.ndarray:
     points, offsets = words.code_points(spellings)
-    kinds = character_kinds[points]
-    shown = (kinds == 0) | arrays.begins_run(kinds)
-    shown[offsets[offsets < len(points)]] = True
-    lengths = arrays.sums(shown, offsets)
-    places = arrays.ranges(np.ones_like(lengths), lengths)
-    characters = arrays.mixed((places << 32) + np.where(kinds, kinds, points)[shown])
-    return arrays.sums(characters, arrays.offsets_of(lengths)).view(np.int64)
+    kinds, begins_word = character_kinds.take(points), np.zeros(len(points), bool)
+    begins_word[offsets[:-1]] = True
+    shown = np.flatnonzero(begins_word | (kinds == 0) | arrays.begins_run(kinds))
+    offsets, kinds = np.append(np.flatnonzero(begins_word[shown]), len(shown)), kinds[shown]
+    places = arrays.ranges(np.ones(len(spellings), np.int64), np.diff(offsets))
+    characters = arrays.mixed((places << 32) + np.where(kinds, kinds, points[shown]))
+    return arrays.sums(characters, offsets).view(np.int64)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyarrow import compute as pc
@@ -81,6 +82,18 @@ def split_at_spaces(texts: pa.Array) -> Words:
     return Words(coded.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets))
 
 
+def hash_at_spaces(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Like `split_at_spaces`, with a 64-bit key for every distinct word. It is faster, as only keys are compared."""
+    data, offsets = arrays.from_binary(pc.binary_replace_slice(texts.fill_null(""), 0, 0, " "), np.uint8)
+    # Every text now begins with a space, so the runs are gaps and words in turn.
+    runs = arrays.run_offsets((data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r"))))
+    starts = runs[1:-1:2].copy()
+    codes, keys = pd.factorize(arrays.hashed(data, starts, runs[2::2] - starts).view(np.int64))
+    firsts = np.flatnonzero(arrays.begins_run(np.maximum.accumulate(codes)))
+    distinct = arrays.to_binary(data, runs).take(2 * firsts + 1).view(pa.string())
+    return Words(distinct, codes, np.searchsorted(starts, offsets)), keys
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts as one array of integers, and the offsets of the texts."""
     texts = texts.fill_null("")

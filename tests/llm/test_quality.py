@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from sluiceway.llm import arrays, frames, jobs, kneser_ney
+from sluiceway.llm import arrays, frames, jobs, kneser_ney, words
 from sluiceway.llm.kneser_ney import KneserNeyModel
 from sluiceway.llm.quality import drop_low_quality, judge_quality
 from sluiceway.llm.vocabulary import END, START, UNKNOWN, Vocabulary
@@ -171,6 +173,34 @@ def test_lookup_finds_every_key_and_no_other(size):
     assert arrays.lookup(keys, wanted).tolist() == [places.get(key, -1) for key in wanted.tolist()]
 
 
+def test_a_lookup_reads_few_keys_however_many_there_are():
+    class Watched(np.ndarray):
+        def take(self, places, **options):
+            reads.append(len(places))
+            return np.asarray(self).take(places, **options)
+
+    keys, reads = np.unique(np.random.default_rng(0).integers(0, 2**40, 200_000)) * 2, []
+    wanted = np.concatenate([keys, keys + 1])
+    assert arrays.lookup(keys.view(Watched), wanted).tolist() == [*range(len(keys)), *[-1] * len(keys)]
+    assert len(wanted) <= sum(reads) < 2 * len(wanted)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.none() | st.text() | st.text("ab\0é \t\n\v\f\r\x08\x0e\x1c\xa0"), max_size=8))
+def test_hashing_finds_the_words_that_splitting_does(texts):
+    texts = pa.array(["left out", *texts], pa.string())[1:]
+    (hashed, keys), split = words.hash_at_spaces(texts), words.split_at_spaces(texts)
+    assert hashed.distinct.take(hashed.codes) == split.distinct.take(split.codes)
+    assert hashed.offsets.tolist() == split.offsets.tolist()
+    assert keys.tolist() == [words.hash_at_spaces(pa.array([word]))[1][0] for word in hashed.distinct.to_pylist()]
+
+
+def test_every_byte_of_a_word_and_its_place_count_for_its_key():
+    sizes = [(before, after) for before in range(26) for after in range(26)]
+    spellings = {fill * before + odd + fill * after for fill in "a\0" for odd in "ab\0" for before, after in sizes}
+    assert len(words.hash_at_spaces(pa.array(sorted(spellings)))[1]) == len(spellings)
+
+
 @pytest.mark.parametrize("largest", [0, 5, 2**20, 2**40, 2**63 - 1])
 def test_tuples_of_any_width_are_ordered_stably(largest):
     columns = np.random.default_rng(0).choice([0, largest // 2, largest], (4, 500))
