@@ -8,6 +8,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -24,6 +25,10 @@ BATCH_BYTES = 4 * 2**20
 # A task forgets the words that it has encoded once they are this many, or have this many ids together.
 REMEMBERED_WORDS, REMEMBERED_IDS = 2_000_000, 10_000_000
 TEXTS_PER_CALL = 256
+# Latin, Greek and Cyrillic. Normalization never joins or reorders two of their letters.
+ALPHABETS = range(0x530)
+# Where the tokenizer splits before these anyway, "end", "end." and "end," are remembered as one word.
+CLOSING_MARKS = ".,:;!?"
 
 # A split pattern under which no token holds or depends on white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,6 +89,42 @@ def _is_wordwise(definition: str) -> bool:
     )
 
 
+def _plain_letters(tokenizer: tokenizers.Tokenizer) -> dict[int, str]:
+    """By code point, how a wordwise tokenizer spells those letters for its model between which it never splits."""
+
+    def normalized(text: str) -> str:
+        return tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized(text))]
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(content.isalpha() or normalized(content).isalpha() for content in added):
+        return {}
+    letters = [letter for letter in map(chr, ALPHABETS) if letter.isalpha() and normalized(letter).isalpha()]
+    spellings = {letter: "".join(pieces(letter)) for letter in letters}
+    return {ord(letter): spelling for letter, spelling in spellings.items() if pieces(2 * letter) == [2 * spelling]}
+
+
+def _splits_before_marks(tokenizer: tokenizers.Tokenizer) -> bool:
+    """Whether a wordwise tokenizer is sure to split between a plain letter and each of the `CLOSING_MARKS`."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return added.isascii() and all(
+        mark not in added and len(tokenizer.pre_tokenizer.pre_tokenize_str(f"a{mark}")) == 2 for mark in CLOSING_MARKS
+    )
+
+
+def _with_marks_apart(texts: pa.Array, letters: Iterable[int]) -> pa.Array:
+    """The texts with a space before every closing mark that follows one of these letters of one or two bytes."""
+    data, offsets = arrays.from_binary(texts, np.uint8)
+    marks = np.flatnonzero(reduce(np.logical_or, (data[2:] == ord(mark) for mark in CLOSING_MARKS))) + 2
+    lead, last = data[marks - 2].astype(np.int64), data[marks - 1]
+    before = np.select([last < 0x80, lead >= 0xC0], [last, (lead & 0x1F) << 6 | last & 0x3F])
+    marks = marks[np.isin(before, list(letters))]
+    spaced = arrays.to_binary(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+    return spaced.view(pa.string())
+
+
 class _Encoder:
     def __init__(self, definition: str):
         # Spark runs a task on every core already.
@@ -107,30 +148,54 @@ class _WordwiseEncoder:
 
     def __init__(self, definition: str):
         self.encode = _Encoder(definition)
+        self.letters = _plain_letters(self.encode.tokenizer)
+        self.splits_before_marks = _splits_before_marks(self.encode.tokenizer)
         self._forget()
 
     def _forget(self) -> None:
         """The words are kept in chunks, and their ids in buffers that grow in place, so neither is ever copied."""
         self.known, self.ids, self.offsets = pa.chunked_array([], pa.string()), array("I"), array("q", [0])
+        self.hashes = array("Q")
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self._forget()
-        found = words.split_at_spaces(texts)
+        found = words.split_at_spaces(_with_marks_apart(texts, self.letters) if self.splits_before_marks else texts)
         by_word = self._ids_of(self._slots(found.distinct.cast(pa.string()))).take(found.codes)
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[found.offsets].astype(np.int64)
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is remembered, once the new ones are encoded. Only the batch's words fill a hash table."""
-        in_batch, slots = pc.index_in(self.known, distinct), np.full(len(distinct), -1)
-        slots[in_batch.drop_null().to_numpy()] = np.flatnonzero(in_batch.is_valid())
-        new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self.known) + np.arange(len(new))
-        ids, offsets = self.encode(new)
-        self.known = pa.chunked_array([*self.known.chunks, new])
+        data, offsets = arrays.from_binary(distinct, np.uint8)
+        hashes, slots = arrays.hashed(data, offsets[:-1], np.diff(offsets)), np.full(len(distinct), -1)
+        in_batch = arrays.lookup(hashes, np.frombuffer(self.hashes, np.uint64))
+        alike = np.flatnonzero(in_batch >= 0)
+        # A hash only proposes a remembered word; its spelling decides.
+        same = alike[np.flatnonzero(pc.equal(self.known.filter(in_batch >= 0), distinct.take(in_batch[alike])))]
+        slots[in_batch[same]] = same
+
+        new = np.flatnonzero(slots < 0)
+        other_bytes = pc.binary_length(pc.utf8_ltrim(distinct.take(new), "".join(map(chr, self.letters)))).to_numpy()
+        is_plain = (other_bytes == 0) & (offsets[new] < offsets[new + 1])
+        for chosen, encode in ((new[is_plain], self._encode_plain), (new[~is_plain], self.encode)):
+            slots[chosen] = len(self.known) + np.arange(len(chosen))
+            spellings = distinct.take(chosen)
+            self._remember(spellings, hashes[chosen], *encode(spellings))
+        return slots
+
+    def _encode_plain(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters is one piece, so it goes straight to the tokenizer's model."""
+        tokenize, ids, offsets = self.encode.tokenizer.model.tokenize, array("I"), [0]
+        for word in spellings.to_numpy(zero_copy_only=False):
+            ids.fromlist([token.id for token in tokenize(word.translate(self.letters))])
+            offsets.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(offsets, np.int64)
+
+    def _remember(self, spellings: pa.Array, hashes: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        self.known = pa.chunked_array([*self.known.chunks, spellings])
+        self.hashes.frombytes(hashes.tobytes())
         self.offsets.frombytes((len(self.ids) + offsets[1:]).tobytes())
         self.ids.frombytes(ids.tobytes())
-        return slots
 
     def _ids_of(self, slots: np.ndarray) -> pa.ListArray:
         offsets = np.frombuffer(self.offsets, np.int64)

@@ -1,8 +1,10 @@
 import itertools
+import json
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -41,6 +43,48 @@ def test_encoding_gives_the_ids_of_the_library_whether_or_not_words_are_remember
     assert found == [token_ids(text, name) for text in texts]
 
 
+def ids_by_text(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    encoded = tokenizer.encode(pa.table({"text": texts}).to_batches(50))
+    return [part.tolist() for _, ids, offsets in encoded for part in np.split(ids, offsets[1:-1])]
+
+
+def test_plain_words_skip_the_splitting_steps_whatever_mark_follows(monkeypatch):
+    def watched(tokenizer, some, **options):
+        handed.extend(some)
+        return encode(tokenizer, some, **options)
+
+    texts = [" ".join(word + mark for word in ("end", "Café", "déjà-vu")) for mark in ("", ".", ",", "?!")]
+    handed, encode = [], tokenizers.Tokenizer.encode_batch_fast
+    monkeypatch.setattr(tokenizers.Tokenizer, "encode_batch_fast", watched)
+    assert ids_by_text(jobs.tokenizer(), texts) == list(map(token_ids, texts))
+    assert sorted(handed) == [",", ".", "?!", "déjà-vu"]
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(arrays, "hashed", lambda data, starts, lengths: lengths.astype(np.uint64))
+    texts = [prose(seed, 5) for seed in range(200)]
+    assert ids_by_text(jobs.tokenizer(), texts) == list(map(token_ids, texts))
+
+
+@pytest.mark.parametrize("split", tokens.WORDWISE_SPLITS)
+@pytest.mark.parametrize(
+    ("added", "form", "prefix"),
+    [("<|end|>", "NFC", False), ("a.Z", "NFD", False), ("aZ", "NFC", False), ("<|end|>", None, True)],
+)
+def test_shortcuts_for_letters_and_marks_change_no_id(tmp_path, split, added, form, prefix):
+    definition = json.loads(jobs.tokenizer().definition)
+    splits = definition["pre_tokenizer"]["pretokenizers"]
+    splits[0], splits[1]["add_prefix_space"], definition["added_tokens"][-1]["content"] = split, prefix, added
+    definition["normalizer"]["normalizers"][0]["type"] = form
+    (tmp_path / "changed.json").write_text(json.dumps(definition if form else {**definition, "normalizer": None}))
+    pieces = ["a", "Z", "é", "İ", "Σ", "1", " ", ".", ",", "_", "[", "'s", "\u0301", added]
+    texts = list(map("".join, itertools.product(pieces, repeat=3)))
+    texts += [f"{sign} a{sign} {sign}Ω é{sign}{sign}я." for sign in map(chr, tokens.ALPHABETS)]
+    library = tokenizers.Tokenizer.from_file(str(tmp_path / "changed.json"))
+    found = ids_by_text(Tokenizer.load("changed.json", jobs.END_ID, str(tmp_path)), texts)
+    assert found == [[*library.encode(text, add_special_tokens=False).ids, jobs.END_ID] for text in texts]
+
+
 def test_odd_rows_come_back_in_id_order_from_several_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tokens, "BATCH_BYTES", 300)
     write_token_files(documents(spark, ODD_ROWS), str(tmp_path / "ids"), jobs.tokenizer(), file_tokens=100)
